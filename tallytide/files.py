@@ -20,7 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def exists(self, name: str = "") -> bool:
+    def create(self) -> None:
+        self._storage.mkdirs(self._root)
+
+    def exists(self, name: str) -> bool:
         return self._storage.exists(self._hadoop_path(self / name))
 
     def names(self, pattern: str) -> list[str]:

@@ -54,9 +54,16 @@ def array_elements(body: ColumnOrName = "body") -> Column:
     return once(parsed, lambda parts: F.when(F.slice(parts, 2, 2) == ending, parts[0]))
 
 
+def is_object(value: ColumnOrName) -> Column:
+    """Whether a marked value was a JSON object."""
+    return column(value).startswith("{")
+
+
 def object_fields(element: ColumnOrName, names: list[str]) -> Column:
     """A generator of one marked value per name; nulls for an element that is not an object."""
-    return F.json_tuple(element, *[_MARK + name for name in names]).alias(*names)
+    schema = ", ".join(f"`{_MARK}{name}` string" for name in names)
+    fields = F.when(is_object(element), F.from_json(element, schema, _STRICT))
+    return F.inline(F.array(fields)).alias(*names)
 
 
 def object_entries(element: ColumnOrName) -> Column:
@@ -91,7 +98,7 @@ def json_type(value: ColumnOrName) -> Column:
     return (
         F.when(value.isNull(), "null")
         .when(value.startswith(_MARK), "string")
-        .when(value.startswith("{"), "object")
+        .when(is_object(value), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
         .when(value.rlike(_INTEGER), "integer")

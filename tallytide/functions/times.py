@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta, timezone
+from functools import cache
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallytide.functions.columns import ColumnOrName, column
@@ -34,7 +35,6 @@ EPOCH_LIMIT = 10**10
 
 _CLOCK_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
 _OFFSET_TEXT = r" ?[+-](0\d|1[0-5])(:?[0-5]\d)?"
-_ZONE_TEXT = r"\A(UTC|(?!SystemV/)[A-Za-z]+(/[\w+-]+)+)\z"
 
 
 def micros(span: timedelta) -> int:
@@ -83,9 +83,8 @@ def parse_instant(text: ColumnOrName, default_offset: str = HOME_OFFSET) -> Colu
 
 def known_zone(name: ColumnOrName) -> Column:
     """The name if it is 'UTC' or an exactly spelled IANA Area/Location name; otherwise null."""
-    name = column(name)
-    any_time_there = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 12, 0, 0)), name)
-    return F.when(name.rlike(_ZONE_TEXT) & any_time_there.isNotNull(), name)
+    zones = F.split(F.lit(" ".join(_zone_names())), " ")
+    return F.when(F.array_contains(zones, column(name)), column(name))
 
 
 def shifted(ts: ColumnOrName, span: timedelta) -> Column:
@@ -148,6 +147,14 @@ def day_start(day: ColumnOrName, zone: Zone = HOME_ZONE) -> Column:
     return F.to_utc_timestamp(midnight, zone)
 
 
+@cache
+def _zone_names() -> list[str]:
+    """The JVM's own list, since a name that only Python's zone database has would fail a job."""
+    java = SparkSession.active()._jvm.java
+    names = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
+    return ["UTC", *(name for name in names if "/" in name and not name.startswith("SystemV/"))]
+
+
 def _wall_micros(ts: ColumnOrName, zone: Zone) -> Column:
     if isinstance(zone, str) and zone == "UTC":
         return F.unix_micros(ts)

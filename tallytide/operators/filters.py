@@ -52,9 +52,14 @@ def readings(samples: DataFrame, *metrics: str) -> DataFrame:
     return valued.where(F.col("metric").isin(*metrics)) if metrics else valued
 
 
+def is_dated(seconds: ColumnOrName = "ts") -> Column:
+    """Whether a time is a believable number of epoch seconds."""
+    return in_period(seconds, 0, EPOCH_LIMIT)
+
+
 def dated_facts(facts: DataFrame) -> DataFrame:
-    """The facts whose time is a believable number of epoch seconds."""
-    return filter_period(facts, 0, EPOCH_LIMIT)
+    """The facts that have a believable time."""
+    return facts.where(is_dated())
 
 
 def complete_facts(facts: DataFrame) -> DataFrame:

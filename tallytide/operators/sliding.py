@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallytide.functions.numbers import exact_sum, floor_to, ratio
 from tallytide.functions.times import micros
 from tallytide.operators.crowding import crowded_keys
+from tallytide.operators.joins import join_on
 
 _FOLDS = {"samples": F.sum, "total": F.sum, "peak": F.max}
 
@@ -58,7 +59,7 @@ def trailing_stats(readings: DataFrame, keys: Sequence[str], span: timedelta) ->
     )
     if crowded is not None and narrow < length:
         middles = _whole_blocks(points.where(crowded), keys, narrow, length)
-        windows = windows.join(middles, [*keys, "block"], "left")
+        windows = join_on(windows, middles, [*keys, "block"], "left")
         parts.append("middle")
 
     def added(name: str) -> Column:

@@ -58,7 +58,7 @@ def scan_metrics(
 
 def quarantine_lines(lines: DataFrame, quarantine: Table) -> None:
     """Store the invalid lines whole, with their reason. Lines already there are not added again."""
-    _set_aside(check_uploads(lines), quarantine)
+    quarantine.append_new(refused(check_uploads(lines)), ["line_id"])
 
 
 def reload_metrics(lines: DataFrame, target: Table, quarantine: Table) -> LoadReport:
@@ -123,12 +123,5 @@ def _valid_lines(lines: DataFrame, quarantine: Table) -> Iterator[tuple[DataFram
         report = LoadReport(**tally.get)
         log.info("%d lines read, %d refused", report.lines_read, report.lines_refused)
         if report.lines_refused:
-            _set_aside(checked, quarantine)
+            quarantine.append_new(refused(checked), ["line_id"])
         yield accepted(checked), report
-
-
-def _set_aside(checked: DataFrame, quarantine: Table) -> None:
-    invalid = refused(checked)
-    if quarantine.exists():
-        invalid = without_keys(invalid, quarantine.read(), ["line_id"])
-    quarantine.append(invalid)

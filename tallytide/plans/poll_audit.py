@@ -12,7 +12,7 @@ from tallytide.functions.times import EPOCH_LIMIT, local_day
 from tallytide.operators.constraints import check_rollup
 from tallytide.operators.crowding import crowded_keys
 from tallytide.operators.decoding import explode_elements, explode_payloads
-from tallytide.operators.filters import in_period
+from tallytide.operators.filters import in_period, is_dated
 from tallytide.operators.quantiles import exact_percentiles
 from tallytide.operators.timeline import Timeline
 from tallytide.plans.rollups import DAY_SECONDS
@@ -36,7 +36,7 @@ def poll_outcomes(responses: DataFrame) -> DataFrame:
     )
     facts = explode_elements(parsed.withColumn("failure", failure), "elements", keep_empty=True)
 
-    counted = in_period("ts", 0, EPOCH_LIMIT) & in_period("ts", F.col("from_ge"), F.col("to_lt"))
+    counted = is_dated() & in_period("ts", F.col("from_ge"), F.col("to_lt"))
     groups = facts.groupBy("response_id", "failure", counted.alias("counted"), "group_name").agg(
         F.count("element_index").alias("elements"),
         exact_sum("cnt").alias("cnt"),
@@ -154,7 +154,7 @@ def payload_field_profile(responses: DataFrame) -> DataFrame:
     fields = (
         responses.where(is_success())
         .withColumn("element", F.explode(payloads.array_elements()))
-        .where(F.col("element").startswith("{"))
+        .where(payloads.is_object("element"))
         .select("*", F.inline(payloads.object_entries("element")))
     )
     shape = [payloads.as_string("key").alias("field_name"), payloads.json_type("value").alias("json_type")]

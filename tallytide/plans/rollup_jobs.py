@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallytide.functions.numbers import floor_div
 from tallytide.functions.times import DAY, EPOCH
 from tallytide.operators.constraints import accepted, check_rollup, refused
-from tallytide.operators.filters import Bound, dated_facts, filter_period
+from tallytide.operators.filters import Bound, dated_facts, filter_period, in_period, is_dated
 from tallytide.operators.joins import without_keys
 from tallytide.plans import rollups
 from tallytide.plans.rollups import DAY_SECONDS, HOUR_SECONDS, with_instant_bounds
@@ -82,9 +82,11 @@ def rollup_facts(
 ) -> RollupReport:
     """Sum the facts of one period per group and append the result, reading the facts once."""
     reading = Observation()
-    counted = dated_facts(facts.observe(reading, F.count("*").alias("facts")))
-    report = append_rollup(rollups.rollup_observed(counted, from_ts, to_ts, per), target, refusals)
-    return replace(report, facts_read=reading.get["facts"])
+    wanted = is_dated() & in_period("ts", from_ts, to_ts)
+    sums = rollups.group_sums(facts, [*per, wanted.alias("wanted")])
+    batch = sums.observe(reading, F.sum("facts").alias("facts")).where("wanted")
+    report = append_rollup(batch, target, refusals)
+    return replace(report, facts_read=reading.get["facts"] or 0)
 
 
 def run_rollup(

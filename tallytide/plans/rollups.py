@@ -26,6 +26,16 @@ DAY_SECONDS = 86_400
 NEWEST_FIRST = ("-fetched_at", "-response_id")
 
 
+def group_sums(facts: DataFrame, per: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """One rollup per group and `per` key, bounded by the times seen, with its number of `facts`."""
+    return facts.groupBy(*per, "group_name").agg(
+        exact_sum("cnt").alias("cnt"),
+        F.min("ts").alias("from_ts"),
+        F.max("ts").alias("to_ts"),
+        F.count("*").alias("facts"),
+    )
+
+
 def rollup_observed(
     facts: DataFrame, from_ts: Bound = None, to_ts: Bound = None, per: Sequence[ColumnOrName] = ()
 ) -> DataFrame:
@@ -33,7 +43,7 @@ def rollup_observed(
 
     `per` names further keys to keep apart, such as the source. Both labels are inclusive.
     """
-    return _observed(filter_period(facts, from_ts, to_ts), per)
+    return group_sums(filter_period(facts, from_ts, to_ts), per).drop("facts")
 
 
 def rollup_period(facts: DataFrame, from_ts: int, to_ts: int) -> DataFrame:
@@ -54,14 +64,14 @@ def observed_per_period(facts: DataFrame, seconds: int) -> DataFrame:
 
     Nothing is dropped: facts without a time make a rollup without bounds.
     """
-    return _observed(facts, [floor_div("ts", seconds).alias("_period")]).drop("_period")
+    return group_sums(facts, [floor_div("ts", seconds).alias("period")]).drop("period", "facts")
 
 
 def rollup_per_period(facts: DataFrame, seconds: int) -> DataFrame:
     """One rollup per group and period of `seconds`, with the period's bounds and its `facts`."""
-    periods = dated_facts(facts).groupBy("group_name", floor_to("ts", seconds).alias("from_ts"))
-    sums = periods.agg(exact_sum("cnt").alias("cnt"), F.count("*").alias("facts"))
-    return sums.withColumn("to_ts", F.col("from_ts") + seconds)
+    start = F.col("start")
+    sums = group_sums(dated_facts(facts), [floor_to("ts", seconds).alias("start")])
+    return sums.withColumns({"from_ts": start, "to_ts": start + seconds}).drop("start")
 
 
 def rollup_responses(responses: DataFrame) -> DataFrame:
@@ -93,9 +103,3 @@ def with_bigint_count(rollups: DataFrame) -> DataFrame:
 def with_instant_bounds(rollups: DataFrame) -> DataFrame:
     """Turn the bounds from epoch seconds into instants, as tables store them."""
     return rollups.withColumns({name: from_epoch(name) for name in ("from_ts", "to_ts")})
-
-
-def _observed(facts: DataFrame, per: Sequence[ColumnOrName]) -> DataFrame:
-    return facts.groupBy(*per, "group_name").agg(
-        exact_sum("cnt").alias("cnt"), F.min("ts").alias("from_ts"), F.max("ts").alias("to_ts")
-    )

@@ -1,35 +1,182 @@
-"""Thinning series for storage with a deadband: a point is kept only when the value has moved."""
+"""Thinning series for storage with a deadband: a point is kept only once the value has moved.
+
+Whether a point is kept depends on the last kept one, so a day is walked in order. A crowded day is
+walked minute by minute in parallel instead. That works because the first point kept in a minute
+is always a new high or low of that minute: each minute lists these few ways in, with the value
+that it would end up holding, and one short pass over the lists picks the way into each minute.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallytide.functions.numbers import exact
-from tallytide.functions.times import local_day
+from tallytide.functions.times import MINUTE, bucket_start, local_day
+from tallytide.operators.crowding import crowded_keys
 from tallytide.operators.filters import readings
+from tallytide.operators.joins import with_totals
 from tallytide.schemas import SERIES
+from tallytide.workspace import pin
+
+_DAY = (*SERIES, "day")
+
+# A steadily rising counter makes every point a new high. Ways in that lie within this fraction of
+# the allowed error are merged, which may keep a point a moment early but never one too late.
+_WAYS_PER_BAND = 1024
+
+
+class _Way(NamedTuple):
+    """A position that may be the first kept in its minute."""
+
+    start: int
+    low: int
+    high: int
+    held_at_end: int
+
+
+_WAYS = pa.list_(pa.struct([(name, pa.int64()) for name in _Way._fields]))
 
 
 def compress_series(samples: DataFrame, percent: int = 5) -> DataFrame:
-    points = readings(samples).groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
-    points = points.withColumn("day", local_day("ts", "UTC"))
-    day = Window.partitionBy(*SERIES, "day").orderBy("ts")
-    whole = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    span = exact(F.max("value").over(whole)) - F.min("value").over(whole)
-    marked = points.withColumns({"band": F.call_function("div", span * percent, F.lit(100)), "opens": F.row_number().over(day) == 1})
-    return marked.sortWithinPartitions(*SERIES, "day", "ts").mapInArrow(_thin, marked.schema).select(*SERIES, "ts", "value")
-
-
-def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = 0
-    for batch in batches:
-        keep = []
-        for i, (value, band, opens) in enumerate(zip(*[batch[c].to_numpy(zero_copy_only=False).tolist() for c in ("value", "band", "opens")])):
-            if opens or abs(value - held) > band:
-                held = value
-                keep.append(i)
-        yield batch.take(pa.array(keep, pa.int64()))
+    """The points needed to replay each series within `percent` of its range on that UTC day.
+
+    A series has one point per instant, holding the greatest value there. Each day's first point
+    is kept, and every other point is within the allowed error of the last kept one before it.
+    """
+    if not 0 <= percent <= 50:
+        raise ValueError("percent must be from 0 to 50")
+    values = readings(samples).withColumn("day", local_day("ts", "UTC"))
+    crowded = crowded_keys(values, _DAY)
+    if crowded is None:
+        return _walk(_whole_days(values, percent))
+    ordinary = _walk(_whole_days(values.where(~crowded), percent))
+    return ordinary.union(_walk(_minutes(values.where(crowded), percent)))
+
+
+def _band(low: Column, high: Column, percent: int) -> Column:
+    return F.call_function("div", (exact(high) - low) * percent, F.lit(100))
+
+
+def _in_time_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct("ts", "value"))).alias("points")
+
+
+def _extremes() -> tuple[Column, Column]:
+    return F.array_min("points.value"), F.array_max("points.value")
+
+
+def _whole_days(values: DataFrame, percent: int) -> DataFrame:
+    """One row of points per day, for the days that were measured as small."""
+
+    def last_of_its_instant(point: Column, index: Column) -> Column:
+        return ~point["ts"].eqNullSafe(F.get("points", index + 1)["ts"])
+
+    return (
+        values.groupBy(*_DAY)
+        .agg(_in_time_order())
+        .withColumn("points", F.filter("points", last_of_its_instant))
+        .withColumns({"band": _band(*_extremes(), percent), "start": F.lit(0)})
+    )
+
+
+def _minutes(values: DataFrame, percent: int) -> DataFrame:
+    """One row of points per minute that keeps any, with the position of the first one kept."""
+    points = values.groupBy(*_DAY, "ts").agg(F.max("value").alias("value"))
+    minutes = points.groupBy(*_DAY, bucket_start("ts", MINUTE).alias("minute"))
+    low, high = _extremes()
+    band = _band(F.min(low), F.max(high), percent)
+    minutes = with_totals(pin(minutes.agg(_in_time_order())), _DAY, band=band)
+
+    list_ways = F.arrow_udf(_list_ways, from_arrow_type(_WAYS))
+    choose_ways = F.arrow_udf(_choose_ways, "array<bigint>")
+    listed = minutes.withColumn("ways", list_ways("points.value", "band"))
+    days = listed.groupBy(*_DAY, "band").agg(
+        F.sort_array(F.collect_list(F.struct("minute", "ways"))).alias("listed")
+    )
+    starts = F.inline(F.arrays_zip("listed.minute", choose_ways("listed.ways", "band")))
+    entered = pin(days.select(*SERIES, starts.alias("minute", "start")).dropna())
+    return minutes.join(entered, [*SERIES, "minute"])
+
+
+def _walk(stretches: DataFrame) -> DataFrame:
+    kept = F.arrow_udf(_list_kept, "array<int>")("points.value", "band", "start")
+    points = F.transform("kept", lambda index: F.col("points")[index])
+    return stretches.withColumn("kept", kept).select(*SERIES, F.inline(points))
+
+
+def _list_kept(values: pa.Array, bands: pa.Array, starts: pa.Array) -> pa.Array:
+    stretches = zip(_lists(values), bands.to_pylist(), starts.to_pylist())
+    return pa.array((list(_kept(*stretch)) for stretch in stretches), pa.list_(pa.int32()))
+
+
+def _list_ways(values: pa.Array, bands: pa.Array) -> pa.Array:
+    return pa.array(map(_ways_in, _lists(values), bands.to_pylist()), _WAYS)
+
+
+def _choose_ways(days: pa.Array, bands: pa.Array) -> pa.Array:
+    starts = (list(_starts(day.as_py(), band.as_py())) for day, band in zip(days, bands))
+    return pa.array(starts, pa.list_(pa.int64()))
+
+
+def _lists(arrays: pa.Array) -> Iterator[list[int]]:
+    return (array.tolist() for array in arrays.to_numpy(zero_copy_only=False))
+
+
+def _kept(values: list[int], band: int, start: int) -> Iterator[int]:
+    """The positions kept from `start` on, given that `start` is."""
+    held = values[start]
+    yield start
+    for index in range(start + 1, len(values)):
+        if abs(values[index] - held) > band:
+            held = values[index]
+            yield index
+
+
+def _ways_in(values: list[int], band: int) -> list[_Way]:
+    """A minute's ways in, each with the minute's extremes up to the next one."""
+    low = high = values[0]
+    ways = [_Way(0, low, high, values[0])]
+    for index, value in enumerate(values):
+        if low <= value <= high:
+            continue
+        low, high = min(low, value), max(high, value)
+        if abs(value - values[ways[-1].start]) <= band // _WAYS_PER_BAND:
+            ways[-1] = ways[-1]._replace(low=low, high=high)
+        else:
+            ways.append(_Way(index, low, high, value))
+        if high - low > 2 * band:
+            break
+    if max(values) - min(values) <= band:
+        return ways
+    known: dict[int, int] = {}
+    return [way._replace(held_at_end=_held_at_end(values, band, way.start, known)) for way in ways]
+
+
+def _held_at_end(values: list[int], band: int, start: int, known: dict[int, int]) -> int:
+    """Walks from different starts soon keep the same point; `known` spares repeating the rest."""
+    path = []
+    for index in _kept(values, band, start):
+        path.append(index)
+        if index in known:
+            break
+    known.update(dict.fromkeys(path, known.get(path[-1], values[path[-1]])))
+    return known[start]
+
+
+def _starts(minutes: list[list[dict]], band: int) -> Iterator[int | None]:
+    """For each minute of a day, the first position kept in it; None if it keeps nothing."""
+    held = None
+    for ways in minutes:
+        for way in (_Way(**fields) for fields in ways):
+            if held is None or way.low < held - band or way.high > held + band:
+                held = way.held_at_end
+                yield way.start
+                break
+        else:
+            yield None

@@ -19,6 +19,7 @@ from tallytide.functions.numbers import exact, exact_sum, offset_from, ratio
 from tallytide.functions.times import DAY, micros, micros_between
 from tallytide.operators.buckets import hourly_peaks
 from tallytide.operators.filters import readings
+from tallytide.operators.joins import with_totals
 from tallytide.schemas import SERIES
 
 
@@ -113,29 +114,25 @@ def disk_growth_forecast(
 
     r_squared is null for a disk whose use never changed.
     """
-    value, at = F.col("value").cast("double"), F.unix_micros("ts")
-    time = at.cast("double")
-    fits = readings(samples, metric).groupBy("group_name")
-    fits = fits.agg(
+    values = with_totals(
+        readings(samples, metric), ["group_name"], low=F.min("value"), last_ts=F.max("ts")
+    )
+    rise, days = offset_from("value", "low"), micros_between("last_ts", "ts") / micros(DAY)
+    fits = values.groupBy("group_name", "low", "last_ts").agg(
         F.count("*").alias("samples"),
         F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.avg(value).alias("mean_value"),
-        ratio(exact(F.max(at)) * F.count("*") - exact_sum(at), F.count("*")).alias("mean_age"),
-        F.try_divide(F.covar_pop(value, time), F.var_pop(time)).alias("slope"),
-        F.try_divide(F.covar_pop(value, time), F.var_pop(value)).alias("inverse_slope"),
-    )
-    enough = (F.col("samples") >= min_samples) & (
-        micros_between("first_ts", "last_ts") >= micros(min_span)
+        F.regr_slope(rise, days).alias("growth_per_day"),
+        F.regr_slope(days, rise).alias("days_per_unit"),
+        F.regr_intercept(rise, days).alias("rise_so_far"),
     )
-    slope = F.col("slope")
-    return fits.where(enough).select(
+    span, growth = micros_between("first_ts", "last_ts"), F.col("growth_per_day")
+    return fits.where((F.col("samples") >= min_samples) & (span >= micros(min_span))).select(
         "group_name",
         "samples",
         "last_ts",
-        (slope * micros(DAY)).alias("growth_per_day"),
-        (F.col("mean_value") + slope * (F.col("mean_age") + micros(ahead))).alias("forecast_mb"),
-        (slope * F.col("inverse_slope")).alias("r_squared"),
+        growth,
+        (F.col("low") + F.col("rise_so_far") + growth * (ahead / DAY)).alias("forecast_mb"),
+        (growth * F.col("days_per_unit")).alias("r_squared"),
     )
 
 

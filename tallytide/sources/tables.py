@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,7 +13,8 @@ from pyspark.sql.types import DataType, LongType, StructType, TimestampType
 
 from tallytide.files import Folder
 from tallytide.functions import times
-from tallytide.operators.filters import Bound, filter_period, in_period
+from tallytide.operators.filters import Bound, filter_period, is_dated
+from tallytide.operators.joins import without_keys
 
 UNDATED = "0001-01-01"
 """The day under which rows without a believable time are stored."""
@@ -33,7 +34,7 @@ class ByDay:
 
     def of_value(self, value: Column, kind: DataType) -> Column:
         if kind == LongType():
-            seconds = F.when(in_period(value, 0, times.EPOCH_LIMIT), value)
+            seconds = F.when(is_dated(value), value)
             day = times.local_day(times.from_epoch(seconds), self.zone)
         elif kind == TimestampType():
             day = times.local_day(value, self.zone)
@@ -51,8 +52,8 @@ class Table(ABC):
         self.by_day = by_day
 
     @abstractmethod
-    def exists(self) -> bool:
-        """Whether anything, even an empty batch, has been written."""
+    def create(self) -> None:
+        """Create the table with its declared schema, unless it exists."""
 
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
@@ -62,6 +63,11 @@ class Table(ABC):
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
 
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose key the table does not hold yet, so that a retry doubles nothing."""
+        self.create()
+        self.append(without_keys(rows, self.read(), key))
+
     def read(self) -> DataFrame:
         return self._conform(self._scan())
 
@@ -89,6 +95,10 @@ class Table(ABC):
             return self.schema
         return StructType(list(self.schema)).add(self.by_day.name, "date")
 
+    def _no_rows(self) -> DataFrame:
+        nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in self._stored_schema()]
+        return self.spark.range(0).select(nulls).limit(0)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self._conform(rows)
         if not self.by_day:
@@ -108,14 +118,14 @@ class ParquetFolder(Table):
         super().__init__(spark, schema, by_day)
         self.path = str(path)
 
-    def exists(self) -> bool:
-        return Folder(self.spark, self.path).exists()
+    def create(self) -> None:
+        Folder(self.spark, self.path).create()
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        if self.exists():
+        if Folder(self.spark, self.path).count("*"):
             raise FileExistsError(f"{self.path} cannot be replaced safely; use a versioned folder")
         self.append(rows)
 
@@ -130,8 +140,8 @@ class CatalogTable(Table):
         super().__init__(spark, schema, by_day)
         self.name = name
 
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+    def create(self) -> None:
+        self._save(self._no_rows(), "ignore")
 
     def append(self, rows: DataFrame) -> None:
         self._save(rows, "append")
@@ -177,11 +187,8 @@ class JdbcTable(Table):
             **(options or {}),
         }
 
-    def exists(self) -> bool:
-        # Databases report a missing table in many ways. Creating it when missing is portable.
-        nothing = self.spark.createDataFrame([], self.schema)
-        self._jdbc_writer(nothing).mode("ignore").save()
-        return True
+    def create(self) -> None:
+        self._jdbc_writer(self._no_rows()).mode("ignore").save()
 
     def append(self, rows: DataFrame) -> None:
         self._jdbc_writer(rows).mode("append").save()

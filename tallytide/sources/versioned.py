@@ -35,6 +35,8 @@ class Stamp(NamedTuple):
 @dataclass
 class _Manifest:
     version: int = 0
+    schema: str | None = None
+    by_day: dict[str, str] | None = None
     days: dict[str, list[str]] = field(default_factory=dict)
     stamps: dict[str, int] = field(default_factory=dict)
 
@@ -42,17 +44,32 @@ class _Manifest:
         return stamp is not None and self.stamps.get(stamp.writer, -1) >= stamp.number
 
 
+def is_versioned(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).exists(_manifest_name(1))
+
+
+def _manifest_name(version: int | str) -> str:
+    return f"_versions/{version}.json"
+
+
 class VersionedFolder(Table):
-    """Days are named by ISO dates. A table that nothing was written to reads as empty."""
+    """Days are named by ISO dates. A table that nothing was written to reads as empty.
+
+    The first change fixes the schema and the division by day.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, by_day: ByDay | None = None):
         super().__init__(spark, schema, by_day)
         self.path = str(path)
         self._folder = Folder(spark, path)
+        self._version = self._folder.count(_manifest_name("*"))
         self._last_used: dict[OwnFolder, int] = {}
+        if self._version:
+            layout = self._manifest().by_day
+            self.by_day = layout and ByDay(**layout)
 
-    def exists(self) -> bool:
-        return self._manifest().version > 0
+    def create(self) -> None:
+        self._folder.create()
 
     def holds(self, stamp: Stamp) -> bool:
         """Whether the change with this stamp has been applied."""
@@ -124,23 +141,25 @@ class VersionedFolder(Table):
             if days is None or day in days
             for folder in folders
         ]
-        stored = self._stored_schema()
         if not paths:
-            nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in stored]
-            return self.spark.range(0).select(nulls).limit(0)
-        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths)
+            return self._no_rows()
+        reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.path)
+        return reader.parquet(*paths)
 
     def _manifest(self) -> _Manifest:
-        version = self._folder.count("_versions/*.json")
-        if not version:
+        while self._folder.exists(_manifest_name(self._version + 1)):
+            self._version += 1
+        if not self._version:
             return _Manifest()
-        return _Manifest(**json.loads(self._folder.read_text(f"_versions/{version}.json")))
+        return _Manifest(**json.loads(self._folder.read_text(_manifest_name(self._version))))
 
     def _change(self, rows: DataFrame, dropped: Collection[str] | None, stamp: Stamp | None):
         """Write `rows`, then publish them in place of the `dropped` days (None: of everything)."""
         manifest = self._manifest()
         if manifest.holds(stamp):
             return
+        if manifest.schema not in (None, self.schema.simpleString()):
+            raise ValueError(f"{self.path} has the schema {manifest.schema}")
         folder = self._folder.create_child(f"change={manifest.version + 1}")
         self._writer(rows).mode("append").parquet(folder.path)
 
@@ -150,7 +169,9 @@ class VersionedFolder(Table):
         if stamp:
             manifest.stamps[stamp.writer] = stamp.number
         manifest.version += 1
-        self._folder.publish_text(f"_versions/{manifest.version}.json", json.dumps(asdict(manifest)))
+        manifest.schema = self.schema.simpleString()
+        manifest.by_day = self.by_day and asdict(self.by_day)
+        self._folder.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
 
         self._last_used[folder] = manifest.version
         self._remove_own_stale_folders(manifest)

@@ -19,6 +19,9 @@ from tallytide.sources.versioned import Stamp, VersionedFolder
 
 POLL_INTERVAL = timedelta(seconds=10)
 
+BATCHES_PER_COMPACTION = 100
+"""How often the small files that appending leaves behind are merged."""
+
 
 class StreamJob(ABC):
     """A stream and the tables it keeps, all under one folder on shared storage.
@@ -58,17 +61,26 @@ class StreamJob(ABC):
 class BatchwiseJob(StreamJob):
     """A job that applies each micro-batch to its tables as an ordinary DataFrame."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._tables: list[VersionedFolder] = []
+
     @abstractmethod
     def apply(self, batch: DataFrame, stamp: Stamp) -> None:
         """Apply one batch. After a crash this is called again with the same batch and stamp."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(
-            lambda batch, number: self.apply(batch, Stamp("stream", number))
-        )
+        return stream.writeStream.foreachBatch(self._process)
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        self.apply(batch, Stamp("stream", number))
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in self._tables:
+                table.compact()
 
     def _table(self, name: str, schema: str, by_day: ByDay | None = None) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.folder}/{name}", schema, by_day)
+        self._tables.append(VersionedFolder(self.spark, f"{self.folder}/{name}", schema, by_day))
+        return self._tables[-1]
 
 
 class MergingJob(BatchwiseJob):

@@ -206,7 +206,7 @@ class HourlyIncrements(MergingJob):
         day = F.col("hour_start").cast("date")
         touched = changes.select(*SERIES, day.alias("day")).distinct()
         touched = touched.groupBy(*SERIES).agg(F.collect_list("day").alias("days"))
-        days = self._with_neighbours(touched) if self.table.exists() else set()
+        days = self._with_neighbours(touched) if self.table.days() else set()
 
         all_days = F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
         self.index.replace(self.index.read().union(touched).groupBy(*SERIES).agg(all_days), stamp)

@@ -82,10 +82,10 @@ class Poller:
             F.col("line_number").alias("ordinal"),
             F.col("from_ts").alias("from_ge"),
         )
-        if self.landing.exists():
-            landed = self.landing.read()
-            cursors = _advanced(cursors, landed)
-            self._last_id = landed.agg(F.max("response_id")).first()[0] or 0
+        self.landing.create()
+        landed = self.landing.read()
+        self._last_id = landed.agg(F.max("response_id")).first()[0] or 0
+        cursors = _advanced(cursors, landed)
         recent = int(self.clock()) - self.slice_seconds
         self._cursors.replace(cursors.withColumn("from_ge", F.coalesce("from_ge", F.lit(recent))))
 

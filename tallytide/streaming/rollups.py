@@ -14,7 +14,7 @@ from tallytide.functions.times import HOUR, SECOND, from_epoch, shifted
 from tallytide.operators.constraints import accepted, check_rollup, refused
 from tallytide.operators.decoding import explode_elements
 from tallytide.operators.filters import complete_facts, dated_facts, in_period
-from tallytide.operators.joins import with_totals, without_keys
+from tallytide.operators.joins import with_totals
 from tallytide.plans import rollups
 from tallytide.plans.rollup_jobs import ROLLUP_DAYS
 from tallytide.plans.rollups import HOUR_SECONDS, with_bigint_count, with_instant_bounds
@@ -40,7 +40,7 @@ class ResponseRollups(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str, target: Table | None = None):
         super().__init__(spark, folder)
-        self.target = target or self._table("table", RESPONSE_ROLLUPS)
+        self.target = target or self._table("table", RESPONSE_ROLLUPS, ROLLUP_DAYS)
         self.refusals = self._table("refusals", f"response_id bigint, {REFUSED_ROLLUPS}")
 
     def apply(self, batch: DataFrame, stamp: Stamp) -> None:
@@ -51,9 +51,8 @@ class ResponseRollups(BatchwiseJob):
             rows = with_instant_bounds(accepted(checked))
             if isinstance(self.target, VersionedFolder):
                 self.target.append(rows, stamp)
-            elif replayed and self.target.exists():
-                stored = self.target.read()
-                self.target.append(without_keys(rows, stored, ["response_id", "group_name"]))
+            elif replayed:
+                self.target.append_new(rows, ["response_id", "group_name"])
             else:
                 self.target.append(rows)
 
