@@ -47,6 +47,20 @@ def offset_from(value: ColumnOrName, origin: ColumnOrName) -> Column:
     )
 
 
+def split_in_halves(value: ColumnOrName) -> tuple[Column, Column]:
+    """The high and low 32 bits of an integer, as doubles with the integer's sign.
+
+    Summing the halves apart is much faster than summing decimals, and small values still survive
+    among huge ones that cancel.
+    """
+    value, base = column(value), F.lit(2**32)
+    return F.call_function("div", value, base).cast("double"), (value % base).cast("double")
+
+
+def join_halves(high: ColumnOrName, low: ColumnOrName) -> Column:
+    return column(high) * float(2**32) + column(low)
+
+
 def floor_to(number: ColumnOrName, step: int | Column, origin: int = 0) -> Column:
     """The greatest `origin + n * step` that is at most `number`, also below the origin."""
     number = column(number)

@@ -3,21 +3,23 @@
 Left alone, that parser forgives too much: it ignores whatever follows the first value, and once a
 value is read as text the number 7 looks like the string "7". Two precautions close both gaps:
 
-* A body is parsed inside an outer array that ends with the body's own hash. The hash arrives as
-  the second and last element only if the body was exactly one JSON value.
-* Every JSON string gets a mark as its first character, so text without the mark was not a string.
+* A body is parsed inside an outer array that ends with a seal made from the body's own hash. The
+  seal arrives as the second and last element only if the body was exactly one JSON value.
+* Where values are read as text, every JSON string first gets a mark as its first character, so
+  text without the mark was not a string.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallytide.functions.columns import ColumnOrName, column, once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MARK = "~"
-_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_TOKEN = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _INTEGER = r"\A-?\d+\z"
 _OPENS_ARRAY = r"\A[ \t\r\n]*\["
 
@@ -30,9 +32,9 @@ def is_success(http_status: ColumnOrName = "http_status") -> Column:
 
 def is_json(body: ColumnOrName = "body") -> Column:
     """Whether the text is exactly one valid JSON value. Never null."""
-    body = column(body)
-    parsed = F.from_json(_sealed(body, body), "array<string>", _STRICT)
-    return F.slice(parsed, 2, 2).eqNullSafe(F.array(_seal(body)))
+    seal = _seal(body)
+    parts = F.from_json(_joined("[", column(body), ",", seal, "]"), "array<string>", _STRICT)
+    return F.slice(parts, 2, 2).eqNullSafe(F.array(seal))
 
 
 def is_json_array(body: ColumnOrName = "body") -> Column:
@@ -45,12 +47,24 @@ def is_good_answer() -> Column:
     return is_success() & is_json_array()
 
 
+def array_records(body: ColumnOrName, schema: str) -> Column:
+    """A JSON array as structs of `schema`'s bigint and string fields; null for any other body.
+
+    A field that is missing or of another JSON type is null, and so is every field of an element
+    that is not an object. A body without such flaws takes a single pass.
+    """
+    fields = StructType.fromDDL(schema)
+    if any(field.dataType not in (LongType(), StringType()) for field in fields):
+        raise ValueError("only bigint and string fields can be decoded")
+    one_by_one = F.transform(array_elements(body), lambda element: _record(element, fields))
+    return F.coalesce(_flawless_records(body, fields), one_by_one)
+
+
 def array_elements(body: ColumnOrName = "body") -> Column:
     """The elements of a JSON array as marked text; null if the body is anything else."""
-    body = column(body)
-    marked = F.regexp_replace(body, _STRING_TOKEN, f'"{_MARK}$1')
-    parsed = F.from_json(_sealed(marked, body), "array<array<string>>", _STRICT)
-    ending = F.array(F.array(F.xxhash64(body).cast("string")))
+    marked, seal = F.regexp_replace(body, _STRING_TOKEN, f'"{_MARK}$1'), _seal(body)
+    parsed = F.from_json(_joined("[", marked, ",[", seal, "]]"), "array<array<string>>", _STRICT)
+    ending = F.array(F.array(seal))
     return once(parsed, lambda parts: F.when(F.slice(parts, 2, 2) == ending, parts[0]))
 
 
@@ -59,13 +73,6 @@ def is_object(value: ColumnOrName) -> Column:
     return column(value).startswith("{")
 
 
-def object_fields(element: ColumnOrName, names: list[str]) -> Column:
-    """A generator of one marked value per name; nulls for an element that is not an object."""
-    schema = ", ".join(f"`{_MARK}{name}` string" for name in names)
-    fields = F.when(is_object(element), F.from_json(element, schema, _STRICT))
-    return F.inline(F.array(fields)).alias(*names)
-
-
 def object_entries(element: ColumnOrName) -> Column:
     """An object's own fields as (key, value) in marked text. A repeated name keeps its last."""
     entries = F.reverse(F.map_entries(F.from_json(element, "map<string,string>", _STRICT)))
@@ -86,12 +93,6 @@ def as_string(value: ColumnOrName) -> Column:
     return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
-def as_integer(value: ColumnOrName) -> Column:
-    """A marked value that was a JSON integer within 64 bits; otherwise null."""
-    value = column(value)
-    return F.when(value.rlike(_INTEGER), value.try_cast("bigint"))
-
-
 def json_type(value: ColumnOrName) -> Column:
     """The JSON type of a marked value. Numbers without fraction or exponent are 'integer'."""
     value = column(value)
@@ -106,9 +107,54 @@ def json_type(value: ColumnOrName) -> Column:
     )
 
 
-def _seal(body: Column) -> Column:
-    return F.concat(F.lit("["), F.xxhash64(body).cast("string"), F.lit("]"))
+def _seal(body: ColumnOrName) -> Column:
+    return F.xxhash64(body).cast("string")
+
+
+def _joined(*parts: str | Column) -> Column:
+    return F.concat(*map(F.lit, parts))
+
+
+def _record(element: Column, fields: StructType) -> Column:
+    """The typed fields of one marked element."""
+
+    def typed(values: Column, field: StructField) -> Column:
+        value = values[_MARK + field.name]
+        return as_string(value) if field.dataType == StringType() else value.try_cast("bigint")
+
+    as_text = ", ".join(f"`{_MARK}{name}` string" for name in fields.names)
+    return once(
+        F.when(is_object(element), F.from_json(element, as_text, _STRICT)),
+        lambda values: F.struct(*[typed(values, field).alias(field.name) for field in fields]),
+    )
+
+
+def _flawless_records(body: ColumnOrName, fields: StructType) -> Column:
+    """The records of a body that the parser can type without any complaint; otherwise null."""
+    # A string field would take any value as text. A variant remembers what the value was.
+    kinds = {f.name: "variant" if f.dataType == StringType() else "bigint" for f in fields}
+    element = ", ".join(f"`{name}`: {kind}" for name, kind in kinds.items())
+    # Complaints are only reported for an outer object. A body could close its array and open a new
+    # one under the same name, so here the seal stands on both sides.
+    seal = _joined('[{"_seal":', _seal(body), "}]")
+    parsed = F.from_json(
+        _joined('{"parts":[', seal, ",", column(body), ",", seal, "]}"),
+        f"parts array<array<struct<{element}, _seal: string>>>, complaint string",
+        {**_STRICT, "columnNameOfCorruptRecord": "complaint"},
+    )
+
+    def typed(value: Column, kind: str) -> Column:
+        if kind == "bigint":
+            return value
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    def record(raw: Column) -> Column:
+        return F.struct(*[typed(raw[name], kind).alias(name) for name, kind in kinds.items()])
 
+    def unsealed(outer: Column) -> Column:
+        parts = outer["parts"]
+        before, after = (F.get(F.get(parts, side), 0)["_seal"] for side in (0, 2))
+        flawless = outer["complaint"].isNull() & (before == after) & (after == _seal(body))
+        return F.when(flawless, F.transform(parts[1], record))
 
-def _sealed(text: Column, body: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(","), _seal(body), F.lit("]"))
+    return once(parsed, unsealed)

@@ -21,6 +21,7 @@ Zone = str | Column
 HOME_ZONE = "Europe/Moscow"
 HOME_OFFSET = "+03"
 
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -38,7 +39,7 @@ _OFFSET_TEXT = r" ?[+-](0\d|1[0-5])(:?[0-5]\d)?"
 
 
 def micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
 def epoch_micros(moment: Instant) -> int:

@@ -1,8 +1,9 @@
-"""Finding the keys that have too many rows for one task."""
+"""Finding the keys that have too many rows for one task, so that they can be treated apart."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,24 +13,57 @@ DEFAULT_CROWDED_ROWS = 100_000
 
 MAX_LISTED_KEYS = 10_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def crowded_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key is split among tasks. Results never depend on it."""
+    """The number of rows above which a key is divided among tasks."""
     return int(spark.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None, per: Sequence[Column] = ()
+) -> Column | None:
     """A condition on the key columns that holds for every crowded key; None if there is none.
 
-    This costs one pass over the key columns and collects at most `MAX_LISTED_KEYS` hashes. If
-    there are more, the condition holds for all keys. Callers treat a crowded key with a slower
-    but equally exact method, so including an ordinary key is harmless.
+    A key is crowded if it has more than `limit` rows, or that many for one value of `per`.
+
+    This costs one pass over those columns and collects at most `MAX_LISTED_KEYS` hashes. If there
+    are more, the condition holds for all keys. Callers treat a crowded key with a slower but
+    equally valid method, so including an ordinary key is harmless.
     """
+    limit = crowded_rows(rows.sparkSession) if limit is None else limit
     fingerprint = F.xxhash64(*keys)
-    sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
-    found = sizes.where(F.col("count") > crowded_rows(rows.sparkSession)).take(MAX_LISTED_KEYS + 1)
+    sizes = rows.groupBy(fingerprint.alias("fingerprint"), *per).count()
+    large = sizes.where(F.col("count") > limit).select("fingerprint").distinct()
+    found = [row.fingerprint for row in large.take(MAX_LISTED_KEYS + 1)]
     if not found:
         return None
-    if len(found) > MAX_LISTED_KEYS:
-        return F.lit(True)
-    return fingerprint.isin([row.fingerprint for row in found])
+    return fingerprint.isin(found) if len(found) <= MAX_LISTED_KEYS else F.lit(True)
+
+
+@dataclass(frozen=True)
+class Split:
+    """The rows of ordinary keys and those of crowded keys. Either part may be absent."""
+
+    ordinary: DataFrame | None
+    crowded: DataFrame | None
+
+    @classmethod
+    def by(cls, rows: DataFrame, crowded: Column | None) -> Split:
+        """Divide `rows` by the result of `crowded_keys`."""
+        if crowded is None:
+            return cls(rows, None)
+        return cls(rows.where(~crowded), rows.where(crowded))
+
+    def apply(self, ordinary: Step, crowded: Step) -> Split:
+        """Take each part through its own method."""
+        return Split(
+            None if self.ordinary is None else ordinary(self.ordinary),
+            None if self.crowded is None else crowded(self.crowded),
+        )
+
+    def union(self) -> DataFrame:
+        if self.crowded is None:
+            return self.ordinary
+        return self.crowded if self.ordinary is None else self.ordinary.unionByName(self.crowded)

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
 
-from tallytide.functions import payloads
 from tallytide.functions.columns import ColumnOrName
+from tallytide.functions.payloads import array_records
 from tallytide.schemas import FACTS
 
-_READERS = {LongType(): payloads.as_integer, StringType(): payloads.as_string}
-
 
 def explode_payloads(responses: DataFrame, body: str = "body", schema: str = FACTS) -> DataFrame:
     """One row per element of every body that is a valid JSON array. Other bodies give no rows.
@@ -19,21 +16,19 @@ def explode_payloads(responses: DataFrame, body: str = "body", schema: str = FAC
     The body is replaced by element_index and the fields of `schema`. A field that is missing or
     has another JSON type is null, and so are all fields of an element that is not an object.
     """
-    return explode_elements(responses, payloads.array_elements(body), schema).drop(body)
+    return explode_records(responses, array_records(body, schema)).drop(body)
+
+
+def fact_records(body: ColumnOrName = "body") -> Column:
+    """A body as an array of facts; null unless it is a valid JSON array."""
+    return array_records(body, FACTS)
 
 
-def explode_elements(
-    rows: DataFrame, elements: ColumnOrName, schema: str = FACTS, keep_empty: bool = False
-) -> DataFrame:
-    """Decode the result of `array_elements`.
+def explode_records(rows: DataFrame, records: ColumnOrName, keep_empty: bool = False) -> DataFrame:
+    """Repeat each row for every record of an array, adding element_index and the record's fields.
 
-    With `keep_empty`, a row without elements stays, once, with a null element_index.
+    With `keep_empty`, a row without records stays, once, with a null element_index.
     """
-    fields = StructType.fromDDL(schema)
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return (
-        rows.select("*", explode(elements).alias("element_index", "_element"))
-        .select("*", payloads.object_fields("_element", fields.names))
-        .withColumns({field.name: _READERS[field.dataType](field.name) for field in fields})
-        .drop("_element")
-    )
+    elements = rows.select("*", explode(records).alias("element_index", "_record"))
+    return elements.select("*", "_record.*").drop("_record")

@@ -1,4 +1,4 @@
-"""Equi-joins in which nulls match and Spark is free to split a hot key."""
+"""Equi-joins that do not send all rows of a hot key to one task."""
 
 from __future__ import annotations
 
@@ -24,6 +24,19 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+    """An inner join that spreads each key's `rows` over all partitions by the column `salt`.
+
+    For lookups whose rows are large or fan out, where the bytes of the input do not reveal a skew.
+    A lookup row is copied only to the partitions that ask for it.
+    """
+    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(ways)))
+    on = [*keys, "_salt"]
+    copies = lookup.join(salted.select(on).distinct(), list(keys))
+    return salted.repartition(ways, *on).join(copies.repartition(ways, *on), on).drop("_salt")
+
+
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never gathers a group."""
     return join_on(rows, rows.groupBy(*keys).agg(*named(totals)), keys)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytide.functions.numbers import ceil_to, exact, exact_sum, floor_to
+from tallytide.functions.numbers import ceil_to, exact, floor_div, floor_to
 from tallytide.functions.times import DAY, HOUR, MINUTE, SECOND, micros
 from tallytide.operators.timeline import Timeline
 
@@ -27,38 +27,25 @@ _WIDTHS = [*map(micros, (DAY, HOUR, 15 * MINUTE, MINUTE, SECOND)), 10_000, 100,
 
 
 def sum_over_periods(
-    periods: DataFrame, start: Column, end: Column, rows: DataFrame, value: str, timeline: Timeline
+    periods: DataFrame, values: DataFrame, keys: Sequence[str], chunk_length: int
 ) -> DataFrame:
-    """Add to each period the `terms` and exact `total` of its key's values in [start, end).
+    """Add to each distinct period the number of `terms` in it and their exact `total`, if any.
 
-    `timeline` describes `rows`, whose values must be non-null. `start` must not lie after `end`.
-    The total of a period without values is null.
+    Times are integers in any one unit. `periods` have the keys and `start` <= `end`, the end being
+    excluded; `values` have the keys, `at` and a non-null `value`. A crowded key is divided into
+    chunks of `chunk_length`.
     """
-    keys, at = timeline.keys, timeline.order[0]
-    periods = periods.withColumns({"_start": start, "_end": end})
-    bounds = periods.select(*keys, F.explode(F.array("_start", "_end")).alias(at))
-    marks = rows.select(*keys, at, value).unionByName(bounds, allowMissingColumns=True)
-    instants = timeline.by_instant(marks).agg(
-        F.count(value).alias("_terms"),
-        F.coalesce(exact_sum(value), exact(F.lit(0))).alias("_total"),
-        F.bool_or(F.col(value).isNull()).alias("_is_bound"),
-    )
-    running = timeline.running(instants, F.sum, terms=F.col("_terms"), total=F.col("_total"))
-    before = F.struct(
-        (F.col("terms") - F.col("_terms")).alias("terms"),
-        (F.col("total") - F.col("_total")).alias("total"),
-    )
-    for bound in ("_start", "_end"):
-        readings = running.where("_is_bound").select(
-            *keys, F.col(at).alias(bound), before.alias(f"_before{bound}")
-        )
-        periods = periods.join(readings, [*keys, bound])
-
-    terms = F.col("_before_end.terms") - F.col("_before_start.terms")
-    total = F.when(terms > 0, F.col("_before_end.total") - F.col("_before_start.total"))
-    return periods.withColumns({"terms": terms, "total": total}).drop(
-        "_start", "_end", "_before_start", "_before_end"
-    )
+    edges = F.stack(F.lit(2), F.col("start") - 1, F.lit(-1), F.col("end") - 1, F.lit(1))
+    probes = periods.select("*", edges.alias("at", "sign"), F.lit(True).alias("probe"))
+    terms = values.select(*keys, "at", F.lit(1).alias("terms"), exact("value").alias("total"))
+    marks = probes.drop("start", "end").unionByName(terms, allowMissingColumns=True)
+    timeline = Timeline.of(marks, keys, ["at"], floor_div("at", chunk_length))
+
+    readings = timeline.look_up("probe", F.sum, "terms", "total")
+    signed = [F.sum(F.col(name) * F.col("sign")).alias(name) for name in ("terms", "total")]
+    sums = readings.groupBy(periods.drop("start", "end").columns).agg(*signed)
+    total = F.when(F.col("terms") > 0, F.col("total"))
+    return sums.withColumns({"terms": F.zeroifnull("terms"), "total": total})
 
 
 def tile_periods(periods: DataFrame, start: str, end: str) -> DataFrame:

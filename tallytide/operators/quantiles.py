@@ -1,4 +1,8 @@
-"""Exact percentiles per group, for groups of any size."""
+"""Exact percentiles per group, for groups of any size.
+
+The p-th percentile of n values is the one at position p * n / 100, rounded up: always one of the
+values, never interpolated and never rounded through a double.
+"""
 
 from __future__ import annotations
 
@@ -7,58 +11,54 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallytide.functions.columns import ColumnOrName
 from tallytide.functions.numbers import floor_div
+from tallytide.operators.crowding import Split, crowded_keys
 from tallytide.operators.joins import with_totals
 from tallytide.operators.ranking import RANGE, split_into_ranges
 from tallytide.operators.timeline import Timeline
 
 
 def exact_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    percents: Mapping[str, int],
-    crowded: Column | None,
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per key, `samples` and one column for each of `percents`, ignoring null values.
+    """Per key that has non-null values, their number `samples` and each of `percents`.
 
-    The p-th percentile of n values is the one at position p * n / 100, rounded up: always one of
-    the values, never interpolated and never rounded through a double. `crowded` is the result of
-    `crowded_keys` for these rows; only the groups it has measured as small are sorted in one piece.
+    Only the groups that were measured as small are sorted in one piece.
     """
-    rows = rows.where(F.col(value).isNotNull()).select(*keys, value)
-    if crowded is None:
-        return _from_sorted_values(rows, keys, value, percents)
-    small = _from_sorted_values(rows.where(~crowded), keys, value, percents)
-    return small.unionByName(_from_histogram(rows.where(crowded), keys, value, percents))
 
+    def of_small_groups(rows: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(value)).alias(value)
+        groups = rows.groupBy(*keys).agg(F.count("*").alias("samples"), in_order)
+        picks = {name: percentile_of(value, percent) for name, percent in percents.items()}
+        return groups.withColumns(picks).drop(value)
 
-def _position(percent: int) -> Column:
-    return F.greatest(floor_div(F.col("samples") * percent + 99, 100), F.lit(1))
+    def of_large_groups(rows: DataFrame) -> DataFrame:
+        return percentiles_in_ranges(rows.groupBy(*keys, value).count(), keys, value, percents)
 
+    rows = rows.where(F.col(value).isNotNull())
+    return Split.by(rows, crowded_keys(rows, keys)).apply(of_small_groups, of_large_groups).union()
 
-def _from_sorted_values(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
-    groups = rows.groupBy(*keys).agg(
-        F.count("*").alias("samples"), F.sort_array(F.collect_list(value)).alias("_values")
-    )
-    picks = [
-        F.element_at("_values", _position(percent).cast("int")).alias(name)
-        for name, percent in percents.items()
-    ]
-    return groups.select(*keys, "samples", *picks)
 
+def percentile_of(sorted_values: ColumnOrName, percent: int) -> Column:
+    """A percentile of a sorted, non-empty array."""
+    position = _position(F.size(sorted_values).cast("bigint"), percent)
+    return F.element_at(sorted_values, position.cast("int"))
 
-def _from_histogram(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+
+def percentiles_in_ranges(
+    histogram: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Count each distinct value, then accumulate the counts over ranges of values in parallel."""
-    histogram = split_into_ranges(rows.groupBy(*keys, value).count(), [*keys, value])
-    sized = with_totals(histogram, keys, samples=F.sum("count"))
-    cumulative = Timeline(keys, [value], F.col(RANGE)).running(sized, F.sum, _seen=F.col("count"))
+    """Percentiles from the `count` of each distinct value, added up range by range in parallel."""
+    sized = with_totals(split_into_ranges(histogram, [*keys, value]), keys, samples=F.sum("count"))
+    cumulative = Timeline(Split(None, sized), keys, [value], F.col(RANGE)).running(F.sum, "count")
+    seen, samples = F.col("count"), F.col("samples")
     picks = [
-        F.min(F.when(F.col("_seen") >= _position(percent), F.col(value))).alias(name)
+        F.min(F.when(seen >= _position(samples, percent), F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    return cumulative.groupBy(*keys, "samples").agg(*picks)
+    return cumulative.rows().groupBy(*keys, "samples").agg(*picks)
+
+
+def _position(size: Column, percent: int) -> Column:
+    return F.greatest(floor_div(size * percent + 99, 100), F.lit(1))

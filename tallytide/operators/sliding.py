@@ -1,91 +1,100 @@
 """Trailing windows over irregular samples, in time proportional to the number of samples.
 
-Spark recomputes a sliding range frame for every row, which is quadratic on a dense series. Here
-time is cut into blocks, so that a window is the tail of the block in which it starts, some whole
-blocks, and the head of the block in which it ends. Heads and tails are running aggregates.
+Spark recomputes a sliding range frame for every row. That suits a sparse series but is quadratic
+on a dense one. There, time is cut into blocks instead, so that a window is the tail of the block
+in which it starts, some whole blocks, and the head of the block in which it ends. Heads and tails
+are running aggregates, and the blocks are processed in parallel.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import partial
 from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallytide.functions.numbers import exact_sum, floor_to, ratio
+from tallytide.functions.numbers import floor_to, join_halves, split_in_halves
 from tallytide.functions.times import micros
-from tallytide.operators.crowding import crowded_keys
+from tallytide.operators.crowding import Split, crowded_keys, crowded_rows
 from tallytide.operators.joins import join_on
 
-_FOLDS = {"samples": F.sum, "total": F.sum, "peak": F.max}
+_FOLDS = {"samples": F.sum, "high": F.sum, "low": F.sum, "peak": F.max}
 
-_BLOCKS_PER_CROWDED_WINDOW = 60
+_MAX_FRAME_ROWS = 1_000
+_BLOCKS_PER_WINDOW = 60
 
 
 def trailing_stats(readings: DataFrame, keys: Sequence[str], span: timedelta) -> DataFrame:
-    """At each distinct instant of a key: samples, mean_value and max_value over (ts - span, ts].
-
-    A block is as long as the window, or a sixtieth of it for a crowded key.
-    """
+    """At each distinct instant of a key: samples, mean_value and max_value over (ts - span, ts]."""
     length = micros(span)
-    narrow = length // gcd(length, _BLOCKS_PER_CROWDED_WINDOW)
-    crowded = crowded_keys(readings, keys)
-    width = F.lit(length) if crowded is None else F.when(crowded, narrow).otherwise(length)
-    if crowded is None:
-        readings = readings.repartition(*keys)
-
-    points = readings.groupBy(*keys, F.unix_micros("ts").alias("at")).agg(
-        F.count("*").alias("samples"),
-        exact_sum("value").alias("total"),
-        F.max("value").alias("peak"),
+    high, low = split_in_halves("value")
+    rows = readings.select(
+        *keys,
+        F.unix_micros("ts").alias("at"),
+        F.lit(1).alias("samples"),
+        high.alias("high"),
+        low.alias("low"),
+        F.col("value").alias("peak"),
+    )
+    limit = min(_MAX_FRAME_ROWS, crowded_rows(rows.sparkSession))
+    dense = crowded_keys(rows, keys, limit, per=[floor_to("at", length)])
+    methods = [partial(method, keys=keys, length=length) for method in (_by_frame, _by_blocks)]
+    windows = Split.by(rows, dense).apply(*methods).union()
+    return windows.select(
+        *keys,
+        F.timestamp_micros("at").alias("ts"),
+        "samples",
+        (join_halves("high", "low") / F.col("samples")).alias("mean_value"),
+        F.col("peak").alias("max_value"),
     )
+
+
+def _by_frame(rows: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    series = Window.partitionBy(*keys).orderBy("at")
+    repeated = F.lag("at").over(series).eqNullSafe(F.col("at"))
+    windows = rows.withColumns({**_folded(series.rangeBetween(1 - length, 0)), "repeated": repeated})
+    return windows.where(~F.col("repeated")).drop("repeated")
+
+
+def _by_blocks(rows: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    width = length // gcd(length, _BLOCKS_PER_WINDOW)
+    merged = [fold(name).alias(name) for name, fold in _FOLDS.items()]
+
     # Every point appears twice: when it enters the window and when it leaves. The points that
     # have yet to leave during a block are the tail of the block one window earlier.
     leaving = F.col("leaving")
-    events = (
-        points.withColumn("leaving", F.explode(F.lit([False, True])))
+    block = Window.partitionBy("block", *keys).rowsBetween(Window.unboundedPreceding, 0)
+    windows = (
+        rows.groupBy(*keys, "at")
+        .agg(*merged)
+        .withColumn("leaving", F.explode(F.lit([False, True])))
         .withColumn("at", F.col("at") + F.when(leaving, length).otherwise(0))
         .withColumn("block", floor_to("at", width))
-    )
-    block = Window.partitionBy(*keys, "block").rowsBetween(Window.unboundedPreceding, 0)
-    parts = ["tail", "head"]
-    windows = (
-        events.withColumns(_fold("tail", block.orderBy(F.desc("at"), leaving), leaving))
+        .withColumns(_folded(block.orderBy(F.desc("at"), leaving), "other_", leaving))
         .where(~leaving)
-        .withColumns(_fold("head", block.orderBy("at")))
-    )
-    if crowded is not None and narrow < length:
-        middles = _whole_blocks(points.where(crowded), keys, narrow, length)
-        windows = join_on(windows, middles, [*keys, "block"], "left")
-        parts.append("middle")
-
-    def added(name: str) -> Column:
-        terms = [F.coalesce(f"{part}_{name}", F.lit(0)) for part in parts]
-        return reduce(lambda left, right: left + right, terms)
-
-    return windows.select(
-        *keys,
-        F.timestamp_micros("at").alias("ts"),
-        added("samples").alias("samples"),
-        ratio(added("total"), added("samples")).alias("mean_value"),
-        F.greatest(*[f"{part}_peak" for part in parts]).alias("max_value"),
+        .withColumns(_folded(block.orderBy("at")))
+        .transform(_add_others)
     )
+    if width < length:
+        between = Window.partitionBy(*keys).orderBy("block").rangeBetween(width - length, -width)
+        blocks = rows.groupBy(*keys, floor_to("at", width).alias("block")).agg(*merged)
+        whole_blocks = blocks.withColumns(_folded(between, "other_")).drop(*_FOLDS)
+        windows = _add_others(join_on(windows, whole_blocks, ["block", *keys], "left"))
+    return windows.drop("block", "leaving")
 
 
-def _fold(part: str, window: WindowSpec, counted: Column | None = None) -> Mapping[str, Column]:
+def _folded(window: WindowSpec, prefix: str = "", counted: Column | None = None) -> dict[str, Column]:
     return {
-        f"{part}_{name}": fold(name if counted is None else F.when(counted, F.col(name))).over(window)
+        prefix + name: fold(name if counted is None else F.when(counted, F.col(name))).over(window)
         for name, fold in _FOLDS.items()
     }
 
 
-def _whole_blocks(points: DataFrame, keys: Sequence[str], width: int, length: int) -> DataFrame:
-    """For each block, the aggregate of the blocks that every window ending in it holds whole."""
-    blocks = points.groupBy(*keys, floor_to("at", width).alias("block")).agg(
-        *[fold(name).alias(name) for name, fold in _FOLDS.items()]
-    )
-    between = Window.partitionBy(*keys).orderBy("block").rangeBetween(width - length, -width)
-    return blocks.withColumns(_fold("middle", between)).drop(*_FOLDS)
+def _add_others(windows: DataFrame) -> DataFrame:
+    """Merge the `other_` aggregates, which may be null, into the windows' own."""
+    added = {name: F.col(name) + F.zeroifnull(f"other_{name}") for name in ("samples", "high", "low")}
+    merged = windows.withColumns({**added, "peak": F.greatest("peak", "other_peak")})
+    return merged.drop(*[f"other_{name}" for name in _FOLDS])

@@ -1,22 +1,24 @@
 """Order-dependent work per key (neighbours, running totals, runs) that splits crowded keys.
 
 A window partitioned by key sends all of a key's rows to one task. A `Timeline` first measures the
-keys. Ordinary ones get that plain window. A crowded one is cut into chunks, by default minutes,
-which are processed in parallel, and only one or two rows per chunk meet to stitch them together.
+keys. Ordinary ones get that plain window and a single shuffle. A crowded one is cut into chunks,
+by default minutes, that are processed in parallel; only one or two rows per chunk then meet to
+stitch the chunks together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallytide.functions.numbers import floor_div
-from tallytide.functions.times import MINUTE, micros, micros_between
-from tallytide.operators.crowding import crowded_keys
+from tallytide.functions.columns import named
+from tallytide.functions.times import MINUTE, bucket_start, micros, micros_between
+from tallytide.operators.crowding import Split, Step, crowded_keys
+from tallytide.operators.joins import join_on
 
 Fold = Callable[[str], Column]
 """An aggregate that can be applied again to its own partial results, such as sum or max."""
@@ -26,79 +28,96 @@ _CHUNK = "_chunk"
 
 @dataclass(frozen=True)
 class Timeline:
-    """How the rows of each key are ordered and, if need be, divided.
+    """Rows with the order that they have within each key.
 
-    The `order` columns must be non-null and unique within a key, the time first. `chunk` must
-    never fall along that order; it is None when every key fits in one task.
+    The `order` columns must be non-null, the time first, and unique within a key: if they are
+    not, begin with `per_instant`. `chunk` must never fall along that order.
     """
 
+    parts: Split
     keys: Sequence[str]
     order: Sequence[str]
-    chunk: Column | None
+    chunk: Column
 
     @classmethod
-    def measure(
+    def of(
         cls,
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str] = ("ts",),
         chunk: Column | None = None,
     ) -> Timeline:
-        """Count the rows per key and plan to cut the crowded keys by `chunk`."""
-        crowded = crowded_keys(rows, keys)
-        if crowded is None:
-            return cls(keys, order, None)
-        if chunk is None:
-            chunk = floor_div(F.unix_micros(order[0]), micros(MINUTE))
-        return cls(keys, order, F.when(crowded, chunk).otherwise(0))
-
-    def by_instant(self, rows: DataFrame) -> GroupedData:
-        """Group the rows that share a key and a place in the order.
-
-        Without crowded keys, one shuffle serves both this and the window that follows. With them,
-        copies are combined before they are shuffled.
-        """
-        if self.chunk is None:
-            rows = rows.repartition(*self.keys)
-        return rows.groupBy(*self.keys, *self.order)
+        """Count the rows per key and set the crowded keys apart."""
+        chunk = bucket_start(order[0], MINUTE) if chunk is None else chunk
+        return cls(Split.by(rows, crowded_keys(rows, keys)), keys, order, chunk)
+
+    def rows(self) -> DataFrame:
+        return self.parts.union()
+
+    def transform(self, step: Step, order: Sequence[str] | None = None) -> Timeline:
+        """Apply a row-by-row step, which may refine the order."""
+        return replace(self._apply(step, step), order=order or self.order)
+
+    def per_instant(self, **aggregates: Column) -> Timeline:
+        """Merge the rows that share a key and a place in the order."""
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self.keys, *self.order).agg(*named(aggregates))
 
-    def with_previous(self, rows: DataFrame, source: str, name: str) -> DataFrame:
+        # Ordinary keys share one shuffle with the window that follows. The copies in a crowded
+        # key are merged before they are shuffled.
+        return self._apply(lambda rows: merged(rows.repartition(*self.keys)), merged)
+
+    def with_previous(self, source: str, name: str) -> Timeline:
         """Add the non-null column `source` of the key's previous row as `name`."""
-        return self._with_neighbour(rows, source, name, 1)
+        return self._with_neighbour(source, name, 1)
 
-    def with_next(self, rows: DataFrame, source: str, name: str) -> DataFrame:
+    def with_next(self, source: str, name: str) -> Timeline:
         """Add the non-null column `source` of the key's next row as `name`."""
-        return self._with_neighbour(rows, source, name, -1)
+        return self._with_neighbour(source, name, -1)
 
-    def running(self, rows: DataFrame, fold: Fold, **columns: Column) -> DataFrame:
-        """Add each of `columns`, folded over the key's rows up to and including the current one."""
+    def running(self, fold: Fold, *columns: str) -> Timeline:
+        """Replace each column by its fold over the key's rows up to and including this one."""
 
         def folded(window: WindowSpec, last: int = Window.currentRow) -> dict[str, Column]:
             frame = window.rowsBetween(Window.unboundedPreceding, last)
             return {name: fold(name).over(frame) for name in columns}
 
-        rows = rows.withColumns(columns)
-        if self.chunk is None:
-            return rows.withColumns(folded(self._window()))
+        def in_chunks(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumn(_CHUNK, self.chunk)
+            totals = rows.groupBy(*self.keys, _CHUNK).agg(*[fold(c).alias(c) for c in columns])
+            chunks = Window.partitionBy(*self.keys).orderBy(_CHUNK)
+            # An extra row per chunk brings in all earlier chunks. Having no time, it sorts first.
+            brought_forward = totals.withColumns(folded(chunks, -1))
+            return (
+                rows.unionByName(brought_forward, allowMissingColumns=True)
+                .withColumns(folded(self._window(_CHUNK)))
+                .where(F.col(self.order[0]).isNotNull())
+                .drop(_CHUNK)
+            )
+
+        return self._apply(lambda rows: rows.withColumns(folded(self._window())), in_chunks)
+
+    def look_up(self, probe: str, fold: Fold, *columns: str) -> DataFrame:
+        """The rows flagged `probe`, with each column folded over the key's rows up to their time.
+
+        Rows at the very same time are included. Unlike the other steps, this takes repeated times.
+        """
+        folds = {name: fold(name) for name in columns}
 
-        rows = rows.withColumn(_CHUNK, self.chunk)
-        per_chunk = rows.groupBy(*self.keys, _CHUNK).agg(*[fold(c).alias(c) for c in columns])
-        chunks = Window.partitionBy(*self.keys).orderBy(_CHUNK)
-        # One extra row per chunk brings in all earlier chunks. Having no time, it sorts first.
-        brought_forward = per_chunk.withColumns(folded(chunks, -1))
-        return (
-            rows.unionByName(brought_forward, allowMissingColumns=True)
-            .withColumns(folded(self._window(_CHUNK)))
-            .where(F.col(self.order[0]).isNotNull())
-            .drop(_CHUNK)
-        )
+        def in_one_window(rows: DataFrame) -> DataFrame:
+            up_to_now = {name: folded.over(self._window()) for name, folded in folds.items()}
+            return rows.withColumns(up_to_now).where(probe)
+
+        def via_distinct_times(rows: DataFrame) -> DataFrame:
+            instants = replace(self, parts=Split(None, rows)).per_instant(**folds)
+            found = instants.running(fold, *columns).rows()
+            return join_on(rows.where(probe).drop(*columns), found, [*self.keys, *self.order])
+
+        return self._apply(in_one_window, via_distinct_times).rows().drop(probe)
 
     def runs(
-        self,
-        rows: DataFrame,
-        member: Column,
-        max_pause: timedelta | None = None,
-        **measures: tuple[Column, Fold],
+        self, member: Column, max_pause: timedelta | None = None, **measures: tuple[Column, Fold]
     ) -> DataFrame:
         """One row per maximal run of successive rows for which `member` holds.
 
@@ -107,65 +126,68 @@ class Timeline:
         row that ended the run, if one did) and each measure folded over the run's rows.
         """
         at = F.col(self.order[0])
-        folds = {"first": F.min, "last_at": F.max, "length": F.sum, "closed_at": F.max}
-        folds.update({name: fold for name, (_, fold) in measures.items()})
-        pieces = rows.select(
-            *self.keys,
-            (F.lit(0) if self.chunk is None else self.chunk).alias(_CHUNK),
-            F.struct(*self.order).alias("first"),
-            F.when(member, at).alias("last_at"),
-            member.cast("bigint").alias("length"),
-            F.when(~member, at).alias("closed_at"),
-            *[F.when(member, value).alias(name) for name, (value, _) in measures.items()],
-        )
-        if self.chunk is None:
-            runs = self._join_pieces(pieces, self.keys, max_pause, folds)
-        else:
-            pieces = self._join_pieces(pieces, [*self.keys, _CHUNK], max_pause, folds).drop(_CHUNK)
+        fields = {
+            "first": (F.struct(*self.order), F.min),
+            "last_at": (F.when(member, at), F.max),
+            "length": (member.cast("bigint"), F.sum),
+            "closed_at": (F.when(~member, at), F.max),
+            **{name: (F.when(member, value), fold) for name, (value, fold) in measures.items()},
+        }
+        piece = {name: value for name, (value, _) in fields.items()}
+        folds = {name: fold(name) for name, (_, fold) in fields.items()}
+
+        def joined(pieces: DataFrame, *within: str) -> DataFrame:
+            return self._join_pieces(pieces, within, max_pause, folds)
+
+        def in_chunks(pieces: DataFrame) -> DataFrame:
+            pieces = joined(pieces.withColumn(_CHUNK, self.chunk), _CHUNK).drop(_CHUNK)
             on_edge = (F.col("_run") == 1) | F.col("closed_at").isNull()
-            stitched = self._join_pieces(pieces.where(on_edge), self.keys, max_pause, folds)
-            runs = pieces.where(~on_edge).unionByName(stitched)
-        return runs.where(F.col("length") > 0).drop("_run")
+            stitched = joined(pieces.where(on_edge).select("*", "first.*"))
+            return pieces.where(~on_edge).unionByName(stitched)
+
+        runs = self.transform(lambda rows: rows.withColumns(piece))._apply(joined, in_chunks)
+        return runs.rows().where(F.col("length") > 0).drop("_run")
+
+    def _apply(self, ordinary: Step, crowded: Step) -> Timeline:
+        return replace(self, parts=self.parts.apply(ordinary, crowded))
 
     def _window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
-    def _with_neighbour(self, rows: DataFrame, source: str, name: str, back: int) -> DataFrame:
-        neighbour = F.lag(source, back)
-        if self.chunk is None:
-            return rows.withColumn(name, neighbour.over(self._window()))
+    def _with_neighbour(self, source: str, name: str, back: int) -> Timeline:
+        in_key, in_chunk = F.lag(source, back).over(self._window()), self._window(_CHUNK)
 
-        in_chunk = self._window(_CHUNK)
-        rows = rows.withColumn(_CHUNK, self.chunk).withColumns(
-            {name: neighbour.over(in_chunk), "_opposite": F.lead(source, back).over(in_chunk)}
-        )
-        on_edge = F.col(name).isNull() | F.col("_opposite").isNull()
-        stitched = rows.where(on_edge).withColumn(
-            name, F.coalesce(name, neighbour.over(self._window()))
-        )
-        return rows.where(~on_edge).unionByName(stitched).drop(_CHUNK, "_opposite")
+        def in_chunks(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumn(_CHUNK, self.chunk).select(
+                "*",
+                F.lag(source, back).over(in_chunk).alias(name),
+                F.lead(source, back).over(in_chunk).alias("_opposite"),
+            )
+            on_edge = F.col(name).isNull() | F.col("_opposite").isNull()
+            stitched = rows.where(on_edge).withColumn(name, F.coalesce(name, in_key))
+            return rows.where(~on_edge).unionByName(stitched).drop(_CHUNK, "_opposite")
+
+        return self._apply(lambda rows: rows.withColumn(name, in_key), in_chunks)
 
     def _join_pieces(
         self,
         pieces: DataFrame,
-        partition: Sequence[str],
+        within: Sequence[str],
         max_pause: timedelta | None,
-        folds: dict[str, Fold],
+        folds: Mapping[str, Column],
     ) -> DataFrame:
         """Join each piece of a run to the piece before it, unless that one was closed."""
-        order = [F.col("first")[name] for name in self.order]
-        window = Window.partitionBy(*partition).orderBy(*self.order)
+        window = self._window(*within)
         continues = F.lag(F.col("closed_at").isNull()).over(window)
         if max_pause is not None:
             pause = micros_between(F.lag("last_at").over(window), self.order[0])
             continues &= pause <= micros(max_pause)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
-            pieces.withColumns(dict(zip(self.order, order)))
-            .withColumn("_continues", continues)
+            pieces.withColumn("_continues", continues)
             # A piece without members matters only if it may close the run before it.
             .where((F.col("length") > 0) | F.coalesce("_continues", F.lit(True)))
             .withColumn("_run", F.count_if(~F.coalesce("_continues", F.lit(False))).over(so_far))
-            .groupBy(*partition, "_run")
-            .agg(*[fold(name).alias(name) for name, fold in folds.items()])
+            .groupBy(*self.keys, *within, "_run")
+            .agg(*named(folds))
         )

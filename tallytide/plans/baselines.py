@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallytide.functions.columns import once
 from tallytide.functions.numbers import BIGINT_MAX, exact, exact_sum, offset_from, ratio
 from tallytide.functions.times import HOME_ZONE, Instant, hour_of_day, instant, local_day
 from tallytide.operators.buckets import hourly_peaks
-from tallytide.operators.crowding import crowded_keys
+from tallytide.operators.crowding import Split, crowded_keys
 from tallytide.operators.filters import readings
 from tallytide.operators.joins import join_on, with_totals
-from tallytide.operators.quantiles import exact_percentiles
+from tallytide.operators.quantiles import percentile_of, percentiles_in_ranges
 from tallytide.schemas import SERIES
 from tallytide.workspace import pin
 
 STEADY_GAUGES = ("cpu_pct", "mem_mb", "queue_len", "temp_c")
 """The metrics that return to a normal level, unlike counters and disk use."""
 
+_DAY = (*SERIES, "local_day")
+
 _BASELINE = pa.schema(
     [
         ("samples", pa.int64()),
@@ -46,20 +49,12 @@ def robust_outliers(
     The median absolute deviation counts as at least 1, so a flat series does not flag every
     flicker. Days with fewer than `min_samples` values are not judged.
     """
-    day = [*SERIES, "local_day"]
     values = readings(samples).withColumn("local_day", local_day("ts", zone))
-    crowded = crowded_keys(values, day)
-    medians = exact_percentiles(values, day, "value", {"median_value": 50}, crowded)
-    medians = pin(medians.where(F.col("samples") >= min_samples).drop("samples"))
-
-    # A distance may pass 64 bits, but their median cannot, so saturating them loses nothing.
-    high, low = F.greatest("value", "median_value"), F.least("value", "median_value")
-    distance = F.coalesce(F.try_subtract(high, low), F.lit(BIGINT_MAX))
-    distances = join_on(values, medians, day).withColumn("distance", distance)
-    norms = exact_percentiles(distances, [*day, "median_value"], "distance", {"mad": 50}, crowded)
-
-    far = exact(high) - low > exact(F.greatest("mad", F.lit(1))) * deviations
-    outliers = join_on(values, pin(norms), day).where(far)
+    days = Split.by(values, crowded_keys(values, _DAY))
+    judged = days.apply(_with_norms_of_small_days, _with_norms_of_large_days).union()
+    distance = F.abs(exact("value") - F.col("median_value"))
+    far = distance > exact(F.greatest("mad", F.lit(1))) * deviations
+    outliers = judged.where((F.col("samples") >= min_samples) & far)
     return outliers.select(*SERIES, "ts", "value", "median_value", "mad").distinct()
 
 
@@ -117,11 +112,41 @@ def clipped_baseline(
     if sigmas < 1 or margin < 0:
         raise ValueError("so narrow a band could discard every value")
     histogram = pin(readings(samples, *metrics).groupBy(*SERIES, "value").count())
-    crowded = crowded_keys(histogram, SERIES)
-    if crowded is None:
-        return _clip_within_tasks(histogram, sigmas, margin)
-    small = _clip_within_tasks(histogram.where(~crowded), sigmas, margin)
-    return small.unionByName(_clip_across_tasks(histogram.where(crowded), sigmas, margin))
+    series = Split.by(histogram, crowded_keys(histogram, SERIES))
+    band = {"sigmas": sigmas, "margin": margin}
+    return series.apply(partial(_clip_within_tasks, **band), partial(_clip_across_tasks, **band)).union()
+
+
+def _distance_from_median(value: Column) -> Column:
+    # A distance may pass 64 bits, but their median cannot, so saturating them loses nothing.
+    high, low = F.greatest(value, "median_value"), F.least(value, "median_value")
+    return F.coalesce(F.try_subtract(high, low), F.lit(BIGINT_MAX))
+
+
+def _with_norms_of_small_days(values: DataFrame) -> DataFrame:
+    """Add each day's samples, median_value and mad, in one shuffle."""
+    distances = F.sort_array(F.transform("sorted", _distance_from_median))
+    return (
+        values.groupBy(F.xxhash64(*_DAY), *_DAY)
+        .agg(F.collect_list(F.struct("ts", "value")).alias("points"), F.count("*").alias("samples"))
+        .withColumn("sorted", F.sort_array("points.value"))
+        .withColumn("median_value", percentile_of("sorted", 50))
+        .withColumn("mad", once(distances, partial(percentile_of, percent=50)))
+        .select(*_DAY, F.inline("points"), "samples", "median_value", "mad")
+    )
+
+
+def _with_norms_of_large_days(values: DataFrame) -> DataFrame:
+    values = values.select(*_DAY, "ts", "value")
+    histogram = pin(values.groupBy(*_DAY, "value").count())
+    medians = pin(percentiles_in_ranges(histogram, _DAY, "value", {"median_value": 50}))
+    distances = join_on(histogram, medians, _DAY).withColumn(
+        "value", _distance_from_median(F.col("value"))
+    )
+    day = [*_DAY, "median_value"]
+    distances = distances.groupBy(*day, "value").agg(F.sum("count").alias("count"))
+    norms = percentiles_in_ranges(distances, day, "value", {"mad": 50})
+    return join_on(values, pin(norms), _DAY)
 
 
 def _clip_within_tasks(histogram: DataFrame, sigmas: float, margin: float) -> DataFrame:

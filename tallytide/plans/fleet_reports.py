@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytide.functions.numbers import exact_sum, ratio
+from tallytide.functions.picks import peak_time
 from tallytide.functions.times import HOME_ZONE, local_day, truncate_time, utc_hour
 from tallytide.operators.buckets import bucket_min_max, previous_bucket
 from tallytide.operators.filters import readings
+from tallytide.operators.quantiles import exact_percentiles
 from tallytide.operators.ranking import number_rows, top_k
 from tallytide.plans.reports import HIGHEST_FIRST
 from tallytide.schemas import SERIES
+from tallytide.workspace import pin
 
 DASHBOARD_GAUGES = ("cpu_pct", "mem_mb", "disk_mb", "queue_len", "temp_c")
 
@@ -70,20 +73,24 @@ def daily_extremes(samples: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
 def top_hosts_daily(samples: DataFrame, k: int = 10, zone: str = HOME_ZONE) -> DataFrame:
     """The `k` hosts with the highest peak per metric and local day, and how many competed."""
     contest = ["metric", "local_day"]
-    earliest_peak = F.min(F.struct(F.bitwise_not("value").alias("falling"), "ts"))
-    peaks = (
-        readings(samples)
-        .groupBy("metric", local_day("ts", zone), "group_name")
-        .agg(earliest_peak.alias("peak"))
-        .withColumns({"peak_value": F.bitwise_not("peak.falling"), "peak_ts": F.col("peak.ts")})
-    )
-    leaders = top_k(peaks.drop("peak"), contest, ["-peak_value", "peak_ts", "group_name"], k)
-    hosts = peaks.groupBy(*contest).agg(F.count("peak").alias("hosts"))
+    days = readings(samples).groupBy("metric", local_day("ts", zone), "group_name")
+    peaks = pin(days.agg(F.max("value").alias("peak_value"), peak_time().alias("peak_ts")))
+    leaders = top_k(peaks, contest, ["-peak_value", "peak_ts", "group_name"], k)
+    hosts = peaks.groupBy(*contest).agg(F.count("*").alias("hosts"))
     return leaders.join(hosts, contest).select(
         *contest, "place", "group_name", "peak_value", "peak_ts", "hosts"
     )
 
 
+def daily_percentiles(
+    samples: DataFrame, percents: Sequence[int] = (50, 95, 99), zone: str = HOME_ZONE
+) -> DataFrame:
+    """Each series' exact percentiles per local day, named p50 and so on. Each is a real reading."""
+    days = samples.withColumn("local_day", local_day("ts", zone))
+    columns = {f"p{percent}": percent for percent in percents}
+    return exact_percentiles(days, [*SERIES, "local_day"], "value", columns)
+
+
 def host_hour_wide(samples: DataFrame, gauges: Sequence[str] = DASHBOARD_GAUGES) -> DataFrame:
     """One row per host and UTC hour, with each gauge's mean in a column of its own."""
     metric = F.col("metric")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytide.functions import times
+from tallytide.functions.picks import latest_value
 from tallytide.functions.times import HOME_ZONE, HOUR, Instant
 from tallytide.operators.filters import readings
 from tallytide.plans.fact_reports import daily_sums
@@ -38,7 +38,7 @@ def hourly_examples(values: DataFrame) -> DataFrame:
     hours = values.groupBy("group_name", times.utc_hour()).agg(
         F.avg("value").alias("mean"),
         (F.max("value") >= OVERLOAD_PERCENT).alias("overloaded"),
-        F.max(F.struct("ts", "value"))["value"].alias("last"),
+        latest_value().alias("last"),
     )
     host = Window.partitionBy("group_name").orderBy("hour_start")
     past = host.rowsBetween(Window.unboundedPreceding, -1)
@@ -98,7 +98,7 @@ def cpu_next_hour_forecast(samples: DataFrame, scored_from: Instant) -> DataFram
     training, scored = _split(hourly_examples(cpu_percentages(samples)), scored_from, "mean")
     predicted = F.col("previous_mean")
     if training.count() >= MIN_TRAINING_EXAMPLES:
-        predicted = _linear_score(LinearRegression(solver="normal", regParam=0.01).fit(training))
+        predicted = _fitted_score(training, "gaussian", penalty=0.01)
     return scored.select(
         "group_name",
         "hour_start",
@@ -117,8 +117,7 @@ def overload_risk(samples: DataFrame, scored_from: Instant) -> DataFrame:
     examples, overloads = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     risk = F.lit((overloads + 0.5) / (examples + 1))
     if examples >= MIN_TRAINING_EXAMPLES and 0 < overloads < examples:
-        model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(training)
-        risk = 1 / (1 + F.exp(-_linear_score(model)))
+        risk = 1 / (1 + F.exp(-_fitted_score(training, "binomial", penalty=1e-4)))
     return scored.select("group_name", "hour_start", "overloaded", risk.alias("risk"))
 
 
@@ -186,7 +185,13 @@ def _split(examples: DataFrame, scored_from: Instant, label: str) -> tuple[DataF
     return training, examples.where(~early)
 
 
-def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+def _fitted_score(training: DataFrame, family: str, penalty: float) -> Column:
+    """Fit a linear model and return its weighted sum of `features` as a plain expression."""
+    learner = GeneralizedLinearRegression(family=family, regParam=penalty, maxIter=12, tol=1e-3)
+    try:
+        model = learner.fit(training.persist())
+    finally:
+        training.unpersist()
     score = F.lit(round(model.intercept, _COEFFICIENT_DIGITS))
     for index, weight in enumerate(model.coefficients):
         score += F.col("features")[index] * round(float(weight), _COEFFICIENT_DIGITS)

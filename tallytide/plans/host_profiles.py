@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallytide.concurrency import side_by_side
 from tallytide.functions.times import HOME_ZONE, hour_of_day
 from tallytide.plans.forecasts import cpu_percentages
 from tallytide.workspace import pin
@@ -25,7 +26,7 @@ def host_profiles(samples: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
 
 
 def host_profile_clusters(
-    samples: DataFrame, clusters: int = 4, restarts: int = 3, zone: str = HOME_ZONE
+    samples: DataFrame, clusters: int = 4, restarts: int = 4, zone: str = HOME_ZONE
 ) -> DataFrame:
     """Divide hosts into clusters of like profiles by k-means, the best of several seeded starts.
 
@@ -57,9 +58,12 @@ def _best_model(vectors: DataFrame, hosts: int, clusters: int, restarts: int) ->
     # A seed picks the same starting points only if rows lie in the same partitions and order.
     tasks = hosts // _HOSTS_PER_TASK + 1
     laid_out = vectors.repartition(tasks, "group_name").sortWithinPartitions("group_name").persist()
+    learners = [
+        KMeans(k=clusters, seed=seed, predictionCol="cluster", maxIter=100, tol=1e-6)
+        for seed in range(restarts)
+    ]
     try:
-        learner = KMeans(k=clusters, predictionCol="cluster", maxIter=100, tol=1e-6)
-        models = [learner.setSeed(seed).fit(laid_out) for seed in range(restarts)]
+        models = side_by_side(vectors.sparkSession, lambda learner: learner.fit(laid_out), learners)
     finally:
         laid_out.unpersist()
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -68,9 +68,8 @@ def overload_episodes(
 
     A lower reading ends a spell, and so does a pause in reporting longer than `max_pause`.
     """
-    points, timeline = series_points(samples, CPU)
-    value = F.col("value")
-    runs = timeline.runs(points, value >= threshold, max_pause, peak_value=(value, F.max))
+    points, value = series_points(samples, CPU), F.col("value")
+    runs = points.runs(value >= threshold, max_pause, peak_value=(value, F.max))
     return runs.where(micros_between("first.ts", "last_at") >= micros(min_duration)).select(
         "group_name",
         F.col("first.ts").alias("started_at"),

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tallytide.functions import payloads
 from tallytide.functions.numbers import as_bigint, exact_sum, floor_div
-from tallytide.functions.payloads import is_good_answer, is_success
+from tallytide.functions.payloads import is_good_answer, is_json, is_success
 from tallytide.functions.times import EPOCH_LIMIT, local_day
 from tallytide.operators.constraints import check_rollup
-from tallytide.operators.crowding import crowded_keys
-from tallytide.operators.decoding import explode_elements, explode_payloads
+from tallytide.operators.decoding import explode_payloads, explode_records, fact_records
 from tallytide.operators.filters import in_period, is_dated
 from tallytide.operators.quantiles import exact_percentiles
 from tallytide.operators.timeline import Timeline
@@ -28,13 +27,13 @@ def poll_outcomes(responses: DataFrame) -> DataFrame:
     The outcome is 'no_answer', 'http_error', 'bad_json', 'not_array', 'empty', 'rejected' (the
     table refuses at least one group) or 'written'. Only the last is a success.
     """
-    parsed = responses.withColumn("elements", F.when(is_success(), payloads.array_elements()))
+    parsed = responses.withColumn("records", F.when(is_success(), fact_records()))
     failure = (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(~is_success(), "http_error")
-        .when(F.col("elements").isNull(), F.when(payloads.is_json(), "not_array").otherwise("bad_json"))
+        .when(F.col("records").isNull(), F.when(is_json(), "not_array").otherwise("bad_json"))
     )
-    facts = explode_elements(parsed.withColumn("failure", failure), "elements", keep_empty=True)
+    facts = explode_records(parsed.withColumn("failure", failure), "records", keep_empty=True)
 
     counted = is_dated() & in_period("ts", F.col("from_ge"), F.col("to_lt"))
     groups = facts.groupBy("response_id", "failure", counted.alias("counted"), "group_name").agg(
@@ -67,14 +66,12 @@ def poll_outcomes(responses: DataFrame) -> DataFrame:
 
 def coverage_gaps(sources: DataFrame, responses: DataFrame) -> DataFrame:
     """The ranges [gap_from, gap_to) of each source's period that no good answer has covered."""
-    marks = _range_marks(sources, "from_ts", "to_ts", 1).unionByName(
-        _range_marks(responses.where(is_good_answer()), "from_ge", "to_lt", -1)
-    )
-    timeline = Timeline.measure(responses, ["source_id"], ["at"], floor_div("at", DAY_SECONDS))
-    changes = timeline.by_instant(marks).agg(F.sum("change").alias("change"))
     # The wanted period counts +1 and every answer -1, so the balance is positive only in a gap.
-    balances = timeline.running(changes, F.sum, balance=F.col("change"))
-    return timeline.runs(balances, F.col("balance") > 0).select(
+    wanted = _range_marks(sources, "from_ts", "to_ts", F.lit(1))
+    covered = _range_marks(_judged(responses), "from_ge", "to_lt", -F.col("good").cast("int"))
+    marks = Timeline.of(pin(wanted.union(covered)), ["source_id"], ["at"], floor_div("at", DAY_SECONDS))
+    balances = marks.per_instant(balance=F.sum("change")).running(F.sum, "balance")
+    return balances.runs(F.col("balance") > 0).select(
         "source_id", F.col("first.at").alias("gap_from"), F.col("closed_at").alias("gap_to")
     )
 
@@ -84,9 +81,8 @@ def response_revisions(responses: DataFrame) -> DataFrame:
 
     A null old_cnt reveals facts that came late, and a null new_cnt facts that were withdrawn.
     """
-    good = responses.where(is_good_answer()).select(*SLICE, *_POLL_ORDER)
-    timeline = Timeline.measure(responses, SLICE, _POLL_ORDER)
-    pairs = timeline.with_previous(good, "response_id", "previous_id")
+    good = pin(_judged(responses).where("good").select(*SLICE, *_POLL_ORDER))
+    pairs = Timeline.of(good, SLICE, _POLL_ORDER).with_previous("response_id", "previous_id").rows()
     sides = pairs.where(F.col("previous_id").isNotNull()).select(
         "response_id",
         "previous_id",
@@ -94,7 +90,7 @@ def response_revisions(responses: DataFrame) -> DataFrame:
         F.explode(F.array("previous_id", "response_id")).alias("answer_id"),
     )
     bodies = responses.select(F.col("response_id").alias("answer_id"), "body")
-    facts = explode_payloads(bodies.join(pin(sides), "answer_id")).dropna(subset=["group_name", "cnt"])
+    facts = explode_payloads(bodies.join(sides, "answer_id")).dropna(subset=["group_name", "cnt"])
 
     is_new = F.col("answer_id") == F.col("response_id")
     sums = facts.groupBy("response_id", "previous_id", "source_id", "group_name").agg(
@@ -116,7 +112,7 @@ def source_health(sources: DataFrame, responses: DataFrame) -> DataFrame:
         F.count_if(is_good_answer()).alias("good_polls"),
     )
     percents = {"median_ms": 50, "p95_ms": 95}
-    waits = exact_percentiles(polls, key, "elapsed_ms", percents, crowded_keys(polls, key))
+    waits = exact_percentiles(polls, key, "elapsed_ms", percents)
     days = counts.join(waits, key, "left").join(sources, "source_id", "left")
     return days.select(
         "source_id",
@@ -133,11 +129,9 @@ def source_health(sources: DataFrame, responses: DataFrame) -> DataFrame:
 
 def source_outages(responses: DataFrame, min_failures: int = 2) -> DataFrame:
     """Each source's runs of consecutive failed polls, and when the next good one came."""
-    # Exploding keeps the optimizer from parsing the body once for every use of the verdict.
-    polls = responses.withColumn("failed", F.explode(F.array(~is_good_answer())))
-    runs = Timeline.measure(responses, ["source_id"], _POLL_ORDER).runs(
-        polls, F.col("failed"), timeouts=(F.col("http_status").isNull().cast("bigint"), F.sum)
-    )
+    polls = Timeline.of(responses, ["source_id"], _POLL_ORDER).transform(_judged)
+    timed_out = F.col("http_status").isNull().cast("bigint")
+    runs = polls.runs(~F.col("good"), timeouts=(timed_out, F.sum))
     return runs.where(F.col("length") >= min_failures).select(
         "source_id",
         F.col("first.response_id").alias("first_response_id"),
@@ -167,8 +161,14 @@ def payload_field_profile(responses: DataFrame) -> DataFrame:
     )
 
 
-def _range_marks(rows: DataFrame, start: str, end: str, weight: int) -> DataFrame:
+def _judged(responses: DataFrame) -> DataFrame:
+    """Replace the body by `good`: whether the response is usable."""
+    # Exploding keeps the optimizer from parsing the body again for every use of the verdict.
+    return responses.withColumn("good", F.explode(F.array(is_good_answer()))).drop("body")
+
+
+def _range_marks(rows: DataFrame, start: str, end: str, weight: Column) -> DataFrame:
     """A `change` of +weight where each non-empty range starts and -weight where it ends."""
     low, high = F.coalesce(start, F.lit(0)), F.coalesce(end, F.lit(EPOCH_LIMIT))
-    marks = F.stack(F.lit(2), low, F.lit(weight), high, F.lit(-weight)).alias("at", "change")
+    marks = F.stack(F.lit(2), low, weight, high, -weight).alias("at", "change")
     return rows.where(low < high).select("source_id", marks)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallytide.concurrency import side_by_side
 from tallytide.functions.numbers import exact, exact_sum
-from tallytide.functions.times import HOME_ZONE, day_bounds
+from tallytide.functions.times import HOME_ZONE, MICROSECOND, day_bounds
 from tallytide.operators.buckets import bucket_extreme, previous_bucket, project_increment
 from tallytide.operators.filters import filter_period
 from tallytide.plans import reports
 from tallytide.plans.fleet_reports import rank_in_series
+from tallytide.schemas import SERIES
 from tallytide.sources.tables import ByDay
 from tallytide.sources.versioned import VersionedFolder
 
@@ -40,12 +42,13 @@ def nightly_reports(samples: DataFrame, day: date, zone: str = HOME_ZONE) -> dic
     """The four reports for one local day and the whole fleet."""
     start, end = day_bounds(day, zone)
     # The day's first increment is measured against the last sampled hour before it, however old.
-    levels = bucket_extreme(filter_period(samples, None, end), "hour", zone)
-    increments = project_increment(previous_bucket(levels))
+    earlier = bucket_extreme(filter_period(samples, None, start), "hour", zone)
+    last_before = earlier.groupBy(*SERIES).agg(F.max("hour_start"), F.max_by("level", "hour_start"))
+    levels = bucket_extreme(filter_period(samples, start, end), "hour", zone).union(last_before)
     return {
         "top_values": reports.top_values(samples, start, end),
-        "hourly_sum": reports.hourly_sum(samples, start, end - timedelta(microseconds=1)),
-        "hourly_increment": increments.where(F.col("hour_start").cast("date") == F.lit(day)),
+        "hourly_sum": reports.hourly_sum(samples, start, end - MICROSECOND),
+        "hourly_increment": project_increment(previous_bucket(levels)),
         "daily_min_max": reports.daily_min_max(samples, None, start, end, zone),
     }
 
@@ -55,12 +58,15 @@ def publish_reports(samples: DataFrame, day: date, output: str, zone: str = HOME
 
     A rerun replaces that day in each report, atomically, and leaves all other days alone.
     """
-    totals = []
-    for name, report in nightly_reports(samples, day, zone).items():
-        table = report_table(samples.sparkSession, output, name)
-        table.replace_days([day.isoformat()], report.withColumn("report_day", F.lit(day)))
-        totals.append(_control_totals(name, table.read_days([day.isoformat()])))
-    return reduce(DataFrame.unionByName, totals)
+    spark, reports_of_day = samples.sparkSession, nightly_reports(samples, day, zone)
+
+    def publish(name: str) -> DataFrame:
+        table = report_table(spark, output, name)
+        rows = reports_of_day[name].withColumn("report_day", F.lit(day))
+        table.replace_days([day.isoformat()], rows)
+        return _control_totals(name, table.read_days([day.isoformat()]))
+
+    return reduce(DataFrame.union, side_by_side(spark, publish, reports_of_day))
 
 
 def export_ranked(samples: DataFrame, output: str) -> DataFrame:

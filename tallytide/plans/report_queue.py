@@ -1,25 +1,28 @@
 """Answering a whole queue of report requests in one job per kind of report.
 
-Requests never meet raw samples in a join, which would read a popular host once per request.
-Samples are summarised once for all requests, and each request combines the summaries it needs.
+Joining requests to samples would go through a popular host's samples once per request. Instead,
+samples are summarised once for all requests, and each request combines the summaries it needs.
 A request that cannot be answered, such as one with an unknown zone, gives no rows.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytide.functions import times
-from tallytide.functions.times import DAY, HOME_ZONE, HOUR, MINUTE, SECOND
-from tallytide.operators.buckets import PICKS, previous_bucket, project_increment
-from tallytide.operators.filters import readings
+from tallytide.functions.numbers import exact_sum
+from tallytide.functions.times import DAY, HOME_ZONE, HOUR, MICROSECOND, MINUTE, SECOND, micros
+from tallytide.operators.buckets import PICKS, project_increment
+from tallytide.operators.crowding import Split, crowded_keys
+from tallytide.operators.filters import in_period, readings
 from tallytide.operators.grid import distinct_keys, time_grid, with_every_metric
+from tallytide.operators.joins import join_salted
 from tallytide.operators.periods import BLOCK, assign_blocks, sum_over_periods, tile_periods
 from tallytide.operators.ranking import top_k
-from tallytide.operators.timeline import Timeline
 from tallytide.plans.reports import HIGHEST_FIRST
 from tallytide.schemas import SERIES
 from tallytide.workspace import pin
@@ -27,6 +30,9 @@ from tallytide.workspace import pin
 DEFAULT_TOP_K = 3
 LONGEST_GRID = 744 * HOUR
 
+MAX_CELLS_PER_HOUR = 16
+"""Up to this many different grid cells may overlap a host's clock hour and be summed by a join."""
+
 # Since then, every zone's offset and every clock change has been a multiple of 15 minutes.
 _QUARTER_HOUR_ZONES_SINCE = "2012-01-01 00:00+00"
 
@@ -53,33 +59,22 @@ def requested_hourly_sums(
 ) -> DataFrame:
     """Each 'hourly_sum' request's gap-filled sums, on a grid that starts at its own start_ts."""
     span = times.micros_between("start_ts", "end_ts")
-    asked = _hosts_asked(requests, "hourly_sum").where(span.between(0, times.micros(longest)))
+    asked = _hosts_asked(requests, "hourly_sum").where(span.between(0, micros(longest)))
     series = pin(distinct_keys(samples, *SERIES))
     asked = asked.join(series, "group_name", "left_semi")
     hours = time_grid(asked, F.col("start_ts"), F.col("end_ts"))
     hours = hours.select("report_id", "group_name", "hour_start")
 
+    last_instant = times.shifted("hour_start", HOUR - MICROSECOND)
     cells = distinct_keys(hours, "group_name", "hour_start")
-    cell_end = times.bucket_end("hour_start", HOUR)
-    clock_hours = time_grid(cells, times.utc_hour("hour_start"), cell_end, name="clock_hour")
-    values = (
-        readings(samples)
-        .withColumn("clock_hour", times.utc_hour())
-        .join(clock_hours.where(F.col("clock_hour") < cell_end), ["group_name", "clock_hour"], "semi")
-    )
-    sums = sum_over_periods(
-        cells.join(series, "group_name"),
-        F.col("hour_start"),
-        cell_end,
-        values,
-        "value",
-        Timeline.measure(samples, SERIES),
-    )
-    return (
-        with_every_metric(hours, series)
-        .join(sums.where(F.col("terms") > 0), [*SERIES, "hour_start"], "left")
-        .select("report_id", *SERIES, "hour_start", F.col("total").alias("sum_value"))
-    )
+    cells = pin(time_grid(cells, times.utc_hour("hour_start"), last_instant, name="clock_hour"))
+    popular = crowded_keys(cells, ["group_name"], MAX_CELLS_PER_HOUR, per=[F.col("clock_hour")])
+
+    values = readings(samples).withColumn("clock_hour", times.utc_hour())
+    methods = partial(_sums_by_join, values), partial(_sums_by_running_total, values, series)
+    sums = Split.by(cells, popular).apply(*methods).union()
+    answers = with_every_metric(hours, series).join(sums, [*SERIES, "hour_start"], "left")
+    return answers.select("report_id", *SERIES, "hour_start", "sum_value")
 
 
 def requested_increments(requests: DataFrame, samples: DataFrame) -> DataFrame:
@@ -88,25 +83,29 @@ def requested_increments(requests: DataFrame, samples: DataFrame) -> DataFrame:
         "report_id", *SERIES, _zone(), F.coalesce("pick", F.lit("min")).alias("pick")
     )
     asked = asked.where(F.col("zone").isNotNull() & F.col("pick").isin(*PICKS))
-    variant = [*SERIES, "zone", "pick"]
-    variants = distinct_keys(asked, *variant)
+    variant = [*SERIES, "zone"]
 
     # A cell lies within one local hour in every zone, so it can be summarised before zones apply.
     modern = F.col("ts") >= times.instant(_QUARTER_HOUR_ZONES_SINCE)
     cell = F.when(modern, times.bucket_start("ts", 15 * MINUTE))
-    cells = (
+    hours = (
         samples.groupBy(*SERIES, cell.otherwise(times.bucket_start("ts", SECOND)).alias("cell"))
         .agg(F.min("value").alias("low"), F.max("value").alias("high"))
         .join(asked, list(SERIES), "left_semi")
-    )
-    level = F.when(F.col("pick") == "min", F.min("low")).otherwise(F.max("high"))
-    levels = (
-        cells.join(variants, list(SERIES))
+        .repartition(*SERIES)
+        .join(distinct_keys(asked, *variant), list(SERIES))
         .groupBy(*variant, times.truncate_time("cell", "hour", F.col("zone")).alias("hour_start"))
-        .agg(level.alias("level"))
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
     )
-    changes = project_increment(previous_bucket(levels, variant))
-    return asked.join(changes, variant).select("report_id", "group_name", "hour_start", "increment")
+    # A series' hours, which the calendar bounds, travel to all its requests as a single row.
+    history = F.sort_array(F.collect_list(F.struct("hour_start", "low", "high"))).alias("history")
+    answers = join_salted(asked, hours.groupBy(*variant).agg(history), variant, "report_id")
+
+    levels = F.when(F.col("pick") == "min", F.col("history.low")).otherwise(F.col("history.high"))
+    previous_levels = F.slice(F.array_prepend(levels, None), 1, F.size("history"))
+    steps = F.arrays_zip("history.hour_start", levels, previous_levels)
+    compared = F.inline(steps).alias("hour_start", "level", "previous_level")
+    return project_increment(answers.select("report_id", "group_name", compared))
 
 
 def requested_daily_min_max(requests: DataFrame, samples: DataFrame) -> DataFrame:
@@ -139,6 +138,27 @@ def requested_daily_min_max(requests: DataFrame, samples: DataFrame) -> DataFram
     )
 
 
+def _sums_by_join(values: DataFrame, cells: DataFrame) -> DataFrame:
+    """Sum cells by matching samples with the few cells that overlap their clock hour."""
+    inside = in_period("ts", F.col("hour_start"), times.bucket_end("hour_start", HOUR))
+    matched = values.join(cells, ["group_name", "clock_hour"]).where(inside)
+    return matched.groupBy(*SERIES, "hour_start").agg(exact_sum("value").alias("sum_value"))
+
+
+def _sums_by_running_total(values: DataFrame, series: DataFrame, cells: DataFrame) -> DataFrame:
+    """Sum cells without meeting a sample twice, for hosts that are asked about on many grids."""
+    values = values.join(cells, ["group_name", "clock_hour"], "left_semi")
+    start = F.unix_micros("hour_start")
+    periods = distinct_keys(cells, "group_name", "hour_start").join(series, "group_name")
+    sums = sum_over_periods(
+        periods.withColumns({"start": start, "end": start + micros(HOUR)}),
+        values.withColumn("at", F.unix_micros("ts")),
+        SERIES,
+        micros(MINUTE),
+    )
+    return sums.select(*SERIES, "hour_start", F.col("total").alias("sum_value"))
+
+
 def _hosts_asked(requests: DataFrame, report: str) -> DataFrame:
     """One row per request for `report` and distinct host that it names."""
     hosts = F.explode(F.array_distinct("group_names"))

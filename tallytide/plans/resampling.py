@@ -8,36 +8,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytide.functions import times
-from tallytide.functions.numbers import exact, exact_sum, ratio
+from tallytide.functions.numbers import exact, exact_sum, join_halves, ratio, split_in_halves
+from tallytide.functions.picks import earliest_value, latest_value
 from tallytide.functions.times import HOME_ZONE, HOUR, MINUTE, micros, micros_between, utc_hour
 from tallytide.operators.buckets import hourly_peaks, previous_bucket
-from tallytide.operators.filters import filter_series, readings
-from tallytide.operators.joins import join_on
+from tallytide.operators.filters import readings
 from tallytide.operators.sliding import trailing_stats
 from tallytide.operators.timeline import Timeline
 from tallytide.schemas import SERIES
 
 
-def series_points(samples: DataFrame, *metrics: str) -> tuple[DataFrame, Timeline]:
-    """One point per series and instant, holding its greatest value, and the points' timeline."""
-    values = readings(samples, *metrics)
-    timeline = Timeline.measure(values, SERIES)
-    return timeline.by_instant(values).agg(F.max("value").alias("value")), timeline
+def series_points(samples: DataFrame, *metrics: str) -> Timeline:
+    """One point per series and instant, holding the greatest value there."""
+    return Timeline.of(readings(samples, *metrics), SERIES).per_instant(value=F.max("value"))
 
 
 def hourly_first_last(samples: DataFrame) -> DataFrame:
     """Each series' earliest and latest reading per UTC hour, and how the earliest has changed."""
     hours = readings(samples).groupBy(*SERIES, utc_hour())
     ends = hours.agg(
-        F.min(F.struct("ts", F.bitwise_not("value").alias("falling"))).alias("open"),
-        F.max(F.struct("ts", "value")).alias("close"),
-    ).select(
-        *SERIES,
-        "hour_start",
-        F.col("open.ts").alias("open_ts"),
-        F.bitwise_not("open.falling").alias("open_value"),
-        F.col("close.ts").alias("close_ts"),
-        F.col("close.value").alias("close_value"),
+        F.min("ts").alias("open_ts"),
+        earliest_value().alias("open_value"),
+        F.max("ts").alias("close_ts"),
+        latest_value().alias("close_value"),
     )
     compared = previous_bucket(ends, columns=["open_value"])
     change = F.try_subtract("open_value", "previous_open_value")
@@ -50,14 +43,15 @@ def counter_increase(samples: DataFrame, metric: str = "net_kb") -> DataFrame:
     A fall means that the counter restarted from zero, so the new value is the step. Negative
     readings are failures and are ignored.
     """
-    points, timeline = series_points(samples.where(F.col("value") >= 0), metric)
     value, previous = F.col("value"), F.col("previous")
-    steps = timeline.with_previous(points, "value", "previous").where(previous.isNotNull())
-    return steps.groupBy(*SERIES, utc_hour()).agg(
+    points = series_points(samples.where(value >= 0), metric).with_previous("value", "previous")
+    hours = points.rows().where(previous.isNotNull()).groupBy(*SERIES, utc_hour())
+    increases = hours.agg(
         F.count("*").alias("steps"),
         F.count_if(value < previous).alias("resets"),
         exact_sum(F.when(value < previous, value).otherwise(value - previous)).alias("increase"),
-    ).drop("metric")
+    )
+    return increases.drop("metric")
 
 
 def hourly_gap_fill(samples: DataFrame, max_gap_hours: int = 24) -> DataFrame:
@@ -90,26 +84,26 @@ def time_weighted_mean(
     A value holds until the next one, but for `max_hold` at most. Time held across midnight is
     divided between the days.
     """
-    points, timeline = series_points(samples)
-    until = F.least("next_ts", times.shifted("ts", max_hold))
-    spells = timeline.with_next(points, "ts", "next_ts").withColumn("until", until)
-
-    day = F.col("local_day")
-    days = F.sequence(*[F.unix_date(times.local_day(end, zone)) for end in ("ts", "until")])
-    held = micros_between(
-        F.greatest("ts", times.day_start(day, zone)),
-        F.least("until", times.day_start(F.date_add(day, 1), zone)),
+    if not timedelta(0) < max_hold <= 12 * HOUR:
+        raise ValueError("max_hold must be positive and at most 12 hours")
+    points = series_points(samples).with_next("ts", "next_ts").rows()
+    day, until, midnight = F.col("local_day"), F.col("until"), F.col("midnight")
+    spells = (
+        points.withColumn("until", F.least("next_ts", times.shifted("ts", max_hold)))
+        .withColumn("local_day", times.local_day("ts", zone))
+        .withColumn("midnight", times.day_start(F.date_add(day, 1), zone))
     )
-    pieces = (
-        spells.withColumn("local_day", F.explode(days))
-        .withColumn("local_day", F.date_from_unix_date(day))
-        .withColumn("held", held)
+    today = F.struct(day, micros_between("ts", F.least(until, midnight)).alias("held"))
+    tomorrow = F.struct(
+        F.date_add(day, 1).alias("local_day"), micros_between(midnight, until).alias("held")
     )
-    means = pieces.groupBy(*SERIES, day).agg(
+    pieces = F.when(until > midnight, F.array(today, tomorrow)).otherwise(F.array(today))
+    weighted = [F.sum(half * F.col("held")) for half in split_in_halves("value")]
+    days = spells.select(*SERIES, "value", F.inline(pieces)).groupBy(*SERIES, day)
+    return days.agg(
         F.sum("held").alias("covered_micros"),
-        ratio(F.sum(exact("value") * F.col("held")), F.sum("held")).alias("mean_value"),
+        (join_halves(*weighted) / F.sum("held")).alias("mean_value"),
     )
-    return means.where(F.col("covered_micros") > 0)
 
 
 def trailing_hour_stats(samples: DataFrame, span: timedelta = HOUR) -> DataFrame:
@@ -124,23 +118,11 @@ def align_metrics(
 
     other_ts and other_value are null if there is no such reading within `tolerance` before it.
     """
-    wanted = filter_series(samples, None, metric).select("group_name", "ts", "value")
-    marks = wanted.drop("value").unionByName(
-        readings(samples, other).select("group_name", "ts", "value"), allowMissingColumns=True
-    )
-    timeline = Timeline.measure(marks, ["group_name"])
-    instants = timeline.by_instant(marks).agg(
-        F.max("value").alias("value"), F.bool_or(F.col("value").isNull()).alias("wanted")
-    )
-    reading = F.when(F.col("value").isNotNull(), F.struct("ts", "value"))
-    matches = (
-        timeline.running(instants, F.max, latest=reading)
-        .where(F.col("wanted") & (micros_between("latest.ts", "ts") <= micros(tolerance)))
-        .select(
-            "group_name",
-            "ts",
-            F.col("latest.ts").alias("other_ts"),
-            F.col("latest.value").alias("other_value"),
-        )
+    wanted = F.col("metric") == metric
+    known = (F.col("metric") == other) & F.col("value").isNotNull()
+    roles = {"wanted": wanted, "other": F.when(known, F.struct("ts", "value"))}
+    marks = Timeline.of(samples.where(wanted | known).withColumns(roles), ["group_name"])
+    recent = F.when(micros_between("other.ts", "ts") <= micros(tolerance), F.col("other"))
+    return marks.look_up("wanted", F.max, "other").select(
+        "group_name", "ts", "value", *[recent[name].alias(f"other_{name}") for name in ("ts", "value")]
     )
-    return join_on(wanted, matches, ["group_name", "ts"], "left")

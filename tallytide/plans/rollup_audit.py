@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from tallytide.functions.times import HOME_ZONE, HOUR, SECOND, local_day, micros
 from tallytide.operators.joins import with_totals
 from tallytide.operators.periods import sum_over_periods
 from tallytide.operators.timeline import Timeline
-from tallytide.plans.rollups import DAY_SECONDS
+from tallytide.plans.rollups import HOUR_SECONDS
 
 _PERIOD_KEY = ("from_ts", "to_ts", "group_name")
 
@@ -38,10 +36,10 @@ def reconcile_rollups(stored: DataFrame, facts: DataFrame) -> DataFrame:
     first_second = -floor_div(-start, micros(SECOND))
     end_second = floor_div(end, micros(SECOND)) + F.when(clock_hour, 0).otherwise(1)
 
-    facts = facts.dropna()
-    timeline = Timeline.measure(facts, ["group_name"], chunk=floor_div("ts", DAY_SECONDS))
+    bounds = {"start": first_second, "end": F.greatest(first_second, end_second)}
+    counts = facts.select("group_name", F.col("ts").alias("at"), F.col("cnt").alias("value"))
     summed = sum_over_periods(
-        stored.distinct(), first_second, F.greatest(first_second, end_second), facts, "cnt", timeline
+        stored.distinct().withColumns(bounds), counts.dropna(), ["group_name"], HOUR_SECONDS
     )
     verdict = (
         F.when(F.col("terms") == 0, "no_facts")
@@ -64,16 +62,14 @@ def rollup_coverage(stored: DataFrame) -> DataFrame:
     """
     periods = stored.where(F.col("from_ts") <= F.col("to_ts")).select(*_PERIOD_KEY).distinct()
     ends = F.stack(F.lit(2), "from_ts", F.lit(1), "to_ts", F.lit(-1)).alias("ts", "change")
-    timeline = Timeline.measure(stored, ["group_name"])
-    instants = timeline.by_instant(periods.select("group_name", ends)).agg(
-        F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened")
+    depths = (
+        Timeline.of(periods.select("group_name", ends), ["group_name"])
+        .per_instant(depth=F.sum("change"), opened=F.count_if(F.col("change") > 0))
+        .running(F.sum, "depth")
     )
-    depths = timeline.running(instants, F.sum, depth=F.col("change"))
-
-    # Every instant belongs to a stretch. One that leaves no period open is followed by a full stop.
-    steps = F.when(F.col("depth") == 0, F.lit([False, True])).otherwise(F.lit([False]))
-    stretches = replace(timeline, order=["ts", "stop"]).runs(
-        depths.withColumn("stop", F.explode(steps)),
+    # Every instant belongs to a stretch. One that leaves no period open is followed by a stop.
+    stops = F.explode(F.when(F.col("depth") == 0, F.lit([False, True])).otherwise(F.lit([False])))
+    stretches = depths.transform(lambda rows: rows.withColumn("stop", stops), ["ts", "stop"]).runs(
         ~F.col("stop"),
         periods=(F.col("opened"), F.sum),
         max_depth=(F.col("depth"), F.max),

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tallytide.functions.columns import ColumnOrName
 from tallytide.functions.numbers import as_bigint, exact_sum, floor_div, floor_to
-from tallytide.functions.payloads import array_elements, is_success
+from tallytide.functions.payloads import is_success
 from tallytide.functions.times import from_epoch
-from tallytide.operators.decoding import explode_elements, explode_payloads
+from tallytide.operators.decoding import explode_payloads, explode_records, fact_records
 from tallytide.operators.filters import Bound, dated_facts, filter_period
 from tallytide.operators.ranking import top_k
 from tallytide.schemas import SLICE
@@ -81,10 +81,10 @@ def rollup_responses(responses: DataFrame) -> DataFrame:
 
 
 def newest_answers(responses: DataFrame) -> DataFrame:
-    """Each slice's last good response, its body replaced by the array `elements`."""
+    """Each slice's last good response, its body replaced by its parsed `records`."""
     # Exploding a list of none or one keeps the optimizer from parsing again for a filter.
-    parsed = F.explode(F.array_compact(F.array(array_elements())))
-    good = responses.where(is_success()).withColumn("elements", parsed).drop("body")
+    parsed = F.explode(F.array_compact(F.array(fact_records())))
+    good = responses.where(is_success()).withColumn("records", parsed).drop("body")
     return top_k(good, SLICE, NEWEST_FIRST, 1).drop("place")
 
 
@@ -92,7 +92,7 @@ def source_facts(sources: DataFrame, responses: DataFrame) -> DataFrame:
     """The facts in the newest answers of the listed sources, with each source's own period."""
     periods = sources.select("source_id", "from_ts", "to_ts")
     answers = newest_answers(responses).join(periods, "source_id")
-    return explode_elements(answers, "elements").select(*periods.columns, "ts", "group_name", "cnt")
+    return explode_records(answers, "records").select(*periods.columns, "ts", "group_name", "cnt")
 
 
 def with_bigint_count(rollups: DataFrame) -> DataFrame:

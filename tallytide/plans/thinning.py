@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tallytide.functions.numbers import exact
 from tallytide.functions.times import MINUTE, bucket_start, local_day
-from tallytide.operators.crowding import crowded_keys
+from tallytide.operators.crowding import Split, crowded_keys
 from tallytide.operators.filters import readings
 from tallytide.operators.joins import with_totals
 from tallytide.schemas import SERIES
@@ -52,11 +52,10 @@ def compress_series(samples: DataFrame, percent: int = 5) -> DataFrame:
     if not 0 <= percent <= 50:
         raise ValueError("percent must be from 0 to 50")
     values = readings(samples).withColumn("day", local_day("ts", "UTC"))
-    crowded = crowded_keys(values, _DAY)
-    if crowded is None:
-        return _walk(_whole_days(values, percent))
-    ordinary = _walk(_whole_days(values.where(~crowded), percent))
-    return ordinary.union(_walk(_minutes(values.where(crowded), percent)))
+    days = Split.by(values, crowded_keys(values, _DAY))
+    return days.apply(
+        lambda rows: _walk(_whole_days(rows, percent)), lambda rows: _walk(_minutes(rows, percent))
+    ).union()
 
 
 def _band(low: Column, high: Column, percent: int) -> Column:

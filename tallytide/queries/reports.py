@@ -66,6 +66,11 @@ def top_hosts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet_reports.top_hosts_daily(read_table(spark, data_dir, "metric_samples"))
 
 
+def daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' exact median, 95th and 99th percentile per day."""
+    return fleet_reports.daily_percentiles(read_table(spark, data_dir, "metric_samples"))
+
+
 def host_hour_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main gauges side by side, one row per host and hour."""
     return fleet_reports.host_hour_wide(read_table(spark, data_dir, "metric_samples"))

@@ -11,7 +11,7 @@ from tallytide.operators import constraints, decoding
 from tallytide.plans import fact_reports, poll_audit, rollup_audit, rollup_jobs, rollups
 from tallytide.plans.rollup_jobs import MERGED_ROLLUPS, ROLLUP_DAYS
 from tallytide.schemas import REFUSED_ROLLUPS, STORED_ROLLUPS
-from tallytide.sources.dataset import read_table
+from tallytide.sources.dataset import on_all_cores, read_table
 from tallytide.sources.tables import ParquetFolder
 from tallytide.sources.versioned import VersionedFolder
 from tallytide.workspace import scratch_folder
@@ -24,7 +24,7 @@ BACKFILL_PAUSE = date(2025, 8, 11)
 
 def explode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every stored response body into fact rows."""
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = _responses(spark, data_dir)
     return decoding.explode_payloads(responses.select("response_id", "body"))
 
 
@@ -129,7 +129,7 @@ def fact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's outcome, with the rows it read and the groups it made."""
-    return poll_audit.poll_outcomes(read_table(spark, data_dir, "api_responses"))
+    return poll_audit.poll_outcomes(_responses(spark, data_dir))
 
 
 def poll_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def poll_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How group sums changed when a slice was polled again."""
-    return poll_audit.response_revisions(read_table(spark, data_dir, "api_responses"))
+    return poll_audit.response_revisions(_responses(spark, data_dir))
 
 
 def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,16 +149,20 @@ def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's runs of failed polls and when it recovered."""
-    return poll_audit.source_outages(read_table(spark, data_dir, "api_responses"))
+    return poll_audit.source_outages(_responses(spark, data_dir))
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types each source sends, and since when."""
-    return poll_audit.payload_field_profile(read_table(spark, data_dir, "api_responses"))
+    return poll_audit.payload_field_profile(_responses(spark, data_dir))
 
 
-def _polls(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("api_sources", "api_responses")]
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "api_responses"))
+
+
+def _polls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "api_sources"), _responses(spark, data_dir)
 
 
 def _copy_of_rollup_table(spark: SparkSession, data_dir: str) -> tuple[ParquetFolder, ParquetFolder]:

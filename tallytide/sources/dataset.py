@@ -25,6 +25,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread freshly read rows over the cluster if their files are too few to occupy it.
+
+    This pays for JSON bodies, which are small on storage but costly to parse.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a standard table as a stream."""
     # A stream cannot name a single file. A pattern can, and matches a folder just as well.

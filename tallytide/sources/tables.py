@@ -5,7 +5,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +78,7 @@ class Table(ABC):
             if start is not None:
                 rows = rows.where(day >= times.local_day(times.instant(start), zone))
             if end is not None:
-                last = times.shifted(times.instant(end), -timedelta(microseconds=1))
+                last = times.shifted(times.instant(end), -times.MICROSECOND)
                 rows = rows.where(day <= times.local_day(last, zone))
         return self._conform(rows)
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallytide.functions.payloads import array_elements, is_json, is_success
-from tallytide.operators.decoding import explode_elements
+from tallytide.functions.payloads import is_json, is_success
+from tallytide.operators.decoding import explode_records, fact_records
 
 DEFAULT_TIMEOUT_MS = 1000
 
@@ -75,13 +75,17 @@ class WebClient:
     retry_pause_ms: int = 200
     connections: int | None = None
 
+    def tasks(self, spark: SparkSession) -> int:
+        """The number of tasks that make requests."""
+        return self.connections or spark.sparkContext.defaultParallelism
+
     def ask(self, requests: DataFrame) -> DataFrame:
         """Add fetched_at, http_status, elapsed_ms and body to rows of url, from_ge and to_lt.
 
         A request that gets no answer has a null status. Every evaluation of the result asks
         again, so store it before using it twice.
         """
-        tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
+        tasks = self.tasks(requests.sparkSession)
         schema = StructType([*requests.schema, *from_arrow_schema(_ANSWER)])
         return requests.repartition(tasks, "url", "from_ge").mapInArrow(self._ask_each, schema)
 
@@ -138,7 +142,7 @@ def read_api(
         .when(is_success(), "invalid JSON")
         .otherwise(F.format_string("status %d", "http_status")),
     )
-    usable = F.coalesce(array_elements(), F.when(is_json(), F.array()))
-    elements = F.coalesce(F.when(is_success(), usable), F.raise_error(failure))
-    facts = explode_elements(client.ask(requests), elements)
+    usable = F.coalesce(fact_records(), F.when(is_json(), F.array()))
+    parsed = F.coalesce(F.when(is_success(), usable), F.raise_error(failure))
+    facts = explode_records(client.ask(requests), parsed)
     return facts.select("from_ge", "to_lt", "ts", "group_name", "cnt")

@@ -8,6 +8,7 @@ and merged into only the days it touches, under a stamp that makes a replayed ba
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 from datetime import timedelta
 from typing import ClassVar
 
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallytide.sources.tables import ByDay
 from tallytide.sources.versioned import Stamp, VersionedFolder
+from tallytide.workspace import pinned
 
 POLL_INTERVAL = timedelta(seconds=10)
 
@@ -89,6 +91,9 @@ class MergingJob(BatchwiseJob):
     SCHEMA: ClassVar[str]
     BY_DAY: ClassVar[ByDay | None] = None
 
+    PIN_SUMMARY: ClassVar[bool] = False
+    """Whether a batch's summary is used so often that it is worth storing first."""
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = self._table("table", self.SCHEMA, self.BY_DAY)
@@ -102,7 +107,9 @@ class MergingJob(BatchwiseJob):
         """Reduce stored and new rows together to the rows that should be stored."""
 
     def apply(self, batch: DataFrame, stamp: Stamp) -> None:
-        self._merge(self.summarise(batch), stamp)
+        hold = pinned if self.PIN_SUMMARY else nullcontext
+        with hold(self.summarise(batch)) as changes:
+            self._merge(changes, stamp)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallytide.concurrency import side_by_side
 from tallytide.functions import times
+from tallytide.functions.picks import latest_value
 from tallytide.functions.times import HOME_ZONE, HOUR, MINUTE, micros, micros_between
 from tallytide.operators import buckets
 from tallytide.operators.constraints import accepted, check_uploads, refused
@@ -47,9 +49,11 @@ class MetricLoader(BatchwiseJob):
         late = micros_between("ts", "received_at") > micros(self.late_after)
         with pinned(check_uploads(batch)) as checked:
             self.quarantine.append(refused(checked), stamp)
-            for route, table in self.routes.items():
-                lines = accepted(checked).where(late if route == "late" else ~late)
-                table.append_missing(lines, stamp)
+            valid = accepted(checked)
+            lines = {"late": valid.where(late), "on_time": valid.where(~late)}
+            side_by_side(
+                self.spark, lambda name: self.routes[name].append_missing(lines[name], stamp), lines
+            )
 
     def result(self) -> DataFrame:
         tables = [
@@ -104,11 +108,11 @@ class LatestValues(MergingJob):
         return batch.select(*SERIES, F.col("ts").alias("last_seen"), value_ts, "value")
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        series = rows.groupBy(*SERIES).agg(
+        return rows.groupBy(*SERIES).agg(
             F.max("last_seen").alias("last_seen"),
-            F.max(F.struct("value_ts", "value")).alias("newest"),
+            F.max("value_ts").alias("value_ts"),
+            latest_value("value_ts").alias("value"),
         )
-        return series.select(*SERIES, "last_seen", "newest.*")
 
 
 class HostSessions(MergingJob):
@@ -172,6 +176,7 @@ class HourlyIncrements(MergingJob):
         "previous_hour timestamp_ntz, previous_level bigint"
     )
     BY_DAY = ByDay("hour_start", name="local_day")
+    PIN_SUMMARY = True
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = HOME_ZONE, pick: str = "min"):
         super().__init__(spark, folder)
@@ -183,7 +188,8 @@ class HourlyIncrements(MergingJob):
         return buckets.bucket_extreme(batch, "hour", self.zone, self.pick)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        hours = rows.groupBy(*SERIES, "hour_start").agg(
+        hours = rows.repartition(*SERIES).groupBy(*SERIES, "hour_start")
+        hours = hours.agg(
             buckets.PICKS[self.pick]("level").alias("level"),
             F.max("previous_hour").alias("previous_hour"),
             F.max("previous_level").alias("previous_level"),

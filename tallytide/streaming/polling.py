@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallytide.functions.payloads import is_good_answer
-from tallytide.operators.ranking import number_rows
 from tallytide.sources.tables import Table
 from tallytide.sources.versioned import VersionedFolder
 from tallytide.sources.web_api import WebClient
@@ -21,7 +21,7 @@ from tallytide.workspace import pinned, scratch_folder
 
 log = logging.getLogger(__name__)
 
-_CURSORS = "source_id bigint, url string, to_ts bigint, ordinal bigint, from_ge bigint"
+_CURSORS = "source_id bigint, url string, to_ts bigint, from_ge bigint"
 
 
 class Poller:
@@ -50,7 +50,6 @@ class Poller:
         self._cursors = VersionedFolder(self.spark, self._scratch / "cursors", _CURSORS)
         self._last_id = 0
         self._resume(sources.where(F.col("url").isNotNull()))
-        self._source_count = self._cursors.read().count()
 
     def start(self, every: timedelta = POLL_INTERVAL) -> StreamingQuery:
         """Poll at the given interval until the returned query is stopped. Polls never overlap."""
@@ -66,26 +65,24 @@ class Poller:
         """Ask every source that is due, once and in parallel."""
         cursors = self._cursors.read()
         end = F.least(F.col("from_ge") + self.slice_seconds, "to_ts", F.lit(int(self.clock())))
-        requests = cursors.withColumns({"to_lt": end, "response_id": F.col("ordinal") + self._last_id})
-        self._last_id += self._source_count
-        with pinned(self.client.ask(requests.where("from_ge < to_lt"))) as answers:
-            if not answers.isEmpty():
+        requests = cursors.withColumn("to_lt", end).where("from_ge < to_lt")
+        # The fetching tasks take turns at the new ids, which keeps them unique and close together.
+        in_task = F.monotonically_increasing_id() % 2**33
+        client = replace(self.client, connections=self.client.tasks(self.spark))
+        new_id = in_task * client.connections + F.spark_partition_id() + self._last_id + 1
+        with pinned(client.ask(requests).withColumn("response_id", new_id)) as answers:
+            count, last_id = answers.agg(F.count("*"), F.max("response_id")).first()
+            if count:
+                self._last_id = last_id
                 self.landing.append(answers)
                 self._cursors.replace(_advanced(cursors, answers))
-        log.info("polled; response ids now reach %d", self._last_id)
+        log.info("landed %d answers", count)
 
     def _resume(self, sources: DataFrame) -> None:
-        cursors = number_rows(sources, ["source_id"], []).select(
-            "source_id",
-            "url",
-            "to_ts",
-            F.col("line_number").alias("ordinal"),
-            F.col("from_ts").alias("from_ge"),
-        )
         self.landing.create()
         landed = self.landing.read()
         self._last_id = landed.agg(F.max("response_id")).first()[0] or 0
-        cursors = _advanced(cursors, landed)
+        cursors = _advanced(sources.withColumnRenamed("from_ts", "from_ge"), landed)
         recent = int(self.clock()) - self.slice_seconds
         self._cursors.replace(cursors.withColumn("from_ge", F.coalesce("from_ge", F.lit(recent))))
 

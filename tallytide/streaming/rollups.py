@@ -12,13 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallytide.functions.numbers import exact_sum
 from tallytide.functions.times import HOUR, SECOND, from_epoch, shifted
 from tallytide.operators.constraints import accepted, check_rollup, refused
-from tallytide.operators.decoding import explode_elements
+from tallytide.operators.decoding import explode_records
 from tallytide.operators.filters import complete_facts, dated_facts, in_period
 from tallytide.operators.joins import with_totals
 from tallytide.plans import rollups
 from tallytide.plans.rollup_jobs import ROLLUP_DAYS
 from tallytide.plans.rollups import HOUR_SECONDS, with_bigint_count, with_instant_bounds
 from tallytide.schemas import REFUSED_ROLLUPS, SLICE, STORED_ROLLUPS
+from tallytide.sources.dataset import on_all_cores
 from tallytide.sources.tables import ByDay, Table
 from tallytide.sources.versioned import Stamp, VersionedFolder
 from tallytide.streaming.jobs import BatchwiseJob, MergingJob, StreamJob
@@ -46,7 +47,7 @@ class ResponseRollups(BatchwiseJob):
     def apply(self, batch: DataFrame, stamp: Stamp) -> None:
         # The refusals are committed first, so their stamp tells whether this batch was begun before.
         replayed = self.refusals.holds(stamp)
-        with pinned(check_rollup(rollups.rollup_responses(batch))) as checked:
+        with pinned(check_rollup(rollups.rollup_responses(on_all_cores(batch)))) as checked:
             self.refusals.append(refused(checked), stamp)
             rows = with_instant_bounds(accepted(checked))
             if isinstance(self.target, VersionedFolder):
@@ -73,9 +74,11 @@ class SliceRollups(MergingJob):
         "cnt bigint, fetched_at timestamp"
     )
     BY_DAY = ByDay("from_ge")
+    PIN_SUMMARY = True
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        facts = explode_elements(rollups.newest_answers(batch), "elements", keep_empty=True)
+        answers = rollups.newest_answers(on_all_cores(batch))
+        facts = explode_records(answers, "records", keep_empty=True)
         counted = in_period("ts", F.col("from_ge"), F.col("to_lt")) & F.col("cnt").isNotNull()
         group = F.when(counted, F.col("group_name")).alias("group_name")
         sums = facts.groupBy(*SLICE, "response_id", "fetched_at", group)
@@ -86,10 +89,6 @@ class SliceRollups(MergingJob):
         winners = with_totals(rows, SLICE, newest=newest).where("response_id = newest")
         return winners.drop("newest").distinct()
 
-    def apply(self, batch: DataFrame, stamp: Stamp) -> None:
-        with pinned(self.summarise(batch)) as changes:
-            self._merge(changes, stamp)
-
     def result(self) -> DataFrame:
         return self.table.read().where(F.col("group_name").isNotNull()).drop("fetched_at")
 

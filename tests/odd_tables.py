@@ -196,5 +196,6 @@ def _stored_rollup(random: Random) -> tuple:
     start = datetime.fromtimestamp(_second(random), timezone.utc)
     start += random.choice([0, 0, 0, 0, 1, -1]) * MICROSECOND
     span = timedelta(seconds=random.choice([0, 1, 900, 3599, 3600, 3600, 3600, 90000, -1, 0.5]))
-    group = random.choice([name for name in GROUPS if name is not None and len(name) <= 200])
+    storable = [name for name in GROUPS if name is not None and len(name) <= 200]
+    group = random.choice([*storable, "without facts"])
     return start, start + span, group, random.choice([0, 1, 2, 3, -5, 2**31 - 1])

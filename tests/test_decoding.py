@@ -2,7 +2,7 @@
 
 import json
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -12,10 +12,13 @@ from tests.rows import BIG, bag, frame, tuples
 
 INVALID = object()
 
+LONE_VALUES = ['""', '"7"', "7", "-0", "7.0", "7e0", "1" * 20, "true", "[]", '{"a": 1, "a": 2}']
+
 BODIES = [
     *(None, "", " ", "[", "[1,]", "[,1]", "[01]", "[1.]", "[+1]", "[NaN]", "[Infinity]", "[tru]"),
     *("[1] x", "[1]]", "[1][2]", "[1],[2]", "[1],[2]]", "1,2", "﻿[1]", "[/* c */]", '["a]'),
     *("[{'ts': 1}]", "[{ts: 1}]", '["a\tb"]', '["\\x"]', '["\\"]', '[{"ts": 1,}]'),
+    *('[]],"parts":[[{}]', '[{}],[{"_seal": 1}]]}', '[{}]]} [', '[{"ts": nul}]', '[{"x": [tru]}]'),
     *("null", "true", "7", '"[]"', "{}", '{"ts": 1, "group_name": "a", "cnt": 1}'),
     *("[]", " \n[ ]\t", '[null, 3, "x", [], [{"ts": 1}], {}]', '["{\\"ts\\": 1}"]'),
     '[{"ts": "1", "group_name": 7, "cnt": 1.0}, {"ts": 1e3, "group_name": null, "cnt": -0}]',
@@ -24,6 +27,7 @@ BODIES = [
     '[{"\\u0074s": 1, "group_name": " \\u0433\\n\\"\\\\ \\ud83d\\udce6", "cnt": true}]',
     '[{"group_name": ""}, {"group_name": "~"}, {"~ts": 1, "group_name": "null"}]',
     '[{"ts": 1, "ts": 2, "cnt": 3, "cnt": "x", "group_name": "a", "group_name": null}]',
+    *[f'[{{"{name}": {value}}}]' for name in ("ts", "group_name") for value in LONE_VALUES],
     json.dumps([{"group_name": '\\"' * 50_000, "cnt": 1}]),
 ]
 
@@ -81,7 +85,13 @@ def damaged_bodies(draw):
     return [body, *(body[:n] for n in cuts), *(body[:n] + body[n + 1 :] for n in cuts)]
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
 @given(st.lists(damaged_bodies(), min_size=10, max_size=20))
 def test_generated_bodies_with_every_character_cut_or_dropped(spark, families):
     assert_decoded_strictly(spark, [body for family in families for body in family])

@@ -49,14 +49,24 @@ def test_only_crowded_keys_are_singled_out(points, configure, monkeypatch):
 
 
 def test_neighbours_and_running_totals(points, crowding):
-    timeline = Timeline.measure(points, ["key"])
-    rows = timeline.with_next(timeline.with_previous(points, "value", "before"), "value", "after")
+    timeline = Timeline.of(points, ["key"]).with_previous("value", "before")
+    timeline = timeline.with_next("value", "after").running(F.sum, "value")
     expected = []
     for key, each in SERIES.items():
         values = [value for _, value in each]
-        added = zip([None, *values], [*values[1:], None], accumulate(values))
-        expected += [(key, *point, *more) for point, more in zip(each, added)]
-    assert bag(timeline.running(rows, F.sum, total=F.col("value"))) == bag(expected)
+        figures = zip(accumulate(values), [None, *values], [*values[1:], None])
+        expected += [(key, ts, *more) for (ts, _), more in zip(each, figures)]
+    assert bag(timeline.rows()) == bag(expected)
+
+
+def test_probes_see_everything_up_to_their_own_time(points, crowding):
+    probes = points.union(points).select("key", "ts", F.lit(True).alias("probe"))
+    marks = Timeline.of(probes.unionByName(points, allowMissingColumns=True), ["key"])
+    assert bag(marks.look_up("probe", F.sum, "value")) == bag(
+        (key, ts, sum(value for other, value in each if other <= ts))
+        for key, each in SERIES.items()
+        for ts, _ in each * 2
+    )
 
 
 @pytest.mark.parametrize("pause", [8, 100])
@@ -72,7 +82,7 @@ def test_runs_end_at_other_rows_and_at_pauses(points, crowding, pause):
             expected.append((key, instants[0], instants[-1], len(values), sum(values)))
 
     value = F.col("value")
-    runs = Timeline.measure(points, ["key"]).runs(points, value > 0, limit, total=(value, F.sum))
+    runs = Timeline.of(points, ["key"]).runs(value > 0, limit, total=(value, F.sum))
     assert bag(runs.select("key", "first.ts", "last_at", "length", "total")) == bag(expected)
 
 
@@ -91,7 +101,7 @@ def test_percentiles_are_values_of_the_group_to_the_last_digit(spark, crowding):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     rows = frame(spark, [*rows, ("blank", None)], "key string, value bigint")
     percents = {f"p{percent}": percent for percent in (1, 50, 95, 100)}
-    assert bag(exact_percentiles(rows, ["key"], "value", percents, crowded_keys(rows, ["key"]))) == bag(
+    assert bag(exact_percentiles(rows, ["key"], "value", percents)) == bag(
         (key, len(values), *[sorted(values)[-(-p * len(values) // 100) - 1] for p in percents.values()])
         for key, values in groups.items()
     )

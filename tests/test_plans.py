@@ -55,11 +55,12 @@ def test_joins_are_on_equal_keys_and_force_no_broadcast(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["explode_payloads", "source_outages", "poll_coverage_gaps", "payload_field_profile"]
+    "name", ["explode_payloads", "source_outages", "source_health", "payload_field_profile"]
 )
-def test_a_body_is_parsed_once(plan, name):
+def test_bodies_are_parsed_by_one_operator(plan, name):
     # A scan lists the filters above it without evaluating them.
-    assert re.sub("FileScan .*", "", plan(name)).count("from_json(ArrayType") == 1
+    operators = [line for line in plan(name).splitlines() if "FileScan" not in line]
+    assert sum("from_json(ArrayType" in line for line in operators) == 1
 
 
 def test_joining_totals_back_splits_a_hot_key(spark, configure):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallytide.plans import report_queue
 from tallytide.queries.catalog import QUERIES
 from tallytide.queries.definitions import definition, has_definition
 from tests.comparing import assert_same_rows, run_sql
@@ -12,6 +13,7 @@ DEFINED = [name for name in QUERIES if has_definition(name)]
 SPLITTING = [
     "align_cpu_memory",
     "counter_increase",
+    "daily_percentiles",
     "overload_episodes",
     "poll_coverage_gaps",
     "rank_in_series",
@@ -41,7 +43,8 @@ def test_on_odd_rows_in_a_foreign_time_zone(spark, configure, odd_dir, name):
 
 @pytest.mark.parametrize("name", SPLITTING)
 @pytest.mark.parametrize("crowding", ["crowded"], indirect=True)
-def test_with_crowded_keys(spark, crowding, odd_dir, name):
+def test_with_crowded_keys(spark, crowding, monkeypatch, odd_dir, name):
+    monkeypatch.setattr(report_queue, "MAX_CELLS_PER_HOUR", 3)
     assert_agrees(spark, name, odd_dir)
 
 
