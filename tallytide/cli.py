@@ -164,7 +164,9 @@ def stream_rollup(spark: SparkSession, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser("tallytide", description=__doc__, formatter_class=RawDescriptionHelpFormatter)
+    parser = ArgumentParser(
+        "tallytide", description=__doc__, formatter_class=RawDescriptionHelpFormatter
+    )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -190,7 +192,7 @@ def _parser() -> ArgumentParser:
     sub = command(hourly_increment, "metrics", "zone", "output")
     sub.add_argument("group")
     sub.add_argument("metric")
-    sub.add_argument("--pick", choices=PICKS, default="min", help="the value that stands for an hour")
+    sub.add_argument("--pick", choices=PICKS, default="min", help="what stands for an hour")
 
     sub = command(daily_min_max, "metrics", "start", "end", "zone", "output")
     sub.add_argument("--group", help="the host (default: all)")
@@ -242,8 +244,7 @@ def _load(job: Callable, target: Table, args: Namespace) -> None:
 
 
 def _report(report: RollupReport) -> int:
-    summary = {**asdict(report), "rows_written": report.rows_written, "outcome": report.outcome}
-    print(json.dumps({**summary, "success": report.success}))
+    print(json.dumps(report.summary()))
     return 0 if report.success else 1
 
 

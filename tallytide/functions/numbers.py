@@ -1,4 +1,4 @@
-"""Integer arithmetic that neither overflows nor rounds, with ANSI mode on or off."""
+"""Integer arithmetic without overflow or loss of digits, with ANSI mode on or off."""
 
 from __future__ import annotations
 

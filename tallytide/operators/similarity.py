@@ -1,102 +1,134 @@
 """Clustering sets that overlap strongly, without comparing all pairs.
 
-Equal sets are merged first. Every distinct set then joins a number of buckets, each named by the
-few members that come first in one random ordering (a bottom-k sketch), so sets that overlap
-strongly are all but certain to share a bucket. Within a bucket, sets are compared with a handful
-of pivots. A large bucket gets more pivots only while it still spans several clusters, and only
-from outside its largest cluster. Every link is verified, so none is invented.
+1. Equal sets are merged into one node.
+2. Every node joins a number of buckets, each named by the few members that come first in one
+   random ordering (a bottom-k sketch). Linked sets are all but certain to share a bucket.
+3. A bucket's nodes are compared with a handful of pivots, which settles every small bucket and
+   every bucket that turns out to be one cluster. Each link is verified, so none is invented.
+4. A large bucket that still spans several clusters was made by members that very many sets have.
+   It is divided by its nodes' rarest members, which loses no link (prefix filtering). What is then
+   still large gets more pivots, from outside its largest cluster only, until it is settled too.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from math import ceil, comb, floor, log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytide.operators.components import connected_components
 from tallytide.operators.joins import join_on, with_totals
 from tallytide.workspace import pin
 
-PIVOT_GROWTH = 32
-"""The number of pivots per bucket in the first pass, and its growth from pass to pass."""
+PIVOTS = 16
+"""The number of pivots per bucket at first, and the factor by which it grows from pass to pass."""
 
 _MISS_CHANCE = 0.001
 """The chance that the weakest link allowed shares no bucket. Stronger links fare far better."""
 
 
-def cluster_similar_sets(
-    sets: DataFrame, name: str, members: str, min_shared: int, min_jaccard: float
-) -> DataFrame:
+@dataclass(frozen=True)
+class Overlap:
+    """Two sets are linked if they share `min_shared` members and `min_jaccard` of their union."""
+
+    min_shared: int
+    min_jaccard: float
+
+    def links(self, left: str, right: str) -> Column:
+        shared = F.size(F.array_intersect(left, right))
+        union = F.size(left) + F.size(right) - shared
+        return (shared >= self.min_shared) & (shared >= union * self.min_jaccard)
+
+    def buckets(self, members: str) -> Column:
+        """The names of the buckets that a set joins."""
+
+        def bucket(ordering: Column) -> Column:
+            ranked = F.transform(members, lambda m: F.struct(F.xxhash64(ordering, m), m.alias("m")))
+            return F.xxhash64(F.sort_array(F.slice(F.sort_array(ranked), 1, self.min_shared)["m"]))
+
+        return F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(self._orderings())), bucket))
+
+    def _orderings(self) -> int:
+        # Two sets meet when the members that come first in their union are all shared. That is
+        # least likely for small sets that only just qualify.
+        hit_chance = min(
+            comb(shared, self.min_shared) / comb(floor(shared / self.min_jaccard), self.min_shared)
+            for shared in range(self.min_shared, self.min_shared + 100)
+        )
+        return ceil(log(_MISS_CHANCE) / log(1 - hit_chance)) if hit_chance < 1 else 1
+
+
+def cluster_similar_sets(sets: DataFrame, name: str, members: str, overlap: Overlap) -> DataFrame:
     """Add `cluster_name`: the least `name` among the rows joined to this one by a chain of links.
 
-    Two rows are linked if their sorted arrays `members` have at least `min_shared` elements in
-    common and those are at least `min_jaccard` of their union.
+    `members` is a sorted array of distinct values, and must be small enough for one row.
     """
-    eligible = sets.where(F.size(members) >= min_shared)
+    eligible = sets.where(F.size(members) >= overlap.min_shared)
     nodes = pin(eligible.groupBy(F.col(members).alias("members")).agg(F.min(name).alias("node")))
-    buckets = F.explode(_bucket_names(min_shared, min_jaccard)).alias("bucket")
-    spread = nodes.repartition(sets.sparkSession.sparkContext.defaultParallelism, "node")
-    entries = with_totals(pin(spread.select("node", buckets)), ["bucket"], size=F.count("*"))
-    entries = pin(entries.where(F.col("size") > 1))
-
-    pivots = PIVOT_GROWTH
-    unsettled = entries.withColumns({"root": F.col("node"), "may_pivot": F.lit(True)})
-    roots = nodes.select("node", F.col("node").alias("root")).limit(0)
-    while not unsettled.isEmpty():
-        links = _verified(_pivot_pairs(unsettled, pivots), nodes, min_shared, min_jaccard)
-        roots = connected_components(links.union(roots))
-        unsettled = pin(_unsettled(entries.where(F.col("size") > pivots), roots))
-        pivots *= PIVOT_GROWTH
-
-    clusters = nodes.join(roots, "node", "left").select(
-        F.col("members").alias(members), F.coalesce("root", "node").alias("cluster_name")
+    clusters = _with_roots(nodes, _find_roots(nodes, overlap)).select(
+        F.col("members").alias(members), F.col("root").alias("cluster_name")
     )
     clustered = join_on(sets, clusters, [members], "left")
     return clustered.withColumn("cluster_name", F.coalesce("cluster_name", name))
 
 
-def _bucket_names(min_shared: int, min_jaccard: float) -> Column:
-    # Two sets meet when the members that come first in their union are all shared. That is least
-    # likely for the smallest sets that just qualify.
-    hit_chance = min(
-        comb(shared, min_shared) / comb(floor(shared / min_jaccard), min_shared)
-        for shared in range(min_shared, min_shared + 100)
+def _find_roots(nodes: DataFrame, overlap: Overlap) -> DataFrame:
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = _sized(
+        nodes.repartition(tasks, "node").select(
+            "node",
+            F.size("members").alias("length"),
+            F.explode(overlap.buckets("members")).alias("bucket"),
+        )
     )
-    orderings = ceil(log(_MISS_CHANCE) / log(1 - hit_chance)) if hit_chance < 1 else 1
-
-    def bucket(ordering: Column) -> Column:
-        ranks = F.transform("members", lambda member: F.xxhash64(ordering, member))
-        return F.xxhash64(F.slice(F.sort_array(ranks), 1, min_shared))
-
-    return F.transform(F.sequence(F.lit(1), F.lit(orderings)), bucket)
-
-
-def _pivot_pairs(entries: DataFrame, pivots: int) -> DataFrame:
-    """Pair about `pivots` entries of each bucket with its entries in other clusters."""
-    slot = F.pmod(F.xxhash64("node", "bucket"), F.col("size"))
-    chosen = entries.where(F.col("may_pivot") & (slot < pivots)).select(
+    each_alone = entries.withColumns({"root": F.col("node"), "may_pivot": F.lit(True)})
+    roots = connected_components(_links(each_alone, PIVOTS, nodes, overlap))
+    unsettled = pin(_unsettled(entries.where(F.col("size") > PIVOTS), roots))
+    if unsettled.isEmpty():
+        return roots
+
+    divided = unsettled.join(_rarest_members(nodes, overlap), "node")
+    part = F.xxhash64("bucket", "member").alias("bucket")
+    entries = _sized(divided.select("node", "length", part))
+    pivots = PIVOTS
+    while not (unsettled := pin(_unsettled(entries, roots))).isEmpty():
+        roots = connected_components(_links(unsettled, pivots, nodes, overlap).union(roots))
+        entries = entries.where(F.col("size") > pivots)
+        pivots *= PIVOTS
+    return roots
+
+
+def _sized(entries: DataFrame) -> DataFrame:
+    """The entries of buckets with several nodes, with the bucket's size and its smallest set."""
+    smallest = F.min(F.struct("length", "node"))["node"]
+    sized = with_totals(pin(entries), ["bucket"], size=F.count("*"), smallest=smallest)
+    return pin(sized.where(F.col("size") > 1))
+
+
+def _links(entries: DataFrame, pivots: int, nodes: DataFrame, overlap: Overlap) -> DataFrame:
+    """Compare about `pivots` nodes of each bucket with its nodes in other clusters."""
+    drawn = F.col("may_pivot") & (F.pmod(F.xxhash64("node", "bucket"), F.col("size")) < pivots)
+    # The smallest set is linked to every set that the bucket's own members can link at all.
+    chosen = entries.where(drawn | (F.col("node") == F.col("smallest"))).select(
         "bucket", F.col("node").alias("pivot"), F.col("root").alias("pivot_root")
     )
-    pairs = entries.join(chosen, "bucket").where(F.col("root") != F.col("pivot_root"))
-    return pairs.select(
-        F.least("node", "pivot").alias("left"), F.greatest("node", "pivot").alias("right")
-    ).distinct()
-
-
-def _verified(pairs: DataFrame, nodes: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
+    pairs = (
+        entries.join(chosen, "bucket")
+        .where(F.col("root") != F.col("pivot_root"))
+        .select(F.least("node", "pivot").alias("left"), F.greatest("node", "pivot").alias("right"))
+        .distinct()
+    )
     for side in ("left", "right"):
         sided = nodes.select(F.col("node").alias(side), F.col("members").alias(f"{side}_members"))
         pairs = pairs.join(sided, side)
-    shared = F.size(F.array_intersect("left_members", "right_members"))
-    union = F.size("left_members") + F.size("right_members") - shared
-    linked = (shared >= min_shared) & (shared >= union * min_jaccard)
-    return pairs.where(linked).select("left", "right")
+    return pairs.where(overlap.links("left_members", "right_members")).select("left", "right")
 
 
 def _unsettled(entries: DataFrame, roots: DataFrame) -> DataFrame:
     """The entries of buckets that span several clusters; those outside the largest may pivot."""
-    labelled = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    labelled = _with_roots(entries, roots)
     largest = (
         labelled.groupBy("bucket", "root")
         .count()
@@ -104,7 +136,19 @@ def _unsettled(entries: DataFrame, roots: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("clusters"), F.max(F.struct("count", "root")).alias("largest"))
         .where(F.col("clusters") > 1)
     )
-    may_pivot = F.col("root") != F.col("largest.root")
-    return join_on(labelled, largest, ["bucket"]).select(
-        "node", "bucket", "size", "root", may_pivot.alias("may_pivot")
-    )
+    may_pivot = (F.col("root") != F.col("largest.root")).alias("may_pivot")
+    return join_on(labelled, largest, ["bucket"]).select(*labelled.columns, may_pivot)
+
+
+def _rarest_members(nodes: DataFrame, overlap: Overlap) -> DataFrame:
+    """As many of each set's rarest members as it takes for linked sets to have one in common."""
+    length = F.size("members").alias("length")
+    members = nodes.select("node", length, F.explode("members").alias("member"))
+    rarity = F.row_number().over(Window.partitionBy("node").orderBy("sets", "member"))
+    shared = F.greatest(F.ceil(F.col("length") * overlap.min_jaccard), F.lit(overlap.min_shared))
+    ranked = with_totals(members, ["member"], sets=F.count("*")).withColumn("rarity", rarity)
+    return ranked.where(F.col("rarity") <= F.col("length") - shared + 1).select("node", "member")
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -21,7 +21,8 @@ from tallytide.functions.times import micros
 from tallytide.operators.crowding import Split, crowded_keys, crowded_rows
 from tallytide.operators.joins import join_on
 
-_FOLDS = {"samples": F.sum, "high": F.sum, "low": F.sum, "peak": F.max}
+_SUMS = ("samples", "high", "low")
+_FOLDS = {**dict.fromkeys(_SUMS, F.sum), "peak": F.max}
 
 _MAX_FRAME_ROWS = 1_000
 _BLOCKS_PER_WINDOW = 60
@@ -55,7 +56,8 @@ def trailing_stats(readings: DataFrame, keys: Sequence[str], span: timedelta) ->
 def _by_frame(rows: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
     series = Window.partitionBy(*keys).orderBy("at")
     repeated = F.lag("at").over(series).eqNullSafe(F.col("at"))
-    windows = rows.withColumns({**_folded(series.rangeBetween(1 - length, 0)), "repeated": repeated})
+    frame = series.rangeBetween(1 - length, 0)
+    windows = rows.withColumns({**_folded(frame), "repeated": repeated})
     return windows.where(~F.col("repeated")).drop("repeated")
 
 
@@ -86,7 +88,9 @@ def _by_blocks(rows: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
     return windows.drop("block", "leaving")
 
 
-def _folded(window: WindowSpec, prefix: str = "", counted: Column | None = None) -> dict[str, Column]:
+def _folded(
+    window: WindowSpec, prefix: str = "", counted: Column | None = None
+) -> dict[str, Column]:
     return {
         prefix + name: fold(name if counted is None else F.when(counted, F.col(name))).over(window)
         for name, fold in _FOLDS.items()
@@ -95,6 +99,6 @@ def _folded(window: WindowSpec, prefix: str = "", counted: Column | None = None)
 
 def _add_others(windows: DataFrame) -> DataFrame:
     """Merge the `other_` aggregates, which may be null, into the windows' own."""
-    added = {name: F.col(name) + F.zeroifnull(f"other_{name}") for name in ("samples", "high", "low")}
+    added = {name: F.col(name) + F.zeroifnull(f"other_{name}") for name in _SUMS}
     merged = windows.withColumns({**added, "peak": F.greatest("peak", "other_peak")})
     return merged.drop(*[f"other_{name}" for name in _FOLDS])

@@ -47,14 +47,14 @@ def robust_outliers(
     """The distinct samples further from their series' daily median than `deviations` times the MAD.
 
     The median absolute deviation counts as at least 1, so a flat series does not flag every
-    flicker. Days with fewer than `min_samples` values are not judged.
+    flicker. Days with fewer than `min_samples` values are skipped.
     """
     values = readings(samples).withColumn("local_day", local_day("ts", zone))
     days = Split.by(values, crowded_keys(values, _DAY))
-    judged = days.apply(_with_norms_of_small_days, _with_norms_of_large_days).union()
+    normed = days.apply(_with_norms_of_small_days, _with_norms_of_large_days).union()
     distance = F.abs(exact("value") - F.col("median_value"))
     far = distance > exact(F.greatest("mad", F.lit(1))) * deviations
-    outliers = judged.where((F.col("samples") >= min_samples) & far)
+    outliers = normed.where((F.col("samples") >= min_samples) & far)
     return outliers.select(*SERIES, "ts", "value", "median_value", "mad").distinct()
 
 
@@ -112,9 +112,9 @@ def clipped_baseline(
     if sigmas < 1 or margin < 0:
         raise ValueError("so narrow a band could discard every value")
     histogram = pin(readings(samples, *metrics).groupBy(*SERIES, "value").count())
-    series = Split.by(histogram, crowded_keys(histogram, SERIES))
     band = {"sigmas": sigmas, "margin": margin}
-    return series.apply(partial(_clip_within_tasks, **band), partial(_clip_across_tasks, **band)).union()
+    methods = partial(_clip_within_tasks, **band), partial(_clip_across_tasks, **band)
+    return Split.by(histogram, crowded_keys(histogram, SERIES)).apply(*methods).union()
 
 
 def _distance_from_median(value: Column) -> Column:

@@ -36,7 +36,9 @@ def active_groups(facts: DataFrame, zone: str = HOME_ZONE, precision_bits: int =
     return estimates.where(F.col("facts").isNotNull())
 
 
-def fleet_percentiles(samples: DataFrame, zone: str = HOME_ZONE, sketch_size: int = 8192) -> DataFrame:
+def fleet_percentiles(
+    samples: DataFrame, zone: str = HOME_ZONE, sketch_size: int = 8192
+) -> DataFrame:
     """Every metric's p50, p95 and p99 over all hosts, per local day and (null day) over all time.
 
     KLL sketches keep 64-bit values as they are, so each estimate is a real reading. At the
@@ -45,8 +47,9 @@ def fleet_percentiles(samples: DataFrame, zone: str = HOME_ZONE, sketch_size: in
     days = readings(samples).groupBy("metric", local_day("ts", zone))
     days = days.agg(F.kll_sketch_agg_bigint("value", sketch_size).alias("sketch"))
 
+    # A metric has one sketch of bounded size per calendar day.
     daily = F.collect_list("sketch")
-    merged = F.reduce(F.slice(daily, 2, F.size(daily)), daily[0], lambda a, b: F.kll_sketch_merge_bigint(a, b))
+    merged = F.reduce(F.slice(daily, 2, F.size(daily)), daily[0], F.kll_sketch_merge_bigint)
     all_time = days.groupBy("metric").agg(merged.alias("sketch"))
 
     quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(_QUANTILES.values())))
@@ -68,9 +71,10 @@ def heavy_groups(facts: DataFrame, share: float = 0.002) -> DataFrame:
     # The sketch's counts are off by at most 3.5 / slots of all rows, and it fills 3/4 of its slots.
     slots = 2 ** ceil(log2(3.5 * 8 / share))
     tracked = F.lit(slots * 3 // 4)
-    shard = F.spark_partition_id() % _FREQUENCY_SHARDS
-    shards = facts.where(F.col("group_name").isNotNull()).withColumn("shard", shard).groupBy("shard")
-    shards = shards.agg(
+    # The tasks' sketches are merged in two steps, so that no single task receives them all.
+    named = facts.where(F.col("group_name").isNotNull())
+    sharded = named.withColumn("shard", F.spark_partition_id() % _FREQUENCY_SHARDS)
+    shards = sharded.groupBy("shard").agg(
         F.count("*").alias("facts"),
         F.call_function("approx_top_k_accumulate", F.col("group_name"), tracked).alias("sketch"),
     )

@@ -23,7 +23,9 @@ def daily_sums(facts: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
 def top_groups_daily(facts: DataFrame, k: int = 10, zone: str = HOME_ZONE) -> DataFrame:
     """Each day's `k` largest groups, and one more row without a name for all the others."""
     sums = daily_sums(facts, zone)
-    days = sums.groupBy("local_day").agg(F.count("*").alias("groups"), F.sum("cnt").alias("day_cnt"))
+    days = sums.groupBy("local_day").agg(
+        F.count("*").alias("groups"), F.sum("cnt").alias("day_cnt")
+    )
     leaders = top_k(sums, ["local_day"], ["-cnt", "group_name"], k).join(days, "local_day")
     others = (
         leaders.where(F.col("groups") > k)

@@ -165,7 +165,8 @@ def group_count_forecast(
     forecasts = forecasts.select("*", F.posexplode(F.lit(factors)).alias("ahead", "factor"))
     for name, days_back in (("week_before", 7), ("actual", 0)):
         known = sums.select("group_name", (days_back - age).alias("ahead"), cnt.alias(name))
-        forecasts = forecasts.join(known.where(ahead.between(0, 6)), ["group_name", "ahead"], "left")
+        that_week = known.where(ahead.between(0, 6))
+        forecasts = forecasts.join(that_week, ["group_name", "ahead"], "left")
     return forecasts.fillna(0.0).select(
         "group_name",
         F.date_add(F.lit(first_day), ahead).alias("local_day"),
@@ -180,7 +181,8 @@ def _split(examples: DataFrame, scored_from: Instant, label: str) -> tuple[DataF
     examples = pin(examples)
     early = F.col("hour_start") < times.instant(scored_from)
     training = examples.where(early).select(
-        array_to_vector(F.col("features")).alias("features"), F.col(label).cast("double").alias("label")
+        array_to_vector(F.col("features")).alias("features"),
+        F.col(label).cast("double").alias("label"),
     )
     return training, examples.where(~early)
 

@@ -62,7 +62,8 @@ def quarantine_lines(lines: DataFrame, quarantine: Table) -> None:
 
 
 def reload_metrics(lines: DataFrame, target: Table, quarantine: Table) -> LoadReport:
-    """Replace the metric table's whole content by the valid lines."""
+    """Create the metric table if need be, and replace its whole content by the valid lines."""
+    target.create()
     with _valid_lines(lines, quarantine) as (valid, report):
         target.replace(valid)
     return report

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallytide.functions.times import HOUR, MINUTE, bucket_start, micros, micros_between, utc_hour
 from tallytide.operators.filters import readings
 from tallytide.operators.joins import join_on, with_totals
-from tallytide.operators.similarity import cluster_similar_sets
+from tallytide.operators.similarity import Overlap, cluster_similar_sets
 from tallytide.plans.resampling import series_points
 from tallytide.schemas import SERIES
 from tallytide.workspace import pin
@@ -32,10 +32,12 @@ def reporting_gaps(samples: DataFrame, min_gap: timedelta = 2 * HOUR) -> DataFra
     spells = readings(samples).groupBy(*SERIES, bucket)
     spells = spells.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_seen"))
 
+    # Empty readings are counted in two heaps per bucket: before its spell and after it.
     blanks = samples.where(F.col("value").isNull()).groupBy(*SERIES, bucket, "ts").count()
+    within_spell = F.col("ts").between(F.col("first_ts"), F.col("last_seen"))
     blanks = (
         join_on(blanks, spells, [*SERIES, "bucket"], "left")
-        .where(~F.coalesce(F.col("ts").between(F.col("first_ts"), F.col("last_seen")), F.lit(False)))
+        .where(~F.coalesce(within_spell, F.lit(False)))
         .groupBy(*SERIES, "bucket", F.col("ts") > F.col("last_seen"))
         .agg(F.min("ts").alias("at"), F.sum("count").alias("blanks"))
         .select(*SERIES, "at", "blanks")
@@ -92,7 +94,8 @@ def linked_host_groups(
     hot_hours = overloads.select("group_name", F.unix_seconds(utc_hour()).alias("hour")).distinct()
     # The calendar bounds a host's list of distinct hours.
     hosts = hot_hours.groupBy("group_name").agg(F.sort_array(F.collect_list("hour")).alias("hours"))
-    clustered = cluster_similar_sets(pin(hosts), "group_name", "hours", min_shared, min_share)
+    overlap = Overlap(min_shared, min_share)
+    clustered = cluster_similar_sets(pin(hosts), "group_name", "hours", overlap)
     members = clustered.select(
         "group_name", F.size("hours").cast("bigint").alias("hot_hours"), "cluster_name"
     )

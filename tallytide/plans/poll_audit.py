@@ -68,8 +68,9 @@ def coverage_gaps(sources: DataFrame, responses: DataFrame) -> DataFrame:
     """The ranges [gap_from, gap_to) of each source's period that no good answer has covered."""
     # The wanted period counts +1 and every answer -1, so the balance is positive only in a gap.
     wanted = _range_marks(sources, "from_ts", "to_ts", F.lit(1))
-    covered = _range_marks(_judged(responses), "from_ge", "to_lt", -F.col("good").cast("int"))
-    marks = Timeline.of(pin(wanted.union(covered)), ["source_id"], ["at"], floor_div("at", DAY_SECONDS))
+    covered = _range_marks(_with_verdict(responses), "from_ge", "to_lt", -F.col("good").cast("int"))
+    day = floor_div("at", DAY_SECONDS)
+    marks = Timeline.of(pin(wanted.union(covered)), ["source_id"], ["at"], chunk=day)
     balances = marks.per_instant(balance=F.sum("change")).running(F.sum, "balance")
     return balances.runs(F.col("balance") > 0).select(
         "source_id", F.col("first.at").alias("gap_from"), F.col("closed_at").alias("gap_to")
@@ -81,7 +82,7 @@ def response_revisions(responses: DataFrame) -> DataFrame:
 
     A null old_cnt reveals facts that came late, and a null new_cnt facts that were withdrawn.
     """
-    good = pin(_judged(responses).where("good").select(*SLICE, *_POLL_ORDER))
+    good = pin(_with_verdict(responses).where("good").select(*SLICE, *_POLL_ORDER))
     pairs = Timeline.of(good, SLICE, _POLL_ORDER).with_previous("response_id", "previous_id").rows()
     sides = pairs.where(F.col("previous_id").isNotNull()).select(
         "response_id",
@@ -129,7 +130,7 @@ def source_health(sources: DataFrame, responses: DataFrame) -> DataFrame:
 
 def source_outages(responses: DataFrame, min_failures: int = 2) -> DataFrame:
     """Each source's runs of consecutive failed polls, and when the next good one came."""
-    polls = Timeline.of(responses, ["source_id"], _POLL_ORDER).transform(_judged)
+    polls = Timeline.of(responses, ["source_id"], _POLL_ORDER).transform(_with_verdict)
     timed_out = F.col("http_status").isNull().cast("bigint")
     runs = polls.runs(~F.col("good"), timeouts=(timed_out, F.sum))
     return runs.where(F.col("length") >= min_failures).select(
@@ -151,8 +152,9 @@ def payload_field_profile(responses: DataFrame) -> DataFrame:
         .where(payloads.is_object("element"))
         .select("*", F.inline(payloads.object_entries("element")))
     )
-    shape = [payloads.as_string("key").alias("field_name"), payloads.json_type("value").alias("json_type")]
-    per_response = fields.groupBy("source_id", "response_id", "fetched_at", *shape).count()
+    name = payloads.as_string("key").alias("field_name")
+    kind = payloads.json_type("value").alias("json_type")
+    per_response = fields.groupBy("source_id", "response_id", "fetched_at", name, kind).count()
     return per_response.groupBy("source_id", "field_name", "json_type").agg(
         F.sum("count").alias("objects"),
         F.count("*").alias("responses"),
@@ -161,7 +163,7 @@ def payload_field_profile(responses: DataFrame) -> DataFrame:
     )
 
 
-def _judged(responses: DataFrame) -> DataFrame:
+def _with_verdict(responses: DataFrame) -> DataFrame:
     """Replace the body by `good`: whether the response is usable."""
     # Exploding keeps the optimizer from parsing the body again for every use of the verdict.
     return responses.withColumn("good", F.explode(F.array(is_good_answer()))).drop("body")

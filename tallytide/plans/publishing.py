@@ -23,7 +23,10 @@ from tallytide.sources.versioned import VersionedFolder
 NIGHTLY_REPORTS = {
     "top_values": ("metric string, ts timestamp, value bigint", ["value"]),
     "hourly_sum": ("metric string, hour_start timestamp, sum_value decimal(38,0)", ["sum_value"]),
-    "hourly_increment": ("metric string, hour_start timestamp_ntz, increment bigint", ["increment"]),
+    "hourly_increment": (
+        "metric string, hour_start timestamp_ntz, increment bigint",
+        ["increment"],
+    ),
     "daily_min_max": (
         "day_date timestamp_ntz, min_value bigint, max_value bigint",
         ["min_value", "max_value"],

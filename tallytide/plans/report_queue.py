@@ -20,7 +20,7 @@ from tallytide.operators.buckets import PICKS, project_increment
 from tallytide.operators.crowding import Split, crowded_keys
 from tallytide.operators.filters import in_period, readings
 from tallytide.operators.grid import distinct_keys, time_grid, with_every_metric
-from tallytide.operators.joins import join_salted
+from tallytide.operators.joins import join_on, join_salted
 from tallytide.operators.periods import BLOCK, assign_blocks, sum_over_periods, tile_periods
 from tallytide.operators.ranking import top_k
 from tallytide.plans.reports import HIGHEST_FIRST
@@ -73,7 +73,7 @@ def requested_hourly_sums(
     values = readings(samples).withColumn("clock_hour", times.utc_hour())
     methods = partial(_sums_by_join, values), partial(_sums_by_running_total, values, series)
     sums = Split.by(cells, popular).apply(*methods).union()
-    answers = with_every_metric(hours, series).join(sums, [*SERIES, "hour_start"], "left")
+    answers = join_on(with_every_metric(hours, series), sums, [*SERIES, "hour_start"], "left")
     return answers.select("report_id", *SERIES, "hour_start", "sum_value")
 
 
@@ -132,7 +132,7 @@ def requested_daily_min_max(requests: DataFrame, samples: DataFrame) -> DataFram
         .agg(F.min("value").alias("low"), F.max("value").alias("high"))
     )
     return (
-        tiles.join(extremes, ["group_name", *BLOCK])
+        join_on(tiles, extremes, ["group_name", *BLOCK])
         .groupBy("report_id", "group_name", "day_date")
         .agg(F.min("low").alias("min_value"), F.max("high").alias("max_value"))
     )

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallytide.functions.times import HOME_ZONE, Instant
 from tallytide.operators import buckets
@@ -27,14 +26,13 @@ def top_values(
 
 
 def hourly_sum(
-    samples: DataFrame, start: Instant, end: Instant, groups: Iterable[str] | None = None
+    samples: DataFrame, start: Instant, end: Instant, groups: Collection[str] | None = None
 ) -> DataFrame:
     """Sums for every chosen host, every metric and every hour from `start` to `end` inclusive.
 
     An hour without values shows null, not 0. The metrics are those of the whole table, whichever
     host reports them. A chosen host with no samples at all is left out; None chooses all hosts.
     """
-    groups = groups if groups is None or isinstance(groups, str) else list(groups)
     grid = series_grid(samples, groups, start, end)
     cells = join_buckets(grid, filter_groups(samples, groups), start, end)
     return sort_report(cells, *SERIES, "hour_start")
@@ -67,5 +65,5 @@ def daily_min_max(
     """A host's lowest and highest reading per local day in [start, end), over all its metrics."""
     chosen = filter_period(filter_series(samples, group), start, end)
     days = buckets.bucket_min_max(chosen, ["group_name"], "day", zone)
-    report = days.select("group_name", F.col("day_start").alias("day_date"), "min_value", "max_value")
+    report = days.drop("samples").withColumnRenamed("day_start", "day_date")
     return sort_report(report, "group_name", "day_date")

@@ -66,13 +66,13 @@ def hourly_gap_fill(samples: DataFrame, max_gap_hours: int = 24) -> DataFrame:
     )
     apart, step, peak = F.col("apart"), F.col("step"), F.col("peak_value")
     last_step = F.when(apart <= max_gap_hours, apart - 1).otherwise(0)
-    weighted = exact(peak) * (apart - step) + exact("next_peak") * step
+    on_the_line = ratio(exact(peak) * (apart - step) + exact("next_peak") * step, apart)
     return hours.withColumn("step", F.explode(F.sequence(F.lit(0), last_step))).select(
         *SERIES,
         F.timestamp_micros(F.unix_micros("hour_start") + step * micros(HOUR)).alias("hour_start"),
         (step == 0).alias("observed"),
         peak.alias("carried"),
-        F.when(step == 0, peak.cast("double")).otherwise(ratio(weighted, apart)).alias("interpolated"),
+        F.when(step == 0, peak.cast("double")).otherwise(on_the_line).alias("interpolated"),
     )
 
 
@@ -123,6 +123,5 @@ def align_metrics(
     roles = {"wanted": wanted, "other": F.when(known, F.struct("ts", "value"))}
     marks = Timeline.of(samples.where(wanted | known).withColumns(roles), ["group_name"])
     recent = F.when(micros_between("other.ts", "ts") <= micros(tolerance), F.col("other"))
-    return marks.look_up("wanted", F.max, "other").select(
-        "group_name", "ts", "value", *[recent[name].alias(f"other_{name}") for name in ("ts", "value")]
-    )
+    match = recent["ts"].alias("other_ts"), recent["value"].alias("other_value")
+    return marks.look_up("wanted", F.max, "other").select("group_name", "ts", "value", *match)

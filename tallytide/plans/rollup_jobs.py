@@ -11,7 +11,6 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallytide.functions.numbers import floor_div
 from tallytide.functions.times import DAY, EPOCH
 from tallytide.operators.constraints import accepted, check_rollup, refused
 from tallytide.operators.filters import Bound, dated_facts, filter_period, in_period, is_dated
@@ -57,6 +56,11 @@ class RollupReport:
             return "written"
         return "refused" if self.groups_made else "empty"
 
+    def summary(self) -> dict[str, int | str | bool]:
+        """The known figures by name, for logs and the command line."""
+        names = ("facts_read", "groups_made", "rows_refused", "rows_written", "outcome", "success")
+        return {name: getattr(self, name) for name in names if getattr(self, name) is not None}
+
 
 def append_rollup(batch: DataFrame, target: Table, refusals: Table | None = None) -> RollupReport:
     """Append the rollups that the table accepts, and put the others in `refusals`.
@@ -68,7 +72,7 @@ def append_rollup(batch: DataFrame, target: Table, refusals: Table | None = None
             refusals.append(refused(checked))
         if report.rows_written:
             target.append(with_instant_bounds(accepted(checked)))
-    log.info("%s: %d rows stored, %d refused", report.outcome, report.rows_written, report.rows_refused)
+    log.info("append: %s", report.summary())
     return report
 
 
@@ -86,7 +90,9 @@ def rollup_facts(
     sums = rollups.group_sums(facts, [*per, wanted.alias("wanted")])
     batch = sums.observe(reading, F.sum("facts").alias("facts")).where("wanted")
     report = append_rollup(batch, target, refusals)
-    return replace(report, facts_read=reading.get["facts"] or 0)
+    report = replace(report, facts_read=reading.get["facts"] or 0)
+    log.info("rollup: %s", report.summary())
+    return report
 
 
 def run_rollup(
@@ -128,30 +134,31 @@ def backfill_rollups(
     target: VersionedFolder,
     refusals: VersionedFolder,
     before: date | None = None,
-    days_per_step: int = 31,
+    facts_per_step: int = 10**9,
 ) -> list[date]:
     """Roll up, hour by hour, the UTC days that the target lacks; return the days done.
 
-    Days are committed `days_per_step` at a time. After a stop, or with a later `before`, the job
-    goes on with the unfinished days and never sums a finished one again.
+    Whole days are committed whenever they add up to `facts_per_step`. After a stop, or with a later
+    `before`, the job goes on with the unfinished days and never sums a finished one again.
     """
-    facts = filter_period(dated_facts(facts), None, before and _day_number(before) * DAY_SECONDS)
-    day_number = floor_div("ts", DAY_SECONDS)
-    days = (EPOCH.date() + DAY * number for (number,) in facts.select(day_number).distinct().collect())
-    finished = target.days()
-    pending = sorted(day for day in days if day.isoformat() not in finished)
-
-    for first in range(0, len(pending), days_per_step):
-        step = pending[first : first + days_per_step]
-        numbers, names = [_day_number(day) for day in step], [day.isoformat() for day in step]
-        in_range = filter_period(facts, numbers[0] * DAY_SECONDS, (numbers[-1] + 1) * DAY_SECONDS)
-        batch = rollups.observed_per_period(in_range.where(day_number.isin(numbers)), HOUR_SECONDS)
+    facts = filter_period(dated_facts(facts), None, before and _first_second(before))
+    day = ByDay("ts").of(facts)
+    finished = {date.fromisoformat(name) for name in target.days()}
+    # One count per calendar day is all that leaves the cluster.
+    counts = facts.groupBy(day).count().collect()
+    pending = dict(sorted(pair for pair in counts if pair[0] not in finished))
+
+    for step in _steps(pending, facts_per_step):
+        in_range = filter_period(facts, _first_second(step[0]), _first_second(step[-1] + DAY))
+        done = day.isin([other for other in finished if step[0] < other < step[-1]])
+        names = [each.isoformat() for each in step]
+        batch = rollups.observed_per_period(in_range.where(~done), HOUR_SECONDS)
         with _checked(batch) as (checked, report):
             if report.rows_refused:
                 refusals.replace_days(names, refused(checked))
             target.replace_days(names, with_instant_bounds(accepted(checked)))
-        log.info("backfilled %s to %s: %d rows", names[0], names[-1], report.rows_written)
-    return pending
+        log.info("backfill of %s to %s: %s", names[0], names[-1], report.summary())
+    return list(pending)
 
 
 @contextmanager
@@ -163,8 +170,20 @@ def _checked(batch: DataFrame) -> Iterator[tuple[DataFrame, RollupReport]]:
         yield checked, RollupReport(**tally.get)
 
 
-def _day_number(day: date) -> int:
-    return (day - EPOCH.date()).days
+def _first_second(day: date) -> int:
+    return (day - EPOCH.date()).days * DAY_SECONDS
+
+
+def _steps(facts_by_day: dict[date, int], facts_per_step: int) -> Iterator[list[date]]:
+    step, facts = [], 0
+    for day, count in facts_by_day.items():
+        step.append(day)
+        facts += count
+        if facts >= facts_per_step:
+            yield step
+            step, facts = [], 0
+    if step:
+        yield step
 
 
 def _replace_periods(stored: DataFrame, fresh: DataFrame) -> DataFrame:

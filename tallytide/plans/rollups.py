@@ -17,6 +17,7 @@ from tallytide.functions.payloads import is_success
 from tallytide.functions.times import from_epoch
 from tallytide.operators.decoding import explode_payloads, explode_records, fact_records
 from tallytide.operators.filters import Bound, dated_facts, filter_period
+from tallytide.operators.joins import join_on
 from tallytide.operators.ranking import top_k
 from tallytide.schemas import SLICE
 
@@ -91,7 +92,7 @@ def newest_answers(responses: DataFrame) -> DataFrame:
 def source_facts(sources: DataFrame, responses: DataFrame) -> DataFrame:
     """The facts in the newest answers of the listed sources, with each source's own period."""
     periods = sources.select("source_id", "from_ts", "to_ts")
-    answers = newest_answers(responses).join(periods, "source_id")
+    answers = join_on(newest_answers(responses), periods, ["source_id"])
     return explode_records(answers, "records").select(*periods.columns, "ts", "group_name", "cnt")
 
 

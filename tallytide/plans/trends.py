@@ -85,7 +85,8 @@ def level_shifts(
     return (
         cuts.withColumn("place", F.row_number().over(clearest))
         .where(F.col("place") == 1)
-        .withColumns({"mean_before": ratio("sum_before", before), "mean_after": ratio("sum_after", after)})
+        .withColumn("mean_before", ratio("sum_before", before))
+        .withColumn("mean_after", ratio("sum_after", after))
         .drop("place", "sum_before", "sum_after")
     )
 

@@ -88,7 +88,7 @@ def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last week's hourly peaks, judged against what is normal at that hour of day."""
+    """The last week's hourly peaks, compared with what is normal at that hour of day."""
     return baselines.seasonal_anomalies(read_table(spark, data_dir, "metric_samples"), SCORED_FROM)
 
 

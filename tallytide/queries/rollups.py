@@ -12,7 +12,7 @@ from tallytide.plans import fact_reports, poll_audit, rollup_audit, rollup_jobs,
 from tallytide.plans.rollup_jobs import MERGED_ROLLUPS, ROLLUP_DAYS
 from tallytide.schemas import REFUSED_ROLLUPS, STORED_ROLLUPS
 from tallytide.sources.dataset import on_all_cores, read_table
-from tallytide.sources.tables import ParquetFolder
+from tallytide.sources.tables import ParquetFolder, Table
 from tallytide.sources.versioned import VersionedFolder
 from tallytide.workspace import scratch_folder
 
@@ -165,7 +165,7 @@ def _polls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "api_sources"), _responses(spark, data_dir)
 
 
-def _copy_of_rollup_table(spark: SparkSession, data_dir: str) -> tuple[ParquetFolder, ParquetFolder]:
+def _copy_of_rollup_table(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
     folder = scratch_folder(spark, "rollups")
     target = ParquetFolder(spark, folder / "table", STORED_ROLLUPS)
     target.replace(read_table(spark, data_dir, "stored_rollups"))

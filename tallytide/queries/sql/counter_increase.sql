@@ -5,7 +5,8 @@ WITH steps AS (
 )
 SELECT group_name, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start, count(*) AS steps,
        count(*) FILTER (value < previous) AS resets,
-       sum(CASE WHEN value < previous THEN value ELSE value - previous END)::DECIMAL(38, 0) AS increase
+       sum(CASE WHEN value < previous THEN value ELSE value - previous END)::DECIMAL(38, 0)
+           AS increase
 FROM steps
 WHERE previous IS NOT NULL
 GROUP BY ALL

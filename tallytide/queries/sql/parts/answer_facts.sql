@@ -2,7 +2,7 @@
 WITH arrays AS (
     SELECT * EXCLUDE (body),
            json_extract(CASE WHEN body_type = 'ARRAY' THEN body END, '$[*]') AS elements
-    FROM $judged_responses
+    FROM $classified_responses
 ), elements AS (
     SELECT * EXCLUDE (elements),
            unnest(elements) AS element,

@@ -2,7 +2,8 @@ WITH fields AS (
     SELECT source_id, response_id, fetched_at, f.key AS field_name,
            CASE WHEN f.type = 'VARCHAR' THEN 'string'
                 WHEN f.type IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN lower(f.type)
-                WHEN regexp_full_match(f.value, '-?\d+') THEN 'integer' ELSE 'number' END AS json_type
+                WHEN regexp_full_match(f.value, '-?\d+') THEN 'integer'
+                ELSE 'number' END AS json_type
     FROM (SELECT * FROM $answer_facts WHERE good AND json_type(element) = 'OBJECT'),
          json_each(element) f
     QUALIFY f.id = max(f.id) OVER (PARTITION BY response_id, element_index, f.key)

@@ -3,7 +3,7 @@ WITH wanted AS (
     FROM api_sources
 ), covered AS (
     SELECT source_id, coalesce(from_ge, 0) AS low, coalesce(to_lt, 10000000000) AS high
-    FROM $judged_responses
+    FROM $classified_responses
     WHERE good AND low < high
 ), starts AS (
     -- A gap can only start where the wanted range starts or where a covered one ends.

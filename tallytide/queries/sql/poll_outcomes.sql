@@ -13,5 +13,5 @@ SELECT response_id,
        outcome = 'written' AS success,
        json_array_length(CASE WHEN good THEN body ELSE '[]' END)::BIGINT AS rows_read,
        coalesce(made, 0) AS groups_made, coalesce(rejected, 0) AS groups_rejected
-FROM $judged_responses
+FROM $classified_responses
 LEFT JOIN sums USING (response_id)

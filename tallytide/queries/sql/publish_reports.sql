@@ -3,7 +3,8 @@ WITH today AS (
 ), figures AS (
     (SELECT 'top_values' AS report, group_name, value::HUGEINT AS figure
      FROM today
-     QUALIFY row_number() OVER (PARTITION BY group_name, metric ORDER BY value DESC NULLS FIRST) <= 3)
+     QUALIFY row_number() OVER (
+         PARTITION BY group_name, metric ORDER BY value DESC NULLS FIRST) <= 3)
     UNION ALL
     SELECT 'hourly_sum', group_name, sum_value::HUGEINT
     FROM $fleet_hourly_sums

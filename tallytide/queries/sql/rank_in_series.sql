@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, row_number() OVER (ORDER BY group_name, metric, value DESC NULLS FIRST, ts) AS line_number
+    SELECT *, row_number() OVER (
+        ORDER BY group_name, metric, value DESC NULLS FIRST, ts) AS line_number
     FROM metric_samples
 )
 SELECT line_number, group_name, metric,

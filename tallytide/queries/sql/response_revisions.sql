@@ -1,7 +1,7 @@
 WITH pairs AS (
     SELECT response_id, source_id, lag(response_id) OVER (
         PARTITION BY source_id, from_ge, to_lt ORDER BY fetched_at, response_id) AS previous_id
-    FROM $judged_responses
+    FROM $classified_responses
     WHERE good
     QUALIFY previous_id IS NOT NULL
 ), sums AS (

@@ -11,7 +11,8 @@ WITH medians AS (
     JOIN medians USING (group_name, metric, local_day)
     WHERE value IS NOT NULL
 ), deviations AS (
-    SELECT group_name, metric, local_day, list(distance ORDER BY distance)[(count(*) + 1) // 2] AS mad
+    SELECT group_name, metric, local_day,
+           list(distance ORDER BY distance)[(count(*) + 1) // 2] AS mad
     FROM distances
     GROUP BY ALL
 )

@@ -10,7 +10,8 @@ WITH periods AS (
            ) AS depth
     FROM periods p
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY group_name ORDER BY from_ts, to_ts) AS stretch
+    SELECT *, count(*) FILTER (opens) OVER (
+        PARTITION BY group_name ORDER BY from_ts, to_ts) AS stretch
     FROM marked
 )
 SELECT group_name, min(from_ts) AS stretch_from, max(to_ts) AS stretch_to,

@@ -5,6 +5,6 @@ SELECT source_id, source_name, (fetched_at AT TIME ZONE 'UTC')::DATE AS utc_day,
        count(*) FILTER (good) AS good_polls,
        list(elapsed_ms ORDER BY elapsed_ms)[(count(elapsed_ms) + 1) // 2] AS median_ms,
        list(elapsed_ms ORDER BY elapsed_ms)[(95 * count(elapsed_ms) + 99) // 100] AS p95_ms
-FROM $judged_responses
+FROM $classified_responses
 LEFT JOIN api_sources USING (source_id)
 GROUP BY ALL

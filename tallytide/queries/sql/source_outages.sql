@@ -2,7 +2,7 @@ WITH polls AS (
     SELECT *, count(*) FILTER (good) OVER (
         PARTITION BY source_id ORDER BY fetched_at, response_id
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_good
-    FROM $judged_responses
+    FROM $classified_responses
 )
 SELECT source_id, first(response_id ORDER BY fetched_at, response_id) AS first_response_id,
        min(fetched_at) AS started_at, max(fetched_at) FILTER (NOT good) AS last_failed_at,

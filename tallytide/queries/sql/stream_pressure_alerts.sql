@@ -4,5 +4,6 @@ WITH minutes AS (
 SELECT DISTINCT group_name, hot.start AS hot_minute, queue.start AS queue_minute
 FROM minutes hot
 JOIN minutes queue USING (group_name)
-WHERE hot.metric = 'cpu_pct' AND hot.value >= 90 AND queue.metric = 'queue_len' AND queue.value >= 100
+WHERE hot.metric = 'cpu_pct' AND hot.value >= 90
+  AND queue.metric = 'queue_len' AND queue.value >= 100
   AND queue.start BETWEEN hot.start AND hot.start + INTERVAL 15 MINUTE

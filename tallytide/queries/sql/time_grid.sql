@@ -1,3 +1,4 @@
-SELECT group_name, unnest(generate_series(min(utc_hour), max(utc_hour), INTERVAL 1 HOUR)) AS hour_start
+SELECT group_name,
+       unnest(generate_series(min(utc_hour), max(utc_hour), INTERVAL 1 HOUR)) AS hour_start
 FROM $dated_samples
 GROUP BY group_name

@@ -9,7 +9,7 @@ from tallytide.functions import times
 from tallytide.functions.times import HOUR
 from tallytide.operators import buckets, filters, grid, ranking
 from tallytide.plans.reports import HIGHEST_FIRST
-from tallytide.queries.reports import HUBS, MAIN_HUB, MEMORY, RUSH_TO_RUSH
+from tallytide.queries.reports import HUBS, MAIN_HUB, MEMORY
 from tallytide.queries.rollups import PERIOD
 from tallytide.schemas import SERIES
 from tallytide.sources.dataset import read_table

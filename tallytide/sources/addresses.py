@@ -12,7 +12,9 @@ JDBC_SETTINGS = "spark.tallytide.jdbc."
 """Session settings with this prefix, such as user and password, become JDBC options."""
 
 
-def open_table(spark: SparkSession, address: str, schema: str, by_day: ByDay | None = None) -> Table:
+def open_table(
+    spark: SparkSession, address: str, schema: str, by_day: ByDay | None = None
+) -> Table:
     """Open `catalog:NAME`, `jdbc:URL#NAME`, `versioned:PATH` or the plain Parquet at `PATH`.
 
     A new table is divided `by_day`. An existing one keeps the layout it has.
@@ -24,7 +26,8 @@ def open_table(spark: SparkSession, address: str, schema: str, by_day: ByDay | N
             raise ValueError("name a database table as jdbc:URL#NAME")
         return JdbcTable(spark, url, name, schema, _jdbc_options(spark), by_day and by_day.column)
     if kind == "catalog":
-        if by_day and spark.catalog.tableExists(rest) and by_day.name not in spark.table(rest).columns:
+        exists = spark.catalog.tableExists(rest)
+        if by_day and exists and by_day.name not in spark.table(rest).columns:
             by_day = None
         return CatalogTable(spark, rest, schema, by_day)
     if kind == "versioned":

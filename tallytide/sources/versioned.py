@@ -69,7 +69,9 @@ class VersionedFolder(Table):
             self.by_day = layout and ByDay(**layout)
 
     def create(self) -> None:
-        self._folder.create()
+        manifest = self._manifest()
+        if not manifest.version:
+            self._publish(manifest)
 
     def holds(self, stamp: Stamp) -> bool:
         """Whether the change with this stamp has been applied."""
@@ -168,19 +170,23 @@ class VersionedFolder(Table):
             manifest.days.setdefault(day, []).append(folder.name)
         if stamp:
             manifest.stamps[stamp.writer] = stamp.number
+        self._publish(manifest)
+
+        self._last_used[folder] = manifest.version
+        self._remove_own_stale_folders(manifest)
+
+    def _publish(self, manifest: _Manifest) -> None:
         manifest.version += 1
         manifest.schema = self.schema.simpleString()
         manifest.by_day = self.by_day and asdict(self.by_day)
         self._folder.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
 
-        self._last_used[folder] = manifest.version
-        self._remove_own_stale_folders(manifest)
-
     def _days_in(self, folder: OwnFolder) -> list[str]:
         if not self.by_day:
             return [_WHOLE_TABLE]
         prefix = f"{self.by_day.name}="
-        return [name.removeprefix(prefix) for name in self._folder.names(f"{folder.name}/{prefix}*")]
+        names = self._folder.names(f"{folder.name}/{prefix}*")
+        return [name.removeprefix(prefix) for name in names]
 
     def _remove_own_stale_folders(self, manifest: _Manifest) -> None:
         """Keep a long-running stream from filling the storage with what it has itself replaced."""

@@ -7,27 +7,30 @@ the facts in that half-open range.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 from http.client import HTTPException
+from typing import BinaryIO
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlencode, urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallytide.functions.payloads import is_json, is_success
 from tallytide.operators.decoding import explode_records, fact_records
+from tallytide.workspace import pin
 
 DEFAULT_TIMEOUT_MS = 1000
 
-Fetch = Callable[[str, float], tuple[int, str]]
-"""Takes an address and a timeout in seconds; returns status and body, or raises OSError."""
+Fetch = Callable[[str, float], tuple[int, Iterable[bytes]]]
+"""Takes an address and a timeout in seconds. Returns status and body chunks, or raises OSError."""
 
 _ANSWER = pa.schema(
     [
@@ -38,8 +41,11 @@ _ANSWER = pa.schema(
     ]
 )
 
+_CHUNK_BYTES = 2**20
+_PARTS_PER_OVERSIZED_SLICE = 16
 
-def http_get(url: str, timeout: float) -> tuple[int, str]:
+
+def http_get(url: str, timeout: float) -> tuple[int, Iterator[bytes]]:
     """The default `Fetch`. The timeout applies to connecting and to each wait for data."""
     # Addresses come from a table, and urlopen would also open an executor's local files.
     if urlsplit(url).scheme not in ("http", "https"):
@@ -48,17 +54,15 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
         answer = urlopen(Request(url, headers={"Accept": "application/json"}), timeout=timeout)
     except HTTPError as refusal:
         answer = refusal
-    with answer:
-        return answer.status, answer.read().decode("utf-8-sig", errors="replace")
+    return answer.status, _chunks(answer)
 
 
-def slice_url(url: str, from_ge: int | None, to_lt: int | None) -> str:
-    """The address that asks a source for one slice. A bound of None is left out."""
+def slice_url(url: str, from_ge: int, to_lt: int) -> str:
+    """The address that asks a source for one slice."""
     parts = urlsplit(url)
     bounds = {"from_ge": from_ge, "to_lt": to_lt}
     query = [pair for pair in parse_qsl(parts.query, True) if pair[0] not in bounds]
-    query += [(name, bound) for name, bound in bounds.items() if bound is not None]
-    return parts._replace(query=urlencode(query)).geturl()
+    return parts._replace(query=urlencode([*query, *bounds.items()])).geturl()
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,8 @@ class WebClient:
     """How sources are asked. `fetch` is the place to add authentication or another transport.
 
     A request without an answer, or with status 429 or 5xx, is made up to `attempts` times. At most
-    `connections` requests are under way at once, by default one per core of the cluster.
+    `connections` requests are under way at once, by default one per core of the cluster. A body
+    longer than `max_answer_bytes` is abandoned, unless its slice is too short to be divided.
     """
 
     fetch: Fetch = http_get
@@ -74,6 +79,7 @@ class WebClient:
     attempts: int = 1
     retry_pause_ms: int = 200
     connections: int | None = None
+    max_answer_bytes: int | None = 8 * 2**20
 
     def tasks(self, spark: SparkSession) -> int:
         """The number of tasks that make requests."""
@@ -82,8 +88,8 @@ class WebClient:
     def ask(self, requests: DataFrame) -> DataFrame:
         """Add fetched_at, http_status, elapsed_ms and body to rows of url, from_ge and to_lt.
 
-        A request that gets no answer has a null status. Every evaluation of the result asks
-        again, so store it before using it twice.
+        A request that gets no answer has a null status, and an abandoned answer a null body. Every
+        evaluation of the result asks again, so store it before using it twice.
         """
         tasks = self.tasks(requests.sparkSession)
         schema = StructType([*requests.schema, *from_arrow_schema(_ANSWER)])
@@ -97,13 +103,14 @@ class WebClient:
                 columns = batch.slice(index, 1).columns + answer.columns
                 yield pa.record_batch(columns, names=batch.schema.names + _ANSWER.names)
 
-    def _ask_one(self, url: str | None, from_ge: int | None, to_lt: int | None) -> dict:
-        for attempt in range(self.attempts):
+    def _ask_one(self, url: str, from_ge: int, to_lt: int) -> dict:
+        limit = self.max_answer_bytes if to_lt - from_ge > 1 else None
+        for attempt in range(max(self.attempts, 1)):
             time.sleep(self.retry_pause_ms / 1000 * (2**attempt - 1))
             fetched_at, started = datetime.now(timezone.utc), time.monotonic()
             try:
-                address = slice_url(url or "", from_ge, to_lt)
-                status, body = self.fetch(address, self.timeout_ms / 1000)
+                status, chunks = self.fetch(slice_url(url, from_ge, to_lt), self.timeout_ms / 1000)
+                body = _text(chunks, limit)
             except (OSError, HTTPException, ValueError):
                 status, body = None, None
             if status is not None and status != 429 and status < 500:
@@ -130,10 +137,25 @@ def read_api(
 ) -> DataFrame:
     """Fetch the period [from_ts, to_ts) in parallel slices: one row per fact, with its slice.
 
-    A timeout, a status outside 200-299 or invalid JSON fails the read, because a missing slice
-    would falsify every sum made from it. Valid JSON that is not an array holds no facts.
+    The facts are fetched once and kept on shared storage. A slice whose answer is too large is
+    fetched again in parts. A timeout, a status outside 200-299 or invalid JSON fails the read,
+    because a missing slice would falsify every sum. Valid JSON that is no array holds no facts.
     """
-    requests = time_slices(spark, from_ts, to_ts, slice_seconds).withColumn("url", F.lit(url))
+    slices = time_slices(spark, from_ts, to_ts, slice_seconds)
+    requests = slices.withColumn("slice", F.struct("from_ge", "to_lt"))
+    fetched = []
+    while not fetched or not requests.isEmpty():
+        answers = client.ask(requests.withColumn("url", F.lit(url)))
+        answers = answers.withColumn("abandoned", F.col("body").isNull())
+        rows = explode_records(answers, _facts_or_failure(), keep_empty=True)
+        fetched.append(pin(rows.drop("url", *_ANSWER.names)))
+        requests = _divided(fetched[-1].where("abandoned").select(requests.columns))
+    facts = reduce(DataFrame.union, fetched).where(F.col("element_index").isNotNull())
+    return facts.select("slice.*", "ts", "group_name", "cnt")
+
+
+def _facts_or_failure() -> Column:
+    """An answer's facts; null if it was abandoned as too large."""
     failure = F.format_string(
         "no usable answer for the slice [%d, %d): %s",
         "from_ge",
@@ -142,7 +164,30 @@ def read_api(
         .when(is_success(), "invalid JSON")
         .otherwise(F.format_string("status %d", "http_status")),
     )
-    usable = F.coalesce(fact_records(), F.when(is_json(), F.array()))
-    parsed = F.coalesce(F.when(is_success(), usable), F.raise_error(failure))
-    facts = explode_records(client.ask(requests), parsed)
-    return facts.select("from_ge", "to_lt", "ts", "group_name", "cnt")
+    facts = F.coalesce(fact_records(), F.when(is_json(), F.array()), F.raise_error(failure))
+    return F.when(~is_success(), F.raise_error(failure)).when(F.col("body").isNotNull(), facts)
+
+
+def _divided(requests: DataFrame) -> DataFrame:
+    start, end, step = F.col("from_ge"), F.col("to_lt"), F.col("step")
+    return (
+        requests.withColumn("step", F.ceil((end - start) / _PARTS_PER_OVERSIZED_SLICE))
+        .withColumn("from_ge", F.explode(F.sequence(start, end - 1, step)))
+        .withColumn("to_lt", F.least(start + step, end))
+        .drop("step")
+    )
+
+
+def _chunks(answer: BinaryIO) -> Iterator[bytes]:
+    with answer:
+        while chunk := answer.read(_CHUNK_BYTES):
+            yield chunk
+
+
+def _text(chunks: Iterable[bytes], limit: int | None) -> str | None:
+    body = bytearray()
+    for chunk in chunks:
+        body += chunk
+        if limit is not None and len(body) > limit:
+            return None
+    return body.decode("utf-8-sig", errors="replace")

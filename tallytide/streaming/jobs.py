@@ -75,6 +75,9 @@ class BatchwiseJob(StreamJob):
         return stream.writeStream.foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, number: int) -> None:
+        # Otherwise new input would be taken for a replay and silently skipped.
+        if any(table.holds(Stamp("stream", number + 1)) for table in self._tables):
+            raise RuntimeError(f"the checkpoint in {self.folder} is older than its tables")
         self.apply(batch, Stamp("stream", number))
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
             for table in self._tables:

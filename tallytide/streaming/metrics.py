@@ -101,7 +101,9 @@ class LatestValues(MergingJob):
     """Keeps every series' newest reading. Neither an older sample nor a null overwrites it."""
 
     INPUT = "metric_samples"
-    SCHEMA = "group_name string, metric string, last_seen timestamp, value_ts timestamp, value bigint"
+    SCHEMA = (
+        "group_name string, metric string, last_seen timestamp, value_ts timestamp, value bigint"
+    )
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         value_ts = F.when(F.col("value").isNotNull(), F.col("ts")).alias("value_ts")
@@ -129,12 +131,13 @@ class HostSessions(MergingJob):
     def summarise(self, batch: DataFrame) -> DataFrame:
         # Samples in one bucket of `max_pause` always share a session. Summarising buckets first
         # leaves a busy host no more rows than the calendar has buckets.
-        pieces = batch.groupBy("group_name", times.bucket_start("ts", self.max_pause).alias("bucket"))
-        return pieces.agg(
+        bucket = times.bucket_start("ts", self.max_pause).alias("bucket")
+        pieces = batch.groupBy("group_name", bucket).agg(
             F.min("ts").alias("started_at"),
             F.max("ts").alias("ended_at"),
             F.count("*").alias("samples"),
-        ).drop("bucket")
+        )
+        return pieces.drop("bucket")
 
     def combine(self, rows: DataFrame) -> DataFrame:
         host = Window.partitionBy("group_name").orderBy("started_at")
@@ -275,7 +278,8 @@ class PressureAlerts(BatchwiseJob):
     def _spread(self, minutes: DataFrame, back: timedelta, name: str) -> DataFrame:
         """Repeat each minute, as hot_minute, for every minute from `back` up to `within` after."""
         start, end = (times.shifted("hot_minute", span) for span in (back, self.within))
-        return time_grid(minutes.withColumnRenamed("minute", "hot_minute"), start, end, MINUTE, name)
+        anchors = minutes.withColumnRenamed("minute", "hot_minute")
+        return time_grid(anchors, start, end, MINUTE, name)
 
     def _pairs(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
         awaited = self._spread(earlier.where("hot").drop("hot"), timedelta(0), "queue_minute")

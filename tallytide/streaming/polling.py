@@ -27,7 +27,7 @@ _CURSORS = "source_id bigint, url string, to_ts bigint, from_ge bigint"
 class Poller:
     """Asks every source for the slice after its last good answer, and appends what comes back.
 
-    Failures are landed too, and the same slice is asked for again at the next poll, so an outage
+    Answers land whole. Failures land too, and their slice is asked for again, so that an outage
     leaves no gap. A slice never reaches into the future or past the source's own period; a source
     without a start begins one slice before the present. The landed answers are the only lasting
     state: a new poller on the same table goes on where the last one stopped.
@@ -43,7 +43,7 @@ class Poller:
     ):
         self.spark = sources.sparkSession
         self.landing = landing
-        self.client = client
+        self.client = replace(client, max_answer_bytes=None)
         self.slice_seconds = slice_seconds
         self.clock = clock
         self._scratch = scratch_folder(self.spark, "poller")

@@ -45,7 +45,7 @@ class ResponseRollups(BatchwiseJob):
         self.refusals = self._table("refusals", f"response_id bigint, {REFUSED_ROLLUPS}")
 
     def apply(self, batch: DataFrame, stamp: Stamp) -> None:
-        # The refusals are committed first, so their stamp tells whether this batch was begun before.
+        # The refusals are committed first, so their stamp tells if this batch was begun before.
         replayed = self.refusals.holds(stamp)
         with pinned(check_rollup(rollups.rollup_responses(on_all_cores(batch)))) as checked:
             self.refusals.append(refused(checked), stamp)
@@ -97,7 +97,9 @@ class PeriodRollups(MergingJob):
     """Keeps each group's sum for consecutive periods. A late fact revises its own period."""
 
     INPUT = "source_facts"
-    SCHEMA = "from_ts timestamp, to_ts timestamp, group_name string, cnt decimal(38,0), facts bigint"
+    SCHEMA = (
+        "from_ts timestamp, to_ts timestamp, group_name string, cnt decimal(38,0), facts bigint"
+    )
     BY_DAY = ROLLUP_DAYS
 
     def __init__(self, spark: SparkSession, folder: str, period_seconds: int = HOUR_SECONDS):

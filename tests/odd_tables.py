@@ -90,7 +90,7 @@ def _samples(random: Random) -> list[tuple]:
     rows += [(EDGES[6] + n * MICROSECOND, "giant", "x", random.choice(extremes)) for n in range(15)]
     for _ in range(400):
         burst = EDGES[8] + timedelta(seconds=random.randrange(-600, 600))
-        rows.append((burst, "hub-amber", "cpu_pct", random.choice([50, *range(90, 101)] + [95] * 60)))
+        rows.append((burst, "hub-amber", "cpu_pct", random.choice([50] + [*range(90, 101)] * 6)))
     for hour in range(24 * 8):
         moment = at("2024-12-23 00:10") + timedelta(hours=hour)
         rows += [
@@ -99,7 +99,8 @@ def _samples(random: Random) -> list[tuple]:
             (moment, "flat", "mem_mb", 512),
             (moment, "flat", "disk_mb", 77),
         ]
-    rows += [(at("1969-12-31 23:59:59.5"), "old", "cpu_pct", 1), (EDGES[0], "mute", "cpu_pct", None)]
+    rows.append((at("1969-12-31 23:59:59.5"), "old", "cpu_pct", 1))
+    rows.append((EDGES[0], "mute", "cpu_pct", None))
     return _with_repeats(random, rows)
 
 
@@ -108,8 +109,9 @@ def _upload(random: Random, line: int, samples: list[tuple]) -> tuple:
     minutes, suffix = random.choice([(180, ""), (180, "+03"), (330, "+05:30"), (-959, " -1559")])
     clock = ts.astimezone(timezone(timedelta(minutes=minutes))).replace(tzinfo=None)
     text = f"{clock}{suffix}"
-    broken = [None, "", text[:12], f" {text}", f"{text}\n", text.replace(" ", "T", 1), f"{clock}+16"]
-    broken += ["2023-02-29 10:00:00", "2024-12-01 24:00:00", "2024-12-01 10:00:60", f"{clock}Z"]
+    broken = [None, "", text[:12], f" {text}", f"{text}\n", text.replace(" ", "T", 1)]
+    broken += [f"{clock}+16", f"{clock}Z"]
+    broken += ["2023-02-29 10:00:00", "2024-12-01 24:00:00", "2024-12-01 10:00:60"]
     return (
         line,
         ts + timedelta(hours=random.choice([-1, 1, 1, 50])) + random.choice([0, 1]) * MICROSECOND,

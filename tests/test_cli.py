@@ -82,12 +82,13 @@ def test_the_jobs_over_landed_answers(run, odd_dir, tmp_path):
     )
     assert pq.read_table(tmp_path / "once").num_rows == json.loads(shown)["rows_written"] > 0
 
-    run("stream-rollup", f"{responses}*", "--once", folder=tmp_path / "job", target=tmp_path / "all")
-    assert pq.read_table(tmp_path / "all").num_rows > 0
+    target = tmp_path / "cyclic"
+    run("stream-rollup", f"{responses}*", "--once", folder=tmp_path / "job", target=target)
+    assert pq.read_table(target).num_rows > 0
 
 
 def test_backfill_has_nothing_to_do_the_second_time(run, odd_dir, tmp_path):
-    options = {"facts": f"{odd_dir}/source_facts.parquet", "folder": tmp_path, "before": "2025-08-01"}
+    options = dict(facts=f"{odd_dir}/source_facts.parquet", folder=tmp_path, before="2025-08-01")
     assert [json.loads(run("backfill", **options)[1])["days_done"] for _ in range(2)] == [2, 0]
 
 

@@ -1,4 +1,4 @@
-"""JSON decoding must agree with a strict parser. Every body here is made up, many broken on purpose."""
+"""JSON decoding must agree with a strict parser. Bodies are made up, many broken on purpose."""
 
 import json
 
@@ -73,7 +73,9 @@ TEXT = st.text('ab~"\\\n {}[],:7é📦', max_size=6)
 SCALARS = st.none() | st.booleans() | st.integers(-(2**64), 2**64) | st.floats() | TEXT
 FIELDS = st.sampled_from(["ts", "group_name", "cnt"]) | TEXT
 VALUES = st.recursive(
-    SCALARS, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(FIELDS, inner), max_leaves=4
+    SCALARS,
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(FIELDS, inner),
+    max_leaves=4,
 )
 
 

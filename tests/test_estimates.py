@@ -15,7 +15,7 @@ from tests.rows import BIG, at, frame, tuples
 def test_active_groups(spark):
     random = Random(1)
     sizes = {0: 1, 1: 30_000, 2: 50, 7: 9_000, 8: 3, 20: 2}
-    names = {day: ["", *(f"g{random.randrange(10**5)}" for _ in range(n))] for day, n in sizes.items()}
+    names = {day: ["", *map(str, random.choices(range(10**5), k=n))] for day, n in sizes.items()}
     rows = [(day * 86400 + 75599, name, None) for day in names for name in names[day] * 2]
     rows += [(None, "a", 1), (-1, "a", 1), (10**10, "a", 1), (86400 * 4, None, 1)]
     result = tuples(estimates.active_groups(frame(spark, rows, FACTS)).orderBy("local_day"))
@@ -24,17 +24,20 @@ def test_active_groups(spark):
     for day, (_, facts, day_groups, week_groups) in zip(sizes, result):
         week = {name for other in range(day - 6, day + 1) for name in names.get(other, [])}
         assert facts == 2 * len(names[day])
-        assert (day_groups, week_groups) == pytest.approx((len(set(names[day])), len(week)), rel=0.03)
+        assert day_groups == pytest.approx(len(set(names[day])), rel=0.03)
+        assert week_groups == pytest.approx(len(week), rel=0.03)
 
 
 def test_fleet_percentiles(spark):
     random = Random(2)
     noon = at("2025-01-01 12:00")
-    rows = [(noon + timedelta(n % 3), "h", "wide", BIG - random.randrange(10**6)) for n in range(90_000)]
+    days = [noon + timedelta(days=n) for n in range(3)]
+    rows = [(day, "h", "wide", BIG - random.randrange(10**6)) for day in days * 30_000]
     rows += [(noon, "h", "few", value) for value in (None, -BIG - 1, 4, 4)]
     rows += [(noon, "h", "blank", None)]
     groups = defaultdict(list)
-    for ts, _, metric, value in sorted((row for row in rows if row[3] is not None), key=lambda r: r[3]):
+    valued = [row for row in rows if row[3] is not None]
+    for ts, _, metric, value in sorted(valued, key=lambda row: row[3]):
         groups[metric, ts.date()].append(value)
         groups[metric, None].append(value)
 

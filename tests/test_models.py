@@ -37,12 +37,16 @@ def squared_error(rows, guess, truth):
     return ((rows[guess] - rows[truth]) ** 2).mean()
 
 
+def error_relative_to(rows, obvious_guess):
+    return squared_error(rows, "predicted", "actual") / squared_error(rows, obvious_guess, "actual")
+
+
 def test_the_load_forecast_beats_repeating_the_last_hour(fleet):
     rows = forecasts.cpu_next_hour_forecast(fleet, SPLIT).toPandas()
     assert rows.predicted.between(0, 100).all()
     # The nameless host has no past and no rhythm, so only the range applies to it.
     rows = rows[rows.group_name != ""]
-    assert squared_error(rows, "predicted", "actual") < 0.3 * squared_error(rows, "previous_mean", "actual")
+    assert error_relative_to(rows, "previous_mean") < 0.3
 
 
 def test_the_overload_risk_beats_any_constant(fleet):
@@ -59,17 +63,20 @@ def test_predictions_depend_on_neither_the_future_nor_the_partitioning(fleet, mo
     turn = SPLIT + 30 * HOUR
     value = F.col("value")
     rewritten = F.when((F.col("ts") >= F.lit(turn)) & (value >= 0), 99).otherwise(value)
+    unaffected = F.col("hour_start") <= F.lit(turn)
     both = [
-        bag(model(samples, SPLIT).where(F.col("hour_start") <= F.lit(turn)).select("hour_start", output))
+        bag(model(samples, SPLIT).where(unaffected).select("group_name", "hour_start", output))
         for samples in (fleet, fleet.withColumn("value", rewritten).repartition(3))
     ]
     assert both[0] and both[0] == both[1]
 
 
 def test_without_a_past_the_models_fall_back_on_plain_rules(spark):
-    samples = frame(spark, [(SPLIT + n * HOUR, "h", "cpu_pct", 80 + 10 * n) for n in (0, 1)], METRIC_SAMPLES)
-    assert tuples(forecasts.cpu_next_hour_forecast(samples, SPLIT)) == [("h", SPLIT + HOUR, 80, 90, 80)]
-    assert tuples(forecasts.overload_risk(samples, SPLIT)) == [("h", SPLIT + HOUR, True, 0.5)]
+    hour = SPLIT + HOUR
+    rows = [(SPLIT, "h", "cpu_pct", 80), (hour, "h", "cpu_pct", 90)]
+    samples = frame(spark, rows, METRIC_SAMPLES)
+    assert tuples(forecasts.cpu_next_hour_forecast(samples, SPLIT)) == [("h", hour, 80, 90, 80)]
+    assert tuples(forecasts.overload_risk(samples, SPLIT)) == [("h", hour, True, 0.5)]
 
 
 HOUR_PAIRS = """
@@ -78,7 +85,8 @@ WITH hours AS (
     FROM metric_samples WHERE metric = 'cpu_pct' AND {kept} GROUP BY ALL
 )
 SELECT h.group_name, h.hour_start, {figures}
-FROM hours h JOIN hours p ON p.group_name = h.group_name AND p.hour_start + INTERVAL 1 HOUR = h.hour_start
+FROM hours h
+JOIN hours p ON p.group_name = h.group_name AND p.hour_start + INTERVAL 1 HOUR = h.hour_start
 WHERE h.hour_start >= '2024-12-30'
 """
 
@@ -89,7 +97,7 @@ def test_the_load_forecast_on_sample_data(spark, data_root):
     sql = HOUR_PAIRS.format(kept="value BETWEEN 0 AND 100", figures=figures)
     assert_same_rows(result.drop("predicted"), run_sql(sql, data_root / "sf0.01"))
     rows = result.toPandas()
-    assert squared_error(rows, "predicted", "actual") < 0.8 * squared_error(rows, "previous_mean", "actual")
+    assert error_relative_to(rows, "previous_mean") < 0.8
 
 
 def test_the_overload_risk_on_sample_data(spark, data_root):
@@ -109,7 +117,8 @@ def test_the_count_forecast_beats_last_week_and_shrugs_off_a_giant_day(spark):
         if random.random() < 0.95
     }
     sums["g0", 3] = BIG
-    sums |= {("negative", day): -5 for day in range(28)} | {("young", day): 5 for day in range(8, 28)}
+    sums |= {("negative", day): -5 for day in range(28)}
+    sums |= {("young", day): 5 for day in range(8, 28)}
     rows = [(day * 86400, group, cnt) for (group, day), cnt in sums.items()]
     rows += [(None, "g1", 1), (5, None, 1), (5, "g1", None), (10**10, "g1", 1)]
     facts, monday = frame(spark, rows, FACTS), date(1970, 1, 22)
@@ -122,7 +131,7 @@ def test_the_count_forecast_beats_last_week_and_shrugs_off_a_giant_day(spark):
     )
     rows = result.toPandas()
     assert (rows.predicted >= 0).all()
-    assert squared_error(rows, "predicted", "actual") < 0.7 * squared_error(rows, "week_before", "actual")
+    assert error_relative_to(rows, "week_before") < 0.7
 
     blind = forecasts.group_count_forecast(facts.where(F.col("ts") < 21 * 86400), monday)
     assert_same_rows(blind.drop("actual"), result.drop("actual"))
@@ -159,10 +168,9 @@ def test_planted_rhythms_are_found(spark):
 def test_shapeless_profiles_are_clustered_alike_in_any_order(spark):
     random = Random(4)
     profiles = {f"h{n}": [random.randrange(101) for _ in range(24)] for n in range(30)}
-    results = [
-        host_profile_clusters(profile_samples(spark, dict(order(profiles.items()))).repartition(tasks))
-        for order, tasks in ((iter, 1), (reversed, 5))
-    ]
+    samples = profile_samples(spark, profiles)
+    layouts = samples.coalesce(1), samples.repartition(5).sortWithinPartitions(F.desc("group_name"))
+    results = [host_profile_clusters(layout) for layout in layouts]
     assert_same_rows(*results)
     assert results[0].select("cluster_name").distinct().count() == 4
 

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from itertools import accumulate, groupby
+from math import ceil
 from random import Random
 
 import pytest
@@ -102,8 +103,9 @@ def test_percentiles_are_values_of_the_group_to_the_last_digit(spark, crowding):
     rows = frame(spark, [*rows, ("blank", None)], "key string, value bigint")
     percents = {f"p{percent}": percent for percent in (1, 50, 95, 100)}
     assert bag(exact_percentiles(rows, ["key"], "value", percents)) == bag(
-        (key, len(values), *[sorted(values)[-(-p * len(values) // 100) - 1] for p in percents.values()])
+        (key, size, *[sorted(values)[ceil(p * size / 100) - 1] for p in percents.values()])
         for key, values in groups.items()
+        for size in [len(values)]
     )
 
 
@@ -138,7 +140,7 @@ def test_tiles_cover_a_period_exactly_with_few_blocks(spark):
     starts = [random.randrange(-(10**11), 10**11) // unit * unit for unit in [1, 10**6, 10**9] * 20]
     periods = [(start, start + random.randrange(10 ** random.randrange(13))) for start in starts]
     rows = frame(spark, [*periods, (9, 2)], "low bigint, high bigint").distinct()
-    rows = rows.select("*", F.timestamp_micros("low").alias("a"), F.timestamp_micros("high").alias("b"))
+    rows = rows.withColumns({"a": F.timestamp_micros("low"), "b": F.timestamp_micros("high")})
     tiles = sorted(tuples(tile_periods(rows, "a", "b")), key=lambda tile: (tile[:2], tile[3]))
 
     assert {tile[:2] for tile in tiles} == {(low, high) for low, high in periods if low < high}

@@ -11,7 +11,8 @@ from tallytide.queries.catalog import QUERIES
 
 @pytest.fixture
 def plan(spark, configure, odd_dir):
-    configure({"spark.sql.maxMetadataStringLength": 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     return lambda name: plan_of(QUERIES[name](spark, odd_dir))
 
 

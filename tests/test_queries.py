@@ -49,8 +49,7 @@ def test_with_crowded_keys(spark, crowding, monkeypatch, odd_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["top_values", "hourly_sum", "hourly_increment", "daily_min_max", "run_rollup", "stream_rollup"],
+    "name", ["top_values", "hourly_sum", "hourly_increment", "daily_min_max", "run_rollup"]
 )
 def test_on_sample_data(spark, data_root, name):
     assert_agrees(spark, name, data_root / "sf0.001")

@@ -108,7 +108,8 @@ def test_thinning_keeps_what_one_ordered_walk_keeps(spark, crowding, odd_dir):
     }
     samples = as_samples(spark, series, timedelta(seconds=3), "made_up")
     samples = samples.union(read_table(spark, odd_dir, "metric_samples"))
-    assert bag(compress_series(samples)) == bag(row for *_, kept in deadband(samples) for row in kept)
+    expected = [row for *_, kept in deadband(samples) for row in kept]
+    assert bag(compress_series(samples)) == bag(expected)
 
 
 @pytest.mark.parametrize("crowding", ["crowded"], indirect=True)
@@ -126,9 +127,9 @@ def test_a_dense_counter_is_thinned_within_its_error(spark, crowding):
         assert abs(value - held) <= allowed
 
 
-@pytest.mark.parametrize("pivots", [similarity.PIVOT_GROWTH, 3])
+@pytest.mark.parametrize("pivots", [similarity.PIVOTS, 2])
 def test_linked_hosts(spark, monkeypatch, pivots):
-    monkeypatch.setattr(similarity, "PIVOT_GROWTH", pivots)
+    monkeypatch.setattr(similarity, "PIVOTS", pivots)
     random = Random(8)
     hot = {f"noisy {n}": {0, 1, 2, *random.sample(range(3, 30), n % 7)} for n in range(25)}
     hot |= {f"chain {n}": set(range(100 + 2 * n, 106 + 2 * n)) for n in range(8)}

@@ -1,7 +1,6 @@
 """The four standard reports: a worked example and the cases that are easy to get wrong."""
 
 from datetime import date, timedelta
-from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,7 +29,7 @@ def local(clock, day="2025-01-01"):
 
 
 EXAMPLE_ROWS = [
-    *[(local(clock), *series, value) for series, pairs in EXAMPLE.items() for clock, value in pairs],
+    *[(local(clock), *key, value) for key, pairs in EXAMPLE.items() for clock, value in pairs],
     (local("19:00", "2024-12-31"), "host-1", "hdd", 2000),
     (local("10:00", "2025-01-02"), "host-1", "hdd", 2450),
 ]
@@ -42,7 +41,8 @@ def example(spark):
 
 
 def series(spark, *readings):
-    return frame(spark, [(local(clock), "h", "m", value) for clock, value in readings], METRIC_SAMPLES)
+    rows = [(local(clock), "h", "m", value) for clock, value in readings]
+    return frame(spark, rows, METRIC_SAMPLES)
 
 
 def test_top_values_of_the_example(example):
@@ -88,7 +88,14 @@ def test_daily_min_max_of_the_example_mixes_the_metrics(example):
 
 @pytest.mark.parametrize(
     ("start", "end", "kept"),
-    [(2, 4, [2, 3]), (None, 2, [1]), (4, None, [4]), (None, None, [1, 2, 3, 4]), (2, 2, []), (4, 1, [])],
+    [
+        (2, 4, [2, 3]),
+        (None, 2, [1]),
+        (4, None, [4]),
+        (None, None, [1, 2, 3, 4]),
+        (2, 2, []),
+        (4, 1, []),
+    ],
 )
 def test_periods_include_their_start_only(spark, start, end, kept):
     rows = frame(spark, zip([None, 1, 2, 3, 4]), "ts bigint")
@@ -112,9 +119,10 @@ def test_nulls_rank_first_and_ties_add_no_rows(spark):
 
 
 def test_the_grid_is_anchored_at_its_start_and_sums_pass_64_bits(spark):
-    samples = series(spark, ("10:29", 1), ("10:30", BIG), ("11:29", BIG), ("12:29", 4), ("12:30", 8))
+    readings = {"10:29": 1, "10:30": BIG, "11:29": BIG, "12:29": 4, "12:30": 8}
+    samples = series(spark, *readings.items())
     cells = reports.hourly_sum(samples, local("10:30"), local("11:45"), ["h", "unknown"])
-    assert tuples(cells) == [("h", "m", local("10:30"), Decimal(2 * BIG)), ("h", "m", local("11:30"), 4)]
+    assert tuples(cells) == [("h", "m", local("10:30"), 2 * BIG), ("h", "m", local("11:30"), 4)]
 
 
 def test_a_reversed_grid_is_empty(example):

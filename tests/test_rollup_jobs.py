@@ -61,7 +61,8 @@ def test_period_rollups_are_labelled_with_the_period_and_stored_as_instants(spar
 def test_adjacent_periods_add_up(spark, odd_dir):
     facts = read_table(spark, odd_dir, "source_facts")
     start, middle, end = 1754475000, 1754870400, 1755510000
-    halves = rollups.rollup_period(facts, start, middle).union(rollups.rollup_period(facts, middle, end))
+    first_half = rollups.rollup_period(facts, start, middle)
+    halves = first_half.union(rollups.rollup_period(facts, middle, end))
     whole = rollups.rollup_period(facts.repartition(5), start, end)
     assert bag(halves.groupBy("group_name").sum("cnt")) == bag(whole.select("group_name", "cnt"))
 
@@ -105,7 +106,8 @@ def test_a_run_takes_each_slice_once_within_both_periods(spark, tables):
 
     sources = frame(spark, [(1, "one", None, 10, 40)], schemas.API_SOURCES)
     polls = [response(1, 200, 11), response(2, 200, 9, 10, 20, 30), response(3, 500, 12)]
-    report = rollup_jobs.run_rollup(sources, frame(spark, polls, schemas.API_RESPONSES), *tables, 0, 30)
+    responses = frame(spark, polls, schemas.API_RESPONSES)
+    report = rollup_jobs.run_rollup(sources, responses, *tables, 0, 30)
     assert report == RollupReport(groups_made=1, rows_refused=0, facts_read=4)
     assert tuples(tables[0].read().select("cnt")) == [(30,)]
 
@@ -113,7 +115,7 @@ def test_a_run_takes_each_slice_once_within_both_periods(spark, tables):
 def test_a_backfill_resumes_without_redoing_finished_days(spark, facts, tmp_path):
     tables = tables_by_day(spark, tmp_path)
     with pytest.raises(Crash), crash_at_commit(2):
-        rollup_jobs.backfill_rollups(facts, *tables, days_per_step=1)
+        rollup_jobs.backfill_rollups(facts, *tables, facts_per_step=1)
     assert tables[0].days() == {"2025-08-06"}
 
     doubled = facts.withColumn("cnt", F.col("cnt") * 2)

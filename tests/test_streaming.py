@@ -86,6 +86,13 @@ def test_a_running_job_picks_up_new_files_and_compacts(spark, inbox, monkeypatch
     assert len(job.result().inputFiles()) == 1
 
 
+def test_a_lost_checkpoint_is_noticed(spark, odd_dir, tmp_path):
+    job = metrics.LatestValues(spark, tmp_path)
+    job.apply(read_table(spark, odd_dir, job.INPUT), Stamp("stream", 5))
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        job.catch_up(stream_table(spark, odd_dir, job.INPUT))
+
+
 def test_a_table_may_be_a_folder_of_files(spark, tmp_path):
     samples = frame(spark, [(at("2025-01-01 00:00"), "h", "m", 1)] * 4, schemas.METRIC_SAMPLES)
     samples.write.parquet(str(tmp_path / "metric_samples.parquet"))

@@ -20,7 +20,14 @@ from tallytide.streaming.rollups import ResponseRollups
 from tests.rows import BIG, bag, frame, tuples
 
 URL = "https://facts.invalid/counts"
-FACTS = [(9, "a", 1), (10, "a", 2), (10, "a", 2), (19, None, BIG), (20, '📦"\\\n', None), (35, "", 5)]
+FACTS = [
+    (9, "a", 1),
+    (10, "a", 2),
+    (10, "a", 2),
+    (19, None, BIG),
+    (20, '📦"\\\n', None),
+    (35, "", 5),
+]
 
 
 def document(facts, **layout):
@@ -29,17 +36,19 @@ def document(facts, **layout):
 
 def serve(url, timeout):
     asked = {name: int(bound) for name, bound in parse_qsl(urlsplit(url).query)}
-    return 200, document(fact for fact in FACTS if asked["from_ge"] <= fact[0] < asked["to_lt"])
+    facts = [fact for fact in FACTS if asked["from_ge"] <= fact[0] < asked["to_lt"]]
+    return 200, [bytes([byte]) for byte in document(facts, ensure_ascii=False).encode()]
 
 
 def time_out(url, timeout):
     raise TimeoutError
 
 
-@pytest.mark.parametrize("length", [1, 7, 25, 1000])
-def test_slices_of_any_length_return_exactly_the_period(spark, length):
+@pytest.mark.parametrize(("length", "max_bytes"), [(1, 9), (7, None), (25, 9), (1000, None)])
+def test_slices_of_any_length_and_size_return_exactly_the_period(spark, length, max_bytes):
+    client = WebClient(serve, max_answer_bytes=max_bytes)
     starts = [10 + (fact[0] - 10) // length * length for fact in FACTS[1:5]]
-    assert bag(read_api(spark, URL, 10, 35, length, WebClient(serve))) == bag(
+    assert bag(read_api(spark, URL, 10, 35, length, client)) == bag(
         (start, min(start + length, 35), *fact) for start, fact in zip(starts, FACTS[1:5])
     )
 
@@ -49,36 +58,36 @@ def test_a_reversed_period_asks_for_nothing(spark):
 
 
 def test_valid_json_that_is_no_array_holds_no_facts(spark):
-    assert read_api(spark, URL, 0, 9, client=WebClient(lambda *_: (200, '{"ts": 1}'))).isEmpty()
+    assert read_api(spark, URL, 0, 9, client=WebClient(lambda *_: (200, [b'{"ts": 1}']))).isEmpty()
 
 
 @pytest.mark.parametrize(
     ("fetch", "message"),
     [
         (time_out, "timeout"),
-        (lambda *_: (302, "[]"), "status 302"),
-        (lambda *_: (200, '[{"ts": 1'), "invalid JSON"),
-        (lambda *_: (204, ""), "invalid JSON"),
+        (lambda *_: (302, [b"[]"]), "status 302"),
+        (lambda *_: (200, [b'[{"ts": 1']), "invalid JSON"),
+        (lambda *_: (204, []), "invalid JSON"),
     ],
 )
 def test_an_unusable_answer_fails_the_read(spark, fetch, message):
     with pytest.raises(Exception, match=rf"slice \[0, 9\): {message}"):
-        read_api(spark, URL, 0, 9, client=WebClient(fetch)).count()
+        read_api(spark, URL, 0, 9, client=WebClient(fetch))
 
 
 def test_passing_failures_are_retried_with_the_given_timeout(spark):
     statuses = [503, 429, 200]
 
     def recovering(url, timeout):
-        return statuses.pop(0), document([(1, "timeout in ms", int(timeout * 1000))])
+        return statuses.pop(0), [document([(1, "timeout in ms", int(timeout * 1000))]).encode()]
 
     client = WebClient(recovering, timeout_ms=250, attempts=3, retry_pause_ms=1)
     assert tuples(read_api(spark, URL, 0, 9, client=client)) == [(0, 9, 1, "timeout in ms", 250)]
 
 
 def test_slice_bounds_replace_those_in_the_address():
-    address = web_api.slice_url(f"{URL}?shard=a%26b&from_ge=1&to_lt=2", 10, None)
-    assert address == f"{URL}?shard=a%26b&from_ge=10"
+    address = web_api.slice_url(f"{URL}?shard=a%26b&from_ge=1&to_lt=2", 10, 20)
+    assert address == f"{URL}?shard=a%26b&from_ge=10&to_lt=20"
 
 
 def test_http_get_returns_error_answers_too(monkeypatch):
@@ -86,7 +95,8 @@ def test_http_get_returns_error_answers_too(monkeypatch):
         raise HTTPError(request.full_url, 502, "", {}, io.BytesIO(f"ждите {timeout}".encode()))
 
     monkeypatch.setattr(web_api, "urlopen", refuse)
-    assert web_api.http_get(URL, 1.0) == (502, "ждите 1.0")
+    status, chunks = web_api.http_get(URL, 1.0)
+    assert (status, b"".join(chunks).decode()) == (502, "ждите 1.0")
 
 
 def test_http_get_opens_no_local_files():
