@@ -26,6 +26,18 @@ def exact_sum(value: ColumnOrName) -> Column:
     return F.sum(exact(value))
 
 
+def exact_weighted_sum(value: ColumnOrName, weight: ColumnOrName) -> Column:
+    """The exact sum of `value * weight`, for non-negative weights that total less than 2 ** 41.
+
+    Each value is cut into three 22-bit digits, whose weighted sums all fit in 64 bits. That spares
+    a decimal multiplication for every row.
+    """
+    base = 2**22
+    digits = [F.shiftright(value, 44), F.pmod(F.shiftright(value, 22), base), F.pmod(value, base)]
+    high, middle, low = (exact(F.sum(digit * column(weight))) for digit in digits)
+    return (high * base + middle) * base + low
+
+
 def as_bigint(value: ColumnOrName) -> Column:
     """An exact figure as a 64-bit integer; null if it does not fit."""
     return column(value).try_cast("bigint")

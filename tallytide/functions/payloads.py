@@ -79,10 +79,9 @@ def object_entries(element: ColumnOrName) -> Column:
 
     def first_of_each_key(latest_first: Column) -> Column:
         keys = latest_first["key"]
-        return F.transform(
-            F.array_distinct(keys),
-            lambda key: F.element_at(latest_first, F.array_position(keys, key).cast("int")),
-        )
+        distinct = F.array_distinct(keys)
+        firsts = F.transform(distinct, lambda key: latest_first[F.array_position(keys, key) - 1])
+        return F.when(F.size(distinct) == F.size(keys), latest_first).otherwise(firsts)
 
     return once(entries, first_of_each_key)
 

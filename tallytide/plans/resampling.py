@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytide.functions import times
-from tallytide.functions.numbers import exact, exact_sum, join_halves, ratio, split_in_halves
+from tallytide.functions.numbers import exact, exact_sum, exact_weighted_sum, ratio
 from tallytide.functions.picks import earliest_value, latest_value
 from tallytide.functions.times import HOME_ZONE, HOUR, MINUTE, micros, micros_between, utc_hour
 from tallytide.operators.buckets import hourly_peaks, previous_bucket
@@ -98,11 +98,10 @@ def time_weighted_mean(
         F.date_add(day, 1).alias("local_day"), micros_between(midnight, until).alias("held")
     )
     pieces = F.when(until > midnight, F.array(today, tomorrow)).otherwise(F.array(today))
-    weighted = [F.sum(half * F.col("held")) for half in split_in_halves("value")]
     days = spells.select(*SERIES, "value", F.inline(pieces)).groupBy(*SERIES, day)
     return days.agg(
         F.sum("held").alias("covered_micros"),
-        (join_halves(*weighted) / F.sum("held")).alias("mean_value"),
+        ratio(exact_weighted_sum("value", "held"), F.sum("held")).alias("mean_value"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallytide.plans import forecasts
 from tallytide.plans.host_profiles import host_profile_clusters
 from tallytide.queries import analysis
+from tallytide.queries.definitions import definition
 from tallytide.schemas import FACTS, METRIC_SAMPLES
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import BIG, at, bag, frame, tuples
@@ -79,22 +80,9 @@ def test_without_a_past_the_models_fall_back_on_plain_rules(spark):
     assert tuples(forecasts.overload_risk(samples, SPLIT)) == [("h", hour, True, 0.5)]
 
 
-HOUR_PAIRS = """
-WITH hours AS (
-    SELECT group_name, date_trunc('hour', ts) AS hour_start, avg(value) AS mean, max(value) AS peak
-    FROM metric_samples WHERE metric = 'cpu_pct' AND {kept} GROUP BY ALL
-)
-SELECT h.group_name, h.hour_start, {figures}
-FROM hours h
-JOIN hours p ON p.group_name = h.group_name AND p.hour_start + INTERVAL 1 HOUR = h.hour_start
-WHERE h.hour_start >= '2024-12-30'
-"""
-
-
 def test_the_load_forecast_on_sample_data(spark, data_root):
     result = analysis.cpu_next_hour_forecast(spark, str(data_root / "sf0.01"))
-    figures = "p.mean AS previous_mean, h.mean AS actual"
-    sql = HOUR_PAIRS.format(kept="value BETWEEN 0 AND 100", figures=figures)
+    sql = definition("scored_cpu_hours")
     assert_same_rows(result.drop("predicted"), run_sql(sql, data_root / "sf0.01"))
     rows = result.toPandas()
     assert error_relative_to(rows, "previous_mean") < 0.8
@@ -102,7 +90,7 @@ def test_the_load_forecast_on_sample_data(spark, data_root):
 
 def test_the_overload_risk_on_sample_data(spark, data_root):
     result = analysis.overload_risk(spark, str(data_root / "sf0.01"))
-    sql = HOUR_PAIRS.format(kept="value IS NOT NULL", figures="h.peak >= 90 AS overloaded")
+    sql = definition("scored_overload_hours")
     assert_same_rows(result.drop("risk"), run_sql(sql, data_root / "sf0.01"))
     rows = result.toPandas()
     assert squared_error(rows, "risk", "overloaded") < 0.7 * rows.overloaded.var()

@@ -103,5 +103,7 @@ def test_arithmetic_is_exact_at_the_64_bit_limits(spark, configure, ansi):
     values = [BIG, BIG, BIG, -BIG - 1, -1, 0, 86400, -86400]
     rows = frame(spark, zip(values), "n bigint")
     assert tuples(rows.select(numbers.floor_div("n", 86400))) == [(n // 86400,) for n in values]
+    weighted = rows.agg(numbers.exact_weighted_sum("n", F.lit(10**11)))
+    assert tuples(weighted) == [(sum(values) * 10**11,)]
     total = numbers.exact_sum("n")
     assert tuples(rows.agg(total, numbers.as_bigint(total))) == [(Decimal(sum(values)), None)]
