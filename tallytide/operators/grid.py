@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallytide.functions.times import EPOCH, HOUR, Instant, epoch_micros, instant, micros
 from tallytide.operators.buckets import bucket_sum
 from tallytide.operators.filters import filter_groups, filter_period
+from tallytide.operators.joins import never_broadcast
 from tallytide.schemas import SERIES
 
 MAX_INLINE_METRICS = 2_000
@@ -58,7 +59,7 @@ def with_every_metric(rows: DataFrame, samples: DataFrame) -> DataFrame:
     pages = metrics.count() // _METRICS_PER_PAGE + 1
     paged = metrics.withColumn("_page", F.pmod(F.xxhash64("metric"), F.lit(pages)))
     per_page = rows.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
-    return per_page.join(paged, "_page").drop("_page")
+    return never_broadcast(per_page).join(paged, "_page").drop("_page")
 
 
 def series_grid(

@@ -24,6 +24,11 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark exploded rows for a shuffled join: Spark estimates their size as before the explode."""
+    return rows.hint("merge")
+
+
 def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
     """An inner join that spreads each key's `rows` over all partitions by the column `salt`.
 
@@ -39,7 +44,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: s
 
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never gathers a group."""
-    return join_on(rows, rows.groupBy(*keys).agg(*named(totals)), keys)
+    return join_on(rows, rows.groupBy(*keys).agg(*named(totals)), keys, "left")
 
 
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

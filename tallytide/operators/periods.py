@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tallytide.functions.numbers import ceil_to, exact, floor_div, floor_to
 from tallytide.functions.times import DAY, HOUR, MINUTE, SECOND, micros
+from tallytide.operators.joins import join_on, never_broadcast
 from tallytide.operators.timeline import Timeline
+from tallytide.workspace import pin
 
 BLOCK = ("block_width", "block_start")
 """The columns that identify a block, both in microseconds."""
@@ -89,7 +91,12 @@ def assign_blocks(rows: DataFrame, tiles: DataFrame, keys: Sequence[str]) -> Dat
     at = F.unix_micros("ts")
     return (
         rows.withColumn("_hour", floor_to(at, hour))
-        .join(widths, [*keys, "_hour"])
+        .join(pin(widths), [*keys, "_hour"])
         .withColumn("block_start", floor_to(at, F.col("block_width")))
         .drop("_hour")
     )
+
+
+def join_blocks(tiles: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each period the summaries of its blocks. A block without rows adds nothing."""
+    return join_on(never_broadcast(tiles), summaries, [*keys, *BLOCK])

@@ -21,7 +21,13 @@ from tallytide.operators.crowding import Split, crowded_keys
 from tallytide.operators.filters import in_period, readings
 from tallytide.operators.grid import distinct_keys, time_grid, with_every_metric
 from tallytide.operators.joins import join_on, join_salted
-from tallytide.operators.periods import BLOCK, assign_blocks, sum_over_periods, tile_periods
+from tallytide.operators.periods import (
+    BLOCK,
+    assign_blocks,
+    join_blocks,
+    sum_over_periods,
+    tile_periods,
+)
 from tallytide.operators.ranking import top_k
 from tallytide.plans.reports import HIGHEST_FIRST
 from tallytide.schemas import SERIES
@@ -49,21 +55,24 @@ def requested_top_values(requests: DataFrame, samples: DataFrame) -> DataFrame:
     leaders = top_k(blocks, [*SERIES, *BLOCK], HIGHEST_FIRST, deepest)
 
     within_limit = F.col("place") <= F.col("top_k")
-    candidates = tiles.join(leaders, ["group_name", *BLOCK]).where(within_limit).drop("place")
+    candidates = join_blocks(tiles, leaders, ["group_name"]).where(within_limit).drop("place")
     ranked = top_k(candidates, ["report_id", *SERIES], HIGHEST_FIRST, deepest).where(within_limit)
     return ranked.select("report_id", *SERIES, "place", "ts", "value")
 
 
+def requested_hours(requests: DataFrame, longest: timedelta = LONGEST_GRID) -> DataFrame:
+    """Repeat each request for every hour of its grid. An open or overlong period has none."""
+    answerable = requests.where(times.micros_between("start_ts", "end_ts") <= micros(longest))
+    return time_grid(answerable, F.col("start_ts"), F.col("end_ts"))
+
+
 def requested_hourly_sums(
     requests: DataFrame, samples: DataFrame, longest: timedelta = LONGEST_GRID
 ) -> DataFrame:
     """Each 'hourly_sum' request's gap-filled sums, on a grid that starts at its own start_ts."""
-    span = times.micros_between("start_ts", "end_ts")
-    asked = _hosts_asked(requests, "hourly_sum").where(span.between(0, micros(longest)))
     series = pin(distinct_keys(samples, *SERIES))
-    asked = asked.join(series, "group_name", "left_semi")
-    hours = time_grid(asked, F.col("start_ts"), F.col("end_ts"))
-    hours = hours.select("report_id", "group_name", "hour_start")
+    asked = _hosts_asked(requests, "hourly_sum").join(series, "group_name", "left_semi")
+    hours = requested_hours(asked, longest).select("report_id", "group_name", "hour_start")
 
     last_instant = times.shifted("hour_start", HOUR - MICROSECOND)
     cells = distinct_keys(hours, "group_name", "hour_start")
@@ -132,7 +141,7 @@ def requested_daily_min_max(requests: DataFrame, samples: DataFrame) -> DataFram
         .agg(F.min("value").alias("low"), F.max("value").alias("high"))
     )
     return (
-        join_on(tiles, extremes, ["group_name", *BLOCK])
+        join_blocks(tiles, extremes, ["group_name"])
         .groupBy("report_id", "group_name", "day_date")
         .agg(F.min("low").alias("min_value"), F.max("high").alias("max_value"))
     )

@@ -1,4 +1,3 @@
-SELECT group_name,
-       unnest(generate_series(min(utc_hour), max(utc_hour), INTERVAL 1 HOUR)) AS hour_start
-FROM $dated_samples
-GROUP BY group_name
+SELECT report_id, unnest(generate_series(start_ts, end_ts, INTERVAL 1 HOUR)) AS hour_start
+FROM report_requests
+WHERE report = 'hourly_sum' AND end_ts <= start_ts + INTERVAL 744 HOUR

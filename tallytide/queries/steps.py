@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallytide.functions import times
 from tallytide.functions.times import HOUR
 from tallytide.operators import buckets, filters, grid, ranking
+from tallytide.plans.report_queue import requested_hours
 from tallytide.plans.reports import HIGHEST_FIRST
 from tallytide.queries.reports import HUBS, MAIN_HUB, MEMORY
 from tallytide.queries.rollups import PERIOD
@@ -41,11 +42,9 @@ def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every UTC hour from each host's first sample to its last."""
-    hosts = read_table(spark, data_dir, "metric_samples").groupBy("group_name")
-    spans = hosts.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    hours = grid.time_grid(spans, times.utc_hour("first_ts"), F.col("last_ts"))
-    return hours.select("group_name", "hour_start")
+    """The hours of every request for hourly sums, both of its bounds included."""
+    requests = read_table(spark, data_dir, "report_requests").where(F.col("report") == "hourly_sum")
+    return requested_hours(requests).select("report_id", "hour_start")
 
 
 def series_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tallytide.concurrency import side_by_side
 from tallytide.functions import times
 from tallytide.functions.picks import latest_value
-from tallytide.functions.times import HOME_ZONE, HOUR, MINUTE, micros, micros_between
+from tallytide.functions.times import DAY, HOME_ZONE, HOUR, MINUTE, micros, micros_between
 from tallytide.operators import buckets
 from tallytide.operators.constraints import accepted, check_uploads, refused
 from tallytide.operators.filters import readings
 from tallytide.operators.grid import time_grid
-from tallytide.operators.joins import without_keys
+from tallytide.operators.joins import never_broadcast, without_keys
 from tallytide.operators.ranking import top_k
 from tallytide.plans.metric_loads import METRIC_DAYS, SUMMARY_DAYS
 from tallytide.plans.monitoring import CPU, OVERLOAD_PERCENT
@@ -154,16 +154,23 @@ class HostSessions(MergingJob):
         )
 
     def _merge(self, changes: DataFrame, stamp: Stamp) -> None:
-        # A new sample can extend any session that ended up to a pause before it, or at any time
-        # after it.
-        days = self.table.days()
-        if days:
-            reach = times.shifted(F.min("started_at"), -self.max_pause).alias("ended_at")
-            earliest = self.table.days_of(changes.agg(reach).dropna())
-            days = {day for day in days for first in earliest if day >= first}
+        days = self._days_to_rewrite(changes) if self.table.days() else set()
         sessions = self.combine(self.table.read_days(days).unionByName(changes))
         self.table.replace_days(days, sessions, stamp)
 
+    def _days_to_rewrite(self, changes: DataFrame) -> set[str]:
+        """Where the sessions are stored that a host had going on or around the days of a batch."""
+        reached = self._on_each_day(changes, self.max_pause).select("group_name", "day").distinct()
+        earliest = self.table.days_of(reached.agg(F.min("day").alias("ended_at")).dropna())
+        later = {day for day in self.table.days() for first in earliest if day >= first}
+        stored = self._on_each_day(self.table.read_days(later), timedelta(0))
+        return self.table.days_of(stored.join(reached, ["group_name", "day"], "left_semi"))
+
+    @staticmethod
+    def _on_each_day(sessions: DataFrame, margin: timedelta) -> DataFrame:
+        first_day = times.bucket_start(times.shifted("started_at", -margin), DAY)
+        return time_grid(sessions, first_day, times.shifted("ended_at", margin), DAY, "day")
+
 
 class HourlyIncrements(MergingJob):
     """Keeps the hourly increment report for all series.
@@ -284,4 +291,4 @@ class PressureAlerts(BatchwiseJob):
     def _pairs(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
         awaited = self._spread(earlier.where("hot").drop("hot"), timedelta(0), "queue_minute")
         queues = later.where("NOT hot").select("group_name", F.col("minute").alias("queue_minute"))
-        return awaited.join(queues, ["group_name", "queue_minute"])
+        return never_broadcast(awaited).join(queues, ["group_name", "queue_minute"])

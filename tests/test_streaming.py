@@ -117,6 +117,25 @@ def test_a_late_hour_revises_its_distant_neighbour_and_no_other_day(spark, tmp_p
     )
 
 
+def test_a_late_sample_joins_sessions_that_are_stored_days_apart(spark, tmp_path):
+    job = metrics.HostSessions(spark, tmp_path, max_pause=timedelta(hours=10))
+
+    def hour(number):
+        return at("2025-01-01 00:00") + timedelta(hours=number)
+
+    def feed(number, hours):
+        rows = [(hour(each), "h", "m", None) for each in hours]
+        job.apply(frame(spark, rows, schemas.METRIC_SAMPLES), Stamp("stream", number))
+
+    feed(0, [20, *range(40, 200, 10), 500])
+    far_files = job.table.read_days(["2025-01-21"]).inputFiles()
+    feed(1, [30])
+
+    assert far_files and job.table.read_days(["2025-01-21"]).inputFiles() == far_files
+    sessions = [("h", hour(20), hour(190), 18), ("h", hour(500), hour(500), 1)]
+    assert bag(job.result()) == bag(sessions)
+
+
 def test_closed_periods_are_appended_once_and_later_facts_dropped(spark, inbox):
     def feed(number, facts):
         pq.write_table(arrow_table(facts, schemas.FACTS), inbox / f"{number}.parquet")
