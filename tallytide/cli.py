@@ -1,14 +1,14 @@
 """Roll up counted facts and report on host metrics.
 
 A TABLE is a Parquet PATH, versioned:PATH, catalog:NAME or jdbc:URL#NAME.
-An INSTANT needs an offset, as in '2025-01-01 10:00+03'.
+An INSTANT needs an offset, as in '2025-01-01 10:00+03'. Instants are shown in UTC.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, timedelta
@@ -16,14 +16,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallytide import schemas
-from tallytide.functions.times import HOME_ZONE
+from tallytide.functions.times import HOME_ZONE, epoch_micros
 from tallytide.operators.buckets import PICKS
 from tallytide.plans import metric_loads, publishing, reports, rollup_jobs
 from tallytide.plans.metric_loads import METRIC_DAYS
 from tallytide.plans.rollup_jobs import ROLLUP_DAYS, RollupReport
 from tallytide.queries.catalog import QUERIES
 from tallytide.session import build_session
-from tallytide.sources.addresses import open_table
+from tallytide.sources.addresses import open_source, open_table
 from tallytide.sources.dataset import stream_folder
 from tallytide.sources.json_documents import read_json_facts
 from tallytide.sources.tables import Table
@@ -37,6 +37,15 @@ Handler = Callable[[SparkSession, Namespace], int | None]
 
 _ROWS_SHOWN = 100
 
+
+def _instant(text: str) -> str:
+    try:
+        epoch_micros(text)
+    except ValueError as error:
+        raise ArgumentTypeError(str(error)) from error
+    return text
+
+
 _OPTIONS = {
     "data": dict(metavar="PATH", required=True, help="the folder of the standard tables"),
     "metrics": dict(metavar="TABLE", required=True, help="the metric table"),
@@ -48,8 +57,8 @@ _OPTIONS = {
     "refusals": dict(metavar="TABLE", required=True, help="where refused rows are kept"),
     "folder": dict(metavar="PATH", required=True, help="the job's own folder on shared storage"),
     "output": dict(metavar="PATH", help="a new folder for the result; without it, rows are shown"),
-    "start": dict(metavar="INSTANT", help="the start of the period, included"),
-    "end": dict(metavar="INSTANT", help="the end of the period, excluded"),
+    "start": dict(type=_instant, metavar="INSTANT", help="the start of the period, included"),
+    "end": dict(type=_instant, metavar="INSTANT", help="the end of the period, excluded"),
     "from-ts": dict(type=int, help="the start of the period in epoch seconds, included"),
     "to-ts": dict(type=int, help="the end of the period in epoch seconds, excluded"),
     "zone": dict(default=HOME_ZONE, help="the zone of hours and days (default: %(default)s)"),
@@ -80,48 +89,48 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def top_values(spark: SparkSession, args: Namespace) -> None:
     """Report the highest samples of every series in a period."""
-    samples = metric_loads.scan_metrics(_metric_table(spark, args.metrics), args.start, args.end)
+    samples = metric_loads.scan_metrics(_metric_source(spark, args), args.start, args.end)
     _deliver(reports.top_values(samples, k=args.k), args)
 
 
 def hourly_sum(spark: SparkSession, args: Namespace) -> None:
     """Report hourly sums on a complete grid, with empty hours shown."""
-    samples = _metric_table(spark, args.metrics).read()
+    samples = _metric_source(spark, args).read()
     _deliver(reports.hourly_sum(samples, args.first_hour, args.last_hour, args.groups), args)
 
 
 def hourly_increment(spark: SparkSession, args: Namespace) -> None:
     """Report how one series changes from hour to hour."""
-    samples = _metric_table(spark, args.metrics).read()
+    samples = _metric_source(spark, args).read()
     _deliver(reports.hourly_increment(samples, args.group, args.metric, args.zone, args.pick), args)
 
 
 def daily_min_max(spark: SparkSession, args: Namespace) -> None:
     """Report the lowest and highest reading per host and local day."""
-    samples = metric_loads.scan_metrics(_metric_table(spark, args.metrics), args.start, args.end)
+    samples = metric_loads.scan_metrics(_metric_source(spark, args), args.start, args.end)
     _deliver(reports.daily_min_max(samples, args.group, zone=args.zone), args)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Write all four reports for one day and the whole fleet; deliver their control totals."""
-    samples = _metric_table(spark, args.metrics).read()
+    samples = _metric_source(spark, args).read()
     _deliver(publishing.publish_reports(samples, args.day, args.folder, args.zone), args)
 
 
 def reload_metrics(spark: SparkSession, args: Namespace) -> None:
     """Replace the metric table's content by the valid uploaded lines."""
-    _load(metric_loads.reload_metrics, _metric_table(spark, args.target), args)
+    _load(metric_loads.reload_metrics, _metric_target(spark, args.target), args)
 
 
 def upsert_metrics(spark: SparkSession, args: Namespace) -> None:
     """Merge uploaded lines into the metric table in a versioned folder."""
-    _load(metric_loads.upsert_metrics, _metric_table(spark, f"versioned:{args.folder}"), args)
+    _load(metric_loads.upsert_metrics, _metric_target(spark, f"versioned:{args.folder}"), args)
 
 
 def rollup(spark: SparkSession, args: Namespace) -> int:
     """Roll up every source's landed answers once and append the sums."""
-    sources = open_table(spark, args.sources, schemas.API_SOURCES).read()
-    responses = open_table(spark, args.responses, schemas.API_RESPONSES).read()
+    sources = open_source(spark, args.sources, schemas.API_SOURCES).read()
+    responses = open_source(spark, args.responses, schemas.API_RESPONSES).read()
     return _report(rollup_jobs.run_rollup(sources, responses, *_rollup_arguments(spark, args)))
 
 
@@ -140,7 +149,7 @@ def rollup_json(spark: SparkSession, args: Namespace) -> int:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Roll up by the hour all days of the fact history that are not done yet."""
     days = rollup_jobs.backfill_rollups(
-        open_table(spark, args.facts, schemas.FACTS).read(),
+        open_source(spark, args.facts, schemas.FACTS).read(),
         VersionedFolder(spark, f"{args.folder}/table", schemas.STORED_ROLLUPS, ROLLUP_DAYS),
         VersionedFolder(spark, f"{args.folder}/refusals", schemas.REFUSED_ROLLUPS, ROLLUP_DAYS),
         args.before,
@@ -150,7 +159,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def poll(spark: SparkSession, args: Namespace) -> None:
     """Poll the web sources for their next period, landing every answer, until stopped."""
-    sources = open_table(spark, args.sources, schemas.API_SOURCES).read()
+    sources = open_source(spark, args.sources, schemas.API_SOURCES).read()
     landing = open_table(spark, args.responses, schemas.API_RESPONSES)
     Poller(sources, landing, _client(args), args.slice_seconds).start(args.every).awaitTermination()
 
@@ -185,8 +194,8 @@ def _parser() -> ArgumentParser:
     sub.add_argument("-k", type=int, default=3, help="rows per series (default: %(default)s)")
 
     sub = command(hourly_sum, "metrics", "output")
-    sub.add_argument("first_hour", help="the INSTANT at which the first hour starts")
-    sub.add_argument("last_hour", help="the latest INSTANT at which an hour may start")
+    sub.add_argument("first_hour", type=_instant, help="when the first hour starts")
+    sub.add_argument("last_hour", type=_instant, help="when the last hour starts, at the latest")
     sub.add_argument("--groups", nargs="+", help="the hosts (default: all)")
 
     sub = command(hourly_increment, "metrics", "zone", "output")
@@ -223,7 +232,11 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _metric_table(spark: SparkSession, address: str) -> Table:
+def _metric_source(spark: SparkSession, args: Namespace) -> Table:
+    return open_source(spark, args.metrics, schemas.METRIC_SAMPLES, METRIC_DAYS)
+
+
+def _metric_target(spark: SparkSession, address: str) -> Table:
     return open_table(spark, address, schemas.METRIC_SAMPLES, METRIC_DAYS)
 
 
@@ -238,7 +251,7 @@ def _client(args: Namespace) -> WebClient:
 
 
 def _load(job: Callable, target: Table, args: Namespace) -> None:
-    lines = open_table(target.spark, args.lines, schemas.METRIC_UPLOADS).read()
+    lines = open_source(target.spark, args.lines, schemas.METRIC_UPLOADS).read()
     quarantine = open_table(target.spark, args.refusals, schemas.REFUSED_UPLOADS)
     print(json.dumps(asdict(job(lines, target, quarantine))))
 

@@ -40,6 +40,13 @@ def open_table(
     return ParquetFolder(spark, address, schema, by_day)
 
 
+def open_source(
+    spark: SparkSession, address: str, schema: str, by_day: ByDay | None = None
+) -> Table:
+    """Like `open_table`, but reading a mistyped address fails instead of giving no rows."""
+    return open_table(spark, address.removeprefix("versioned:"), schema, by_day)
+
+
 def _jdbc_options(spark: SparkSession) -> dict[str, str]:
     return {
         key.removeprefix(JDBC_SETTINGS): value

@@ -2,6 +2,7 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallytide import schemas
 from tallytide.cli import main
@@ -42,6 +43,13 @@ def test_reports(run, metrics, tmp_path, words, rows):
     assert pq.read_table(tmp_path / "out").num_rows == rows
 
 
+def test_mistyped_arguments_fail(run, metrics, tmp_path):
+    with pytest.raises(SystemExit):
+        run("top-values", metrics=metrics, start="2025-01-01 10:00")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run("top-values", metrics=f"versioned:{tmp_path / 'mistyped'}")
+
+
 def test_publish_shows_the_control_totals(run, metrics, tmp_path):
     _, shown = run("publish", "2025-01-01", metrics=metrics, folder=tmp_path / "reports")
     assert "|hourly_sum|host-2|48|11290|" in shown.replace(" ", "")
