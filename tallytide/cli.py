@@ -29,7 +29,7 @@ from tallytide.sources.json_documents import read_json_facts
 from tallytide.sources.tables import Table
 from tallytide.sources.versioned import VersionedFolder
 from tallytide.sources.web_api import DEFAULT_TIMEOUT_MS, WebClient, read_api
-from tallytide.streaming.jobs import POLL_INTERVAL
+from tallytide.streaming.jobs import POLL_INTERVAL, keep_running
 from tallytide.streaming.polling import Poller
 from tallytide.streaming.rollups import RESPONSE_ROLLUPS, ResponseRollups
 
@@ -161,7 +161,8 @@ def poll(spark: SparkSession, args: Namespace) -> None:
     """Poll the web sources for their next period, landing every answer, until stopped."""
     sources = open_source(spark, args.sources, schemas.API_SOURCES).read()
     landing = open_table(spark, args.responses, schemas.API_RESPONSES)
-    Poller(sources, landing, _client(args), args.slice_seconds).start(args.every).awaitTermination()
+    settings = _client(args), args.slice_seconds
+    keep_running(lambda: Poller(sources, landing, *settings).start(args.every), args.every)
 
 
 def stream_rollup(spark: SparkSession, args: Namespace) -> None:
@@ -169,7 +170,10 @@ def stream_rollup(spark: SparkSession, args: Namespace) -> None:
     target = args.target and open_table(spark, args.target, RESPONSE_ROLLUPS, ROLLUP_DAYS)
     stream = stream_folder(spark, args.path, schemas.API_RESPONSES)
     job = ResponseRollups(spark, args.folder, target)
-    job.start(stream, None if args.once else args.every).awaitTermination()
+    if args.once:
+        job.start(stream, None).awaitTermination()
+    else:
+        keep_running(lambda: job.start(stream, args.every), args.every)
 
 
 def _parser() -> ArgumentParser:

@@ -19,6 +19,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def hashed_first(*keys: str) -> list[ColumnOrName]:
+    """The keys led by their hash, which lets a sort tell most apart without comparing text."""
+    return [F.xxhash64(*keys), *keys]
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with a costly `value` evaluated once however often `use` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallytide.functions.times import EPOCH, HOUR, Instant, epoch_micros, instant, micros
 from tallytide.operators.buckets import bucket_sum
 from tallytide.operators.filters import filter_groups, filter_period
-from tallytide.operators.joins import never_broadcast
+from tallytide.operators.joins import never_broadcast, spread
 from tallytide.schemas import SERIES
 
 MAX_INLINE_METRICS = 2_000
@@ -71,6 +71,8 @@ def series_grid(
 ) -> DataFrame:
     """One cell per chosen host that exists, metric of the whole table and grid instant."""
     hosts = distinct_keys(filter_groups(samples, groups), "group_name")
+    if groups is None:
+        hosts = spread(hosts, "group_name")
     return time_grid(with_every_metric(hosts, samples), start, end, step)
 
 

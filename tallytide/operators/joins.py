@@ -24,22 +24,30 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that are about to be multiplied.
+
+    Adaptive execution sizes tasks by their input, and would leave a small input to a single task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark exploded rows for a shuffled join: Spark estimates their size as before the explode."""
     return rows.hint("merge")
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
-    """An inner join that spreads each key's `rows` over all partitions by the column `salt`.
+    """An inner join that spreads each key's `rows` over all cores by the column `salt`.
 
     For lookups whose rows are large or fan out, where the bytes of the input do not reveal a skew.
     A lookup row is copied only to the partitions that ask for it.
     """
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = rows.sparkSession.sparkContext.defaultParallelism
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(ways)))
     on = [*keys, "_salt"]
     copies = lookup.join(salted.select(on).distinct(), list(keys))
-    return salted.repartition(ways, *on).join(copies.repartition(ways, *on), on).drop("_salt")
+    return spread(salted, *on).join(spread(copies, *on), on).drop("_salt")
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

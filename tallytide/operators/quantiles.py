@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytide.functions.columns import ColumnOrName
+from tallytide.functions.columns import ColumnOrName, hashed_first, named
 from tallytide.functions.numbers import floor_div
 from tallytide.operators.crowding import Split, crowded_keys
 from tallytide.operators.joins import with_totals
@@ -29,9 +29,9 @@ def exact_percentiles(
 
     def of_small_groups(rows: DataFrame) -> DataFrame:
         in_order = F.sort_array(F.collect_list(value)).alias(value)
-        groups = rows.groupBy(*keys).agg(F.count("*").alias("samples"), in_order)
+        groups = rows.groupBy(hashed_first(*keys)).agg(F.count("*").alias("samples"), in_order)
         picks = {name: percentile_of(value, percent) for name, percent in percents.items()}
-        return groups.withColumns(picks).drop(value)
+        return groups.select(*keys, "samples", *named(picks))
 
     def of_large_groups(rows: DataFrame) -> DataFrame:
         return percentiles_in_ranges(rows.groupBy(*keys, value).count(), keys, value, percents)

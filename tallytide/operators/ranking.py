@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallytide.functions.columns import hashed_first
 from tallytide.operators.joins import join_on
 from tallytide.workspace import pin
 
@@ -37,8 +38,7 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) ->
     any other. Spark does that only up to a threshold; above it the rows are numbered in ranges.
     """
     if k < int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        # The hash lets the sort tell most keys apart without comparing their text.
-        window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*sort_order(*order))
+        window = Window.partitionBy(*hashed_first(*keys)).orderBy(*sort_order(*order))
         return rows.withColumn("place", F.row_number().over(window)).where(F.col("place") <= k)
     numbered = number_rows(rows, keys, order).where(F.col("place") <= k)
     return numbered.select(*rows.columns, F.col("place").cast("int"))

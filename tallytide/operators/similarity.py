@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytide.operators.components import connected_components
-from tallytide.operators.joins import join_on, with_totals
+from tallytide.operators.joins import join_on, spread, with_totals
 from tallytide.workspace import pin
 
 PIVOTS = 16
@@ -75,9 +75,8 @@ def cluster_similar_sets(sets: DataFrame, name: str, members: str, overlap: Over
 
 
 def _find_roots(nodes: DataFrame, overlap: Overlap) -> DataFrame:
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = _sized(
-        nodes.repartition(tasks, "node").select(
+        spread(nodes, "node").select(
             "node",
             F.size("members").alias("length"),
             F.explode(overlap.buckets("members")).alias("bucket"),

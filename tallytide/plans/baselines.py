@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallytide.functions.columns import once
+from tallytide.functions.columns import hashed_first, once
 from tallytide.functions.numbers import BIGINT_MAX, exact, exact_sum, offset_from, ratio
 from tallytide.functions.times import HOME_ZONE, Instant, hour_of_day, instant, local_day
 from tallytide.operators.buckets import hourly_peaks
@@ -127,7 +127,7 @@ def _with_norms_of_small_days(values: DataFrame) -> DataFrame:
     """Add each day's samples, median_value and mad, in one shuffle."""
     distances = F.sort_array(F.transform("sorted", _distance_from_median))
     return (
-        values.groupBy(F.xxhash64(*_DAY), *_DAY)
+        values.groupBy(hashed_first(*_DAY))
         .agg(F.collect_list(F.struct("ts", "value")).alias("points"), F.count("*").alias("samples"))
         .withColumn("sorted", F.sort_array("points.value"))
         .withColumn("median_value", percentile_of("sorted", 50))

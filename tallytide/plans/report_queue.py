@@ -20,7 +20,7 @@ from tallytide.operators.buckets import PICKS, project_increment
 from tallytide.operators.crowding import Split, crowded_keys
 from tallytide.operators.filters import in_period, readings
 from tallytide.operators.grid import distinct_keys, time_grid, with_every_metric
-from tallytide.operators.joins import join_on, join_salted
+from tallytide.operators.joins import join_on, join_salted, spread
 from tallytide.operators.periods import (
     BLOCK,
     assign_blocks,
@@ -36,7 +36,7 @@ from tallytide.workspace import pin
 DEFAULT_TOP_K = 3
 LONGEST_GRID = 744 * HOUR
 
-MAX_CELLS_PER_HOUR = 16
+MAX_CELLS_PER_HOUR = 128
 """Up to this many different grid cells may overlap a host's clock hour and be summed by a join."""
 
 # Since then, every zone's offset and every clock change has been a multiple of 15 minutes.
@@ -72,7 +72,8 @@ def requested_hourly_sums(
     """Each 'hourly_sum' request's gap-filled sums, on a grid that starts at its own start_ts."""
     series = pin(distinct_keys(samples, *SERIES))
     asked = _hosts_asked(requests, "hourly_sum").join(series, "group_name", "left_semi")
-    hours = requested_hours(asked, longest).select("report_id", "group_name", "hour_start")
+    hours = requested_hours(spread(asked, "report_id"), longest)
+    hours = hours.select("report_id", "group_name", "hour_start")
 
     last_instant = times.shifted("hour_start", HOUR - MICROSECOND)
     cells = distinct_keys(hours, "group_name", "hour_start")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tallytide.functions.columns import hashed_first
 from tallytide.functions.numbers import exact
 from tallytide.functions.times import MINUTE, bucket_start, local_day
 from tallytide.operators.crowding import Split, crowded_keys
@@ -77,7 +78,7 @@ def _whole_days(values: DataFrame, percent: int) -> DataFrame:
         return ~point["ts"].eqNullSafe(F.get("points", index + 1)["ts"])
 
     return (
-        values.groupBy(*_DAY)
+        values.groupBy(hashed_first(*_DAY))
         .agg(_in_time_order())
         .withColumn("points", F.filter("points", last_of_its_instant))
         .withColumns({"band": _band(*_extremes(), percent), "start": F.lit(0)})

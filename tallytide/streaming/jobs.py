@@ -7,11 +7,15 @@ and merged into only the days it touches, under a stamp that makes a replayed ba
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from contextlib import nullcontext
 from datetime import timedelta
 from typing import ClassVar
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,12 +23,42 @@ from tallytide.sources.tables import ByDay
 from tallytide.sources.versioned import Stamp, VersionedFolder
 from tallytide.workspace import pinned
 
+log = logging.getLogger(__name__)
+
 POLL_INTERVAL = timedelta(seconds=10)
 
 BATCHES_PER_COMPACTION = 100
 """How often the small files that appending leaves behind are merged."""
 
 
+def triggered(writer: DataStreamWriter, every: timedelta | None) -> DataStreamWriter:
+    """Run at the given interval, or, with None, over what has landed and then stop."""
+    if every is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
+
+
+def keep_running(
+    start: Callable[[], StreamingQuery], pause: timedelta = POLL_INTERVAL, restarts: int = 30
+) -> None:
+    """Run a stream until it ends, starting it again when a batch fails, as in a database outage.
+
+    The failure is raised once `restarts` in a row have finished no batch.
+    """
+    failures = 0
+    while True:
+        query = start()
+        try:
+            query.awaitTermination()
+            return
+        except StreamingQueryException:
+            failures = 1 if query.recentProgress else failures + 1
+            if failures > restarts:
+                raise
+            log.exception("the stream failed; starting it again in %s", pause)
+            time.sleep(pause.total_seconds())
+
+
 class StreamJob(ABC):
     """A stream and the tables it keeps, all under one folder on shared storage.
 
@@ -41,10 +75,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: timedelta | None = POLL_INTERVAL) -> StreamingQuery:
         """Process new input at the given interval, or, with None, what has landed and then stop."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        if every is None:
-            return writer.trigger(availableNow=True).start()
-        milliseconds = every // timedelta(milliseconds=1)
-        return writer.trigger(processingTime=f"{milliseconds} milliseconds").start()
+        return triggered(writer, every).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has landed so far and return the result."""

@@ -16,7 +16,7 @@ from tallytide.functions.payloads import is_good_answer
 from tallytide.sources.tables import Table
 from tallytide.sources.versioned import VersionedFolder
 from tallytide.sources.web_api import WebClient
-from tallytide.streaming.jobs import POLL_INTERVAL
+from tallytide.streaming.jobs import POLL_INTERVAL, triggered
 from tallytide.workspace import pinned, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -54,12 +54,8 @@ class Poller:
     def start(self, every: timedelta = POLL_INTERVAL) -> StreamingQuery:
         """Poll at the given interval until the returned query is stopped. Polls never overlap."""
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return (
-            ticks.writeStream.foreachBatch(lambda tick, number: self.poll())
-            .option("checkpointLocation", self._scratch / "checkpoint")
-            .trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-            .start()
-        )
+        writer = ticks.writeStream.option("checkpointLocation", self._scratch / "checkpoint")
+        return triggered(writer.foreachBatch(lambda tick, number: self.poll()), every).start()
 
     def poll(self) -> None:
         """Ask every source that is due, once and in parallel."""

@@ -10,6 +10,8 @@ from tests.rows import at, bag, frame, tuples
 
 NOON, EARLIER = at("2025-01-01 12:00"), at("2024-12-01 12:00")
 SAMPLES = [(NOON, "h", "m", 1), (NOON, "h", "m", 2), (EARLIER, "h", "m", 3)]
+
+# Made-up lines: a reading, its correction and a line with a broken time.
 LINES = [
     (1, NOON, "2025-01-01 15:00:00", "h", "m", 10),
     (2, NOON, "2025-01-01 12:00:00+00", "h", "m", None),

@@ -1,6 +1,7 @@
 """Batch boundaries, arrival order, restarts and crashes must not change a stream's result."""
 
 from datetime import timedelta
+from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
@@ -86,6 +87,16 @@ def test_a_running_job_picks_up_new_files_and_compacts(spark, inbox, monkeypatch
     assert len(job.result().inputFiles()) == 1
 
 
+def test_a_failed_batch_is_retried_until_the_restarts_run_out(spark, odd_dir, tmp_path):
+    job = metrics.LatestValues(spark, tmp_path)
+    start = partial(job.start, stream_table(spark, odd_dir, job.INPUT), None)
+    with pytest.raises(StreamingQueryException), crash_at_commit(1):
+        jobs.keep_running(start, timedelta(0), restarts=0)
+    with crash_at_commit(1):
+        jobs.keep_running(start, timedelta(0), restarts=1)
+    assert_same_rows(job.result(), run_sql(definition("stream_latest_values"), odd_dir))
+
+
 def test_a_lost_checkpoint_is_noticed(spark, odd_dir, tmp_path):
     job = metrics.LatestValues(spark, tmp_path)
     job.apply(read_table(spark, odd_dir, job.INPUT), Stamp("stream", 5))

@@ -80,7 +80,7 @@ def test_a_plain_folder_is_never_emptied(table, samples):
 @pytest.mark.parametrize("table", ["plain", "versioned"], indirect=True)
 def test_a_period_scan_opens_only_its_own_days(table, samples):
     table.append(samples)
-    # The other days are corrupted on purpose: opening one would fail the read.
+    # The other days get made-up, corrupt content: opening one would fail the read.
     others = [file for file in Path(table.path).rglob("*.parquet") if "2025-01-01" not in str(file)]
     for file in others:
         file.write_bytes(b"not parquet")

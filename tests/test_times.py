@@ -23,6 +23,7 @@ def test_instants_are_parsed_with_every_form_of_offset(spark):
 
 
 def test_anything_but_an_exact_real_time_is_null(spark):
+    # These texts are made up for the test, each broken in a different way.
     texts = [
         *(None, "", "now", "2025-01-01", "2025-01-01 10:00", "2025-1-1 10:00:00"),
         *(" 2025-01-01 10:00:00", "2025-01-01 10:00:00 ", "2025-01-01 10:00:00\n"),
