@@ -167,7 +167,8 @@ def poll(spark: SparkSession, args: Namespace) -> None:
 
 def stream_rollup(spark: SparkSession, args: Namespace) -> None:
     """Roll up every answer that lands in a Parquet folder and append the sums."""
-    target = args.target and open_table(spark, args.target, RESPONSE_ROLLUPS, ROLLUP_DAYS)
+    schema = schemas.STORED_ROLLUPS if args.no_response_id else RESPONSE_ROLLUPS
+    target = args.target and open_table(spark, args.target, schema, ROLLUP_DAYS)
     stream = stream_folder(spark, args.path, schemas.API_RESPONSES)
     job = ResponseRollups(spark, args.folder, target)
     if args.once:
@@ -233,6 +234,11 @@ def _parser() -> ArgumentParser:
     sub.add_argument("path")
     sub.add_argument("--target", metavar="TABLE", help="default: a table in the job's folder")
     sub.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    sub.add_argument(
+        "--no-response-id",
+        action="store_true",
+        help="for a target without that column; a crash may then double a batch",
+    )
     return parser
 
 

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallytide.functions.columns import ColumnOrName
+
 CROWDED_ROWS_SETTING = "spark.tallytide.crowdedRows"
 DEFAULT_CROWDED_ROWS = 100_000
 
@@ -22,7 +24,10 @@ def crowded_rows(spark: SparkSession) -> int:
 
 
 def crowded_keys(
-    rows: DataFrame, keys: Sequence[str], limit: int | None = None, per: Sequence[Column] = ()
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    limit: int | None = None,
+    per: Sequence[Column] = (),
 ) -> Column | None:
     """A condition on the key columns that holds for every crowded key; None if there is none.
 

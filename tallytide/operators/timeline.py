@@ -1,9 +1,8 @@
 """Order-dependent work per key (neighbours, running totals, runs) that splits crowded keys.
 
 A window partitioned by key sends all of a key's rows to one task. A `Timeline` first measures the
-keys. Ordinary ones get that plain window and a single shuffle. A crowded one is cut into chunks,
-by default minutes, that are processed in parallel; only one or two rows per chunk then meet to
-stitch the chunks together.
+keys. Ordinary ones get that plain window and a single shuffle. A crowded one is cut into chunks
+that are processed in parallel; only one or two rows per chunk then meet to stitch them together.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallytide.functions.columns import named
-from tallytide.functions.times import MINUTE, bucket_start, micros, micros_between
+from tallytide.functions.times import HOUR, SECOND, bucket_start, micros, micros_between
 from tallytide.operators.crowding import Split, Step, crowded_keys
 from tallytide.operators.joins import join_on
 
@@ -47,9 +46,17 @@ class Timeline:
         order: Sequence[str] = ("ts",),
         chunk: Column | None = None,
     ) -> Timeline:
-        """Count the rows per key and set the crowded keys apart."""
-        chunk = bucket_start(order[0], MINUTE) if chunk is None else chunk
-        return cls(Split.by(rows, crowded_keys(rows, keys)), keys, order, chunk)
+        """Count the rows per key and set the crowded keys apart.
+
+        By default their chunks are hours, or seconds within an hour that is itself crowded.
+        """
+        parts = Split.by(rows, crowded_keys(rows, keys))
+        if chunk is None:
+            chunk = bucket_start(order[0], HOUR)
+            bursts = None if parts.crowded is None else crowded_keys(parts.crowded, [*keys, chunk])
+            if bursts is not None:
+                chunk = F.when(bursts, bucket_start(order[0], SECOND)).otherwise(chunk)
+        return cls(parts, keys, order, chunk)
 
     def rows(self) -> DataFrame:
         return self.parts.union()

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallytide.functions.columns import hashed_first, once
-from tallytide.functions.numbers import BIGINT_MAX, exact, exact_sum, offset_from, ratio
+from tallytide.functions.numbers import BIGINT_MAX, exact, offset_from
 from tallytide.functions.times import HOME_ZONE, Instant, hour_of_day, instant, local_day
 from tallytide.operators.buckets import hourly_peaks
 from tallytide.operators.crowding import Split, crowded_keys
 from tallytide.operators.filters import readings
-from tallytide.operators.joins import join_on, with_totals
+from tallytide.operators.joins import join_on
 from tallytide.operators.quantiles import percentile_of, percentiles_in_ranges
 from tallytide.schemas import SERIES
 from tallytide.workspace import pin
@@ -28,18 +24,6 @@ STEADY_GAUGES = ("cpu_pct", "mem_mb", "queue_len", "temp_c")
 
 _DAY = (*SERIES, "local_day")
 
-_BASELINE = pa.schema(
-    [
-        ("samples", pa.int64()),
-        ("kept", pa.int64()),
-        ("rounds", pa.int32()),
-        ("low_value", pa.int64()),
-        ("high_value", pa.int64()),
-        ("mean_value", pa.float64()),
-        ("spread", pa.float64()),
-    ]
-)
-
 
 def robust_outliers(
     samples: DataFrame, deviations: int = 6, min_samples: int = 10, zone: str = HOME_ZONE
@@ -52,8 +36,12 @@ def robust_outliers(
     values = readings(samples).withColumn("local_day", local_day("ts", zone))
     days = Split.by(values, crowded_keys(values, _DAY))
     normed = days.apply(_with_norms_of_small_days, _with_norms_of_large_days).union()
-    distance = F.abs(exact("value") - F.col("median_value"))
-    far = distance > exact(F.greatest("mad", F.lit(1))) * deviations
+    high, low = F.greatest("value", "median_value"), F.least("value", "median_value")
+    mad = F.greatest("mad", F.lit(1))
+    far = F.coalesce(
+        F.try_subtract(high, low) > F.try_multiply(mad, F.lit(deviations)),
+        exact(high) - low > exact(mad) * deviations,
+    )
     outliers = normed.where((F.col("samples") >= min_samples) & far)
     return outliers.select(*SERIES, "ts", "value", "median_value", "mad").distinct()
 
@@ -97,26 +85,6 @@ def seasonal_anomalies(
     )
 
 
-def clipped_baseline(
-    samples: DataFrame,
-    metrics: Sequence[str] = STEADY_GAUGES,
-    sigmas: float = 3.0,
-    margin: float = 0.5,
-) -> DataFrame:
-    """Each series' normal level and spread, by sigma clipping until nothing more is discarded.
-
-    Each pass discards the values further than `sigmas` standard deviations plus `margin` from the
-    mean of those left; `rounds` counts the passes that discarded something. The passes work on a
-    histogram: within one task if it is small, and as Spark aggregations if it is crowded.
-    """
-    if sigmas < 1 or margin < 0:
-        raise ValueError("so narrow a band could discard every value")
-    histogram = pin(readings(samples, *metrics).groupBy(*SERIES, "value").count())
-    band = {"sigmas": sigmas, "margin": margin}
-    methods = partial(_clip_within_tasks, **band), partial(_clip_across_tasks, **band)
-    return Split.by(histogram, crowded_keys(histogram, SERIES)).apply(*methods).union()
-
-
 def _distance_from_median(value: Column) -> Column:
     # A distance may pass 64 bits, but their median cannot, so saturating them loses nothing.
     high, low = F.greatest(value, "median_value"), F.least(value, "median_value")
@@ -137,6 +105,7 @@ def _with_norms_of_small_days(values: DataFrame) -> DataFrame:
 
 
 def _with_norms_of_large_days(values: DataFrame) -> DataFrame:
+    """The same for crowded days, from histograms that are spread over many tasks."""
     values = values.select(*_DAY, "ts", "value")
     histogram = pin(values.groupBy(*_DAY, "value").count())
     medians = pin(percentiles_in_ranges(histogram, _DAY, "value", {"median_value": 50}))
@@ -147,69 +116,3 @@ def _with_norms_of_large_days(values: DataFrame) -> DataFrame:
     distances = distances.groupBy(*day, "value").agg(F.sum("count").alias("count"))
     norms = percentiles_in_ranges(distances, day, "value", {"mad": 50})
     return join_on(values, pin(norms), _DAY)
-
-
-def _clip_within_tasks(histogram: DataFrame, sigmas: float, margin: float) -> DataFrame:
-    bins = F.sort_array(F.collect_list(F.struct("value", "count"))).alias("bins")
-    schema = StructType([*histogram.select(*SERIES).schema, *from_arrow_schema(_BASELINE)])
-    clip = partial(_clip_batches, sigmas=sigmas, margin=margin)
-    return histogram.groupBy(*SERIES).agg(bins).mapInArrow(clip, schema)
-
-
-def _clip_batches(
-    batches: Iterator[pa.RecordBatch], sigmas: float, margin: float
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        histograms = ([part.to_numpy() for part in bins.values.flatten()] for bins in batch["bins"])
-        rows = [_clip(values, counts, sigmas, margin) for values, counts in histograms]
-        figures = pa.array(rows, pa.struct(_BASELINE)).flatten()
-        yield pa.record_batch(batch.select(SERIES).columns + figures, [*SERIES, *_BASELINE.names])
-
-
-def _clip(values: np.ndarray, counts: np.ndarray, sigmas: float, margin: float) -> tuple:
-    samples, passes = counts.sum(), 0
-    while True:
-        rises = (values - values[0]).view(np.uint64).astype(np.float64)
-        kept = counts.sum()
-        mean_rise = rises @ counts / kept
-        spread = np.sqrt((rises - mean_rise) ** 2 @ counts / kept)
-        near = np.abs(rises - mean_rise) <= sigmas * spread + margin
-        if near.all():
-            return samples, kept, passes, values[0], values[-1], values[0] + mean_rise, spread
-        values, counts, passes = values[near], counts[near], passes + 1
-
-
-def _clip_across_tasks(histogram: DataFrame, sigmas: float, margin: float) -> DataFrame:
-    count = F.col("count")
-    deviation = offset_from("value", "low_value") - F.col("mean_rise")
-    near = F.abs(deviation) <= F.col("spread") * sigmas + margin
-    passes = []
-    while not passes or not histogram.isEmpty():
-        centred = with_totals(
-            histogram,
-            SERIES,
-            kept=F.sum(count),
-            low_value=F.min("value"),
-            mean_rise=ratio(
-                F.sum(exact("value") * count) - exact_sum(count) * F.min("value"), F.sum(count)
-            ),
-        )
-        figures = pin(
-            centred.groupBy(*SERIES, "kept", "low_value", "mean_rise").agg(
-                F.max("value").alias("high_value"),
-                F.sqrt(F.sum(deviation * deviation * count) / F.sum(count)).alias("spread"),
-                F.max(F.abs(deviation)).alias("reach"),
-            )
-        )
-        passes.append(figures)
-        unsettled = figures.where(F.col("reach") > F.col("spread") * sigmas + margin)
-        histogram = pin(join_on(histogram, unsettled, SERIES).where(near).select(histogram.columns))
-
-    mean = F.col("low_value") + F.col("mean_rise")
-    last = F.struct("kept", "low_value", "high_value", mean.alias("mean_value"), "spread")
-    outcomes = reduce(DataFrame.union, passes).groupBy(*SERIES)
-    return outcomes.agg(
-        F.max("kept").alias("samples"),
-        (F.count("*") - 1).cast("int").alias("rounds"),
-        F.min(last).alias("last"),
-    ).select(*SERIES, "samples", "rounds", "last.*")

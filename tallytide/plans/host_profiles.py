@@ -59,7 +59,7 @@ def _best_model(vectors: DataFrame, hosts: int, clusters: int, restarts: int) ->
     tasks = hosts // _HOSTS_PER_TASK + 1
     laid_out = vectors.repartition(tasks, "group_name").sortWithinPartitions("group_name").persist()
     learners = [
-        KMeans(k=clusters, seed=seed, predictionCol="cluster", maxIter=100, tol=1e-6)
+        KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=100, predictionCol="cluster")
         for seed in range(restarts)
     ]
     try:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallytide.plans import (
     baselines,
+    clipping,
     estimates,
     forecasts,
     host_profiles,
@@ -84,7 +85,7 @@ def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge's normal level and spread, with extreme readings discarded."""
-    return baselines.clipped_baseline(read_table(spark, data_dir, "metric_samples"))
+    return clipping.clipped_baseline(read_table(spark, data_dir, "metric_samples"))
 
 
 def seasonal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tallytide.plans.rollups import HOUR_SECONDS, with_bigint_count, with_instan
 from tallytide.schemas import REFUSED_ROLLUPS, SLICE, STORED_ROLLUPS
 from tallytide.sources.dataset import on_all_cores
 from tallytide.sources.tables import ByDay, Table
-from tallytide.sources.versioned import Stamp, VersionedFolder
+from tallytide.sources.versioned import Stamp
 from tallytide.streaming.jobs import BatchwiseJob, MergingJob, StreamJob
 from tallytide.workspace import pinned
 
@@ -34,7 +34,10 @@ class ResponseRollups(BatchwiseJob):
     """The cyclic job: roll up every answer as it lands and append the rows to a table.
 
     A failed poll adds nothing and stops nothing. Rows that the table would refuse go to
-    `refusals` with their reason. `target` may be any table of `RESPONSE_ROLLUPS`, a database too.
+    `refusals` with their reason.
+
+    `target` may be any table of `RESPONSE_ROLLUPS`, a database too. One without response_id also
+    works, but may then receive a batch twice after a crash.
     """
 
     INPUT = "api_responses"
@@ -50,9 +53,9 @@ class ResponseRollups(BatchwiseJob):
         with pinned(check_rollup(rollups.rollup_responses(on_all_cores(batch)))) as checked:
             self.refusals.append(refused(checked), stamp)
             rows = with_instant_bounds(accepted(checked))
-            if isinstance(self.target, VersionedFolder):
+            if self.target in self._tables:
                 self.target.append(rows, stamp)
-            elif replayed:
+            elif replayed and "response_id" in self.target.schema.names:
                 self.target.append_new(rows, ["response_id", "group_name"])
             else:
                 self.target.append(rows)

@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 
 from tallytide import schemas
 from tallytide.cli import main
+from tallytide.queries.definitions import definition
+from tests.comparing import run_sql
 from tests.rows import arrow_table
 from tests.test_reports import EXAMPLE_ROWS
 
@@ -80,19 +82,21 @@ def test_a_rollup_reports_its_counts_and_fails_if_it_wrote_nothing(run, tmp_path
 
 
 def test_the_jobs_over_landed_answers(run, odd_dir, tmp_path):
-    responses = f"{odd_dir}/api_responses.parquet"
+    responses, target = f"{odd_dir}/api_responses.parquet", tmp_path / "table"
     _, shown = run(
         "rollup",
         sources=f"{odd_dir}/api_sources.parquet",
         responses=responses,
-        target=tmp_path / "once",
+        target=target,
         refusals=tmp_path / "refusals",
     )
-    assert pq.read_table(tmp_path / "once").num_rows == json.loads(shown)["rows_written"] > 0
+    written = json.loads(shown)["rows_written"]
+    assert pq.read_table(target).num_rows == written > 0
 
-    target = tmp_path / "cyclic"
-    run("stream-rollup", f"{responses}*", "--once", folder=tmp_path / "job", target=target)
-    assert pq.read_table(target).num_rows > 0
+    flags = "--once", "--no-response-id"
+    run("stream-rollup", f"{responses}*", *flags, folder=tmp_path / "job", target=target)
+    streamed = run_sql(definition("stream_rollup"), odd_dir).num_rows
+    assert pq.read_table(target).num_rows == written + streamed
 
 
 def test_backfill_has_nothing_to_do_the_second_time(run, odd_dir, tmp_path):

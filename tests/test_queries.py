@@ -1,5 +1,7 @@
 """Every query that has a SQL definition must agree with it."""
 
+from pathlib import Path
+
 import pytest
 
 from tallytide.plans import report_queue
@@ -30,6 +32,12 @@ SPLITTING = [
 ]
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    rows = [f"| `{name}` | {query.__doc__} |" for name, query in QUERIES.items()]
+    assert [row for row in rows if row not in listing] == []
+
+
 def assert_agrees(spark, name, data_dir):
     expected = run_sql(definition(name), data_dir)
     assert expected.num_rows > 0

@@ -10,7 +10,7 @@ from statistics import pstdev
 import pytest
 
 from tallytide.operators import similarity
-from tallytide.plans.baselines import clipped_baseline
+from tallytide.plans.clipping import clipped_baseline
 from tallytide.plans.monitoring import linked_host_groups
 from tallytide.plans.thinning import compress_series
 from tallytide.plans.trends import disk_growth_forecast, metric_correlation, smoothed_level_trend
