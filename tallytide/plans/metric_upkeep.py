@@ -11,7 +11,6 @@ from tallytide.functions import times
 from tallytide.functions.numbers import exact
 from tallytide.functions.times import DAY, HOME_ZONE, Instant
 from tallytide.operators.buckets import summary_columns
-from tallytide.operators.crowding import Split, crowded_keys
 from tallytide.operators.filters import filter_period
 from tallytide.operators.joins import with_totals
 from tallytide.schemas import SERIES
@@ -32,18 +31,12 @@ def deduplicate_samples(samples: DataFrame) -> DataFrame:
 
     `copies` counts the rows behind it and `versions` their distinct values: above 1 is a conflict.
     """
-
-    def merged(rows: DataFrame) -> DataFrame:
-        versions = rows.groupBy(*SERIES, "ts", "value").count()
-        return versions.groupBy(*SERIES, "ts").agg(
-            F.max("value").alias("value"),
-            F.sum("count").alias("copies"),
-            F.count("value").alias("versions"),
-        )
-
-    # Unless a series is crowded on some day, both aggregations can share one shuffle.
-    series = Split.by(samples, crowded_keys(samples, SERIES, per=[times.bucket_start("ts", DAY)]))
-    return series.apply(lambda rows: merged(rows.repartition(*SERIES, "ts")), merged).union()
+    versions = samples.groupBy(*SERIES, "ts", "value").count()
+    return versions.groupBy(*SERIES, "ts").agg(
+        F.max("value").alias("value"),
+        F.sum("count").alias("copies"),
+        F.count("value").alias("versions"),
+    )
 
 
 def retention_tiers(

@@ -48,9 +48,11 @@ def metric_correlation(samples: DataFrame, min_hours: int = 24) -> DataFrame:
     # Matching on the hour spreads a busy host; the pairs that result are the report's own rows.
     hours = first.join(second, ["group_name", "hour_start"]).where("metric_a < metric_b")
     spreads = F.stddev_pop("level_a") * F.stddev_pop("level_b")
+    # Rounding can leave a constant a tiny spread, so constancy is told by the extremes.
+    both_move = (F.min("level_a") < F.max("level_a")) & (F.min("level_b") < F.max("level_b"))
+    correlation = F.when(both_move, F.try_divide(F.covar_pop("level_a", "level_b"), spreads))
     pairs = hours.groupBy("group_name", "metric_a", "metric_b").agg(
-        F.count("*").alias("shared_hours"),
-        F.try_divide(F.covar_pop("level_a", "level_b"), spreads).alias("correlation"),
+        F.count("*").alias("shared_hours"), correlation.alias("correlation")
     )
     return pairs.where(F.col("shared_hours") >= min_hours)
 

@@ -16,7 +16,6 @@ SPLITTING = [
     "align_cpu_memory",
     "counter_increase",
     "daily_percentiles",
-    "metric_dedup",
     "overload_episodes",
     "poll_coverage_gaps",
     "rank_in_series",

@@ -154,3 +154,11 @@ def test_small_steps_between_huge_values_are_not_rounded_away(spark):
     assert metric_correlation(rising.union(falling)).first().correlation == pytest.approx(-1)
     line = disk_growth_forecast(rising).first()
     assert (line.growth_per_day, line.r_squared) == pytest.approx((48, 1))
+
+
+@pytest.mark.parametrize("crowding", ["crowded"], indirect=True)
+def test_a_metric_constant_only_in_the_shared_hours_has_no_correlation(spark, configure, crowding):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    flat = as_samples(spark, {f"h{n}": [n] * 150 + [0] for n in range(1, 99)}, HOUR, "disk_mb")
+    moving = as_samples(spark, {f"h{n}": range(150) for n in range(1, 99)}, HOUR)
+    assert bag(metric_correlation(flat.union(moving)).select("correlation")) == {(None,): 98}
