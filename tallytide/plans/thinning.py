@@ -27,8 +27,10 @@ from tallytide.workspace import pin
 
 _DAY = (*SERIES, "day")
 
-# A steadily rising counter makes every point a new high. Ways in that lie within this fraction of
-# the allowed error are merged, which may keep a point a moment early but never one too late.
+# A steadily rising counter makes every point a new high. Beyond a minute's first ways in, those
+# within a small fraction of the allowed error of each other are merged. That may keep a point a
+# moment early, but never one too late.
+_EXACT_WAYS = 64
 _WAYS_PER_BAND = 1024
 
 
@@ -146,7 +148,8 @@ def _ways_in(values: list[int], band: int) -> list[_Way]:
         if low <= value <= high:
             continue
         low, high = min(low, value), max(high, value)
-        if abs(value - values[ways[-1].start]) <= band // _WAYS_PER_BAND:
+        close = abs(value - values[ways[-1].start]) <= band // _WAYS_PER_BAND
+        if close and len(ways) >= _EXACT_WAYS:
             ways[-1] = ways[-1]._replace(low=low, high=high)
         else:
             ways.append(_Way(index, low, high, value))
