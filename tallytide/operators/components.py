@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytide.operators.joins import with_totals
-from tallytide.workspace import pin
+from tallytide.workspace import Succession
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,9 +21,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = pin(links.where(F.col("node") != F.col("root")).distinct())
+    passes = Succession()
+    links = passes.pin(links.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(links):
-        links = pin(_small_star(pin(_large_star(links))))
+        links = passes.pin(_small_star(passes.pin(_large_star(links))))
     return links
 
 

@@ -18,7 +18,7 @@ from tallytide.operators.filters import readings
 from tallytide.operators.joins import join_on, with_totals
 from tallytide.plans.baselines import STEADY_GAUGES
 from tallytide.schemas import SERIES
-from tallytide.workspace import pin
+from tallytide.workspace import Succession, pin
 
 _BASELINE = pa.schema(
     [
@@ -90,7 +90,7 @@ def _clip_across_tasks(histogram: DataFrame, sigmas: float, margin: float) -> Da
     count = F.col("count")
     deviation = offset_from("value", "low_value") - F.col("mean_rise")
     near = F.abs(deviation) <= F.col("spread") * sigmas + margin
-    passes = []
+    passes, remainders = [], Succession()
     while not passes or not histogram.isEmpty():
         centred = with_totals(
             histogram,
@@ -110,7 +110,8 @@ def _clip_across_tasks(histogram: DataFrame, sigmas: float, margin: float) -> Da
         )
         passes.append(figures)
         unsettled = figures.where(F.col("reach") > F.col("spread") * sigmas + margin)
-        histogram = pin(join_on(histogram, unsettled, SERIES).where(near).select(histogram.columns))
+        remaining = join_on(histogram, unsettled, SERIES).where(near).select(histogram.columns)
+        histogram = remainders.pin(remaining)
 
     mean = F.col("low_value") + F.col("mean_rise")
     last = F.struct("kept", "low_value", "high_value", mean.alias("mean_value"), "spread")

@@ -50,6 +50,21 @@ def pinned(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Succession:
+    """Pins tables of which each is computed from the one before, and keeps only the newest."""
+
+    def __init__(self):
+        self._newest: OwnFolder | None = None
+
+    def pin(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "pinned")
+        stored = _store(rows, folder)
+        if self._newest:
+            self._newest.remove()
+        self._newest = folder
+        return stored
+
+
 def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
