@@ -59,15 +59,15 @@ def top_k(
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
-    def build_shard(rows: pa.Table) -> pa.Table:
-        return _build_shard(rows, block_rows)
+    def index_shard(rows: pa.Table) -> pa.Table:
+        return build_shard(rows, block_rows)
 
     def search_tile(shards: pa.Table, batch: pa.Table) -> pa.Table:
         return _search_tile(shards, batch, k, block_rows)
 
     id_range = F.expr(f"vec_id div {int(block_rows)}")
     sharded = vectors.withColumn("shard", F.pmod(F.xxhash64(id_range), n_shards))
-    index = sharded.groupBy("shard").applyInArrow(build_shard, _SHARD)
+    index = sharded.groupBy("shard").applyInArrow(index_shard, _SHARD)
     batched = queries.withColumn("batch", F.pmod(F.xxhash64("vec_id"), n_batches))
 
     # A tile is little data and much work, so the tiles must not be merged into few tasks by size.
@@ -98,7 +98,8 @@ def _matrix(weights: pa.ChunkedArray, least_width: int = 1) -> np.ndarray:
     return matrix
 
 
-def _build_shard(rows: pa.Table, block_rows: int) -> pa.Table:
+def build_shard(rows: pa.Table, block_rows: int) -> pa.Table:
+    """Pack vectors into one row of blocks, in the narrowest type that holds their weights."""
     rows = rows.sort_by("vec_id")
     matrix = _matrix(rows["weights"])
     matrix = matrix.astype(np.min_scalar_type(min(int(matrix.min()), -1 - int(matrix.max()), -1)))
