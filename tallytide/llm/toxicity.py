@@ -1,9 +1,10 @@
 """Toxicity scores from a lexicon that tolerates misspellings and weighs each hit by its context.
 
 The lexicon starts from a few seed terms and learns the rest from labels. A hit counts as much as
-that term, at that edit distance, pointed to toxic documents in training; a near miss that clean
-documents use is an ordinary word and does not count. Quoted and reported hits count far less than
-plain ones. A logistic curve, fitted on leave-one-out evidence, turns the sum into a probability.
+that term, at that edit distance, pointed to toxic documents in training, less if a text of this length
+may well hold it by chance. A near miss that clean documents use is an ordinary word. Quoted and reported hits count far less than
+plain ones, and of a repeated term only the strongest use counts. A logistic curve, fitted on
+leave-one-out evidence, turns the sum into a probability.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ _TO_SPACES = np.frombuffer(bytes.maketrans(_SEPARATORS.encode(), b" " * len(_SEP
 _EXPECTED_TERMS = 100
 _TERM_PRECISION = 0.9
 _EDIT_DECAY = 0.9
-_COEFFICIENTS = np.array([-4.0, 7.0, 0.0, 0.0])
+_COEFFICIENTS = np.array([-4.0, 7.0, 0.0, -0.5])
 
 _DISTANCES = range(MAX_EDITS + 1)
 _LEAST_WEIGHT = 0.1
@@ -63,8 +64,11 @@ _MAX_ORDINARY_WORDS = 200_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """`weights` and `chance_rates` go by term and edit distance."""
+
     terms: list[str]
     weights: np.ndarray
+    chance_rates: np.ndarray
     ordinary_words: list[str]
     coefficients: np.ndarray
 
@@ -78,10 +82,16 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             hits = find_hits(texts, lexicon.get())
             ordinary = pc.is_in(hits.word, pa.array(self.ordinary_words, hits.word.type))
-            strength = self.weights[hits.term, hits.distance] * hits.context
+            by_chance = self.chance_rates[hits.term, hits.distance] * hits.n_words[hits.text]
+            strength = self.weights[hits.term, hits.distance] * hits.context * np.exp(-by_chance)
             strength[ordinary.to_numpy(zero_copy_only=False)] = 0
-            evidence = np.bincount(hits.text, strength, len(texts))
-            misspelled = np.bincount(hits.text, strength * (hits.distance > 0), len(texts))
+            strongest = np.argsort(-strength)
+            use = (hits.text * len(self.terms) + hits.term) * len(_DISTANCES) + hits.distance
+            counted = strongest[np.unique(use[strongest], return_index=True)[1]]
+            evidence, misspelled = (
+                np.bincount(hits.text[counted], values[counted], len(texts))
+                for values in (strength, strength * (hits.distance > 0))
+            )
             features = _features(evidence, misspelled, hits.n_words)
             return pa.array(_logistic(features @ self.coefficients))
 
@@ -139,7 +149,6 @@ def _context_scores(words: batches.Words, places: np.ndarray, text: np.ndarray)
 
 
 def _features(evidence: np.ndarray, misspelled: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """The last lets a model discount the hits that a long text collects by chance."""
     return np.column_stack([np.ones(len(evidence)), *np.log1p([evidence, misspelled, n_words / 500])])
 
 
@@ -169,7 +178,8 @@ def fit(
 
         counts = examples.mapInArrow(_count_words, "word string, toxic long, clean long")
         counts = stage(counts.groupBy("word").agg(*(F.sum(n).alias(n) for n in ("toxic", "clean"))))
-        belief = _Belief(base_rate, max(counts.count(), 1), len(seeds))
+        n_words, n_uses = counts.agg(F.count("*"), F.sum(F.col("toxic") + F.col("clean"))).first()
+        belief = _Belief(base_rate, n_words or 1, n_uses or 1, len(seeds))
         weight = belief.learned(F.col("toxic"), F.col("clean"))
         eligible = F.length("word").between(3, MAX_TERM_CHARS) & ~F.col("word").isin(seeds)
         best = counts.where(eligible & (weight >= _LEAST_WEIGHT)).orderBy(weight.desc(), "word")
@@ -239,7 +249,7 @@ def _hits(examples: DataFrame, lexicon: batches.PerWorker) -> DataFrame:
     found = examples.select("example", "label", find("text").alias("found"))
     rows = found.select("example", "label", "found.n_words", F.inline_outer("found.hits"))
     keys = [name for name in rows.columns if name != "context"]
-    return rows.groupBy(*keys).agg(F.sum("context").alias("context"))
+    return rows.groupBy(*keys).agg(F.max("context").alias("context"))
 
 
 @dataclass(frozen=True)
@@ -247,30 +257,40 @@ class _Belief:
     """Turns numbers of toxic and clean examples into weights between 0 and 1."""
 
     base_rate: float
-    n_words: int
+    distinct_words: int
+    word_uses: int
     n_seeds: int
 
     def learned(self, toxic: Column, clean: Column) -> Column:
-        """A word's precision, times the chance that it is a term rather than a coincidence."""
+        return self._is_term(toxic, clean) * self._precision(toxic, clean, F.lit(0.0))
+
+    def hit(self, own_term: Column, own_use: Column, label: Column) -> tuple[Column, Column]:
+        """The weight of a `term` at a `distance`, and how often per word it turns up by chance.
+
+        What an example with `label` has itself added to the tallies is taken out of them first.
+        """
+
+        def others(prefix: str, own: Column) -> tuple[Column, Column]:
+            return F.col(f"{prefix}toxic") - own * label, F.col(f"{prefix}clean") - own * (1 - label)
+
+        (toxic, clean), (near_toxic, near_clean) = others("", own_term), others("near_", own_use)
+        seeded = F.col("term") < self.n_seeds
+        is_term = F.when(seeded, 1.0).otherwise(self._is_term(toxic, clean))
+        exact = is_term * self._precision(toxic, clean, seeded.cast("int") * _TERM_PRECISION)
+        expected = exact * is_term * F.pow(_EDIT_DECAY, "distance")
+        near = self._precision(near_toxic, near_clean, expected)
+        weight = F.when(F.col("distance") == 0, exact).otherwise(F.least(near, exact))
+        strays = F.greatest(clean, near_clean) + F.greatest(toxic, near_toxic) * (1 - is_term)
+        return weight, strays / self.word_uses
+
+    def _is_term(self, toxic: Column, clean: Column) -> Column:
+        """The chance that a word with these tallies is a term rather than a coincidence."""
         log_odds = (
             toxic * math.log(_TERM_PRECISION / self.base_rate)
             + clean * math.log((1 - _TERM_PRECISION) / (1 - self.base_rate))
-            + math.log(min(_EXPECTED_TERMS / self.n_words, 0.01))
+            + math.log(min(_EXPECTED_TERMS / self.distinct_words, 0.01))
         )
-        return self._precision(toxic, clean, F.lit(0.0)) / (1 + F.exp(-log_odds))
-
-    def hit(self, own_term: Column, own_near_miss: Column, label: Column) -> Column:
-        """The weight of a `term` at a `distance`, less what the example itself contributed."""
-
-        def others(prefix: str, own: Column) -> list[Column]:
-            return [F.col(f"{prefix}toxic") - own * label, F.col(f"{prefix}clean") - own * (1 - label)]
-
-        seeded = self._precision(*others("", own_term), F.lit(_TERM_PRECISION))
-        exact = F.when(F.col("term") < self.n_seeds, seeded)
-        exact = exact.otherwise(self.learned(*others("", own_term)))
-        expected = exact * F.pow(_EDIT_DECAY, "distance")
-        near = self._precision(*others("near_", own_near_miss), expected)
-        return F.when(F.col("distance") == 0, exact).otherwise(F.least(near, exact))
+        return 1 / (1 + F.exp(-log_odds))
 
     def _precision(self, toxic: Column, clean: Column, prior: Column) -> Column:
         """The share of toxic examples beyond the base rate; `prior` counts as one example."""
@@ -286,7 +306,7 @@ def _weigh(hits: DataFrame, terms: list[str], belief: _Belief, stage: Stage) ->
     # An example must not vouch for its own words, since the texts to be scored cannot either.
     vouched = F.coalesce("count", F.lit(0)) > 1 - label
     hits = hits.join(clean_uses, "word", "left").withColumn("term", F.when(~vouched, F.col("term")))
-    by_distance = [F.sum(F.when(F.col("distance") == d, F.col("context"))) for d in _DISTANCES]
+    by_distance = [F.max(F.when(F.col("distance") == d, F.col("context"))) for d in _DISTANCES]
     uses = stage(
         hits.groupBy("example", "label", "n_words", "term").agg(F.array(*by_distance).alias("uses"))
     )
@@ -304,19 +324,20 @@ def _weigh(hits: DataFrame, terms: list[str], belief: _Belief, stage: Stage) ->
         *(F.col(name)[F.col("distance")].alias(f"near_{name}") for name in ("toxic", "clean")),
     )
     tallies = F.broadcast(stage(tallies))
-    weights = np.zeros((len(terms), len(_DISTANCES)))
+    weights, chance_rates = np.zeros((2, len(terms), len(_DISTANCES)))
     unseen = belief.hit(F.lit(0), F.lit(0), F.lit(0))
-    for term, distance, weight in tallies.select("term", "distance", unseen).collect():
-        weights[term, distance] = weight
+    for term, distance, weight, rate in tallies.select("term", "distance", *unseen).collect():
+        weights[term, distance], chance_rates[term, distance] = weight, rate
 
     own_term = F.col("uses")[0].isNotNull().cast("int")
     context = F.col("uses")[F.col("distance")]
-    strength = F.when(context.isNotNull(), context * belief.hit(own_term, F.lit(1), label))
+    weight, rate = belief.hit(own_term, context.isNotNull().cast("int"), label)
+    strength = context * weight * F.exp(-rate * F.col("n_words"))
     evidence = uses.join(tallies, "term", "left").groupBy("example", "label", "n_words").agg(
         F.sum(strength).alias("evidence"), F.sum(F.when(misspelled, strength)).alias("misspelled")
     )
     coefficients = _calibrate(evidence.fillna(0.0).toArrow().sort_by("example"))
-    return ToxicityModel(terms, weights, [row.word for row in ordinary], coefficients)
+    return ToxicityModel(terms, weights, chance_rates, [row.word for row in ordinary], coefficients)
 
 
 def _calibrate(examples: pa.Table) -> np.ndarray:
