@@ -25,6 +25,7 @@ from tallytide.llm import (
     toxicity,
 )
 from tallytide.llm.encoding import tokenizer_file
+from tallytide.llm.staging import staging
 from tallytide.llm.token_store import TokenStore
 from tallytide.workspace import pin, scratch_folder
 
@@ -88,7 +89,9 @@ def edited_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and how many it has once its personal data is masked."""
     tokenizer = tokenizer_file(COUNTING_TOKENIZER)
     indexed = token_counts.with_token_trees(read(spark, data_dir, "documents"), tokenizer)
-    indexed = token_counts.with_masking_edits(indexed.withColumn("before", F.col("n_tokens")))
+    indexed = indexed.select("doc_id", "text", "token_tree", F.col("n_tokens").alias("before"))
+    with staging(spark):
+        indexed = pin(token_counts.with_masking_edits(indexed))
     return token_counts.apply_edits(indexed, tokenizer).select(
         "doc_id",
         F.col("before").alias("n_tokens"),
