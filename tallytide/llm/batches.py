@@ -111,7 +111,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 class PerWorker:
-    """An object that each Python worker builds once, from broadcast arguments, for all its tasks."""
+    """An object that each Python worker builds from broadcast arguments, once for all tasks."""
 
     def __init__(self, spark: SparkSession, build: Callable[..., Any], *arguments):
         self._build = build

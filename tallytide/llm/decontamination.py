@@ -3,7 +3,8 @@
 An item that occurs with at most k edits has, of any k + 1 pieces, one that occurs exactly. One
 Aho-Corasick pass finds all pieces. Each hit is screened with the few pieces around it, by the same
 pigeonhole argument, and what passes is verified whole. Both steps use Myers's "A Fast Bit-Vector
-Algorithm for Approximate String Matching Based on Dynamic Programming" (1999); neither loses a match.
+Algorithm for Approximate String Matching Based on Dynamic Programming" (1999); neither loses a
+match.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def with_matches(
     min_chars: int = 16,
     batch_chars: int = 2_000_000,
 ) -> DataFrame:
-    """Add `matches`: by `item_id`, the items that occur in the text and their least edit `distance`.
+    """Add `matches`: the `item_id` and least edit `distance` of each item in the text.
 
     `benchmark` has `item_id` and `text`. Case and the kind and length of white space are ignored.
     An item of m characters may have floor(`error_rate` * m) edits. Null items and those shorter
@@ -75,7 +76,8 @@ def with_matches(
         pin(docs.select(key.alias("key"), F.explode(matches(batch)).alias("match")))
         for batch in range(n_batches)
     ]
-    found = reduce(DataFrame.union, hits).groupBy("key").agg(F.collect_set("match").alias("matches"))
+    by_text = reduce(DataFrame.union, hits).groupBy("key")
+    found = by_text.agg(F.collect_set("match").alias("matches"))
     none = F.array().cast(_MATCHES)
     return annotate(docs, key, found).withColumn(
         "matches", F.sort_array(F.coalesce("matches", none))

@@ -27,10 +27,14 @@ class InvertedLists:
         self.sizes = np.diff(offsets)
         self._offsets = offsets
         owners = batches.owners_of(offsets)
-        _, self._list_of, self._lengths = np.unique(shingles, return_inverse=True, return_counts=True)
+        _, self._list_of, self._lengths = np.unique(
+            shingles, return_inverse=True, return_counts=True
+        )
         self._starts = batches.offsets_of(self._lengths)
         self._postings = np.sort(self._list_of * len(self.sizes) + owners)
-        self.n_shared = np.bincount(owners[self._lengths[self._list_of] > 1], minlength=len(self.sizes))
+        self.n_shared = np.bincount(
+            owners[self._lengths[self._list_of] > 1], minlength=len(self.sizes)
+        )
 
     def search(self, query: int, wanted: np.ndarray, required: np.ndarray) -> Iterator[int]:
         """The `wanted` other sets that share their `required` number of shingles with the query."""
@@ -52,8 +56,8 @@ class InvertedLists:
         long = np.sort(long) * len(self.sizes)
         for candidate, count in merged:
             probes = long + candidate
-            present = self._postings.take(self._postings.searchsorted(probes), mode="clip") == probes
-            if count + np.count_nonzero(present) >= required[candidate]:
+            nearest = self._postings.take(self._postings.searchsorted(probes), mode="clip")
+            if count + np.count_nonzero(nearest == probes) >= required[candidate]:
                 yield candidate
 
 
@@ -69,7 +73,7 @@ def merge_skip(entries: list[int], bounds: list[int], least: int) -> Iterator[tu
             yield value, len(popped)
             resume = value + 1
         else:
-            # Nothing below the head that follows the first `least - 1` lists can be in enough lists.
+            # Nothing below the head of the list after the first `least - 1` is in enough lists.
             popped += [heappop(heap) for _ in range(least - 1 - len(popped))]
             resume = heap[0][0]
         for _, at, end in popped:

@@ -19,7 +19,7 @@ GIVEN_NAMES = {
     ).split(),
     "male_name": (
         "antonio carlos daniel david francisco george hans jacques james javier john josé juan "
-        "klaus louis manuel michael paul peter pierre richard robert stefan thomas william wolfgang "
+        "klaus louis manuel michael paul peter pierre richard robert stefan thomas william "
         "александр алексей андрей владимир дмитрий иван михаил сергей "
         "γιάννης γιώργος δημήτρης κώστας νίκος"
     ).split(),
@@ -51,7 +51,8 @@ _PATTERNS = {
     "national_id": r"(?<![\w-])(?P<value>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
     "phone": (
         r"(?<!\w)(?P<country>\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2}))?(?P<value>(?(country)"
-        r"\(?[0-9](?:\)?[ .-]?[0-9]){6,11}|(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}))(?!\w)"
+        r"\(?[0-9](?:\)?[ .-]?[0-9]){6,11}"
+        r"|(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}))(?!\w)"
     ),
 }
 _COMPILED = {kind: re.compile(pattern) for kind, pattern in _PATTERNS.items()}

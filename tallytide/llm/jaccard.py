@@ -12,8 +12,8 @@ list their shingles from the rarest on, the two meet within the first 1 - t of b
 4. Every set still outside its shingle's largest class then visits each block that could hold a
    partner. Any two sets of different classes have now been compared or ruled out.
 
-Nothing is capped. Many sets that are almost similar enough, yet stay unlinked, are compared block by
-block across the cluster, which is quadratic in their number.
+Nothing is capped. Many sets that are almost similar enough, yet stay unlinked, are compared block
+by block across the cluster, which is quadratic in their number.
 """
 
 from __future__ import annotations
@@ -75,13 +75,15 @@ def similarity_classes(
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least_id", "doc_id"))
         return pin(
             labelled.select(
-                "doc_id", "text_hash", F.col("size").alias("n_shingles"), component.alias("component_id")
+                "doc_id", "text_hash", F.col("size").alias("n_shingles"), component.alias(
+                    "component_id"
+                )
             )
         )
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each class: that of the least id. Rows equal in id and text count as copies."""
+    """Keep the row of each class's least id. Rows equal in id and text count as copies."""
     classes = similarity_classes(docs, width, threshold)
     key, turn = unused_name(docs, "key"), unused_name(docs, "turn")
     copies = classes.where(F.col("doc_id") != F.col("component_id"))
@@ -167,7 +169,9 @@ class _Search:
         """
         sets = self.sets.select("node", "size", "shingles").dropDuplicates(["node"])
         held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-        lists = held.groupBy("shingle").agg(F.count("*").alias("length"), F.min("node").alias("first"))
+        lists = held.groupBy("shingle").agg(
+            F.count("*").alias("length"), F.min("node").alias("first")
+        )
         shared = held.join(self.stage(lists.where(F.col("length") > 1)), "shingle")
         commonest_first = Window.partitionBy("node").orderBy(F.desc("length"), F.desc("shingle"))
         shared = shared.withColumn("left", F.row_number().over(commonest_first).cast("long"))
@@ -213,7 +217,9 @@ class _Search:
         united = self._unite(guests.unionByName(hosts.withColumn("guest", F.lit(False))))
         merged = connected_components(united.select("root", "united")).toDF("root", "merged")
         renamed = placed.join(merged, "root", "left")
-        return self.stage(renamed.select("node", "block", F.coalesce("merged", "root").alias("root")))
+        return self.stage(
+            renamed.select("node", "block", F.coalesce("merged", "root").alias("root"))
+        )
 
     def _unite(self, members: DataFrame) -> DataFrame:
         ratio = self.ratio
@@ -229,7 +235,7 @@ class _Search:
 
 
 def _spanning(postings: DataFrame) -> DataFrame:
-    """The postings of shingles that span blocks and classes, with where their largest class lies."""
+    """The postings of shingles that span blocks and classes, and their largest class."""
     shares = postings.groupBy("shingle", "block", "root").count()
     lists = shares.groupBy("shingle").agg(
         F.max(F.struct("count", "root", "block")).alias("main"),

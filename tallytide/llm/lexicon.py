@@ -53,7 +53,7 @@ class Lexicon:
         self._cache: dict[str, int] = {}
 
     def match(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's nearest term, the first among equals or `NO_MATCH`, and the distance to it."""
+        """Each word's nearest term (the first among equals, or `NO_MATCH`) and its distance."""
         if len(self._cache) > _CACHED_WORDS:
             self._cache = {}
         new = [word for word in words if word not in self._cache]
@@ -109,7 +109,7 @@ class Lexicon:
 
 
 def _advance(states: np.ndarray, equal: np.ndarray) -> np.ndarray:
-    """Read one character of a term: it matches, is missing, is replaced, or precedes an extra one."""
+    """Read a term's character: it matches, is missing, is replaced, or precedes an extra one."""
     following = (states & equal) << 1
     for edits in range(MAX_EDITS):
         following[edits + 1] |= states[edits] | (states[edits] | following[edits]) << 1

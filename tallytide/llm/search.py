@@ -2,8 +2,8 @@
 
 The method is that of Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrieval with Block-Max
 Pruning" (2024), extended to signed weights. A block is a range of documents, with a forward index
-and each term's greatest and least weight. A query sums those extremes into a bound per block, scores
-the blocks from the highest bound down, and stops when the bound falls below its kth score.
+and each term's greatest and least weight. A query sums those extremes into a bound per block,
+scores the blocks from the highest bound down, and stops when the bound falls below its kth score.
 
 Shards of the index meet batches of queries in tiles of bounded size. Only k rows per query leave a
 tile, and Spark cuts them to k again before the last shuffle.

@@ -63,7 +63,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         found = stage(affected.select(F.col(row).alias("key"), found))
         resolved = found.drop("kind").join(assign_surrogates(found, key, stage), "value")
         mention = F.struct("start", "stop", "kind", "surrogate")
-        by_row = pin(resolved.groupBy("key").agg(F.sort_array(F.collect_list(mention)).alias(mentions)))
+        in_order = F.sort_array(F.collect_list(mention)).alias(mentions)
+        by_row = pin(resolved.groupBy("key").agg(in_order))
 
     rewritten = annotate(affected, F.col(row), by_row).withColumns(
         {
@@ -94,7 +95,9 @@ def assign_surrogates(mentions: DataFrame, key: bytes, stage: Stage) -> DataFram
 def _proposal(key: bytes, attempt: int) -> Column:
     def propose(values: pa.Array, kinds: pa.Array) -> pa.Array:
         pairs = zip(kinds.to_pylist(), values.to_pylist())
-        return pa.array([surrogate(key, kind, value, attempt) for kind, value in pairs], pa.string())
+        return pa.array(
+            [surrogate(key, kind, value, attempt) for kind, value in pairs], pa.string()
+        )
 
     return batches.text_function(propose, "string")("value", "kind")
 
@@ -135,7 +138,9 @@ def _peers(character: str) -> Sequence[str]:
         return unicodedata.name(other, "").partition(" ")[0], unicodedata.category(other)
 
     page = ord(character) & ~0x7F
-    return [other for other in map(chr, range(page, page + 0x80)) if traits(other) == traits(character)]
+    return [
+        other for other in map(chr, range(page, page + 0x80)) if traits(other) == traits(character)
+    ]
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
@@ -147,7 +152,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "email":
         mailbox, _, domain = value.rpartition("@")
         host, _, top_level = domain.rpartition(".")
-        return f"{draws.alike(mailbox + '0' * growth)}@{_Draws(key, domain).alike(host)}.{top_level}"
+        mailbox = draws.alike(mailbox + "0" * growth)
+        return f"{mailbox}@{_Draws(key, domain).alike(host)}.{top_level}"
     if kind == "ipv4" and growth <= _SAME_LENGTH_ATTEMPTS:
         by_length = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
         octets = [range(256) if growth else by_length[len(octet)] for octet in value.split(".")]
@@ -173,17 +179,19 @@ def luhn_sum(digits: str) -> int:
 
 
 def _name(draws: _Draws, kind: str, name: str, attempt: int, growth: int) -> str:
-    """A listed name of the same gender and script, or else an invented one with a fitting ending."""
+    """A listed name of the same gender and script, or an invented one with a fitting ending."""
 
     def script(word: str) -> str:
         return unicodedata.name(word[0], "").partition(" ")[0]
 
-    listed = [other for other in entities.GIVEN_NAMES.get(kind, ()) if script(other) == script(name)]
+    listed = [
+        other for other in entities.GIVEN_NAMES.get(kind, ()) if script(other) == script(name)
+    ]
     if listed:
         name = draws.choice(listed)
         if attempt < _LISTED_NAME_ATTEMPTS:
             return name
-    endings = [name[-2:]] if listed else [ending for ending in _ENDINGS if name[1:].endswith(ending)]
+    endings = [name[-2:]] if listed else filter(name[1:].endswith, _ENDINGS)
     ending = max(endings, key=len, default="")
     return draws.alike(name[:2] * growth + name.removesuffix(ending)) + ending
 
@@ -209,4 +217,6 @@ def _as_written(written: str, mention: dict) -> str:
         return laid_out + "".join(characters)
     if kind == "secret":
         return value
-    return value.upper() if written.isupper() else value.capitalize() if written[0].isupper() else value
+    if written.isupper():
+        return value.upper()
+    return value.capitalize() if written[0].isupper() else value

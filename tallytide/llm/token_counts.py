@@ -1,7 +1,7 @@
 """Token counts that stay current under edits, without encoding the documents again.
 
-Each document carries a segment tree. A leaf is a short run of whole pre-tokens, and every node holds
-the characters and the tokens beneath it. An edit descends by characters to the leaves that it
+Each document carries a segment tree. A leaf is a short run of whole pre-tokens, and every node
+holds the characters and the tokens beneath it. An edit descends by characters to the leaves that it
 touches, one character of context on either side included, because it may create or remove a
 pre-token boundary there. Only those leaves are encoded again, and only their ancestors updated.
 
@@ -62,7 +62,9 @@ def with_masking_edits(docs: DataFrame) -> DataFrame:
         ]
         return pa.array(edits, pa.list_(_EDIT))
 
-    return docs.withColumn("edits", batches.text_function(masking_edits, EDITS)(batches.whole_text()))
+    return docs.withColumn(
+        "edits", batches.text_function(masking_edits, EDITS)(batches.whole_text())
+    )
 
 
 def apply_edits(indexed: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -169,7 +171,9 @@ def _leaves(totals: np.ndarray, n_leaves: int = 0) -> np.ndarray:
 def _tree_column(trees: list[SegmentTree]) -> pa.Array:
     offsets = batches.offsets_of([len(tree.nodes) for tree in trees])
     chars, tokens = np.vstack([tree.nodes for tree in trees]).T
-    return batches.structs(chars=batches.lists(offsets, chars), tokens=batches.lists(offsets, tokens))
+    return batches.structs(
+        chars=batches.lists(offsets, chars), tokens=batches.lists(offsets, tokens)
+    )
 
 
 @dataclass
@@ -206,7 +210,9 @@ def _regions(text: str, tree: SegmentTree, edits: list[dict | None]) -> tuple[li
 
 
 def _edit(encoder: PieceEncoder, texts: pa.Array, stored: pa.Array, edits: pa.Array) -> pa.Array:
-    (chars, offsets), (tokens, _) = (batches.flattened(sums.fill_null([])) for sums in stored.flatten())
+    (chars, offsets), (tokens, _) = (
+        batches.flattened(sums.fill_null([])) for sums in stored.flatten()
+    )
     nodes = np.column_stack([chars, tokens])
     trees = [SegmentTree(nodes[start:stop]) for start, stop in zip(offsets, offsets[1:])]
     texts = texts.to_pylist()
@@ -217,7 +223,7 @@ def _edit(encoder: PieceEncoder, texts: pa.Array, stored: pa.Array, edits: pa.Ar
     new_texts, reencoded, done = [], [], 0
     for text, tree, (regions, _) in zip(texts, trees, plans):
         parts, end = [], len(text)
-        # From right to left, so that a splice leaves the numbers of the other regions' leaves valid.
+        # From right to left, so that a splice does not renumber the leaves still to come.
         for number, region in reversed(list(enumerate(regions, done))):
             own = totals[firsts[number] : firsts[number + 1] + 1]
             tree.splice(region.first, region.last, _leaves(own, region.last + 1 - region.first))

@@ -1,8 +1,8 @@
 """Token ids for training, stored as ORC.
 
 `<folder>/shards` holds one file per range of the training order, a row per document. ORC keeps the
-ids run-length and bit-packed, in stripes that are read in parallel. Row indexes and Bloom filters on
-`doc_id` let a lookup skip files, stripes and row groups even when the ids are in no order.
+ids run-length and bit-packed, in stripes that are read in parallel. Row indexes and Bloom filters
+on `doc_id` let a lookup skip files, stripes and row groups even when the ids are in no order.
 `<folder>/index` has a row per shard with the number of tokens before it, and is written last.
 """
 

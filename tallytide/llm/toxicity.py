@@ -1,10 +1,10 @@
 """Toxicity scores from a lexicon that tolerates misspellings and weighs each hit by its context.
 
 The lexicon starts from a few seed terms and learns the rest from labels. A hit counts as much as
-that term, at that edit distance, pointed to toxic documents in training, less if a text of this length
-may well hold it by chance. A near miss that clean documents use is an ordinary word. Quoted and reported hits count far less than
-plain ones, and of a repeated term only the strongest use counts. A logistic curve, fitted on
-leave-one-out evidence, turns the sum into a probability.
+that term, at that edit distance, pointed to toxic documents in training, less if a text of this
+length may well hold it by chance. A near miss that clean documents use is an ordinary word. Quoted
+and reported hits count far less than plain ones, and of a repeated term only the strongest use
+counts. A logistic curve, fitted on leave-one-out evidence, turns the sum into a probability.
 """
 
 from __future__ import annotations
@@ -72,8 +72,8 @@ class ToxicityModel:
     ordinary_words: list[str]
     coefficients: np.ndarray
 
-    def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
-        """Add the probability that the whole text is toxic. This is a scan with no shuffle.
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Add `score`, the probability that the whole text is toxic, without any shuffle.
 
         Null and empty texts score as texts without a hit. Each row is scored on its own.
         """
@@ -95,7 +95,9 @@ class ToxicityModel:
             features = _features(evidence, misspelled, hits.n_words)
             return pa.array(_logistic(features @ self.coefficients))
 
-        return docs.withColumn(column, batches.text_function(toxicity, "double")(batches.whole_text()))
+        return docs.withColumn(
+            "score", batches.text_function(toxicity, "double")(batches.whole_text())
+        )
 
 
 class Hits(NamedTuple):
@@ -149,7 +151,9 @@ def _context_scores(words: batches.Words, places: np.ndarray, text: np.ndarray)
 
 
 def _features(evidence: np.ndarray, misspelled: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(evidence)), *np.log1p([evidence, misspelled, n_words / 500])])
+    return np.column_stack(
+        [np.ones(len(evidence)), *np.log1p([evidence, misspelled, n_words / 500])]
+    )
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -163,11 +167,11 @@ def fit(
     max_examples: int = 20_000,
     max_terms: int = 1000,
 ) -> ToxicityModel:
-    """Fit on at most `max_examples` rows of `labels` (`doc_id`, `label`), drawn by a hash of the id.
+    """Fit on at most `max_examples` `labels` (`doc_id`, `label`), drawn by a hash of the id.
 
     Labels other than 0 and 1 are ignored; of a repeated id's labels the greatest counts. Copies and
-    near copies count once, so that their shared words do not pass for terms. At most `max_terms` are
-    learned. Without labels, the seed terms alone decide.
+    near copies count once, so that their shared words do not pass for terms. At most `max_terms`
+    are learned. Without labels, the seed terms alone decide.
     """
     spark = docs.sparkSession
     with staging(spark) as stage:
@@ -271,7 +275,8 @@ class _Belief:
         """
 
         def others(prefix: str, own: Column) -> tuple[Column, Column]:
-            return F.col(f"{prefix}toxic") - own * label, F.col(f"{prefix}clean") - own * (1 - label)
+            toxic, clean = F.col(f"{prefix}toxic"), F.col(f"{prefix}clean")
+            return toxic - own * label, clean - own * (1 - label)
 
         (toxic, clean), (near_toxic, near_clean) = others("", own_term), others("near_", own_use)
         seeded = F.col("term") < self.n_seeds
@@ -341,8 +346,10 @@ def _weigh(hits: DataFrame, terms: list[str], belief: _Belief, stage: Stage) ->
 
 
 def _calibrate(examples: pa.Table) -> np.ndarray:
-    """Logistic regression by damped Newton steps, with a unit Gaussian prior on each coefficient."""
-    features = _features(*(examples[name].to_numpy() for name in ("evidence", "misspelled", "n_words")))
+    """Logistic regression by damped Newton steps, with unit Gaussian priors."""
+    features = _features(
+        *(examples[name].to_numpy() for name in ("evidence", "misspelled", "n_words"))
+    )
     labels = examples["label"].to_numpy()
     coefficients = _COEFFICIENTS.copy()
     for _ in range(200):
