@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row's token ids as ORC, in the order in which the rows are stored; read them back."""
+    """Write every row's token ids as ORC, in the rows' stored order, and read them back."""
     as_stored = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
     return queries.scratch_token_store(docs, as_stored).read()
 
