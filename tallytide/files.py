@@ -30,6 +30,11 @@ class Folder:
         """The last path component of everything that matches a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of `names`."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
     def count(self, pattern: str) -> int:
         return len(self._matches(pattern))
 
@@ -40,7 +45,7 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish_text(self, name: str, text: str) -> OwnFile:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         target = self._hadoop_path(self / name)
         draft = self._hadoop_path(target.getParent(), f".draft-{uuid4().hex}")
@@ -51,6 +56,7 @@ class Folder:
             stream.close()
         if self._storage.exists(target) or not self._storage.rename(draft, target):
             raise FileExistsError(self / name)
+        return OwnFile(self._storage, target)
 
     def create_child(self, label: str) -> OwnFolder:
         """Make a new, uniquely named folder inside this one."""
@@ -60,6 +66,16 @@ class Folder:
         return self._storage.globStatus(self._hadoop_path(self / pattern)) or []
 
 
+class OwnFile:
+    """A file that this run has just made, and may therefore remove."""
+
+    def __init__(self, storage, path):
+        self._storage, self._path = storage, path
+
+    def remove(self) -> None:
+        self._storage.delete(self._path, False)
+
+
 class OwnFolder:
     """A folder that this run has just made: the only kind that the library ever removes."""
 
@@ -79,5 +95,9 @@ class OwnFolder:
         self._storage.cancelDeleteOnExit(self._root)
         self._storage.delete(self._root, True)
 
+    def remove_part(self, name: str) -> None:
+        """Remove one of the subfolders that this run has written here."""
+        self._storage.delete(self._root.suffix(f"/{name}"), True)
+
     def remove_at_exit(self) -> None:
         self._storage.deleteOnExit(self._root)

@@ -22,6 +22,8 @@ REPORT_REQUESTS = (
 
 FACTS = "ts bigint, group_name string, cnt bigint"
 
+FACT_ARRIVALS = f"arrival_id bigint, arrived_at timestamp, {FACTS}"
+
 API_SOURCES = "source_id bigint, source_name string, url string, from_ts bigint, to_ts bigint"
 
 API_RESPONSES = (
@@ -34,3 +36,9 @@ ROLLUP_REQUESTS = f"request_id bigint, data_in array<struct<{FACTS}>>, from_ts b
 STORED_ROLLUPS = "from_ts timestamp, to_ts timestamp, group_name string, cnt int"
 
 REFUSED_ROLLUPS = "from_ts bigint, to_ts bigint, group_name string, cnt bigint, reason string"
+
+REQUIRED_COLUMNS = {
+    METRIC_SAMPLES: ("ts", "group_name", "metric"),
+    STORED_ROLLUPS: ("from_ts", "to_ts", "group_name", "cnt"),
+}
+"""What is never null in a table that has one of these schemas, with or without further columns."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tallytide.files import Folder
+from tallytide.schemas import REQUIRED_COLUMNS
 from tallytide.sources.tables import ByDay, CatalogTable, JdbcTable, ParquetFolder, Table
 from tallytide.sources.versioned import VersionedFolder, is_versioned
 
@@ -24,7 +25,11 @@ def open_table(
         url, _, name = address.rpartition("#")
         if not url:
             raise ValueError("name a database table as jdbc:URL#NAME")
-        return JdbcTable(spark, url, name, schema, _jdbc_options(spark), by_day and by_day.column)
+        required = next((names for part, names in REQUIRED_COLUMNS.items() if part in schema), ())
+        split_by = by_day and by_day.column
+        return JdbcTable(
+            spark, url, name, schema, _jdbc_options(spark), split_by, required=required
+        )
     if kind == "catalog":
         exists = spark.catalog.tableExists(rest)
         if by_day and exists and by_day.name not in spark.table(rest).columns:

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallytide import schemas
+from tallytide.sources.addresses import open_source
+from tallytide.sources.tables import ByDay, Table
+from tallytide.sources.versioned import VersionedFolder, is_versioned
 
 TABLES = {
     "metric_samples": schemas.METRIC_SAMPLES,
     "metric_uploads": schemas.METRIC_UPLOADS,
     "report_requests": schemas.REPORT_REQUESTS,
     "source_facts": schemas.FACTS,
+    "fact_arrivals": schemas.FACT_ARRIVALS,
     "api_sources": schemas.API_SOURCES,
     "api_responses": schemas.API_RESPONSES,
     "rollup_requests": schemas.ROLLUP_REQUESTS,
@@ -21,8 +25,16 @@ BYTES_PER_CORE_AND_BATCH = 256 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a standard table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a standard table with its declared schema; of a versioned one, the current version."""
+    path = f"{data_dir}/{name}.parquet"
+    if is_versioned(spark, path):
+        return VersionedFolder(spark, path, TABLES[name]).read()
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
+def standard_table(spark: SparkSession, data_dir: str, name: str, by_day: ByDay) -> Table:
+    """Open a standard table for jobs that skip days if it is divided by day."""
+    return open_source(spark, f"{data_dir}/{name}.parquet", TABLES[name], by_day)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -36,6 +48,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a standard table as a stream."""
+    _refuse_versioned(spark, f"{data_dir}/{name}.parquet")
     # A stream cannot name a single file. A pattern can, and matches a folder just as well.
     return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])
 
@@ -47,7 +60,13 @@ def stream_folder(
 
     A backlog is worked off in batches of bounded size, by default in proportion to the cluster.
     """
+    _refuse_versioned(spark, path)
     if max_batch_bytes is None:
         max_batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(str(path))
+
+
+def _refuse_versioned(spark: SparkSession, path: str) -> None:
+    if is_versioned(spark, path):
+        raise ValueError(f"{path} is versioned, and a stream cannot take back replaced rows")

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StructType, TimestampType
+from pyspark.sql.types import DataType, LongType, StringType, StructType, TimestampType
 
 from tallytide.files import Folder
 from tallytide.functions import times
+from tallytide.operators.constraints import MAX_NAME_LENGTH
 from tallytide.operators.filters import Bound, filter_period, is_dated
 from tallytide.operators.joins import without_keys
 
@@ -161,7 +162,8 @@ class JdbcTable(Table):
     """A table in a relational database, read and written over at most `connections` connections.
 
     `options` go to Spark's JDBC source as they are; credentials belong there. With `split_by`, a
-    numeric or timestamp column, a read is divided into ranges of that column.
+    numeric or timestamp column, a read is divided into ranges of that column. A table that is
+    created here declares its `required` columns NOT NULL, and the names among them VARCHAR(200).
     """
 
     def __init__(
@@ -173,8 +175,10 @@ class JdbcTable(Table):
         options: Mapping[str, str] | None = None,
         split_by: str | None = None,
         connections: int = 8,
+        required: Collection[str] = (),
     ):
         super().__init__(spark, schema)
+        self.required = required
         self.name = name
         self.split_by = split_by
         self._options = {
@@ -187,12 +191,21 @@ class JdbcTable(Table):
         }
 
     def create(self) -> None:
-        self._jdbc_writer(self._no_rows()).mode("ignore").save()
+        declared, names = StructType(), []
+        for field in self.schema:
+            declared.add(field.name, field.dataType, nullable=field.name not in self.required)
+            if field.name in self.required and field.dataType == StringType():
+                names.append(f"{field.name} VARCHAR({MAX_NAME_LENGTH})")
+        types = {"createTableColumnTypes": ", ".join(names)} if names else {}
+        empty = self.spark.createDataFrame([], declared).limit(0)
+        empty.write.format("jdbc").options(**types | self._options).mode("ignore").save()
 
     def append(self, rows: DataFrame) -> None:
+        self.create()
         self._jdbc_writer(rows).mode("append").save()
 
     def replace(self, rows: DataFrame) -> None:
+        self.create()
         # Truncating keeps the table's own constraints, indexes and grants.
         self._jdbc_writer(rows).option("truncate", "true").mode("overwrite").save()
 

@@ -3,6 +3,9 @@
 Spark cannot overwrite files that it is reading, and an overwrite that stops halfway loses rows.
 So every change is written to a new subfolder, and takes effect only when a small numbered
 manifest appears that lists which subfolders hold each day. A table has one writer at a time.
+
+The subfolders lie under `_changes`, which plain Parquet readers skip: they cannot tell current
+files from replaced ones.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallytide.files import Folder, OwnFolder
+from tallytide.files import Folder, OwnFile, OwnFolder
 from tallytide.operators.joins import without_keys
 from tallytide.sources.tables import ByDay, Table
 
@@ -23,6 +26,8 @@ KEPT_VERSIONS = 20
 """For this many further changes, replaced files stay on storage for readers still using them."""
 
 _WHOLE_TABLE = "all"
+_CHANGES = "_changes"
+_MANIFESTS = "_versions/*.json"
 
 
 class Stamp(NamedTuple):
@@ -43,13 +48,25 @@ class _Manifest:
     def holds(self, stamp: Stamp | None) -> bool:
         return stamp is not None and self.stamps.get(stamp.writer, -1) >= stamp.number
 
+    def scattered_days(self) -> set[str]:
+        return {day for day, folders in self.days.items() if len(folders) > 1}
+
 
 def is_versioned(spark: SparkSession, path: str) -> bool:
-    return Folder(spark, path).exists(_manifest_name(1))
+    return Folder(spark, path).last_name(_MANIFESTS) is not None
+
+
+def _manifest_name(version: int) -> str:
+    return f"_versions/{version:012}.json"
+
 
+def _read_manifest(folder: Folder, version: int) -> _Manifest:
+    return _Manifest(**json.loads(folder.read_text(_manifest_name(version))))
 
-def _manifest_name(version: int | str) -> str:
-    return f"_versions/{version}.json"
+
+def _newest_manifest(folder: Folder) -> _Manifest:
+    name = folder.last_name(_MANIFESTS)
+    return _read_manifest(folder, int(name.removesuffix(".json"))) if name else _Manifest()
 
 
 class VersionedFolder(Table):
@@ -62,11 +79,17 @@ class VersionedFolder(Table):
         super().__init__(spark, schema, by_day)
         self.path = str(path)
         self._folder = Folder(spark, path)
-        self._version = self._folder.count(_manifest_name("*"))
-        self._last_used: dict[OwnFolder, int] = {}
-        if self._version:
-            layout = self._manifest().by_day
-            self.by_day = layout and ByDay(**layout)
+        self._own_manifests: list[OwnFile] = []
+        self._last_used: dict[OwnFolder, dict[str, int]] = {}
+        if (manifest := self._manifest()).version:
+            self.by_day = manifest.by_day and ByDay(**manifest.by_day)
+
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> VersionedFolder:
+        """Open a folder with the schema that it was written with."""
+        if not (schema := _newest_manifest(Folder(spark, path)).schema):
+            raise FileNotFoundError(f"{path} is no versioned folder")
+        return cls(spark, path, schema)
 
     def create(self) -> None:
         manifest = self._manifest()
@@ -77,6 +100,10 @@ class VersionedFolder(Table):
         """Whether the change with this stamp has been applied."""
         return self._manifest().holds(stamp)
 
+    def last_number(self, writer: str) -> int | None:
+        """The number in this writer's newest stamp."""
+        return self._manifest().stamps.get(writer)
+
     def days(self) -> set[str]:
         """The days that have been written, including those written without rows."""
         return set(self._manifest().days)
@@ -126,34 +153,67 @@ class VersionedFolder(Table):
             days = self._stored_days_of(changes)
             self.replace_days(days, combine(self.read_days(days), changes), stamp)
 
-    def compact(self) -> None:
-        """Rewrite the days that many appends have scattered over several subfolders."""
-        scattered = [day for day, folders in self._manifest().days.items() if len(folders) > 1]
-        if scattered:
-            self.replace_days(scattered, self.read_days(scattered))
+    def read_combined(self, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The table as `compact(combine)` would leave it."""
+        manifest = self._manifest()
+        scattered = manifest.scattered_days()
+        settled = self._conform(self._scan(manifest.days.keys() - scattered, manifest))
+        if not scattered:
+            return settled
+        return settled.union(self._conform(combine(self._conform(self._scan(scattered, manifest)))))
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite, through `combine`, the days that appends have scattered over subfolders."""
+        if scattered := self._manifest().scattered_days():
+            self.replace_days(scattered, combine(self.read_days(scattered)))
+
+    def unused_paths(self, kept_versions: int = KEPT_VERSIONS) -> list[str]:
+        """What earlier runs have left behind and no recent version needs, for the owner to delete.
+
+        A job itself removes only what it wrote in the same run. A change under way is not listed.
+        """
+        newest = self._manifest().version
+        versions = [int(name.removesuffix(".json")) for name in self._folder.names(_MANIFESTS)]
+        old = {version for version in versions if version < newest - kept_versions}
+        used = {
+            part
+            for version in set(versions) - old
+            for part in self._parts(_read_manifest(self._folder, version))
+        }
+        unused = [_manifest_name(version) for version in old]
+        for name in self._folder.names(f"{_CHANGES}/change=*"):
+            folder = f"{_CHANGES}/{name}"
+            if int(name.removeprefix("change=").partition("-")[0]) <= newest:
+                parts = {self._part(folder, day) for day in self._days_in(folder)}
+                unused += parts - used if parts & used else [folder]
+        return [self._folder / name for name in sorted(unused)]
 
     def _stored_days_of(self, rows: DataFrame) -> set[str]:
         stored = self.days()
         return stored & self.days_of(rows) if stored else stored
 
-    def _scan(self, days: Collection[str] | None = None) -> DataFrame:
-        paths = [
-            self._folder / (f"{folder}/{self.by_day.name}={day}" if self.by_day else folder)
-            for day, folders in self._manifest().days.items()
+    def _scan(
+        self, days: Collection[str] | None = None, manifest: _Manifest | None = None
+    ) -> DataFrame:
+        paths = [self._folder / part for part in self._parts(manifest or self._manifest(), days)]
+        if not paths:
+            return self._no_rows()
+        reader = self.spark.read.schema(self._stored_schema())
+        return reader.option("basePath", self._folder / _CHANGES).parquet(*paths)
+
+    def _parts(self, manifest: _Manifest, days: Collection[str] | None = None) -> list[str]:
+        return [
+            self._part(folder, day)
+            for day, folders in manifest.days.items()
             if days is None or day in days
             for folder in folders
         ]
-        if not paths:
-            return self._no_rows()
-        reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.path)
-        return reader.parquet(*paths)
+
+    def _part(self, folder: str, day: str) -> str:
+        return f"{folder}/{self.by_day.name}={day}" if self.by_day else folder
 
     def _manifest(self) -> _Manifest:
-        while self._folder.exists(_manifest_name(self._version + 1)):
-            self._version += 1
-        if not self._version:
-            return _Manifest()
-        return _Manifest(**json.loads(self._folder.read_text(_manifest_name(self._version))))
+        return _newest_manifest(self._folder)
 
     def _change(self, rows: DataFrame, dropped: Collection[str] | None, stamp: Stamp | None):
         """Write `rows`, then publish them in place of the `dropped` days (None: of everything)."""
@@ -162,38 +222,45 @@ class VersionedFolder(Table):
             return
         if manifest.schema not in (None, self.schema.simpleString()):
             raise ValueError(f"{self.path} has the schema {manifest.schema}")
-        folder = self._folder.create_child(f"change={manifest.version + 1}")
+        folder = self._folder.create_child(f"{_CHANGES}/change={manifest.version + 1}")
         self._writer(rows).mode("append").parquet(folder.path)
 
         manifest.days = {} if dropped is None else manifest.days | {day: [] for day in dropped}
-        for day in self._days_in(folder):
+        written = self._days_in(folder.name)
+        for day in written:
             manifest.days.setdefault(day, []).append(folder.name)
         if stamp:
             manifest.stamps[stamp.writer] = stamp.number
         self._publish(manifest)
 
-        self._last_used[folder] = manifest.version
+        self._last_used[folder] = dict.fromkeys(written, manifest.version)
         self._remove_own_stale_folders(manifest)
 
     def _publish(self, manifest: _Manifest) -> None:
         manifest.version += 1
         manifest.schema = self.schema.simpleString()
         manifest.by_day = self.by_day and asdict(self.by_day)
-        self._folder.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
+        name, text = _manifest_name(manifest.version), json.dumps(asdict(manifest))
+        self._own_manifests.append(self._folder.publish_text(name, text))
+        if len(self._own_manifests) > KEPT_VERSIONS + 1:
+            self._own_manifests.pop(0).remove()
 
-    def _days_in(self, folder: OwnFolder) -> list[str]:
+    def _days_in(self, folder: str) -> list[str]:
         if not self.by_day:
             return [_WHOLE_TABLE]
         prefix = f"{self.by_day.name}="
-        names = self._folder.names(f"{folder.name}/{prefix}*")
-        return [name.removeprefix(prefix) for name in names]
+        return [name.removeprefix(prefix) for name in self._folder.names(f"{folder}/{prefix}*")]
 
     def _remove_own_stale_folders(self, manifest: _Manifest) -> None:
         """Keep a long-running stream from filling the storage with what it has itself replaced."""
-        in_use = {name for folders in manifest.days.values() for name in folders}
-        for folder, version in list(self._last_used.items()):
-            if folder.name in in_use:
-                self._last_used[folder] = manifest.version
-            elif version < manifest.version - KEPT_VERSIONS:
+        for folder, days in list(self._last_used.items()):
+            for day, version in list(days.items()):
+                if folder.name in manifest.days.get(day, ()):
+                    days[day] = manifest.version
+                elif version < manifest.version - KEPT_VERSIONS:
+                    del days[day]
+                    if self.by_day:
+                        folder.remove_part(f"{self.by_day.name}={day}")
+            if not days:
                 folder.remove()
                 del self._last_used[folder]

@@ -19,7 +19,7 @@ def crash_at_commit(number: int):
     def publish_or_crash(*arguments):
         if next(commits) == number:
             raise Crash
-        publish(*arguments)
+        return publish(*arguments)
 
     with patch.object(Folder, "publish_text", publish_or_crash):
         yield

@@ -56,6 +56,7 @@ def build(seed: int) -> dict[str, list[tuple]]:
         "api_responses": [_response(random, number) for number in random.sample(range(999), 400)],
         "rollup_requests": [_rollup_request(random, number) for number in range(60)],
         "stored_rollups": _with_repeats(random, [_stored_rollup(random) for _ in range(250)]),
+        "fact_arrivals": [_arrival(random, number) for number in range(500)],
     }
 
 
@@ -151,6 +152,14 @@ def _fact(random: Random) -> tuple:
     return ts, random.choice(GROUPS), count
 
 
+def _arrival(random: Random, number: int) -> tuple:
+    hour = random.choice(FACT_EDGES) // 3600 * 3600
+    arrived = datetime.fromtimestamp(
+        hour + random.choice([0, 3600, 3610, 7200, 90000]), timezone.utc
+    )
+    return number, arrived - random.choice([0, 1]) * MICROSECOND, *_fact(random)
+
+
 def _bounds(random: Random) -> tuple:
     bounds = sorted([_second(random), _second(random)], reverse=random.random() < 0.1)
     return tuple(None if random.random() < 0.15 else bound for bound in bounds)

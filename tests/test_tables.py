@@ -5,13 +5,16 @@ from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallytide import workspace
 from tallytide.files import Folder
 from tallytide.plans.metric_loads import METRIC_DAYS, scan_metrics
+from tallytide.queries import steps
 from tallytide.schemas import METRIC_SAMPLES
 from tallytide.sources import versioned
 from tallytide.sources.addresses import open_table
+from tallytide.sources.dataset import stream_table
 from tallytide.sources.tables import JdbcTable, ParquetFolder
 from tallytide.sources.versioned import Stamp, VersionedFolder
 from tests.rows import BIG, at, bag, frame
@@ -33,12 +36,10 @@ def samples(spark):
 
 
 @pytest.fixture
-def table(request, spark, configure, tmp_path):
+def table(request, spark, tmp_path):
     """The database lives in memory inside Spark's own process: no server and no port."""
     name = f"t{uuid4().hex}"
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    names = "group_name VARCHAR(200), metric VARCHAR(200)"
-    configure({"spark.tallytide.jdbc.createTableColumnTypes": names})
     addresses = {
         "plain": str(tmp_path / name),
         "versioned": f"versioned:{tmp_path / name}",
@@ -95,6 +96,27 @@ def test_a_database_is_read_in_parallel_ranges(table, samples):
     assert table.read().rdd.getNumPartitions() == 8
 
 
+@pytest.mark.parametrize("table", ["database"], indirect=True)
+@pytest.mark.parametrize(
+    ("column", "value", "complaint"),
+    [("ts", None, "NULL value"), ("metric", "x" * 201, "truncation")],
+)
+def test_a_created_database_table_has_its_constraints(table, samples, column, value, complaint):
+    with pytest.raises(Exception, match=complaint):
+        table.append(samples.withColumn(column, F.lit(value)))
+    assert table.read().isEmpty()
+
+
+def test_replaced_rows_never_come_back(spark, samples, tmp_path):
+    table = VersionedFolder(spark, tmp_path / "metric_samples.parquet", METRIC_SAMPLES, METRIC_DAYS)
+    for rows in (samples, samples, samples.where("value = 3")):
+        table.replace(rows)
+    assert bag(steps.distinct_keys(spark, str(tmp_path))) == bag([("узел", "cpu")])
+    assert spark.read.schema(METRIC_SAMPLES).parquet(table.path).isEmpty()
+    with pytest.raises(ValueError, match="versioned"):
+        stream_table(spark, str(tmp_path), "metric_samples")
+
+
 def test_an_existing_table_keeps_its_layout(spark, table, samples, tmp_path):
     ParquetFolder(spark, tmp_path / "flat", METRIC_SAMPLES).append(samples)
     VersionedFolder(spark, tmp_path / "whole", METRIC_SAMPLES).append(samples)
@@ -138,11 +160,32 @@ def test_a_run_clears_away_only_what_it_wrote_and_replaced(spark, table, samples
     later_run = VersionedFolder(spark, table.path, METRIC_SAMPLES, METRIC_DAYS)
     for _ in range(4):
         later_run.replace(samples)
-    left = sorted(folder.name.split("-")[0] for folder in Path(table.path).glob("change=*"))
+    left = sorted(
+        folder.name.split("-")[0] for folder in Path(table.path).glob("_changes/change=*")
+    )
     assert left == ["change=1", "change=4", "change=5"]
     assert bag(table.read()) == bag(SAMPLES)
 
 
+def test_replaced_days_and_old_manifests_are_freed_or_listed(spark, table, samples, monkeypatch):
+    def files_outside(paths):
+        files = [*Path(table.path).rglob("*.parquet"), *Path(table.path).rglob("*.json")]
+        return sorted(file.suffix for file in files if not any(map(file.is_relative_to, paths)))
+
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 0)
+    needed, last_day = [".json", *[".parquet"] * 3], samples.where("value = 4")
+    table.replace(samples)
+    table.replace_days(["2025-01-02"], last_day)
+    assert files_outside([]) == needed
+
+    later_run = VersionedFolder.existing(spark, table.path)
+    later_run.replace_days(["2024-12-31", "2025-01-02"], samples.where("value >= 4"))
+    assert len(files_outside([])) == len(needed) + 3
+    assert files_outside(later_run.unused_paths(kept_versions=0)) == needed
+    assert later_run.unused_paths(kept_versions=1) == []
+    assert bag(table.read()) == bag(SAMPLES)
+
+
 def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.publish_text("1.json", "first")
