@@ -1,13 +1,14 @@
 """Fetching facts from web sources. Every request is a row, and executors make the requests.
 
 A source answers `GET <url>?from_ge=<epoch seconds>&to_lt=<epoch seconds>` with a JSON array of
-the facts in that half-open range.
+the facts in that half-open range. A bound that is left out is open.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
@@ -24,10 +25,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallytide.functions.payloads import is_json, is_success
+from tallytide.functions.times import EPOCH_LIMIT
 from tallytide.operators.decoding import explode_records, fact_records
+from tallytide.operators.filters import filter_period
 from tallytide.workspace import pin
 
 DEFAULT_TIMEOUT_MS = 1000
+CONNECTIONS_PER_CORE = 16
+PARTS_PER_OVERSIZED_SLICE = 16
 
 Fetch = Callable[[str, float], tuple[int, Iterable[bytes]]]
 """Takes an address and a timeout in seconds. Returns status and body chunks, or raises OSError."""
@@ -42,7 +47,7 @@ _ANSWER = pa.schema(
 )
 
 _CHUNK_BYTES = 2**20
-_PARTS_PER_OVERSIZED_SLICE = 16
+_LONGEST_BODY = 2**28
 
 
 def http_get(url: str, timeout: float) -> tuple[int, Iterator[bytes]]:
@@ -57,12 +62,13 @@ def http_get(url: str, timeout: float) -> tuple[int, Iterator[bytes]]:
     return answer.status, _chunks(answer)
 
 
-def slice_url(url: str, from_ge: int, to_lt: int) -> str:
+def slice_url(url: str, from_ge: int | None, to_lt: int | None) -> str:
     """The address that asks a source for one slice."""
     parts = urlsplit(url)
     bounds = {"from_ge": from_ge, "to_lt": to_lt}
     query = [pair for pair in parse_qsl(parts.query, True) if pair[0] not in bounds]
-    return parts._replace(query=urlencode([*query, *bounds.items()])).geturl()
+    query += [(name, bound) for name, bound in bounds.items() if bound is not None]
+    return parts._replace(query=urlencode(query)).geturl()
 
 
 @dataclass(frozen=True)
@@ -70,8 +76,9 @@ class WebClient:
     """How sources are asked. `fetch` is the place to add authentication or another transport.
 
     A request without an answer, or with status 429 or 5xx, is made up to `attempts` times. At most
-    `connections` requests are under way at once, by default one per core of the cluster. A body
-    longer than `max_answer_bytes` is abandoned, unless its slice is too short to be divided.
+    `connections` requests are under way at once, by default 16 per core of the cluster. A body
+    longer than `max_answer_bytes` is abandoned, unless its slice is too short to be divided. One of
+    more than 256 MiB counts as no answer.
     """
 
     fetch: Fetch = http_get
@@ -83,28 +90,45 @@ class WebClient:
 
     def tasks(self, spark: SparkSession) -> int:
         """The number of tasks that make requests."""
-        return self.connections or spark.sparkContext.defaultParallelism
+        cores = spark.sparkContext.defaultParallelism
+        return min(self.connections or cores, cores)
 
-    def ask(self, requests: DataFrame) -> DataFrame:
+    def ask(self, requests: DataFrame, tasks: int | None = None) -> DataFrame:
         """Add fetched_at, http_status, elapsed_ms and body to rows of url, from_ge and to_lt.
 
         A request that gets no answer has a null status, and an abandoned answer a null body. Every
         evaluation of the result asks again, so store it before using it twice.
         """
-        tasks = self.tasks(requests.sparkSession)
+        tasks = tasks or self.tasks(requests.sparkSession)
+        threads = self.connections // tasks if self.connections else CONNECTIONS_PER_CORE
         schema = StructType([*requests.schema, *from_arrow_schema(_ANSWER)])
-        return requests.repartition(tasks, "url", "from_ge").mapInArrow(self._ask_each, schema)
-
-    def _ask_each(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Answers are handed on one by one, so that a task never holds more than one body.
-        for batch in batches:
-            for index, request in enumerate(batch.select(["url", "from_ge", "to_lt"]).to_pylist()):
-                answer = pa.RecordBatch.from_pylist([self._ask_one(**request)], _ANSWER)
-                columns = batch.slice(index, 1).columns + answer.columns
-                yield pa.record_batch(columns, names=batch.schema.names + _ANSWER.names)
-
-    def _ask_one(self, url: str, from_ge: int, to_lt: int) -> dict:
-        limit = self.max_answer_bytes if to_lt - from_ge > 1 else None
+        dealt = requests.repartition(tasks, "url", "from_ge")
+        return dealt.mapInArrow(lambda batches: self._ask_each(batches, threads), schema)
+
+    def _ask_each(self, batches: Iterator[pa.RecordBatch], threads: int) -> Iterator[
+        pa.RecordBatch
+    ]:
+        # Answers are handed on as they come, so that a task holds at most one body per thread.
+        with ThreadPoolExecutor(threads) as pool:
+            under_way = set()
+            for batch in batches:
+                for index in range(len(batch)):
+                    under_way.add(pool.submit(self._answered, batch.slice(index, 1)))
+                    if len(under_way) >= threads:
+                        done, under_way = wait(under_way, return_when=FIRST_COMPLETED)
+                        yield from (answer.result() for answer in done)
+            yield from (answer.result() for answer in under_way)
+
+    def _answered(self, request: pa.RecordBatch) -> pa.RecordBatch:
+        (asked,) = request.select(["url", "from_ge", "to_lt"]).to_pylist()
+        answer = pa.RecordBatch.from_pylist([self._ask_one(**asked)], _ANSWER)
+        return pa.record_batch(
+            request.columns + answer.columns, request.schema.names + _ANSWER.names
+        )
+
+    def _ask_one(self, url: str, from_ge: int | None, to_lt: int | None) -> dict:
+        seconds = (EPOCH_LIMIT if to_lt is None else to_lt) - (from_ge or 0)
+        limit = self.max_answer_bytes if seconds > 1 else None
         for attempt in range(max(self.attempts, 1)):
             time.sleep(self.retry_pause_ms / 1000 * (2**attempt - 1))
             fetched_at, started = datetime.now(timezone.utc), time.monotonic()
@@ -119,10 +143,18 @@ class WebClient:
         return dict(zip(_ANSWER.names, (fetched_at, status, elapsed_ms, body)))
 
 
-def time_slices(spark: SparkSession, from_ts: int, to_ts: int, slice_seconds: int) -> DataFrame:
-    """Consecutive [from_ge, to_lt) that tile a period; the last one ends with the period."""
+def time_slices(
+    spark: SparkSession, from_ts: int | None, to_ts: int | None, slice_seconds: int
+) -> DataFrame:
+    """Consecutive [from_ge, to_lt) that tile a period; the last one ends with the period.
+
+    A period with an open side is a single slice.
+    """
     if slice_seconds <= 0:
         raise ValueError("slice_seconds must be positive")
+    if from_ts is None or to_ts is None:
+        bounds = [F.lit(bound).cast("bigint") for bound in (from_ts, to_ts)]
+        return spark.range(1).select(bounds).toDF("from_ge", "to_lt")
     starts = spark.range(from_ts, to_ts, slice_seconds).toDF("from_ge")
     return starts.withColumn("to_lt", F.least(F.col("from_ge") + slice_seconds, F.lit(to_ts)))
 
@@ -130,8 +162,8 @@ def time_slices(spark: SparkSession, from_ts: int, to_ts: int, slice_seconds: in
 def read_api(
     spark: SparkSession,
     url: str,
-    from_ts: int,
-    to_ts: int,
+    from_ts: int | None,
+    to_ts: int | None,
     slice_seconds: int = 3600,
     client: WebClient = WebClient(),
 ) -> DataFrame:
@@ -140,6 +172,9 @@ def read_api(
     The facts are fetched once and kept on shared storage. A slice whose answer is too large is
     fetched again in parts. A timeout, a status outside 200-299 or invalid JSON fails the read,
     because a missing slice would falsify every sum. Valid JSON that is no array holds no facts.
+
+    A bound of None is open. A fact counts only in the answer that was asked for its second, so the
+    facts do not depend on how the period is cut, even if the source overshoots its bounds.
     """
     slices = time_slices(spark, from_ts, to_ts, slice_seconds)
     requests = slices.withColumn("slice", F.struct("from_ge", "to_lt"))
@@ -150,14 +185,14 @@ def read_api(
         rows = explode_records(answers, _facts_or_failure(), keep_empty=True)
         fetched.append(pin(rows.drop("url", *_ANSWER.names)))
         requests = _divided(fetched[-1].where("abandoned").select(requests.columns))
-    facts = reduce(DataFrame.union, fetched).where(F.col("element_index").isNotNull())
+    facts = filter_period(reduce(DataFrame.union, fetched), F.col("from_ge"), F.col("to_lt"))
     return facts.select("slice.*", "ts", "group_name", "cnt")
 
 
 def _facts_or_failure() -> Column:
     """An answer's facts; null if it was abandoned as too large."""
     failure = F.format_string(
-        "no usable answer for the slice [%d, %d): %s",
+        "no usable answer for the slice [%s, %s): %s",
         "from_ge",
         "to_lt",
         F.when(F.col("http_status").isNull(), "timeout or no connection")
@@ -169,13 +204,15 @@ def _facts_or_failure() -> Column:
 
 
 def _divided(requests: DataFrame) -> DataFrame:
-    start, end, step = F.col("from_ge"), F.col("to_lt"), F.col("step")
-    return (
-        requests.withColumn("step", F.ceil((end - start) / _PARTS_PER_OVERSIZED_SLICE))
-        .withColumn("from_ge", F.explode(F.sequence(start, end - 1, step)))
-        .withColumn("to_lt", F.least(start + step, end))
-        .drop("step")
-    )
+    """Cut each slice into parts. The outer ones keep its bounds, open or not."""
+    start, end = F.coalesce("from_ge", F.lit(0)), F.coalesce("to_lt", F.lit(EPOCH_LIMIT))
+    step, cut = F.ceil((end - start) / PARTS_PER_OVERSIZED_SLICE), F.col("cut")
+    bounds = {
+        "from_ge": F.when(cut > start, cut).otherwise(F.col("from_ge")),
+        "to_lt": F.when(cut + step < end, cut + step).otherwise(F.col("to_lt")),
+    }
+    parts = requests.withColumn("cut", F.explode(F.sequence(start, end - 1, step)))
+    return parts.withColumns(bounds).drop("cut")
 
 
 def _chunks(answer: BinaryIO) -> Iterator[bytes]:
@@ -190,4 +227,6 @@ def _text(chunks: Iterable[bytes], limit: int | None) -> str | None:
         body += chunk
         if limit is not None and len(body) > limit:
             return None
+        if len(body) > _LONGEST_BODY:
+            raise OSError("the answer is too long to hold")
     return body.decode("utf-8-sig", errors="replace")

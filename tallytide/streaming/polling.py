@@ -3,89 +3,121 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallytide.functions.payloads import is_good_answer
+from tallytide.functions.payloads import is_good_answer, is_success
 from tallytide.sources.tables import Table
-from tallytide.sources.versioned import VersionedFolder
-from tallytide.sources.web_api import WebClient
+from tallytide.sources.versioned import Stamp, VersionedFolder
+from tallytide.sources.web_api import PARTS_PER_OVERSIZED_SLICE, WebClient
 from tallytide.streaming.jobs import POLL_INTERVAL, triggered
 from tallytide.workspace import pinned, scratch_folder
 
 log = logging.getLogger(__name__)
 
-_CURSORS = "source_id bigint, url string, to_ts bigint, from_ge bigint"
+_CURSORS = "source_id bigint, url string, to_ts bigint, from_ge bigint, span bigint"
+_WRITER = "poller"
 
 
 class Poller:
     """Asks every source for the slice after its last good answer, and appends what comes back.
 
-    Answers land whole. Failures land too, and their slice is asked for again, so that an outage
-    leaves no gap. A slice never reaches into the future or past the source's own period; a source
-    without a start begins one slice before the present. The landed answers are the only lasting
-    state: a new poller on the same table goes on where the last one stopped.
+    Failures land too, and their slice is asked for again, so that an outage leaves no gap. An
+    answer too large for the client lands without its body, and that source is asked for shorter
+    slices. A slice never reaches into the future or past the source's own period; a source without
+    a start begins one slice before the present.
+
+    Each source's cursor is kept in `folder`, where a new poller goes on from. Of the landed answers
+    it reads only those that a crash left behind the cursors.
     """
 
     def __init__(
         self,
         sources: DataFrame,
         landing: Table,
+        folder: str,
         client: WebClient = WebClient(),
         slice_seconds: int = 3600,
         clock: Callable[[], float] = time.time,
     ):
         self.spark = sources.sparkSession
         self.landing = landing
-        self.client = replace(client, max_answer_bytes=None)
+        self.client = client
         self.slice_seconds = slice_seconds
         self.clock = clock
-        self._scratch = scratch_folder(self.spark, "poller")
-        self._cursors = VersionedFolder(self.spark, self._scratch / "cursors", _CURSORS)
-        self._last_id = 0
+        self.cursors = VersionedFolder(self.spark, f"{folder}/cursors", _CURSORS)
+        self._last_id = self.cursors.last_number(_WRITER) or 0
         self._resume(sources.where(F.col("url").isNotNull()))
 
-    def start(self, every: timedelta = POLL_INTERVAL) -> StreamingQuery:
+    def start(self, every: timedelta = POLL_INTERVAL, polls: float = math.inf) -> StreamingQuery:
         """Poll at the given interval until the returned query is stopped. Polls never overlap."""
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        writer = ticks.writeStream.option("checkpointLocation", self._scratch / "checkpoint")
-        return triggered(writer.foreachBatch(lambda tick, number: self.poll()), every).start()
+        writer = ticks.writeStream.foreachBatch(
+            lambda _, tick: self.poll() if tick < polls else None
+        )
+        checkpoint = scratch_folder(self.spark, "ticks").path
+        return triggered(writer.option("checkpointLocation", checkpoint), every).start()
+
+    def run(self, polls: int, every: timedelta = POLL_INTERVAL) -> None:
+        """Poll so many times at the given interval, and then stop."""
+        query = self.start(every, polls)
+        try:
+            while not query.awaitTermination(0.05):
+                if query.lastProgress and query.lastProgress["batchId"] + 1 >= polls:
+                    break
+        finally:
+            query.stop()
 
     def poll(self) -> None:
         """Ask every source that is due, once and in parallel."""
-        cursors = self._cursors.read()
-        end = F.least(F.col("from_ge") + self.slice_seconds, "to_ts", F.lit(int(self.clock())))
+        now = int(self.clock())
+        cursors = self.cursors.read().fillna({"from_ge": max(now - self.slice_seconds, 0)})
+        span = F.least("span", F.lit(self.slice_seconds))
+        end = F.least(F.try_add("from_ge", span), "to_ts", F.lit(now))
         requests = cursors.withColumn("to_lt", end).where("from_ge < to_lt")
         # The fetching tasks take turns at the new ids, which keeps them unique and close together.
-        in_task = F.monotonically_increasing_id() % 2**33
-        client = replace(self.client, connections=self.client.tasks(self.spark))
-        new_id = in_task * client.connections + F.spark_partition_id() + self._last_id + 1
-        with pinned(client.ask(requests).withColumn("response_id", new_id)) as answers:
+        tasks, in_task = self.client.tasks(self.spark), F.monotonically_increasing_id() % 2**33
+        new_id = in_task * tasks + F.spark_partition_id() + self._last_id + 1
+        with pinned(self.client.ask(requests, tasks).withColumn("response_id", new_id)) as answers:
             count, last_id = answers.agg(F.count("*"), F.max("response_id")).first()
             if count:
                 self._last_id = last_id
                 self.landing.append(answers)
-                self._cursors.replace(_advanced(cursors, answers))
+                self.cursors.replace(_advanced(cursors, answers), Stamp(_WRITER, last_id))
         log.info("landed %d answers", count)
 
     def _resume(self, sources: DataFrame) -> None:
         self.landing.create()
-        landed = self.landing.read()
-        self._last_id = landed.agg(F.max("response_id")).first()[0] or 0
-        cursors = _advanced(sources.withColumnRenamed("from_ts", "from_ge"), landed)
-        recent = int(self.clock()) - self.slice_seconds
-        self._cursors.replace(cursors.withColumn("from_ge", F.coalesce("from_ge", F.lit(recent))))
+        # A source that is no longer listed loses its address but keeps its place.
+        cursors = sources.join(self.cursors.read().drop("url", "to_ts"), "source_id", "full")
+        cursors = cursors.withColumn("from_ge", F.greatest("from_ts", "from_ge"))
+        unseen = self.landing.read().where(F.col("response_id") > self._last_id)
+        if last_id := unseen.agg(F.max("response_id")).first()[0]:
+            self._last_id = last_id
+            self.cursors.replace(_advanced(cursors, unseen), Stamp(_WRITER, last_id))
+        else:
+            self.cursors.replace(cursors)
 
 
 def _advanced(cursors: DataFrame, answers: DataFrame) -> DataFrame:
-    """Move each cursor to the end of a good answer, or to the start of a failed one."""
+    """Move each cursor to the end of a good answer, or to the start of a failed one.
+
+    `span` limits a source's slices after an abandoned answer, and doubles with every step forward.
+    """
     reached = F.when(is_good_answer(), F.col("to_lt")).otherwise(F.col("from_ge"))
-    progress = answers.groupBy("source_id").agg(F.max(reached).alias("reached"))
-    moved = cursors.join(progress, "source_id", "left")
-    return moved.withColumn("from_ge", F.greatest("from_ge", "reached")).drop("reached")
+    too_long = F.when(is_success() & F.col("body").isNull(), F.try_subtract("to_lt", "from_ge"))
+    progress = answers.groupBy("source_id").agg(
+        F.max(reached).alias("reached"), F.min(F.when(too_long > 0, too_long)).alias("too_long")
+    )
+    regrown = F.try_multiply("span", F.when(F.col("reached") > F.col("from_ge"), 2).otherwise(1))
+    moved = {
+        "from_ge": F.greatest("from_ge", "reached"),
+        "span": F.coalesce(F.ceil(F.col("too_long") / PARTS_PER_OVERSIZED_SLICE), regrown),
+    }
+    return cursors.join(progress, "source_id", "left").withColumns(moved)

@@ -4,6 +4,7 @@ import io
 import json
 import time
 from datetime import timedelta
+from functools import partial
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
@@ -17,6 +18,7 @@ from tallytide.sources.tables import ParquetFolder
 from tallytide.sources.web_api import WebClient, read_api
 from tallytide.streaming.polling import Poller
 from tallytide.streaming.rollups import ResponseRollups
+from tests.crashing import Crash, crash_at_commit
 from tests.rows import BIG, bag, frame, tuples
 
 URL = "https://facts.invalid/counts"
@@ -34,9 +36,10 @@ def document(facts, **layout):
     return json.dumps([dict(zip(("ts", "group_name", "cnt"), fact)) for fact in facts], **layout)
 
 
-def serve(url, timeout):
+def serve(url, timeout, overshoot=0):
     asked = {name: int(bound) for name, bound in parse_qsl(urlsplit(url).query)}
-    facts = [fact for fact in FACTS if asked["from_ge"] <= fact[0] < asked["to_lt"]]
+    start, end = asked.get("from_ge", -BIG) - overshoot, asked.get("to_lt", BIG) + overshoot
+    facts = [fact for fact in FACTS if start <= fact[0] < end]
     return 200, [bytes([byte]) for byte in document(facts, ensure_ascii=False).encode()]
 
 
@@ -53,6 +56,23 @@ def test_slices_of_any_length_and_size_return_exactly_the_period(spark, length,
     )
 
 
+@pytest.mark.parametrize(("length", "max_bytes"), [(1, None), (10, None), (1000, 9)])
+def test_a_source_that_overshoots_its_bounds_doubles_nothing(spark, length, max_bytes):
+    client = WebClient(partial(serve, overshoot=1), max_answer_bytes=max_bytes)
+    assert bag(read_api(spark, URL, 10, 35, length, client).drop("from_ge", "to_lt")) == bag(
+        FACTS[1:5]
+    )
+
+
+@pytest.mark.parametrize(
+    ("period", "facts", "max_bytes"),
+    [((None, 20), FACTS[:4], 90), ((20, None), FACTS[4:], None), ((None, None), FACTS, 200)],
+)
+def test_a_missing_bound_is_open(spark, period, facts, max_bytes):
+    found = read_api(spark, URL, *period, client=WebClient(serve, max_answer_bytes=max_bytes))
+    assert bag(found) == bag((*period, *fact) for fact in facts)
+
+
 def test_a_reversed_period_asks_for_nothing(spark):
     assert read_api(spark, URL, 35, 10, client=WebClient(time_out)).isEmpty()
 
@@ -123,7 +143,7 @@ def landing(spark, tmp_path):
     return ParquetFolder(spark, tmp_path / "landing", schemas.API_RESPONSES)
 
 
-def test_polls_resume_retry_and_respect_every_limit(spark, landing):
+def test_polls_resume_retry_and_respect_every_limit(spark, landing, tmp_path):
     sources = [
         (1, "open", URL, 0, None),
         (2, "ends", URL, 5, 18),
@@ -132,8 +152,8 @@ def test_polls_resume_retry_and_respect_every_limit(spark, landing):
         (5, "no address", None, 0, None),
     ]
     sources = frame(spark, sources, schemas.API_SOURCES)
-    Poller(sources, landing, WebClient(time_out), 10, lambda: 100).poll()
-    resumed = Poller(sources, landing, WebClient(serve), 10, lambda: 104)
+    Poller(sources, landing, tmp_path, WebClient(time_out), 10, lambda: 100).poll()
+    resumed = Poller(sources, landing, tmp_path, WebClient(serve), 10, lambda: 104)
     resumed.poll()
     resumed.poll()
 
@@ -146,13 +166,50 @@ def test_polls_resume_retry_and_respect_every_limit(spark, landing):
     ]
 
 
+def test_a_poller_resumes_from_its_cursors_and_after_a_crash(spark, landing, tmp_path):
+    def poller(table):
+        sources = frame(spark, [(1, "one", URL, 0, None)], schemas.API_SOURCES)
+        return Poller(sources, table, tmp_path, WebClient(serve), 10)
+
+    first = poller(landing)
+    first.poll()
+    with pytest.raises(Crash), crash_at_commit(1):
+        first.poll()
+    poller(landing).poll()
+    assert bag(landing.read().select("from_ge")) == bag([(0,), (10,), (20,)])
+
+    elsewhere = ParquetFolder(spark, tmp_path / "elsewhere", schemas.API_RESPONSES)
+    poller(elsewhere).poll()
+    assert tuples(elsewhere.read().select("from_ge")) == [(30,)]
+
+
+def test_a_source_whose_answer_is_too_large_is_asked_for_less(spark, landing, tmp_path):
+    sources = frame(spark, [(1, "one", URL, 8, None)], schemas.API_SOURCES)
+    poller = Poller(sources, landing, tmp_path, WebClient(serve, max_answer_bytes=100), 32)
+    for _ in range(3):
+        poller.poll()
+    assert bag(landing.read().selectExpr("from_ge", "to_lt", "body IS NULL")) == bag(
+        [(8, 40, True), (8, 10, False), (10, 14, False)]
+    )
+
+
+def test_sixty_dead_sources_time_out_within_one_interval(spark, landing, tmp_path):
+    def hang(url, timeout):
+        time.sleep(timeout)
+        raise TimeoutError
+
+    sources = frame(
+        spark, [(n, "dead", f"{URL}/{n}", 0, None) for n in range(60)], schemas.API_SOURCES
+    )
+    Poller(sources, landing, tmp_path, WebClient(hang)).poll()
+    asked, waits = zip(*tuples(landing.read().select("fetched_at", "elapsed_ms")))
+    assert len(asked) == 60 and min(waits) >= 1000
+    assert max(asked) - min(asked) < timedelta(seconds=6)
+
+
 def test_a_running_poller_feeds_the_rollup_stream(spark, landing, tmp_path):
     sources = frame(spark, [(1, "one", URL, 0, 19)], schemas.API_SOURCES)
-    polling = Poller(sources, landing, WebClient(serve), 10).start(timedelta(milliseconds=100))
-    deadline = time.monotonic() + 120
-    while len(polling.recentProgress) < 3 and time.monotonic() < deadline:
-        polling.awaitTermination(0.2)
-    polling.stop()
+    Poller(sources, landing, tmp_path, WebClient(serve), 10).run(3, timedelta(milliseconds=100))
 
     stream = stream_folder(spark, landing.path, schemas.API_RESPONSES)
     sums = ResponseRollups(spark, tmp_path / "job").catch_up(stream)
