@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallytide.functions.times import DAY, EPOCH
 from tallytide.operators.constraints import accepted, check_rollup, refused
 from tallytide.operators.filters import Bound, dated_facts, filter_period, in_period, is_dated
-from tallytide.operators.joins import without_keys
+from tallytide.operators.joins import join_on, without_keys
 from tallytide.plans import rollups
 from tallytide.plans.rollups import DAY_SECONDS, HOUR_SECONDS, with_instant_bounds
 from tallytide.schemas import STORED_ROLLUPS
@@ -85,14 +85,9 @@ def rollup_facts(
     per: Sequence[str] = (),
 ) -> RollupReport:
     """Sum the facts of one period per group and append the result, reading the facts once."""
-    reading = Observation()
     wanted = is_dated() & in_period("ts", from_ts, to_ts)
     sums = rollups.group_sums(facts, [*per, wanted.alias("wanted")])
-    batch = sums.observe(reading, F.sum("facts").alias("facts")).where("wanted")
-    report = append_rollup(batch, target, refusals)
-    report = replace(report, facts_read=reading.get["facts"] or 0)
-    log.info("rollup: %s", report.summary())
-    return report
+    return _append_wanted(sums, target, refusals)
 
 
 def run_rollup(
@@ -110,8 +105,15 @@ def run_rollup(
     """
     start = F.greatest("from_ts", F.lit(from_ts).cast("bigint"))
     end = F.least("to_ts", F.lit(to_ts).cast("bigint"))
-    facts = rollups.source_facts(sources, responses)
-    return rollup_facts(facts, target, refusals, start, end, ["source_id"])
+    listed = join_on(responses, sources.select("source_id", "from_ts", "to_ts"), ["source_id"])
+    with pinned(rollups.answer_sums(listed, is_dated() & in_period("ts", start, end))) as answers:
+        sums = rollups.of_newest_answers(answers).groupBy("source_id", "wanted", "group_name").agg(
+            F.sum("cnt").alias("cnt"),
+            F.min("from_ts").alias("from_ts"),
+            F.max("to_ts").alias("to_ts"),
+            F.sum("facts").alias("facts"),
+        )
+        return _append_wanted(sums, target, refusals)
 
 
 def upsert_hourly_rollups(
@@ -161,6 +163,16 @@ def backfill_rollups(
     return list(pending)
 
 
+def _append_wanted(sums: DataFrame, target: Table, refusals: Table | None) -> RollupReport:
+    """Append the sums that are `wanted`, and count the facts behind all of them as read."""
+    reading = Observation()
+    batch = sums.observe(reading, F.sum("facts").alias("facts")).where("wanted")
+    report = append_rollup(batch, target, refusals)
+    report = replace(report, facts_read=reading.get["facts"] or 0)
+    log.info("rollup: %s", report.summary())
+    return report
+
+
 @contextmanager
 def _checked(batch: DataFrame) -> Iterator[tuple[DataFrame, RollupReport]]:
     """Compute and validate a batch once, counting its rows on the way."""

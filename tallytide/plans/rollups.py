@@ -8,24 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytide.functions.columns import ColumnOrName
 from tallytide.functions.numbers import as_bigint, exact_sum, floor_div, floor_to
 from tallytide.functions.payloads import is_success
+from tallytide.functions.picks import latest_value
 from tallytide.functions.times import from_epoch
 from tallytide.operators.decoding import explode_payloads, explode_records, fact_records
 from tallytide.operators.filters import Bound, dated_facts, filter_period
-from tallytide.operators.joins import join_on
-from tallytide.operators.ranking import top_k
 from tallytide.schemas import SLICE
 
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
-NEWEST_FIRST = ("-fetched_at", "-response_id")
-
 
 def group_sums(facts: DataFrame, per: Sequence[ColumnOrName] = ()) -> DataFrame:
     """One rollup per group and `per` key, bounded by the times seen, with its number of `facts`."""
@@ -81,19 +78,35 @@ def rollup_responses(responses: DataFrame) -> DataFrame:
     return rollup_observed(facts, F.col("from_ge"), F.col("to_lt"), ["response_id"])
 
 
-def newest_answers(responses: DataFrame) -> DataFrame:
-    """Each slice's last good response, its body replaced by its parsed `records`."""
+def good_answer_facts(responses: DataFrame) -> DataFrame:
+    """A row per element of every good response, and one without element_index for an empty one."""
     # Exploding a list of none or one keeps the optimizer from parsing again for a filter.
     parsed = F.explode(F.array_compact(F.array(fact_records())))
     good = responses.where(is_success()).withColumn("records", parsed).drop("body")
-    return top_k(good, SLICE, NEWEST_FIRST, 1).drop("place")
+    return explode_records(good, "records", keep_empty=True).drop("records")
+
+
+def answer_sums(responses: DataFrame, wanted: Column) -> DataFrame:
+    """One rollup per good response and group, of the `wanted` facts.
+
+    The other facts of a response, or its lack of any, make one row that is not `wanted`. Facts are
+    summed in the task that decodes them, so only the sums are shuffled.
+    """
+    keys = [wanted.alias("wanted"), F.when(wanted, F.col("group_name")).alias("group_name")]
+    return good_answer_facts(responses).groupBy(*SLICE, "response_id", "fetched_at", *keys).agg(
+        exact_sum("cnt").alias("cnt"),
+        F.min("ts").alias("from_ts"),
+        F.max("ts").alias("to_ts"),
+        F.count("element_index").alias("facts"),
+    )
 
 
-def source_facts(sources: DataFrame, responses: DataFrame) -> DataFrame:
-    """The facts in the newest answers of the listed sources, with each source's own period."""
-    periods = sources.select("source_id", "from_ts", "to_ts")
-    answers = join_on(newest_answers(responses), periods, ["source_id"])
-    return explode_records(answers, "records").select(*periods.columns, "ts", "group_name", "cnt")
+def of_newest_answers(rows: DataFrame) -> DataFrame:
+    """The rows of each slice's last response, by fetched_at and then response_id."""
+    newest = rows.groupBy(*SLICE).agg(
+        latest_value("fetched_at", "response_id").alias("response_id")
+    )
+    return rows.join(newest, "response_id", "left_semi")
 
 
 def with_bigint_count(rollups: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallytide.sources.dataset import stream_table
-from tallytide.streaming import metrics, rollups
+from tallytide.streaming import closing, metrics, rollups
 from tallytide.streaming.jobs import StreamJob
 from tallytide.workspace import scratch_folder
 
@@ -32,7 +32,7 @@ def stream_sliding_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each hour's sums once, two hours after the hour has ended."""
-    return _caught_up(rollups.ClosedPeriodRollups, spark, data_dir)
+    return _caught_up(closing.ClosedPeriodRollups, spark, data_dir)
 
 
 def stream_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

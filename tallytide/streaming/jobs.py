@@ -2,7 +2,7 @@
 
 Most jobs must count a row however late it comes. A watermark would drop it, and Spark's state
 store would grow for ever without one. So the stored table is the state: each batch is summarised
-and merged into only the days it touches, under a stamp that makes a replayed batch harmless.
+and added to it, under a stamp that makes a replayed batch harmless.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from contextlib import nullcontext
 from datetime import timedelta
 from typing import ClassVar
 
@@ -21,7 +20,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallytide.sources.tables import ByDay
 from tallytide.sources.versioned import Stamp, VersionedFolder
-from tallytide.workspace import pinned
 
 log = logging.getLogger(__name__)
 
@@ -102,6 +100,11 @@ class BatchwiseJob(StreamJob):
     def apply(self, batch: DataFrame, stamp: Stamp) -> None:
         """Apply one batch. After a crash this is called again with the same batch and stamp."""
 
+    def compact(self) -> None:
+        """Merge what the batches have appended. The result stays the same."""
+        for table in self._tables:
+            table.compact()
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._process)
 
@@ -111,23 +114,23 @@ class BatchwiseJob(StreamJob):
             raise RuntimeError(f"the checkpoint in {self.folder} is older than its tables")
         self.apply(batch, Stamp("stream", number))
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
-            for table in self._tables:
-                table.compact()
+            self.compact()
 
     def _table(self, name: str, schema: str, by_day: ByDay | None = None) -> VersionedFolder:
         self._tables.append(VersionedFolder(self.spark, f"{self.folder}/{name}", schema, by_day))
         return self._tables[-1]
 
 
-class MergingJob(BatchwiseJob):
-    """Keeps one table of summaries that can be combined in any order and grouping."""
+class SummarisingJob(BatchwiseJob):
+    """Keeps one table of summaries that can be combined in any order and grouping.
+
+    A batch appends its own summaries and reads nothing, so its cost does not grow with the table.
+    Reading combines the days that have several parts, and compaction stores them so combined.
+    """
 
     SCHEMA: ClassVar[str]
     BY_DAY: ClassVar[ByDay | None] = None
 
-    PIN_SUMMARY: ClassVar[bool] = False
-    """Whether a batch's summary is used so often that it is worth storing first."""
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = self._table("table", self.SCHEMA, self.BY_DAY)
@@ -138,15 +141,13 @@ class MergingJob(BatchwiseJob):
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
-        """Reduce stored and new rows together to the rows that should be stored."""
+        """Reduce the rows of several batches to those of one batch that held them all."""
 
     def apply(self, batch: DataFrame, stamp: Stamp) -> None:
-        hold = pinned if self.PIN_SUMMARY else nullcontext
-        with hold(self.summarise(batch)) as changes:
-            self._merge(changes, stamp)
+        self.table.append(self.summarise(batch), stamp)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def compact(self) -> None:
+        self.table.compact(self.combine)
 
-    def _merge(self, changes: DataFrame, stamp: Stamp) -> None:
-        self.table.merge(changes, lambda stored, new: self.combine(stored.unionByName(new)), stamp)
+    def result(self) -> DataFrame:
+        return self.table.read_combined(self.combine)

@@ -24,7 +24,7 @@ from tallytide.plans.reports import HIGHEST_FIRST
 from tallytide.schemas import METRIC_SAMPLES, REFUSED_UPLOADS, SERIES
 from tallytide.sources.tables import ByDay
 from tallytide.sources.versioned import Stamp
-from tallytide.streaming.jobs import BatchwiseJob, MergingJob
+from tallytide.streaming.jobs import BatchwiseJob, SummarisingJob
 from tallytide.workspace import pinned
 
 
@@ -63,7 +63,7 @@ class MetricLoader(BatchwiseJob):
         return reduce(DataFrame.union, tables)
 
 
-class HourlySums(MergingJob):
+class HourlySums(SummarisingJob):
     """Keeps every series' count, sum and extremes per UTC hour."""
 
     INPUT = "metric_samples"
@@ -80,7 +80,7 @@ class HourlySums(MergingJob):
         return rows.groupBy(*SERIES, "hour_start").agg(*buckets.merged_summary_columns())
 
 
-class TopValues(MergingJob):
+class TopValues(SummarisingJob):
     """Keeps every series' `k` highest readings of all time; equal ones rank by time."""
 
     INPUT = "metric_samples"
@@ -97,7 +97,7 @@ class TopValues(MergingJob):
         return self.summarise(rows.drop("place"))
 
 
-class LatestValues(MergingJob):
+class LatestValues(SummarisingJob):
     """Keeps every series' newest reading. Neither an older sample nor a null overwrites it."""
 
     INPUT = "metric_samples"
@@ -107,7 +107,8 @@ class LatestValues(MergingJob):
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         value_ts = F.when(F.col("value").isNotNull(), F.col("ts")).alias("value_ts")
-        return batch.select(*SERIES, F.col("ts").alias("last_seen"), value_ts, "value")
+        seen = batch.select(*SERIES, F.col("ts").alias("last_seen"), value_ts, "value")
+        return self.combine(seen)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SERIES).agg(
@@ -117,18 +118,27 @@ class LatestValues(MergingJob):
         )
 
 
-class HostSessions(MergingJob):
+class HostSessions(BatchwiseJob):
     """Keeps each host's unbroken spells of reporting. A late sample can join two of them."""
 
     INPUT = "metric_samples"
     SCHEMA = "group_name string, started_at timestamp, ended_at timestamp, samples bigint"
-    BY_DAY = ByDay("ended_at")
 
     def __init__(self, spark: SparkSession, folder: str, max_pause: timedelta = 30 * MINUTE):
         super().__init__(spark, folder)
         self.max_pause = max_pause
+        self.table = self._table("table", self.SCHEMA, ByDay("ended_at"))
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
+    def apply(self, batch: DataFrame, stamp: Stamp) -> None:
+        pieces = self._pieces(batch)
+        days = self._days_to_rewrite(pieces) if self.table.days() else set()
+        sessions = self._joined(self.table.read_days(days).unionByName(pieces))
+        self.table.replace_days(days, sessions, stamp)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _pieces(self, batch: DataFrame) -> DataFrame:
         # Samples in one bucket of `max_pause` always share a session. Summarising buckets first
         # leaves a busy host no more rows than the calendar has buckets.
         bucket = times.bucket_start("ts", self.max_pause).alias("bucket")
@@ -139,7 +149,7 @@ class HostSessions(MergingJob):
         )
         return pieces.drop("bucket")
 
-    def combine(self, rows: DataFrame) -> DataFrame:
+    def _joined(self, rows: DataFrame) -> DataFrame:
         host = Window.partitionBy("group_name").orderBy("started_at")
         reached = F.max("ended_at").over(host.rowsBetween(Window.unboundedPreceding, -1))
         return (
@@ -153,11 +163,6 @@ class HostSessions(MergingJob):
             )
         )
 
-    def _merge(self, changes: DataFrame, stamp: Stamp) -> None:
-        days = self._days_to_rewrite(changes) if self.table.days() else set()
-        sessions = self.combine(self.table.read_days(days).unionByName(changes))
-        self.table.replace_days(days, sessions, stamp)
-
     def _days_to_rewrite(self, changes: DataFrame) -> set[str]:
         """Where the sessions are stored that a host had going on or around the days of a batch."""
         reached = self._on_each_day(changes, self.max_pause).select("group_name", "day").distinct()
@@ -172,71 +177,31 @@ class HostSessions(MergingJob):
         return time_grid(sessions, first_day, times.shifted("ended_at", margin), DAY, "day")
 
 
-class HourlyIncrements(MergingJob):
+class HourlyIncrements(SummarisingJob):
     """Keeps the hourly increment report for all series.
 
-    A late sample changes its own hour and the increment of the next sampled hour, which may lie
-    any number of days later. A small index of each series' sampled days finds the neighbouring
-    days, so that only those are read and rewritten.
+    The table holds each hour's level, and the report takes the differences. So a late sample writes
+    one row, and thereby revises its own hour and the next sampled one, however much later that is.
     """
 
     INPUT = "metric_samples"
-    SCHEMA = (
-        "group_name string, metric string, hour_start timestamp_ntz, level bigint, "
-        "previous_hour timestamp_ntz, previous_level bigint"
-    )
+    SCHEMA = "group_name string, metric string, hour_start timestamp_ntz, level bigint"
     BY_DAY = ByDay("hour_start", name="local_day")
-    PIN_SUMMARY = True
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = HOME_ZONE, pick: str = "min"):
         super().__init__(spark, folder)
         self.zone = zone
         self.pick = pick
-        self.index = self._table("index", "group_name string, metric string, days array<date>")
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         return buckets.bucket_extreme(batch, "hour", self.zone, self.pick)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        hours = rows.repartition(*SERIES).groupBy(*SERIES, "hour_start")
-        hours = hours.agg(
-            buckets.PICKS[self.pick]("level").alias("level"),
-            F.max("previous_hour").alias("previous_hour"),
-            F.max("previous_level").alias("previous_level"),
-        )
-        # A stored predecessor stands unless an hour at least as near is among the days read.
-        series = Window.partitionBy(*SERIES).orderBy("hour_start")
-        nearest = F.lag("hour_start").over(series)
-        stands = F.col("previous_hour").isNotNull() & (
-            nearest.isNull() | (nearest < F.col("previous_hour"))
-        )
-        level = F.when(stands, F.col("previous_level")).otherwise(F.lag("level").over(series))
-        return hours.withColumns(
-            {"previous_hour": F.greatest("previous_hour", nearest), "previous_level": level}
-        )
+        level = buckets.PICKS[self.pick]("level").alias("level")
+        return rows.groupBy(*SERIES, "hour_start").agg(level)
 
     def result(self) -> DataFrame:
-        return buckets.project_increment(self.table.read()).drop("previous_hour")
-
-    def _merge(self, changes: DataFrame, stamp: Stamp) -> None:
-        day = F.col("hour_start").cast("date")
-        touched = changes.select(*SERIES, day.alias("day")).distinct()
-        touched = touched.groupBy(*SERIES).agg(F.collect_list("day").alias("days"))
-        days = self._with_neighbours(touched) if self.table.days() else set()
-
-        all_days = F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
-        self.index.replace(self.index.read().union(touched).groupBy(*SERIES).agg(all_days), stamp)
-        rows = self.table.read_days(days).unionByName(changes, allowMissingColumns=True)
-        self.table.replace_days(days, self.combine(rows), stamp)
-
-    def _with_neighbours(self, touched: DataFrame) -> set[str]:
-        """The days of a batch, and each series' nearest stored days before and after them."""
-        known = self.index.read().withColumnRenamed("days", "known")
-        days = touched.join(known, list(SERIES), "left").withColumn("day", F.explode("days"))
-        before = F.array_max(F.filter("known", lambda other: other < F.col("day")))
-        after = F.array_min(F.filter("known", lambda other: other > F.col("day")))
-        nearby = F.explode(F.array_compact(F.array(before, "day", after)))
-        return self.table.days_of(days.select(nearby.alias("hour_start")))
+        return buckets.project_increment(buckets.previous_bucket(super().result()))
 
 
 class PressureAlerts(BatchwiseJob):

@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tallytide.functions.numbers import exact_sum
-from tallytide.functions.times import HOUR, SECOND, from_epoch, shifted
 from tallytide.operators.constraints import accepted, check_rollup, refused
-from tallytide.operators.decoding import explode_records
-from tallytide.operators.filters import complete_facts, dated_facts, in_period
-from tallytide.operators.joins import with_totals
+from tallytide.operators.filters import complete_facts, in_period
 from tallytide.plans import rollups
 from tallytide.plans.rollup_jobs import ROLLUP_DAYS
 from tallytide.plans.rollups import HOUR_SECONDS, with_bigint_count, with_instant_bounds
-from tallytide.schemas import REFUSED_ROLLUPS, SLICE, STORED_ROLLUPS
+from tallytide.schemas import REFUSED_ROLLUPS, STORED_ROLLUPS
 from tallytide.sources.dataset import on_all_cores
 from tallytide.sources.tables import ByDay, Table
 from tallytide.sources.versioned import Stamp
-from tallytide.streaming.jobs import BatchwiseJob, MergingJob, StreamJob
+from tallytide.streaming.jobs import BatchwiseJob, SummarisingJob
 from tallytide.workspace import pinned
 
 RESPONSE_ROLLUPS = f"response_id bigint, {STORED_ROLLUPS}"
@@ -64,7 +58,7 @@ class ResponseRollups(BatchwiseJob):
         return self.target.read()
 
 
-class SliceRollups(MergingJob):
+class SliceRollups(SummarisingJob):
     """Keeps each polled slice's group sums as its newest good answer gives them.
 
     Every winning answer also leaves a row without a group. It remembers the winner when the
@@ -77,26 +71,25 @@ class SliceRollups(MergingJob):
         "cnt bigint, fetched_at timestamp"
     )
     BY_DAY = ByDay("from_ge")
-    PIN_SUMMARY = True
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        answers = rollups.newest_answers(on_all_cores(batch))
-        facts = explode_records(answers, "records", keep_empty=True)
         counted = in_period("ts", F.col("from_ge"), F.col("to_lt")) & F.col("cnt").isNotNull()
-        group = F.when(counted, F.col("group_name")).alias("group_name")
-        sums = facts.groupBy(*SLICE, "response_id", "fetched_at", group)
-        return with_bigint_count(sums.agg(exact_sum("cnt").alias("cnt")))
+        sums = rollups.answer_sums(on_all_cores(batch), counted & F.col("group_name").isNotNull())
+        return with_bigint_count(sums).select(self.table.schema.names)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by("response_id", F.struct("fetched_at", "response_id"))
-        winners = with_totals(rows, SLICE, newest=newest).where("response_id = newest")
-        return winners.drop("newest").distinct()
+        return rollups.of_newest_answers(rows).distinct()
+
+    def apply(self, batch: DataFrame, stamp: Stamp) -> None:
+        # Picking the winners reads the sums twice, and the bodies should be decoded only once.
+        with pinned(self.summarise(batch)) as sums:
+            self.table.append(rollups.of_newest_answers(sums), stamp)
 
     def result(self) -> DataFrame:
-        return self.table.read().where(F.col("group_name").isNotNull()).drop("fetched_at")
+        return super().result().where(F.col("group_name").isNotNull()).drop("fetched_at")
 
 
-class PeriodRollups(MergingJob):
+class PeriodRollups(SummarisingJob):
     """Keeps each group's sum for consecutive periods. A late fact revises its own period."""
 
     INPUT = "source_facts"
@@ -117,7 +110,7 @@ class PeriodRollups(MergingJob):
         return periods.agg(F.sum("facts").alias("facts"), F.sum("cnt").alias("cnt"))
 
     def result(self) -> DataFrame:
-        return with_bigint_count(self.table.read())
+        return with_bigint_count(super().result())
 
 
 class SlidingRollups(PeriodRollups):
@@ -142,47 +135,5 @@ class SlidingRollups(PeriodRollups):
 
     def result(self) -> DataFrame:
         windows = self.table.read().withColumn("window", self._window)
-        return with_bigint_count(self.combine(_with_window_bounds(windows)))
-
-
-class ClosedPeriodRollups(StreamJob):
-    """Appends each period's sums once and for good, for readers that cannot take revisions.
-
-    A period closes when a fact at least `lateness` past its end has been seen; facts for it that
-    come afterwards are dropped. Facts dated further than `lateness` into the future are ignored,
-    since one of them would close every open period.
-    """
-
-    INPUT = "source_facts"
-    SCHEMA = "from_ts timestamp, to_ts timestamp, group_name string, cnt bigint, facts bigint"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        period_seconds: int = HOUR_SECONDS,
-        lateness: timedelta = 2 * HOUR,
-    ):
-        super().__init__(spark, folder)
-        self.period_seconds = period_seconds
-        self.lateness = lateness
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/table")
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        sums = (
-            dated_facts(stream)
-            .withColumn("at", from_epoch("ts"))
-            .where(F.col("at") <= shifted(F.current_timestamp(), self.lateness))
-            .withWatermark("at", f"{self.lateness // SECOND} seconds")
-            .groupBy(F.window("at", f"{self.period_seconds} seconds"), "group_name")
-            .agg(exact_sum("cnt").alias("cnt"), F.count("*").alias("facts"))
-        )
-        rows = with_bigint_count(_with_window_bounds(sums)).select(*_PERIOD_COLUMNS, "cnt", "facts")
-        sink = rows.writeStream.outputMode("append").format("parquet")
-        return sink.option("path", f"{self.folder}/table")
-
-
-def _with_window_bounds(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"from_ts": F.col("window.start"), "to_ts": F.col("window.end")})
+        bounds = {"from_ts": F.col("window.start"), "to_ts": F.col("window.end")}
+        return with_bigint_count(self.combine(windows.withColumns(bounds)))

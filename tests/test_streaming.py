@@ -1,5 +1,6 @@
 """Batch boundaries, arrival order, restarts and crashes must not change a stream's result."""
 
+import os
 from datetime import timedelta
 from functools import partial
 from random import Random
@@ -13,7 +14,7 @@ from tallytide.queries.definitions import definition
 from tallytide.sources.dataset import TABLES, read_table, stream_folder, stream_table
 from tallytide.sources.tables import ParquetFolder
 from tallytide.sources.versioned import Stamp
-from tallytide.streaming import jobs, metrics, rollups
+from tallytide.streaming import closing, jobs, metrics, rollups
 from tests.comparing import assert_same_rows, run_sql
 from tests.crashing import crash_at_commit
 from tests.rows import BIG, arrow_table, at, bag, frame, wall
@@ -26,7 +27,7 @@ JOBS = [
     (rollups.SlidingRollups, "stream_sliding_rollup", 1),
     (metrics.MetricLoader, "stream_load_metrics", 3),
     (metrics.HourlySums, "stream_hourly_sum", 1),
-    (metrics.HourlyIncrements, "stream_hourly_increment", 2),
+    (metrics.HourlyIncrements, "stream_hourly_increment", 1),
     (metrics.TopValues, "stream_top_values", 1),
     (metrics.LatestValues, "stream_latest_values", 1),
     (metrics.HostSessions, "stream_host_sessions", 1),
@@ -61,6 +62,29 @@ def test_shuffled_batches_with_a_crash_and_a_replay(spark, odd_dir, inbox, job,
     assert_same_rows(restarted().result(), run_sql(definition(name), odd_dir))
 
 
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [(job, name) for job, name, _ in JOBS if issubclass(job, jobs.SummarisingJob)],
+)
+def test_a_small_batch_writes_little_and_compaction_changes_nothing(
+    spark, odd_dir, tmp_path, job, name
+):
+    def rows_on_storage():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    rows = pq.read_table(f"{odd_dir}/{job.INPUT}.parquet")
+    history, batch = (spark.createDataFrame(part) for part in (rows[5:], rows[:5]))
+    running = job(spark, tmp_path)
+    running.apply(history, Stamp("stream", 0))
+    before = rows_on_storage()
+    running.apply(batch, Stamp("stream", 1))
+    assert rows_on_storage() - before <= running.summarise(batch).count() < before
+
+    running.compact()
+    assert running.table.read().count() == running.combine(running.table.read()).count()
+    assert_same_rows(running.result(), run_sql(definition(name), odd_dir))
+
+
 def test_a_replay_completes_a_half_written_plain_table(spark, odd_dir, tmp_path):
     target = ParquetFolder(spark, tmp_path / "table", rollups.RESPONSE_ROLLUPS)
     responses = read_table(spark, odd_dir, "api_responses")
@@ -150,7 +174,8 @@ def test_a_late_sample_joins_sessions_that_are_stored_days_apart(spark, tmp_path
 def test_closed_periods_are_appended_once_and_later_facts_dropped(spark, inbox):
     def feed(number, facts):
         pq.write_table(arrow_table(facts, schemas.FACTS), inbox / f"{number}.parquet")
-        job = rollups.ClosedPeriodRollups(spark, inbox.parent / "job", 100, timedelta(seconds=50))
+        folder, lateness = inbox.parent / "job", timedelta(seconds=50)
+        job = closing.ClosedPeriodRollups(spark, folder, 100, lateness, 1, believable_until=10**9)
         closed = job.catch_up(stream_folder(spark, inbox, schemas.FACTS))
         return bag(closed.selectExpr("unix_seconds(from_ts)", "group_name", "cnt", "facts"))
 
@@ -159,3 +184,27 @@ def test_closed_periods_are_appended_once_and_later_facts_dropped(spark, inbox):
     first = [(0, "a", 5, 2), (0, None, None, 1)]
     assert feed(1, [(50, "a", 4), (150, "a", BIG)]) == bag(first)
     assert feed(2, [(60, "a", 8), (250, "a", 16)]) == bag([*first, (100, "a", None, 2)])
+
+
+@pytest.mark.parametrize(("batch_bytes", "failing_commit"), [(None, 4), (1, 8), (1, 13)])
+def test_closed_periods_do_not_depend_on_batches_or_a_stray_fact(
+    spark, inbox, batch_bytes, failing_commit
+):
+    # Each file's landing time, and the times of its facts. The first fact is years ahead.
+    files = [
+        (1, [10**9, 10, 150, 160]), (2, [20, 170, 260, 270]), (2, [180]), (3, [190, 350, 360, None])
+    ]
+    for number, (landed, times) in enumerate(files):
+        path = inbox / f"{number}.parquet"
+        pq.write_table(arrow_table([(ts, "a", 1) for ts in times], schemas.FACTS), path)
+        os.utime(path, (landed, landed))
+
+    job = closing.ClosedPeriodRollups(spark, inbox.parent / "job", 100, timedelta(seconds=50), 3)
+    stream = stream_folder(spark, inbox, schemas.FACTS, batch_bytes)
+    with pytest.raises(StreamingQueryException, match="Crash"), crash_at_commit(failing_commit):
+        job.catch_up(stream)
+    closed = job.catch_up(stream).selectExpr("unix_seconds(from_ts)", "facts")
+    assert bag(closed) == bag([(0, 1), (100, 4), (200, 2)])
+    assert bag(job.dropped.read().select("ts", "reason")) == bag(
+        [(20, "late"), (190, "late"), (None, "undated")]
+    )
