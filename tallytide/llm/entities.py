@@ -52,7 +52,7 @@ _PATTERNS = {
     "phone": (
         r"(?<!\w)(?P<country>\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2}))?(?P<value>(?(country)"
         r"\(?[0-9](?:\)?[ .-]?[0-9]){6,11}"
-        r"|(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}))(?!\w)"
+        r"|(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}))(?!\w|\.[0-9])"
     ),
 }
 _COMPILED = {kind: re.compile(pattern) for kind, pattern in _PATTERNS.items()}

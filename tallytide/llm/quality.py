@@ -2,7 +2,7 @@
 
 Each class is a Gaussian whose covariance is shrunk, as in Friedman's "Regularized Discriminant
 Analysis" (1989), towards the pooled covariance and towards a diagonal. Fitting is one aggregation
-over all labelled rows; only two sets of moments reach the driver.
+over all labelled rows; only two sets of moments are collected.
 """
 
 from __future__ import annotations
