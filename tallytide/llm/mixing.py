@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallytide.functions.columns import once
 from tallytide.llm.staging import Stage, annotate, staging, unused_name, with_sum_before
 from tallytide.workspace import pin
 
@@ -169,5 +170,4 @@ def _position(words: Column, rates: Column, total_rates: Column) -> Column:
         total_slope = total_rates[phase + 1] - total_rates[phase]
         return _integral(total_rates, phase) + part * (total_rates[phase] + total_slope * part / 2)
 
-    # Passing the phase through a lambda evaluates it once, however often it is used.
-    return F.round(F.transform(F.array(phase), within)[0]).cast("long")
+    return F.round(once(phase, within)).cast("long")

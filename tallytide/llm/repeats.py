@@ -25,8 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallytide.functions.columns import once
 from tallytide.llm import batches, bwt
 from tallytide.llm.staging import Stage, annotate, staging
+from tallytide.operators.joins import join_on
 from tallytide.workspace import pin
 
 _RUNS = "id long, tag long, anchor long, start int, stop int, sightings long"
@@ -109,18 +111,20 @@ class _Search:
                 for rows in batches.slices(batch["content"]):
                     yield _runs(batch[rows], length, gram)
 
+        def cut(content: Column) -> Column:
+            return F.transform("runs", lambda run: run.withField("piece", _part(content, run)))
+
         strings = strings.select("id", "tag", "content", "weight")
         with staging(strings.sparkSession) as briefly:
             runs = briefly(strings.mapInArrow(anchor_runs, _RUNS))
             seen = runs.groupBy("anchor").agg(F.sum("sightings").alias("sightings"))
-            suspects = runs.join(seen.where(F.col("sightings") > 1), "anchor", "semi")
+            suspects = join_on(runs, seen.where(F.col("sightings") > 1), ["anchor"], "semi")
             run = F.struct("start", "stop", "anchor")
             by_string = briefly(
                 suspects.groupBy("id", "tag").agg(F.sort_array(F.collect_set(run)).alias("runs"))
             )
-            cut = F.transform("runs", lambda run: run.withField("piece", _part("content", run)))
             pieces = strings.join(by_string, ["id", "tag"])
-            pieces = pieces.select("id", "tag", "weight", F.inline(cut))
+            pieces = pieces.select("id", "tag", "weight", F.inline(once(F.col("content"), cut)))
             pieces = pieces.withColumnRenamed("piece", "content").drop("stop")
             return self.stage(pieces.select("*", *_content_key("piece_")))
 
@@ -142,7 +146,8 @@ def _content_key(prefix: str = "") -> list[Column]:
     return [F.xxhash64(F.lit(name), "content").alias(prefix + name) for name in ("id", "tag")]
 
 
-def _part(content: Column | str, span: Column) -> Column:
+def _part(content: Column, span: Column) -> Column:
+    """Bind `content` with `once` first: every read of a binary column copies all of its bytes."""
     return F.substring(content, span["start"] + 1, span["stop"] - span["start"])
 
 
@@ -166,8 +171,7 @@ def _without(content: Column, spans: Column) -> Column:
         parts = F.transform(gaps, lambda gap: _part(content, gap).cast("string"))
         return F.array_join(parts, "").cast("binary")
 
-    # Passing the content through a lambda copies its bytes once instead of once per gap.
-    return F.transform(F.array(content), rest)[0]
+    return once(content, rest)
 
 
 def _runs(strings: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:

@@ -66,7 +66,8 @@ def annotate(docs: DataFrame, key: Column, notes: DataFrame) -> DataFrame:
     Documents without a note get nulls. No name of the documents' columns can disturb the join.
     """
     added = [name for name in notes.columns if name != "key"]
-    note = unused_name(docs, "note")
+    note, own_key = unused_name(docs, "note"), unused_name(docs, "key")
     packed = notes.select(F.struct("*").alias(note))
-    joined = docs.join(packed, key == F.col(note)["key"], "left")
-    return joined.withColumns({name: F.col(note)[name] for name in added}).drop(note)
+    # As a column, the key is computed once instead of in every comparison of the join's sort.
+    joined = docs.withColumn(own_key, key).join(packed, F.col(own_key) == F.col(note).key, "left")
+    return joined.withColumns({name: F.col(note)[name] for name in added}).drop(note, own_key)
