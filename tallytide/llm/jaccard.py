@@ -9,8 +9,9 @@ list their shingles from the rarest on, the two meet within the first 1 - t of b
    search (see `divide_skip`) finds the classes within each block.
 3. Where a prefix shingle spans blocks, one envoy per class visits the block of the largest class.
    That joins up big groups of near copies at linear cost.
-4. Every set still outside its shingle's largest class then visits each block that could hold a
-   partner. Any two sets of different classes have now been compared or ruled out.
+4. Every set still outside its shingle's largest class then visits ever more of the blocks that
+   could hold a partner, until it has joined that class or seen them all. Any two sets of different
+   classes have now been compared or ruled out.
 
 Nothing is capped. Many sets that are almost similar enough, yet stay unlinked, are compared block
 by block across the cluster, which is quadratic in their number.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -31,11 +33,13 @@ from tallytide.llm.divide_skip import InvertedLists, unite_similar
 from tallytide.llm.shingles import shingle_sets
 from tallytide.llm.staging import Stage, staging, unused_name
 from tallytide.operators.components import connected_components
+from tallytide.operators.joins import join_on, with_totals
 from tallytide.workspace import pin
 
 _PROFILE = "struct<digest: binary, size: long, shingles: array<long>>"
 # The share of the hash range that is counted first, as a multiple of 1 - t.
 _COUNTED_SHARE = Fraction(3, 2)
+_REACH_GROWTH = 32
 
 
 def similarity_classes(
@@ -130,8 +134,7 @@ def _linkable(profiles: DataFrame, ratio: Fraction) -> DataFrame:
 def _least_ids(sets: DataFrame, classes: DataFrame) -> DataFrame:
     members = sets.select("node", "doc_id", "digest").distinct().join(classes, "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))
-    least = members.groupBy("root").agg(F.min("doc_id").alias("least_id"))
-    return members.join(least, "root").select("digest", "least_id")
+    return with_totals(members, ["root"], least_id=F.min("doc_id")).select("digest", "least_id")
 
 
 @dataclass(frozen=True)
@@ -155,11 +158,15 @@ class _Search:
         )
         placed = self._unite(members).select("node", "block", F.col("united").alias("root"))
         placed = self.stage(placed)
-        for choose_visits in (self._envoys, self._all_visits):
+        # Visitors go to as many blocks as hold about `reach` of a list's sets, and at last to all.
+        for reach in (self.block_sets * _REACH_GROWTH**turn if turn else 0 for turn in count()):
             spanning = self.stage(_spanning(postings.join(placed, "node")))
-            if spanning.isEmpty():
+            longest = spanning.agg(F.max("length")).first()[0] or 0
+            if longest:
+                visits = _outsiders(spanning, reach) if reach else _envoys(spanning)
+                placed = self._visit(placed, self.stage(visits))
+            if reach >= longest:
                 break
-            placed = self._visit(placed, self.stage(choose_visits(spanning)))
         return placed.select("node", "root")
 
     def _prefix_postings(self) -> DataFrame:
@@ -187,27 +194,6 @@ class _Search:
         dealt = rows.join(self.stage(rows.groupBy(key).agg(parts)), key)
         return dealt.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))).drop("parts")
 
-    def _envoys(self, spanning: DataFrame) -> DataFrame:
-        apart = (F.col("root") != F.col("main_root")) & (F.col("block") != F.col("main_block"))
-        envoys = spanning.where(apart).groupBy("root", F.col("main_block").alias("block"))
-        envoys = envoys.agg(F.max(F.struct("room", "node", "size")).alias("envoy"))
-        return envoys.select("envoy.node", "envoy.size", "root", "block")
-
-    def _all_visits(self, spanning: DataFrame) -> DataFrame:
-        hosts = spanning.groupBy("shingle", F.col("block").alias("host")).agg(
-            F.min("size").alias("least_size"),
-            F.max("room").alias("most_room"),
-            F.when(F.min("root") == F.max("root"), F.min("root")).alias("only_root"),
-        )
-        visits = spanning.where(F.col("root") != F.col("main_root")).join(hosts, "shingle")
-        visits = visits.where(
-            (F.col("block") != F.col("host"))
-            & ~F.col("root").eqNullSafe(F.col("only_root"))
-            & (F.col("least_size") <= F.col("room"))
-            & (F.col("size") <= F.col("most_room"))
-        )
-        return visits.select("node", "size", "root", F.col("host").alias("block")).distinct()
-
     def _visit(self, placed: DataFrame, visits: DataFrame) -> DataFrame:
         """Search for each visitor in the block that it visits, and merge the classes that link."""
         if visits.isEmpty():
@@ -238,10 +224,37 @@ def _spanning(postings: DataFrame) -> DataFrame:
     """The postings of shingles that span blocks and classes, and their largest class."""
     shares = postings.groupBy("shingle", "block", "root").count()
     lists = shares.groupBy("shingle").agg(
+        F.sum("count").alias("length"),
         F.max(F.struct("count", "root", "block")).alias("main"),
         ((F.min("block") < F.max("block")) & (F.min("root") < F.max("root"))).alias("spans"),
     )
-    lists = lists.where("spans").select(
-        "shingle", F.col("main.root").alias("main_root"), F.col("main.block").alias("main_block")
+    main = [F.col("main")[name].alias(f"main_{name}") for name in ("root", "block")]
+    lists = lists.where("spans").select("shingle", "length", *main)
+    return join_on(postings.drop("first"), lists, ["shingle"])
+
+
+def _envoys(spanning: DataFrame) -> DataFrame:
+    """For each class, the member likeliest to link, on a visit to the largest class's block."""
+    apart = (F.col("root") != F.col("main_root")) & (F.col("block") != F.col("main_block"))
+    envoys = spanning.where(apart).groupBy("root", F.col("main_block").alias("block"))
+    envoys = envoys.agg(F.max(F.struct("room", "node", "size")).alias("envoy"))
+    return envoys.select("envoy.node", "envoy.size", "root", "block")
+
+
+def _outsiders(spanning: DataFrame, reach: int) -> DataFrame:
+    """The sets outside a list's largest class, on visits to the blocks within `reach`."""
+    draw = F.pmod(F.xxhash64("block"), 2**30) / 2**30
+    hosts = spanning.where(draw * F.col("length") < reach)
+    hosts = hosts.groupBy("shingle", F.col("block").alias("host")).agg(
+        F.min("size").alias("least_size"),
+        F.max("room").alias("most_room"),
+        F.when(F.min("root") == F.max("root"), F.min("root")).alias("only_root"),
+    )
+    visits = join_on(spanning.where(F.col("root") != F.col("main_root")), hosts, ["shingle"])
+    visits = visits.where(
+        (F.col("block") != F.col("host"))
+        & ~F.col("root").eqNullSafe(F.col("only_root"))
+        & (F.col("least_size") <= F.col("room"))
+        & (F.col("size") <= F.col("most_room"))
     )
-    return postings.drop("first").join(lists, "shingle")
+    return visits.select("node", "size", "root", F.col("host").alias("block")).distinct()

@@ -54,7 +54,8 @@ def test_a_block_has_the_classes_of_all_its_pairs(chance, threshold):
 @pytest.mark.parametrize(
     ("width", "threshold", "block_sets"), [(4, 0.85, 256), (4, 0.85, 6), (2, 0.5, 3)]
 )
-def test_classes_equal_those_of_all_pairs(spark, chance, width, threshold, block_sets):
+def test_classes_equal_those_of_all_pairs(spark, chance, monkeypatch, width, threshold, block_sets):
+    monkeypatch.setattr(jaccard, "_REACH_GROWTH", 4)
     original, footer, strip = prose(chance, 150), prose(chance, 40), words(chance, 200)
     texts = [reworded(chance, original, chance.randint(0, 6)) for _ in range(80)]
     texts += [f"{prose(chance, chance.randint(1, 12))} {footer}" for _ in range(30)]
