@@ -32,21 +32,21 @@ def time_grid(
     end: Instant | Column,
     step: timedelta = HOUR,
     name: str = "hour_start",
+    long: bool = False,
 ) -> DataFrame:
     """Repeat every row for each instant start, start + step, ... up to and including `end`.
 
     The bounds may differ from row to row. Reversed or null bounds give no rows. The instants are
-    generated in stretches, so that no grid is ever held as one array.
+    generated in stretches, so that no grid is ever held as one array. If grids may be `long`, the
+    stretches are dealt out over the cluster before they are filled.
     """
     first, last = F.unix_micros(instant(start)), F.unix_micros(instant(end))
     stretch = micros(step) * _POINTS_PER_STRETCH
     stretches = F.when(first <= last, F.sequence(first, last, F.lit(stretch)))
     points = F.sequence(name, F.least(F.col(name) + (stretch - 1), last), F.lit(micros(step)))
-    return (
-        rows.withColumn(name, F.explode(stretches))
-        .withColumn(name, F.explode(points))
-        .withColumn(name, F.timestamp_micros(name))
-    )
+    rows = rows.withColumn(name, F.explode(stretches))
+    rows = spread(rows) if long else rows
+    return rows.withColumn(name, F.explode(points)).withColumn(name, F.timestamp_micros(name))
 
 
 def with_every_metric(rows: DataFrame, samples: DataFrame) -> DataFrame:

@@ -17,9 +17,6 @@ from tallytide.plans.fact_reports import daily_sums
 from tallytide.plans.monitoring import CPU, OVERLOAD_PERCENT
 from tallytide.workspace import pin
 
-MIN_TRAINING_EXAMPLES = 50
-"""With fewer examples than this, a model would learn noise and a plain rule stands in for it."""
-
 # Coefficients are rounded so that the order in which tasks finish cannot show in a prediction.
 _COEFFICIENT_DIGITS = 4
 
@@ -93,11 +90,12 @@ def hourly_examples(values: DataFrame) -> DataFrame:
 def cpu_next_hour_forecast(samples: DataFrame, scored_from: Instant) -> DataFrame:
     """Predict each host's mean processor use one hour ahead, for the hours from `scored_from` on.
 
-    One ridge regression for the whole fleet learns from the hours before that instant.
+    One ridge regression for the whole fleet learns from the hours before that instant. If there
+    are none at all, the previous hour is repeated.
     """
     training, scored = _split(hourly_examples(cpu_percentages(samples)), scored_from, "mean")
     predicted = F.col("previous_mean")
-    if training.count() >= MIN_TRAINING_EXAMPLES:
+    if not training.isEmpty():
         predicted = _fitted_score(training, "gaussian", penalty=0.01)
     return scored.select(
         "group_name",
@@ -111,12 +109,13 @@ def cpu_next_hour_forecast(samples: DataFrame, scored_from: Instant) -> DataFram
 def overload_risk(samples: DataFrame, scored_from: Instant) -> DataFrame:
     """The chance that a host's processor overloads in the coming hour, from `scored_from` on.
 
-    One logistic regression for the whole fleet learns from the hours before that instant.
+    One logistic regression for the whole fleet learns from the hours before that instant. Unless
+    they show both outcomes there is nothing to fit, and the risk is their smoothed rate.
     """
     training, scored = _split(hourly_examples(readings(samples, CPU)), scored_from, "overloaded")
     examples, overloads = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     risk = F.lit((overloads + 0.5) / (examples + 1))
-    if examples >= MIN_TRAINING_EXAMPLES and 0 < overloads < examples:
+    if 0 < overloads < examples:
         risk = 1 / (1 + F.exp(-_fitted_score(training, "binomial", penalty=1e-4)))
     return scored.select("group_name", "hour_start", "overloaded", risk.alias("risk"))
 

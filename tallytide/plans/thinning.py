@@ -1,14 +1,19 @@
 """Thinning series for storage with a deadband: a point is kept only once the value has moved.
 
 Whether a point is kept depends on the last kept one, so a day is walked in order. A crowded day is
-walked minute by minute in parallel instead. That works because the first point kept in a minute
-is always a new high or low of that minute: each minute lists these few ways in, with the value
-that it would end up holding, and one short pass over the lists picks the way into each minute.
+cut into short stretches that are walked in parallel, with the same result. That works because the
+first point kept in a stretch is always a new high or low of that stretch:
+
+1. Each stretch lists these ways in, with the value that it would end up holding.
+2. A pass over four numbers per stretch rules out the stretches that cannot keep a point. That
+   spares most of a steadily rising counter, in which every point is a way in.
+3. A pass over the lists of the other stretches picks the way into each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tallytide.functions.columns import hashed_first
 from tallytide.functions.numbers import exact
-from tallytide.functions.times import MINUTE, bucket_start, local_day
+from tallytide.functions.times import MINUTE, SECOND, bucket_start, local_day
 from tallytide.operators.crowding import Split, crowded_keys
 from tallytide.operators.filters import readings
 from tallytide.operators.joins import with_totals
@@ -26,20 +31,18 @@ from tallytide.schemas import SERIES
 from tallytide.workspace import pin
 
 _DAY = (*SERIES, "day")
+_STRETCH = [*SERIES, "stretch"]
 
-# A steadily rising counter makes every point a new high. Beyond a minute's first ways in, those
-# within a small fraction of the allowed error of each other are merged. That may keep a point a
-# moment early, but never one too late.
-_EXACT_WAYS = 64
-_WAYS_PER_BAND = 1024
+# Ranges of values that may be held are joined when they lie within this fraction of the allowed
+# error of each other. That keeps them few, and can only rule out less.
+_RANGES_PER_BAND = 256
 
 
 class _Way(NamedTuple):
-    """A position that may be the first kept in its minute."""
+    """A position that may be the first kept in its stretch."""
 
     start: int
-    low: int
-    high: int
+    value: int
     held_at_end: int
 
 
@@ -57,7 +60,8 @@ def compress_series(samples: DataFrame, percent: int = 5) -> DataFrame:
     values = readings(samples).withColumn("day", local_day("ts", "UTC"))
     days = Split.by(values, crowded_keys(values, _DAY))
     return days.apply(
-        lambda rows: _walk(_whole_days(rows, percent)), lambda rows: _walk(_minutes(rows, percent))
+        lambda rows: _walk(_whole_days(rows, percent)),
+        lambda rows: _walk(_entered(_stretches(rows, percent))),
     ).union()
 
 
@@ -87,23 +91,32 @@ def _whole_days(values: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _minutes(values: DataFrame, percent: int) -> DataFrame:
-    """One row of points per minute that keeps any, with the position of the first one kept."""
+def _stretches(values: DataFrame, percent: int) -> DataFrame:
+    """One row of points and ways in per minute, or per second where a minute is itself crowded."""
     points = values.groupBy(*_DAY, "ts").agg(F.max("value").alias("value"))
-    minutes = points.groupBy(*_DAY, bucket_start("ts", MINUTE).alias("minute"))
+    stretch = bucket_start("ts", MINUTE)
+    if (bursts := crowded_keys(values, [*SERIES, stretch])) is not None:
+        stretch = F.when(bursts, bucket_start("ts", SECOND)).otherwise(stretch)
+    stretches = pin(points.groupBy(*_DAY, stretch.alias("stretch")).agg(_in_time_order()))
     low, high = _extremes()
-    band = _band(F.min(low), F.max(high), percent)
-    minutes = with_totals(pin(minutes.agg(_in_time_order())), _DAY, band=band)
-
-    list_ways = F.arrow_udf(_list_ways, from_arrow_type(_WAYS))
-    choose_ways = F.arrow_udf(_choose_ways, "array<bigint>")
-    listed = minutes.withColumn("ways", list_ways("points.value", "band"))
-    days = listed.groupBy(*_DAY, "band").agg(
-        F.sort_array(F.collect_list(F.struct("minute", "ways"))).alias("listed")
-    )
-    starts = F.inline(F.arrays_zip("listed.minute", choose_ways("listed.ways", "band")))
-    entered = pin(days.select(*SERIES, starts.alias("minute", "start")).dropna())
-    return minutes.join(entered, [*SERIES, "minute"])
+    stretches = with_totals(stretches, _DAY, band=_band(F.min(low), F.max(high), percent))
+    ways = F.arrow_udf(_list_ways, from_arrow_type(_WAYS))("points.value", "band")
+    return pin(stretches.withColumns({"ways": ways, "low": low, "high": high}))
+
+
+def _entered(stretches: DataFrame) -> DataFrame:
+    """The stretches that keep any point, with the position of the first one kept."""
+    ends = [pick("ways.held_at_end") for pick in (F.array_min, F.array_max)]
+    outline = F.struct("stretch", F.array("low", "high", *ends).alias("bounds"))
+    days = stretches.groupBy(*_DAY, "band").agg(F.sort_array(F.collect_list(outline)).alias("all"))
+    verdicts = F.arrow_udf(_list_possible, "array<boolean>")("all.bounds", "band")
+    verdicts = F.inline(F.arrays_zip("all.stretch", verdicts)).alias("stretch", "possible")
+    possible = pin(days.select(*SERIES, verdicts).where("possible"))
+
+    lists = stretches.join(possible, _STRETCH, "semi").select(*_DAY, "stretch", "band", "ways")
+    lists = lists.repartition(*_DAY).sortWithinPartitions(*_DAY, "stretch")
+    schema = "group_name string, metric string, stretch timestamp, start bigint"
+    return stretches.join(pin(lists.mapInArrow(_choose_ways, schema).dropna()), _STRETCH)
 
 
 def _walk(stretches: DataFrame) -> DataFrame:
@@ -121,9 +134,29 @@ def _list_ways(values: pa.Array, bands: pa.Array) -> pa.Array:
     return pa.array(map(_ways_in, _lists(values), bands.to_pylist()), _WAYS)
 
 
-def _choose_ways(days: pa.Array, bands: pa.Array) -> pa.Array:
-    starts = (list(_starts(day.as_py(), band.as_py())) for day, band in zip(days, bands))
-    return pa.array(starts, pa.list_(pa.int64()))
+def _list_possible(days: pa.Array, bands: pa.Array) -> pa.Array:
+    verdicts = (list(_may_keep(day.as_py(), band.as_py())) for day, band in zip(days, bands))
+    return pa.array(verdicts, pa.list_(pa.bool_()))
+
+
+def _choose_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For stretches in order of day and time, the first position kept in each; null for none."""
+    current_day = held = None
+    for batch in batches:
+        starts = []
+        for day, ways in zip(batch.select([*_DAY, "band"]).to_pylist(), batch["ways"]):
+            way = 0
+            if day == current_day:
+                values = ways.values.field("value").to_numpy()
+                moved = (values < held - day["band"]) | (values > held + day["band"])
+                way = moved.argmax() if moved.any() else None
+            if way is None:
+                starts.append(None)
+            else:
+                chosen = _Way(**ways[way].as_py())
+                current_day, held = day, chosen.held_at_end
+                starts.append(chosen.start)
+        yield batch.select(_STRETCH).append_column("start", pa.array(starts, pa.int64()))
 
 
 def _lists(arrays: pa.Array) -> Iterator[list[int]]:
@@ -141,45 +174,56 @@ def _kept(values: list[int], band: int, start: int) -> Iterator[int]:
 
 
 def _ways_in(values: list[int], band: int) -> list[_Way]:
-    """A minute's ways in, each with the minute's extremes up to the next one."""
+    """The new highs and lows, until they lie too far apart for any held value to outlast them."""
     low = high = values[0]
-    ways = [_Way(0, low, high, values[0])]
+    starts = [0]
     for index, value in enumerate(values):
-        if low <= value <= high:
-            continue
-        low, high = min(low, value), max(high, value)
-        close = abs(value - values[ways[-1].start]) <= band // _WAYS_PER_BAND
-        if close and len(ways) >= _EXACT_WAYS:
-            ways[-1] = ways[-1]._replace(low=low, high=high)
-        else:
-            ways.append(_Way(index, low, high, value))
         if high - low > 2 * band:
             break
+        if not low <= value <= high:
+            low, high = min(low, value), max(high, value)
+            starts.append(index)
+    following, known = _next_kept(values, band), {}
+    return [_Way(at, values[at], values[_last_kept(following, at, known)]) for at in starts]
+
+
+def _next_kept(values: list[int], band: int) -> dict[int, int]:
+    """For each position, the first later one beyond the band around it, if there is one."""
+    following: dict[int, int] = {}
     if max(values) - min(values) <= band:
-        return ways
-    known: dict[int, int] = {}
-    return [way._replace(held_at_end=_held_at_end(values, band, way.start, known)) for way in ways]
+        return following
+    lowest_first, highest_first = [], []
+    for index, value in enumerate(values):
+        for waiting, signed in ((lowest_first, value), (highest_first, -value)):
+            while waiting and waiting[0][0] < signed - band:
+                following.setdefault(heappop(waiting)[1], index)
+            heappush(waiting, (signed, index))
+    return following
 
 
-def _held_at_end(values: list[int], band: int, start: int, known: dict[int, int]) -> int:
+def _last_kept(following: dict[int, int], start: int, known: dict[int, int]) -> int:
     """Walks from different starts soon keep the same point; `known` spares repeating the rest."""
-    path = []
-    for index in _kept(values, band, start):
-        path.append(index)
-        if index in known:
-            break
-    known.update(dict.fromkeys(path, known.get(path[-1], values[path[-1]])))
+    path = [start]
+    while path[-1] in following and path[-1] not in known:
+        path.append(following[path[-1]])
+    known.update(dict.fromkeys(path, known.get(path[-1], path[-1])))
     return known[start]
 
 
-def _starts(minutes: list[list[dict]], band: int) -> Iterator[int | None]:
-    """For each minute of a day, the first position kept in it; None if it keeps nothing."""
-    held = None
-    for ways in minutes:
-        for way in (_Way(**fields) for fields in ways):
-            if held is None or way.low < held - band or way.high > held + band:
-                held = way.held_at_end
-                yield way.start
-                break
-        else:
-            yield None
+def _may_keep(stretches: list[list[int]], band: int) -> Iterator[bool]:
+    """Follow the ranges in which the held value may lie, and tell which stretches may leave them.
+
+    A stretch is given by its extremes, and by the extremes of what it may hold at its end.
+    """
+    held: list[list[int]] = []
+    for low, high, *at_end in stretches:
+        quiet = [[max(least, high - band), min(most, low + band)] for least, most in held]
+        possible = not held or quiet != held
+        yield possible
+        if possible:
+            held = []
+            for least, most in sorted([at_end, *(pair for pair in quiet if pair[0] <= pair[1])]):
+                if held and least <= held[-1][1] + band // _RANGES_PER_BAND:
+                    held[-1][1] = max(held[-1][1], most)
+                else:
+                    held.append([least, most])

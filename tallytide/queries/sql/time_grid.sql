@@ -1,3 +1,3 @@
 SELECT report_id, unnest(generate_series(start_ts, end_ts, INTERVAL 1 HOUR)) AS hour_start
 FROM report_requests
-WHERE report = 'hourly_sum' AND end_ts <= start_ts + INTERVAL 744 HOUR
+WHERE report = 'hourly_sum'

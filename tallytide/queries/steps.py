@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallytide.functions import times
 from tallytide.functions.times import HOUR
 from tallytide.operators import buckets, filters, grid, ranking
-from tallytide.plans.report_queue import requested_hours
 from tallytide.plans.reports import HIGHEST_FIRST
 from tallytide.queries.reports import HUBS, MAIN_HUB, MEMORY
 from tallytide.queries.rollups import PERIOD
@@ -44,7 +43,8 @@ def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of every request for hourly sums, both of its bounds included."""
     requests = read_table(spark, data_dir, "report_requests").where(F.col("report") == "hourly_sum")
-    return requested_hours(requests).select("report_id", "hour_start")
+    hours = grid.time_grid(requests, F.col("start_ts"), F.col("end_ts"), long=True)
+    return hours.select("report_id", "hour_start")
 
 
 def series_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,29 @@ def test_predictions_depend_on_neither_the_future_nor_the_partitioning(fleet, mo
     assert both[0] and both[0] == both[1]
 
 
+def test_a_short_history_is_learned_from_too(spark):
+    def load(hour):
+        return round(52 + 45 * cos(hour / 24 * tau))
+
+    rows = [(SPLIT + hour * HOUR, "h", "cpu_pct", load(hour)) for hour in range(-50, 1200)]
+    samples = frame(spark, rows, METRIC_SAMPLES)
+    loads = forecasts.cpu_next_hour_forecast(samples, SPLIT).toPandas()
+    assert error_relative_to(loads, "previous_mean") < 0.5
+    risks = forecasts.overload_risk(samples, SPLIT).toPandas()
+    assert squared_error(risks, "risk", "overloaded") < 0.5 * risks.overloaded.var()
+
+
+@pytest.mark.parametrize("past", [[50, 50], [50, 50, 50], [10, 95, 10]])
+def test_one_or_two_examples_are_enough_to_fit(spark, past):
+    loads = enumerate([*past, 60, 70], -len(past))
+    samples = frame(
+        spark, [(SPLIT + n * HOUR, "h", "cpu_pct", load) for n, load in loads], METRIC_SAMPLES
+    )
+    forecast = forecasts.cpu_next_hour_forecast(samples, SPLIT).toPandas()
+    assert forecast.predicted.between(0, 100).all()
+    assert forecasts.overload_risk(samples, SPLIT).toPandas().risk.between(0, 1).all()
+
+
 def test_without_a_past_the_models_fall_back_on_plain_rules(spark):
     hour = SPLIT + HOUR
     rows = [(SPLIT, "h", "cpu_pct", 80), (hour, "h", "cpu_pct", 90)]
