@@ -95,8 +95,8 @@ def top_values(spark: SparkSession, args: Namespace) -> None:
 
 def hourly_sum(spark: SparkSession, args: Namespace) -> None:
     """Report hourly sums on a complete grid, with empty hours shown."""
-    samples = _metric_source(spark, args).read()
-    _deliver(reports.hourly_sum(samples, args.first_hour, args.last_hour, args.groups), args)
+    metrics = _metric_source(spark, args)
+    _deliver(reports.stored_hourly_sum(metrics, args.first_hour, args.last_hour, args.groups), args)
 
 
 def hourly_increment(spark: SparkSession, args: Namespace) -> None:
@@ -113,8 +113,8 @@ def daily_min_max(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Write all four reports for one day and the whole fleet; deliver their control totals."""
-    samples = _metric_source(spark, args).read()
-    _deliver(publishing.publish_reports(samples, args.day, args.folder, args.zone), args)
+    metrics = _metric_source(spark, args)
+    _deliver(publishing.publish_reports(metrics, args.day, args.folder, args.zone), args)
 
 
 def reload_metrics(spark: SparkSession, args: Namespace) -> None:
@@ -161,7 +161,7 @@ def poll(spark: SparkSession, args: Namespace) -> None:
     """Poll the web sources for their next period, landing every answer, until stopped."""
     sources = open_source(spark, args.sources, schemas.API_SOURCES).read()
     landing = open_table(spark, args.responses, schemas.API_RESPONSES)
-    settings = _client(args), args.slice_seconds
+    settings = args.folder, _client(args), args.slice_seconds
     keep_running(lambda: Poller(sources, landing, *settings).start(args.every), args.every)
 
 
@@ -177,6 +177,12 @@ def stream_rollup(spark: SparkSession, args: Namespace) -> None:
         keep_running(lambda: job.start(stream, args.every), args.every)
 
 
+def unused_files(spark: SparkSession, args: Namespace) -> None:
+    """List what a versioned folder no longer needs, one path to a line, for its owner to delete."""
+    for path in VersionedFolder.existing(spark, args.path).unused_paths():
+        print(path)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(
         "tallytide", description=__doc__, formatter_class=RawDescriptionHelpFormatter
@@ -218,17 +224,15 @@ def _parser() -> ArgumentParser:
     command(upsert_metrics, "lines", "folder", "refusals")
     command(rollup, "sources", "responses", "target", "refusals", "from-ts", "to-ts")
 
-    sub = command(rollup_api, "target", "refusals", "slice-seconds", "timeout-ms", "attempts")
-    sub.add_argument("url")
-    sub.add_argument("from_ts", **_OPTIONS["from-ts"])
-    sub.add_argument("to_ts", **_OPTIONS["to-ts"])
-
+    fetching = "slice-seconds", "timeout-ms", "attempts"
+    command(rollup_api, "target", "refusals", "from-ts", "to-ts", *fetching).add_argument("url")
     command(rollup_json, "target", "refusals", "from-ts", "to-ts").add_argument("path")
 
     sub = command(backfill, "facts", "folder")
     sub.add_argument("--before", type=date.fromisoformat, help="the first UTC day to leave out")
 
-    command(poll, "sources", "responses", "every", "slice-seconds", "timeout-ms", "attempts")
+    command(poll, "sources", "responses", "folder", "every", *fetching)
+    command(unused_files).add_argument("path")
 
     sub = command(stream_rollup, "folder", "every")
     sub.add_argument("path")

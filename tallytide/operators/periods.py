@@ -41,7 +41,7 @@ def sum_over_periods(
     probes = periods.select("*", edges.alias("at", "sign"), F.lit(True).alias("probe"))
     terms = values.select(*keys, "at", F.lit(1).alias("terms"), exact("value").alias("total"))
     marks = probes.drop("start", "end").unionByName(terms, allowMissingColumns=True)
-    timeline = Timeline.of(marks, keys, ["at"], floor_div("at", chunk_length))
+    timeline = Timeline.of(marks, keys, ["at"], floor_div("at", chunk_length), costly=True)
 
     readings = timeline.look_up("probe", F.sum, "terms", "total")
     signed = [F.sum(F.col(name) * F.col("sign")).alias(name) for name in ("terms", "total")]

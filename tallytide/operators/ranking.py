@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallytide.functions.columns import hashed_first
-from tallytide.operators.joins import join_on
+from tallytide.operators.crowding import Step
 from tallytide.workspace import pin
 
 RANGE = "_range"
 _POSITION = "_position"
+_EDGE = "_edge"
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -31,48 +35,76 @@ def sort_report(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.orderBy(*sort_order(*keys))
 
 
+def early_cut_limit(spark: SparkSession) -> int:
+    """From this `k` on, `top_k` has to sort all rows."""
+    return int(spark.conf.get(_GROUP_LIMIT_SETTING))
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     """The first `k` rows of every key, numbered from 1 in `place`. Ties never give more.
 
     Every task cuts each key down to `k` rows before the shuffle, so a hot key costs no more than
     any other. Spark does that only up to a threshold; above it the rows are numbered in ranges.
     """
-    if k < int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+    if k < early_cut_limit(rows.sparkSession):
         window = Window.partitionBy(*hashed_first(*keys)).orderBy(*sort_order(*order))
         return rows.withColumn("place", F.row_number().over(window)).where(F.col("place") <= k)
     numbered = number_rows(rows, keys, order).where(F.col("place") <= k)
     return numbered.select(*rows.columns, F.col("place").cast("int"))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Sort by keys and `order`; add `line_number` over all rows and `place` within the key."""
-    ranged = split_into_ranges(rows, [*keys, *order])
-
-    # One summary row per partition turns positions within a range into line numbers.
-    ranges = sorted(ranged.groupBy(RANGE).agg(F.count("*"), F.min(_POSITION)).collect())
-    shifts = np.zeros(ranges[-1][0] + 1 if ranges else 1, dtype=np.int64)
-    next_line = 1
-    for index, size, first_position in ranges:
-        shifts[index] = next_line - first_position
-        next_line += size
-    lines = ranged.withColumn("line_number", F.col(_POSITION) + F.lit(shifts)[F.col(RANGE)])
-
-    # Each key's first line is looked up per range, so a hot key stays spread over its ranges.
-    key_starts = (
-        lines.groupBy(*keys, RANGE)
-        .agg(F.min("line_number").alias("_first_line"))
-        .withColumn("_first_line", F.min("_first_line").over(Window.partitionBy(*keys)))
-    )
-    place = F.col("line_number") - F.col("_first_line") + 1
-    return join_on(lines, pin(key_starts), [*keys, RANGE]).select(
-        *rows.columns, "line_number", place.alias("place")
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hold: Step = pin
+) -> DataFrame:
+    """Sort by keys and `order`; add `line_number` over all rows and `place` within the key.
+
+    The rows are shuffled once and numbered within their ranges, which `hold` must then fix. Only a
+    range's first key can have begun earlier, so one summary row per range completes the numbers.
+    """
+    ranged = split_into_ranges(rows, [*keys, *order], hold=lambda ranged: ranged)
+    schema = StructType(list(ranged.schema)).add("place", "long").add(_EDGE, "boolean")
+    ranged = hold(ranged.mapInArrow(lambda batches: _with_places(batches, list(keys)), schema))
+
+    edge = F.struct(_POSITION, "place", F.struct(*keys))
+    ranges = sorted(ranged.where(_EDGE).groupBy(RANGE).agg(F.min(edge), F.max(edge)).collect())
+    starts, lines, carried = np.zeros((3, ranges[-1][0] + 1 if ranges else 1), dtype=np.int64)
+    line, open_key, open_places = 0, None, 0
+    for index, (start, _, first_key), (end, last_place, last_key) in ranges:
+        starts[index], lines[index] = start, line
+        carried[index] = open_places if first_key == open_key else 0
+        open_key, open_places = last_key, last_place + carried[index] * (first_key == last_key)
+        line += end - start + 1
+
+    start, line, carry = (F.lit(values)[F.col(RANGE)] for values in (starts, lines, carried))
+    in_range, place = F.col(_POSITION) - start + 1, F.col("place")
+    return ranged.select(
+        *rows.columns,
+        (line + in_range).alias("line_number"),
+        F.when(place == in_range, place + carry).otherwise(place).alias("place"),
     )
 
 
-def split_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _with_places(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Number sorted rows within their key. A window would first shuffle them by that key again."""
+    last_key, last_place = None, 0
+    for batch in batches:
+        rows = np.arange(len(batch))
+        begins = np.zeros(len(batch), dtype=np.int64)
+        for key in keys:
+            changes = pc.run_end_encode(batch[key]).run_ends.to_numpy()[:-1]
+            begins[changes] = changes
+        begins = np.maximum.accumulate(begins)
+        first_key, final_key = batch.select(keys).take(rows[[0, -1]]).to_pylist()
+        places = rows - begins + 1 + (begins == 0) * (first_key == last_key) * last_place
+        last_key, last_place = final_key, places[-1]
+        edges = (rows == 0) | (rows == rows[-1])
+        yield batch.append_column("place", pa.array(places)).append_column(_EDGE, pa.array(edges))
+
+
+def split_into_ranges(rows: DataFrame, order: Sequence[str], hold: Step = pin) -> DataFrame:
     """Sort the rows into ranges of similar size, numbered in order by the column `RANGE`.
 
-    Spark chooses the bounds from a sample, so the result is pinned: every later step must see the
+    Spark chooses the bounds from a sample, so the result is held: every later step must see the
     same ranges, even if it is recomputed. A large block of tied rows is divided by the partition
     that they came from.
     """
@@ -84,4 +116,4 @@ def split_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         .drop("_origin")
     )
     numbers = {RANGE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    return pin(ranged.withColumns(numbers))
+    return hold(ranged.withColumns(numbers))

@@ -18,6 +18,7 @@ from tallytide.functions.columns import named
 from tallytide.functions.times import HOUR, SECOND, bucket_start, micros, micros_between
 from tallytide.operators.crowding import Split, Step, crowded_keys
 from tallytide.operators.joins import join_on
+from tallytide.workspace import pin
 
 Fold = Callable[[str], Column]
 """An aggregate that can be applied again to its own partial results, such as sum or max."""
@@ -45,12 +46,15 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[str] = ("ts",),
         chunk: Column | None = None,
+        costly: bool = False,
     ) -> Timeline:
         """Count the rows per key and set the crowded keys apart.
 
         By default their chunks are hours, or seconds within an hour that is itself crowded.
+        Stitching chunks reads the rows several times, so `costly` ones are then pinned first.
         """
-        parts = Split.by(rows, crowded_keys(rows, keys))
+        crowded = crowded_keys(rows, keys)
+        parts = Split.by(pin(rows) if costly and crowded is not None else rows, crowded)
         if chunk is None:
             chunk = bucket_start(order[0], HOUR)
             bursts = None if parts.crowded is None else crowded_keys(parts.crowded, [*keys, chunk])

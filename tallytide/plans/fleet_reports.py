@@ -11,6 +11,7 @@ from tallytide.functions.numbers import exact_sum, ratio
 from tallytide.functions.picks import peak_time
 from tallytide.functions.times import HOME_ZONE, local_day, truncate_time, utc_hour
 from tallytide.operators.buckets import bucket_min_max, previous_bucket
+from tallytide.operators.crowding import Step
 from tallytide.operators.filters import readings
 from tallytide.operators.quantiles import exact_percentiles
 from tallytide.operators.ranking import number_rows, top_k
@@ -28,10 +29,10 @@ def top_values_daily(samples: DataFrame, k: int = 3, zone: str = HOME_ZONE) -> D
     return best.select(*SERIES, "local_day", "place", "ts", "value")
 
 
-def rank_in_series(samples: DataFrame) -> DataFrame:
+def rank_in_series(samples: DataFrame, hold: Step = pin) -> DataFrame:
     """Every sample with its rank in its series and its line in the report order of the table."""
     rank = F.col("place").alias("series_rank")
-    return number_rows(samples, SERIES, HIGHEST_FIRST).select(
+    return number_rows(samples, SERIES, HIGHEST_FIRST, hold).select(
         "line_number", *SERIES, rank, "ts", "value"
     )
 

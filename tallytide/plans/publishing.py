@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import date
 from functools import reduce
 
@@ -12,11 +13,10 @@ from tallytide.concurrency import side_by_side
 from tallytide.functions.numbers import exact, exact_sum
 from tallytide.functions.times import HOME_ZONE, MICROSECOND, day_bounds
 from tallytide.operators.buckets import bucket_extreme, previous_bucket, project_increment
-from tallytide.operators.filters import filter_period
 from tallytide.plans import reports
 from tallytide.plans.fleet_reports import rank_in_series
 from tallytide.schemas import SERIES
-from tallytide.sources.tables import ByDay
+from tallytide.sources.tables import ByDay, Table
 from tallytide.sources.versioned import VersionedFolder
 
 # Each nightly report's columns, and the figures among them that its control total adds up.
@@ -41,27 +41,28 @@ def report_table(spark: SparkSession, output: str, report: str) -> VersionedFold
     return VersionedFolder(spark, f"{output}/{report}", schema, by_day)
 
 
-def nightly_reports(samples: DataFrame, day: date, zone: str = HOME_ZONE) -> dict[str, DataFrame]:
+def nightly_reports(metrics: Table, day: date, zone: str = HOME_ZONE) -> dict[str, DataFrame]:
     """The four reports for one local day and the whole fleet."""
     start, end = day_bounds(day, zone)
+    samples = metrics.read_period("ts", start, end)
     # The day's first increment is measured against the last sampled hour before it, however old.
-    earlier = bucket_extreme(filter_period(samples, None, start), "hour", zone)
+    earlier = bucket_extreme(metrics.read_period("ts", None, start), "hour", zone)
     last_before = earlier.groupBy(*SERIES).agg(F.max("hour_start"), F.max_by("level", "hour_start"))
-    levels = bucket_extreme(filter_period(samples, start, end), "hour", zone).union(last_before)
+    levels = bucket_extreme(samples, "hour", zone).union(last_before)
     return {
-        "top_values": reports.top_values(samples, start, end),
-        "hourly_sum": reports.hourly_sum(samples, start, end - MICROSECOND),
+        "top_values": reports.top_values(samples),
+        "hourly_sum": reports.stored_hourly_sum(metrics, start, end - MICROSECOND),
         "hourly_increment": project_increment(previous_bucket(levels)),
-        "daily_min_max": reports.daily_min_max(samples, None, start, end, zone),
+        "daily_min_max": reports.daily_min_max(samples, None, zone=zone),
     }
 
 
-def publish_reports(samples: DataFrame, day: date, output: str, zone: str = HOME_ZONE) -> DataFrame:
+def publish_reports(metrics: Table, day: date, output: str, zone: str = HOME_ZONE) -> DataFrame:
     """Write one day's four reports under `output` and return control totals of what is stored.
 
     A rerun replaces that day in each report, atomically, and leaves all other days alone.
     """
-    spark, reports_of_day = samples.sparkSession, nightly_reports(samples, day, zone)
+    spark, reports_of_day = metrics.spark, nightly_reports(metrics, day, zone)
 
     def publish(name: str) -> DataFrame:
         table = report_table(spark, output, name)
@@ -74,8 +75,15 @@ def publish_reports(samples: DataFrame, day: date, output: str, zone: str = HOME
 
 def export_ranked(samples: DataFrame, output: str) -> DataFrame:
     """Write `rank_in_series` to a new folder, as files in line order, and read it back."""
-    ranked = rank_in_series(samples)
-    ranked.orderBy("line_number").write.parquet(output)
+    with ExitStack() as caches:
+        # Unlike a stored table, a cache keeps the ranges in order. A lost part of it is rebuilt
+        # from the same shuffle, and so with the same bounds.
+        def cached(rows: DataFrame) -> DataFrame:
+            caches.callback(rows.unpersist)
+            return rows.persist()
+
+        ranked = rank_in_series(samples, cached)
+        ranked.write.parquet(output)
     return samples.sparkSession.read.schema(ranked.schema).parquet(output)
 
 

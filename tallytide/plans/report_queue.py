@@ -8,7 +8,7 @@ A request that cannot be answered, such as one with an unknown zone, gives no ro
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from tallytide.operators.periods import (
     sum_over_periods,
     tile_periods,
 )
-from tallytide.operators.ranking import top_k
+from tallytide.operators.ranking import early_cut_limit, top_k
 from tallytide.plans.reports import HIGHEST_FIRST
 from tallytide.schemas import SERIES
 from tallytide.workspace import pin
@@ -44,11 +44,20 @@ _QUARTER_HOUR_ZONES_SINCE = "2012-01-01 00:00+00"
 
 
 def requested_top_values(requests: DataFrame, samples: DataFrame) -> DataFrame:
-    """Each 'top_values' request's highest samples per series of its hosts, within its period."""
+    """Each 'top_values' request's highest samples per series of its hosts, within its period.
+
+    Requests too deep to be cut before the shuffle are answered apart, from their own hosts'
+    samples, so that they do not slow down the others.
+    """
     asked = _hosts_asked(requests, "top_values").fillna({"top_k": DEFAULT_TOP_K})
-    asked = asked.where(F.col("top_k") >= 1)
-    deepest = asked.agg(F.max("top_k")).first()[0] or DEFAULT_TOP_K
+    asked = pin(asked.where(F.col("top_k") >= 1))
+    deep = F.col("top_k") >= early_cut_limit(requests.sparkSession)
+    depths = asked.groupBy(deep).agg(F.max("top_k")).collect() or [(False, DEFAULT_TOP_K)]
+    answers = [_top_values(asked.where(deep == which), samples, depth) for which, depth in depths]
+    return reduce(DataFrame.union, answers)
+
 
+def _top_values(asked: DataFrame, samples: DataFrame, deepest: int) -> DataFrame:
     days = _sampled_days(asked, samples).select("report_id", "group_name", "top_k", "from", "to")
     tiles = tile_periods(pin(days), "from", "to")
     blocks = assign_blocks(samples, tiles, ["group_name"])
@@ -124,7 +133,7 @@ def requested_daily_min_max(requests: DataFrame, samples: DataFrame) -> DataFram
     zone, day = F.col("zone"), F.col("day")
     local_days = F.sequence(*[F.unix_date(times.local_day(end, zone)) for end in ("from", "to")])
     pieces = (
-        _sampled_days(asked.where(zone.isNotNull()), samples)
+        _sampled_days(pin(asked.where(zone.isNotNull())), samples)
         .withColumn("day", F.explode(local_days))
         .withColumn("day", F.date_from_unix_date(day))
         .select(
@@ -186,8 +195,12 @@ def _sampled_days(asked: DataFrame, samples: DataFrame) -> DataFrame:
     This makes open and decade-long periods cost no more than the data they cover.
     """
     days = samples.select("group_name", times.bucket_start("ts", DAY).alias("utc_day")).distinct()
+    # A host's days travel to its requests as one row, and are dealt out where the request lies.
+    days = days.groupBy("group_name").agg(F.collect_list("utc_day").alias("utc_day"))
+    days = join_salted(asked, days, ["group_name"], "report_id")
     piece = {
         "from": F.greatest("start_ts", "utc_day"),
         "to": F.least("end_ts", times.bucket_end("utc_day", DAY)),
     }
-    return asked.join(days, "group_name").withColumns(piece).where(F.col("from") < F.col("to"))
+    pieces = days.withColumn("utc_day", F.explode("utc_day")).withColumns(piece)
+    return pieces.where(F.col("from") < F.col("to"))

@@ -6,12 +6,13 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from tallytide.functions.times import HOME_ZONE, Instant
+from tallytide.functions.times import HOME_ZONE, HOUR, Instant, instant, shifted
 from tallytide.operators import buckets
 from tallytide.operators.filters import filter_groups, filter_period, filter_series
 from tallytide.operators.grid import join_buckets, series_grid
 from tallytide.operators.ranking import sort_report, top_k
 from tallytide.schemas import SERIES
+from tallytide.sources.tables import Table
 
 HIGHEST_FIRST = ("-value", "ts")
 """The order of samples in a series: nulls, then values from high to low, ties by time."""
@@ -33,9 +34,15 @@ def hourly_sum(
     An hour without values shows null, not 0. The metrics are those of the whole table, whichever
     host reports them. A chosen host with no samples at all is left out; None chooses all hosts.
     """
-    grid = series_grid(samples, groups, start, end)
-    cells = join_buckets(grid, filter_groups(samples, groups), start, end)
-    return sort_report(cells, *SERIES, "hour_start")
+    return _filled_grid(samples, samples, start, end, groups)
+
+
+def stored_hourly_sum(
+    metrics: Table, start: Instant, end: Instant, groups: Collection[str] | None = None
+) -> DataFrame:
+    """`hourly_sum` of a stored table. Only host and metric names are read from all days."""
+    covered = metrics.read_period("ts", start, shifted(instant(end), HOUR))
+    return _filled_grid(metrics.read(), covered, start, end, groups)
 
 
 def hourly_increment(
@@ -67,3 +74,15 @@ def daily_min_max(
     days = buckets.bucket_min_max(chosen, ["group_name"], "day", zone)
     report = days.drop("samples").withColumnRenamed("day_start", "day_date")
     return sort_report(report, "group_name", "day_date")
+
+
+def _filled_grid(
+    names: DataFrame,
+    values: DataFrame,
+    start: Instant,
+    end: Instant,
+    groups: Collection[str] | None,
+) -> DataFrame:
+    grid = series_grid(names, groups, start, end)
+    cells = join_buckets(grid, filter_groups(values, groups), start, end)
+    return sort_report(cells, *SERIES, "hour_start")

@@ -63,7 +63,7 @@ def rollup_coverage(stored: DataFrame) -> DataFrame:
     periods = stored.where(F.col("from_ts") <= F.col("to_ts")).select(*_PERIOD_KEY).distinct()
     ends = F.stack(F.lit(2), "from_ts", F.lit(1), "to_ts", F.lit(-1)).alias("ts", "change")
     depths = (
-        Timeline.of(periods.select("group_name", ends), ["group_name"])
+        Timeline.of(periods.select("group_name", ends), ["group_name"], costly=True)
         .per_instant(depth=F.sum("change"), opened=F.count_if(F.col("change") > 0))
         .running(F.sum, "depth")
     )

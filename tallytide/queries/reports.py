@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallytide.functions.times import day_bounds
 from tallytide.plans import fleet_reports, publishing, report_queue, reports
-from tallytide.sources.dataset import read_table
+from tallytide.plans.metric_loads import METRIC_DAYS
+from tallytide.sources.dataset import read_table, standard_table
 from tallytide.workspace import scratch_folder
 
 MAIN_HUB = "hub-amber"
@@ -84,8 +85,8 @@ def rank_in_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all four reports for the report day and return their control totals."""
-    samples = read_table(spark, data_dir, "metric_samples")
-    return publishing.publish_reports(samples, REPORT_DAY, scratch_folder(spark, "reports").path)
+    metrics = standard_table(spark, data_dir, "metric_samples", METRIC_DAYS)
+    return publishing.publish_reports(metrics, REPORT_DAY, scratch_folder(spark, "reports").path)
 
 
 def requested_top_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def test_a_rollup_reports_its_counts_and_fails_if_it_wrote_nothing(run, tmp_path
     }
     assert run("rollup-json", tmp_path / "facts.json", from_ts=7, **tables)[0] == 1
     with pytest.raises(Exception, match="no usable answer"):
-        run("rollup-api", "nowhere", 0, 10, **tables)
+        run("rollup-api", "nowhere", to_ts=10, **tables)
     assert pq.read_table(tmp_path / "table").num_rows == 1
 
 

@@ -5,8 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallytide import workspace
 from tallytide.operators.joins import with_totals
+from tallytide.plans import fleet_reports, publishing, report_queue
+from tallytide.plans.metric_loads import METRIC_DAYS
 from tallytide.queries.catalog import QUERIES
+from tallytide.queries.reports import REPORT_DAY
+from tallytide.schemas import METRIC_SAMPLES, REPORT_REQUESTS
+from tallytide.sources.dataset import read_table
+from tallytide.sources.tables import ParquetFolder
+from tests.rows import frame
 
 
 @pytest.fixture
@@ -16,6 +24,19 @@ def plan(spark, configure, odd_dir):
     return lambda name: plan_of(QUERIES[name](spark, odd_dir))
 
 
+@pytest.fixture
+def pinned_plans(monkeypatch):
+    """The plans of all intermediate tables that are stored during a test."""
+    plans, store = [], workspace._store
+
+    def recording(rows, folder):
+        plans.append(plan_of(rows))
+        return store(rows, folder)
+
+    monkeypatch.setattr(workspace, "_store", recording)
+    return plans
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -64,6 +85,38 @@ def test_bodies_are_parsed_by_one_operator(plan, name):
     assert sum("from_json(ArrayType" in line for line in operators) == 1
 
 
+@pytest.mark.parametrize("name", ["run_rollup", "stream_rollup_upsert"])
+def test_decoded_facts_are_summed_before_any_shuffle(plan, pinned_plans, name):
+    plan(name)
+    (decoding,) = [text for text in pinned_plans if "from_json" in text]
+    above_the_parser = decoding[: decoding.rindex("from_json")]
+    assert "partial_sum" in above_the_parser.rpartition("Exchange")[2]
+
+
+def test_ranking_the_table_shuffles_it_once(spark, plan, pinned_plans, odd_dir):
+    ranked = fleet_reports.rank_in_series(read_table(spark, odd_dir, "metric_samples"))
+    assert "".join([*pinned_plans, plan_of(ranked)]).count("Exchange") == 1
+
+
+def test_one_deep_request_leaves_the_others_their_early_cut(spark, pinned_plans, odd_dir):
+    deep = frame(spark, [(-1, "top_values", ["nobody"], *[None] * 4, 10**6, None)], REPORT_REQUESTS)
+    requests = read_table(spark, odd_dir, "report_requests").union(deep)
+    answers = report_queue.requested_top_values(
+        requests, read_table(spark, odd_dir, "metric_samples")
+    )
+    assert len(re.findall(r"WindowGroupLimit .* Partial", plan_of(answers))) == 2
+    # The exploded requests are stored, and so measured, before anything joins them.
+    assert not any("group_names" in text and "Join" in text for text in pinned_plans)
+
+
+def test_the_nightly_reports_open_only_the_days_they_need(spark, plan, odd_dir, tmp_path):
+    metrics = ParquetFolder(spark, tmp_path, METRIC_SAMPLES, METRIC_DAYS)
+    metrics.append(read_table(spark, odd_dir, "metric_samples"))
+    plans = "".join(map(plan_of, publishing.nightly_reports(metrics, REPORT_DAY).values()))
+    scans = [line for line in plans.splitlines() if "FileScan" in line and "value:bigint" in line]
+    assert len(scans) == 5 and not any("PartitionFilters: []" in scan for scan in scans)
+
+
 def test_joining_totals_back_splits_a_hot_key(spark, configure):
     configure(
         {

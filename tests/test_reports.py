@@ -9,7 +9,9 @@ from tallytide.functions.times import day_bounds
 from tallytide.operators import grid
 from tallytide.operators.filters import filter_groups, filter_period
 from tallytide.plans import publishing, reports
+from tallytide.plans.metric_loads import METRIC_DAYS
 from tallytide.schemas import METRIC_SAMPLES
+from tallytide.sources.versioned import VersionedFolder
 from tests.rows import BIG, at, bag, frame, tuples, wall
 
 # The worked example: readings of two hosts on 1 January 2025, by local time of day.
@@ -162,10 +164,12 @@ def test_days_follow_the_zone(spark):
 
 
 def test_publishing_again_replaces_that_day_only(spark, example, tmp_path):
-    publishing.publish_reports(example, date(2025, 1, 1), tmp_path)
-    publishing.publish_reports(example, date(2025, 1, 2), tmp_path)
-    corrected = series(spark, ("10:00", 5))
-    assert bag(publishing.publish_reports(corrected, date(2025, 1, 1), tmp_path)) == bag(
+    metrics = VersionedFolder(spark, tmp_path / "metrics", METRIC_SAMPLES, METRIC_DAYS)
+    metrics.replace(example)
+    publishing.publish_reports(metrics, date(2025, 1, 1), tmp_path)
+    publishing.publish_reports(metrics, date(2025, 1, 2), tmp_path)
+    metrics.replace(series(spark, ("10:00", 5)))
+    assert bag(publishing.publish_reports(metrics, date(2025, 1, 1), tmp_path)) == bag(
         [("top_values", "h", 1, 5), ("hourly_sum", "h", 24, 5), ("daily_min_max", "h", 1, 10)]
     )
     assert tuples(publishing.report_table(spark, tmp_path, "hourly_increment").read()) == [
