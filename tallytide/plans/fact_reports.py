@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytide.functions.names import normal_name
-from tallytide.functions.numbers import as_bigint, exact_sum, fits_int
-from tallytide.functions.times import EPOCH_LIMIT, HOME_ZONE, from_epoch, local_day
-from tallytide.operators.filters import complete_facts
+from tallytide.functions.numbers import as_bigint, exact_sum, fits_int, floor_to
+from tallytide.functions.times import (
+    EPOCH_LIMIT,
+    HOME_ZONE,
+    SECOND,
+    from_epoch,
+    local_day,
+    micros,
+    micros_between,
+)
+from tallytide.operators.filters import complete_facts, dated_facts
 from tallytide.operators.joins import with_totals
 from tallytide.operators.ranking import top_k
+from tallytide.plans.rollups import HOUR_SECONDS
 from tallytide.workspace import pin
 
 
@@ -83,3 +94,38 @@ def fact_quality(facts: DataFrame) -> DataFrame:
         *[F.sum(F.when(flaw, copies).otherwise(0)).alias(name) for name, flaw in flaws.items()],
         F.sum(copies - 1).alias("repeats"),
     )
+
+
+def lateness_losses(
+    arrivals: DataFrame, allowances: Sequence[int], period_seconds: int = HOUR_SECONDS
+) -> DataFrame:
+    """Per UTC day and allowance in seconds, what would come too late for its period's rollup.
+
+    A fact is late if it arrived at least the allowance after its period ended. A rollup is
+    incomplete if any of its facts is late, and lost if all are. Facts are counted per rollup first,
+    so they are read and shuffled once however many allowances are tried.
+    """
+    start = floor_to("ts", period_seconds)
+    delay = micros_between(from_epoch(start + period_seconds), "arrived_at")
+    late = [
+        F.struct(
+            F.lit(seconds).alias("allowance_seconds"),
+            F.count_if(delay >= seconds * micros(SECOND)).alias("late"),
+        )
+        for seconds in allowances
+    ]
+    day = local_day(from_epoch("start"), "UTC").alias("utc_day")
+    return (
+        dated_facts(arrivals)
+        .groupBy(start.alias("start"), "group_name")
+        .agg(F.count("*").alias("facts"), F.array(*late).alias("late"))
+        .select(day, "facts", F.inline("late"))
+        .groupBy("utc_day", "allowance_seconds")
+        .agg(
+            F.sum("facts").alias("facts"),
+            F.sum("late").alias("late_facts"),
+            F.count("*").alias("rollups"),
+            F.count_if(F.col("late") > 0).alias("incomplete_rollups"),
+            F.count_if(F.col("late") == F.col("facts")).alias("lost_rollups"),
+        )
+    )

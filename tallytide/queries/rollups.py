@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytide.operators import constraints, decoding
-from tallytide.plans import fact_reports, poll_audit, rollup_audit, rollup_jobs, rollups
+from tallytide.plans import (
+    fact_reports,
+    poll_audit,
+    polled_facts,
+    rollup_audit,
+    rollup_jobs,
+    rollups,
+)
 from tallytide.plans.rollup_jobs import MERGED_ROLLUPS, ROLLUP_DAYS
 from tallytide.schemas import REFUSED_ROLLUPS, STORED_ROLLUPS
 from tallytide.sources.dataset import on_all_cores, read_table
@@ -21,6 +28,9 @@ PERIOD = (1754475000, 1755510000)
 
 BACKFILL_PAUSE = date(2025, 8, 11)
 
+ALLOWANCES = (0, 10, 60, 600, 3600, 7200, 21600, 86400)
+"""The candidates for how long a period stays open after its end, in seconds."""
+
 
 def explode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every stored response body into fact rows."""
@@ -127,6 +137,18 @@ def fact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_reports.fact_quality(read_table(spark, data_dir, "source_facts"))
 
 
+def lateness_allowance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts and hourly rollups that each candidate lateness allowance would lose, per day."""
+    return fact_reports.lateness_losses(read_table(spark, data_dir, "fact_arrivals"), ALLOWANCES)
+
+
+def merge_polled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one fact table from all polls; for every second, the newest good answer counts."""
+    target = VersionedFolder(spark, scratch_folder(spark, "facts").path, polled_facts.POLLED_FACTS)
+    polled_facts.merge_polled_facts(_responses(spark, data_dir), target)
+    return target.read()
+
+
 def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's outcome, with the rows it read and the groups it made."""
     return poll_audit.poll_outcomes(_responses(spark, data_dir))

@@ -16,6 +16,7 @@ SPLITTING = [
     "align_cpu_memory",
     "counter_increase",
     "daily_percentiles",
+    "merge_polled_facts",
     "overload_episodes",
     "poll_coverage_gaps",
     "rank_in_series",
