@@ -35,6 +35,7 @@ TOXICITY_CUTOFF = 0.3
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+TOKEN_STORE_SETTING = "spark.tallytide.tokenStore"
 
 # Weights at the start, middle and end of training. On average they are 5, 2 and 1.
 CURRICULUM = ((7, 5, 3), (2, 2, 2), (0.5, 1, 1.5))
@@ -65,9 +66,11 @@ def standard_mix(docs: DataFrame) -> DataFrame:
     return mixing.place(docs, mixing.cycled_schedules(docs, CURRICULUM), MIX_BUDGET, MAX_EPOCHS)
 
 
-def scratch_token_store(docs: DataFrame, order: list[Column | str]) -> TokenStore:
-    """The documents' ids in a store that lasts until the application ends."""
-    store = TokenStore(docs.sparkSession, scratch_folder(docs.sparkSession, "tokens").path)
+def standard_token_store(docs: DataFrame, order: list[Column | str]) -> TokenStore:
+    """Write the documents' ids to the configured folder, or else to one that lasts for this run."""
+    spark = docs.sparkSession
+    folder = spark.conf.get(TOKEN_STORE_SETTING, None) or scratch_folder(spark, "tokens").path
+    store = TokenStore(spark, folder)
     store.write(docs, tokenizer_file(TRAINING_TOKENIZER), END_ID, order)
     return store
 
@@ -163,7 +166,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         sums = [zlib.crc32(values[start:stop]) for start, stop in zip(bounds, bounds[1:])]
         return pa.array(sums, pa.int64())
 
-    store = scratch_token_store(read(spark, data_dir, "documents"), ["doc_id"])
+    store = standard_token_store(read(spark, data_dir, "documents"), ["doc_id"])
     return store.read().select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
 
 
@@ -172,3 +175,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     model = toxicity.fit(docs, training_labels(spark, data_dir, "toxic"))
     return _verdicts(model.score(docs), TOXICITY_CUTOFF)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        edited_token_counts,
+        curriculum_mix,
+        repeated_passages,
+        benchmark_matches,
+        nearest_vectors,
+        surrogate_texts,
+        similar_documents,
+        stored_tokens,
+        toxicity_scores,
+    )
+}

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallytide.llm import queries
+from tallytide.llm.__main__ import main
+from tallytide.llm.token_store import TokenStore
 from tallytide.workspace import pin
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, prose, reworded, table
@@ -16,19 +18,7 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
     "embeddings": "vec_id long, embedding array<float>",
 }
-JOBS = [
-    queries.quality_scores,
-    queries.edited_token_counts,
-    queries.curriculum_mix,
-    queries.repeated_passages,
-    queries.benchmark_matches,
-    queries.nearest_vectors,
-    queries.surrogate_texts,
-    queries.similar_documents,
-    queries.stored_tokens,
-    queries.toxicity_scores,
-    corpus_pipeline.run,
-]
+JOBS = [*queries.JOBS.values(), corpus_pipeline.run]
 
 
 def write_tables(spark, folder, **rows) -> str:
@@ -47,6 +37,14 @@ def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
+def test_the_command_line_keeps_the_configured_token_store(spark, configure, tmp_path):
+    data_dir = write_tables(spark, tmp_path, documents=[(7, "", None)])
+    configure({queries.TOKEN_STORE_SETTING: f"{tmp_path}/tokens"})
+    main(["stored_tokens", "--data", data_dir, "--output", f"{tmp_path}/report"])
+    assert spark.read.parquet(f"{tmp_path}/report").count() == 1
+    assert TokenStore(spark, f"{tmp_path}/tokens").read().collect() == [(7, 0, 1, [queries.END_ID])]
+
+
 def test_every_stage_takes_effect(spark, chance, tmp_path, many_partitions):
     item = prose(chance, 40)
     clean = [prose(chance, 120) for _ in range(150)] + ODD_TEXTS + [prose(chance, 6000)]
