@@ -7,10 +7,14 @@ table gives an empty result, and a null text counts as an empty one.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytide.llm import decontamination, jaccard, mixing, queries, toxicity
+from tallytide.session import build_session
 from tallytide.workspace import Succession
 
 
@@ -45,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row's token ids as ORC, in the rows' stored order, and read them back."""
     as_stored = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
-    return queries.scratch_token_store(docs, as_stored).read()
+    return queries.standard_token_store(docs, as_stored).read()
 
 
 STAGES = [
@@ -65,6 +69,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into token ids in training order.")
+    parser.add_argument("data", help="the folder of the corpus tables")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args(argv)
+    run(build_session(settings={queries.TOKEN_STORE_SETTING: args.output}), args.data)
+
+
 def _packed(docs: DataFrame, *more: str) -> DataFrame:
     """The columns that an operator reads, beside the whole row, which it then cannot overwrite."""
     return docs.select("doc_id", "text", *more, F.struct("*").alias("row"))
@@ -72,3 +84,7 @@ def _packed(docs: DataFrame, *more: str) -> DataFrame:
 
 def _unpacked(rows: DataFrame) -> DataFrame:
     return rows.select("row.*")
+
+
+if __name__ == "__main__":
+    main()
