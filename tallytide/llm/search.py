@@ -40,8 +40,8 @@ def top_k(
     vectors: DataFrame,
     k: int,
     block_rows: int = 16,
-    shard_rows: int = 8192,
-    batch_rows: int = 512,
+    shard_rows: int = 16384,
+    batch_rows: int = 8192,
 ) -> DataFrame:
     """Each query's `k` best vectors as `query_id`, `rank` (from 1), `vec_id` and `score`.
 
@@ -53,7 +53,8 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, vectors = _usable(queries), _usable(vectors)
-    n_shards = max(math.ceil(vectors.count() / shard_rows), 1)
+    spark = vectors.sparkSession
+    n_shards = max(math.ceil(vectors.count() / shard_rows), spark.sparkContext.defaultParallelism)
     n_batches = max(math.ceil(queries.count() / batch_rows), 1)
 
     def every(count: int) -> Column:
@@ -71,7 +72,7 @@ def top_k(
     batched = queries.withColumn("batch", F.pmod(F.xxhash64("vec_id"), n_batches))
 
     # A tile is little data and much work, so the tiles must not be merged into few tasks by size.
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shard_side, query_side = (
         side.repartition(tasks, "shard", "batch").groupBy("shard", "batch")
         for side in (
