@@ -48,7 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row's token ids as ORC, in the rows' stored order, and read them back."""
-    as_stored = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    file = F.input_file_name()
+    as_stored = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
     return queries.standard_token_store(docs, as_stored).read()
 
 
@@ -64,9 +65,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each reads the Parquet table that the one before wrote."""
     docs, tables = queries.read(spark, sf_dir, "documents"), Succession()
-    for _, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
         docs = tables.pin(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
