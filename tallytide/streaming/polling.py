@@ -80,7 +80,7 @@ class Poller:
         cursors = self.cursors.read().fillna({"from_ge": max(now - self.slice_seconds, 0)})
         span = F.least("span", F.lit(self.slice_seconds))
         end = F.least(F.try_add("from_ge", span), "to_ts", F.lit(now))
-        requests = cursors.withColumn("to_lt", end).where("from_ge < to_lt")
+        requests = cursors.withColumn("to_lt", end).where("url IS NOT NULL AND from_ge < to_lt")
         # The fetching tasks take turns at the new ids, which keeps them unique and close together.
         tasks, in_task = self.client.tasks(self.spark), F.monotonically_increasing_id() % 2**33
         new_id = in_task * tasks + F.spark_partition_id() + self._last_id + 1

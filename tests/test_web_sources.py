@@ -167,8 +167,8 @@ def test_polls_resume_retry_and_respect_every_limit(spark, landing, tmp_path):
 
 
 def test_a_poller_resumes_from_its_cursors_and_after_a_crash(spark, landing, tmp_path):
-    def poller(table):
-        sources = frame(spark, [(1, "one", URL, 0, None)], schemas.API_SOURCES)
+    def poller(table, url=URL):
+        sources = frame(spark, [(1, "one", url, 0, None)], schemas.API_SOURCES)
         return Poller(sources, table, tmp_path, WebClient(serve), 10)
 
     first = poller(landing)
@@ -179,6 +179,7 @@ def test_a_poller_resumes_from_its_cursors_and_after_a_crash(spark, landing, tmp
     assert bag(landing.read().select("from_ge")) == bag([(0,), (10,), (20,)])
 
     elsewhere = ParquetFolder(spark, tmp_path / "elsewhere", schemas.API_RESPONSES)
+    poller(elsewhere, url=None).poll()
     poller(elsewhere).poll()
     assert tuples(elsewhere.read().select("from_ge")) == [(30,)]
 
