@@ -105,9 +105,9 @@ class WebClient:
         dealt = requests.repartition(tasks, "url", "from_ge")
         return dealt.mapInArrow(lambda batches: self._ask_each(batches, threads), schema)
 
-    def _ask_each(self, batches: Iterator[pa.RecordBatch], threads: int) -> Iterator[
-        pa.RecordBatch
-    ]:
+    def _ask_each(
+        self, batches: Iterator[pa.RecordBatch], threads: int
+    ) -> Iterator[pa.RecordBatch]:
         # Answers are handed on as they come, so that a task holds at most one body per thread.
         with ThreadPoolExecutor(threads) as pool:
             under_way = set()

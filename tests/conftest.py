@@ -16,6 +16,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
             "spark.shuffle.sort.bypassMergeThreshold": "0",

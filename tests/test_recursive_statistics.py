@@ -7,9 +7,12 @@ from itertools import accumulate, combinations
 from random import Random
 from statistics import pstdev
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallytide.operators import similarity
+from tallytide.plans import thinning
 from tallytide.plans.clipping import clipped_baseline
 from tallytide.plans.monitoring import linked_host_groups
 from tallytide.plans.thinning import compress_series
@@ -113,18 +116,49 @@ def test_thinning_keeps_what_one_ordered_walk_keeps(spark, crowding, odd_dir):
 
 
 @pytest.mark.parametrize("crowding", ["crowded"], indirect=True)
-def test_a_dense_counter_is_thinned_within_its_error(spark, crowding):
+def test_dense_counters_are_thinned_exactly(spark, crowding):
     random = Random(6)
     counter = list(accumulate(random.randrange(1000) for _ in range(60_000)))
-    samples = as_samples(spark, {"h": counter}, timedelta(milliseconds=50))
-    kept = {ts: value for _, _, ts, value in tuples(compress_series(samples))}
-
-    ((points, allowed, fewest),) = deadband(samples)
-    assert kept.items() <= points.items() and len(kept) <= len(fewest) + 1
-    held = kept[START]
-    for ts, value in points.items():
-        held = kept.get(ts, held)
-        assert abs(value - held) <= allowed
+    series = {"rising": counter, "resetting": [value % 4_000_000 for value in counter]}
+    samples = as_samples(spark, series, timedelta(milliseconds=50))
+    assert bag(compress_series(samples)) == bag(
+        row for *_, kept in deadband(samples) for row in kept
+    )
+
+
+def test_no_point_of_a_crowded_day_is_kept_early(spark):
+    # Had any value below band + 1 been held, every one of the swings would have to be kept.
+    band, day = 1_024_000, START + HOUR
+    points = [(0, 0), *((60 + n / 2, band - 100 + n) for n in range(102))]
+    points += [(120 + n / 2, 1 if n % 2 else 2 * band + 1) for n in range(100_000)]
+    points += [(60_000, 20 * band)]
+    rows = [(day + timedelta(seconds=second), "h", "m", value) for second, value in points]
+    kept = compress_series(frame(spark, rows, METRIC_SAMPLES))
+    assert bag(kept.select("value")) == bag([(0,), (band + 1,), (20 * band,)])
+
+
+def test_most_stretches_of_a_counter_are_ruled_out_from_their_bounds():
+    stretches = [[start, start + 99] * 2 for start in range(0, 8_640_000, 100)]
+    assert 20 <= sum(thinning._may_keep(stretches, 8_640_000 // 20)) < len(stretches) / 50
+
+
+def test_unlinked_hosts_of_one_bucket_are_not_all_paired(spark):
+    random, compared = Random(2), spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("boolean")
+    def counted(verdicts: pa.Array) -> pa.Array:
+        compared.add(len(verdicts))
+        return verdicts
+
+    class CountedOverlap(similarity.Overlap):
+        def links(self, left, right):
+            return counted(super().links(left, right))
+
+    hosts = [(n, [0, 1, 2, *sorted(random.sample(range(3, 400), 7))]) for n in range(5000)]
+    sets = frame(spark, hosts, "host int, hours array<int>")
+    clustered = similarity.cluster_similar_sets(sets, "host", "hours", CountedOverlap(3, 0.5))
+    assert clustered.where("host = cluster_name").count() > 4900
+    assert 0 < compared.value < 0.15 * 5000 * 4999 / 2
 
 
 @pytest.mark.parametrize("pivots", [similarity.PIVOTS, 2])

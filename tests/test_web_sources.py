@@ -59,9 +59,8 @@ def test_slices_of_any_length_and_size_return_exactly_the_period(spark, length,
 @pytest.mark.parametrize(("length", "max_bytes"), [(1, None), (10, None), (1000, 9)])
 def test_a_source_that_overshoots_its_bounds_doubles_nothing(spark, length, max_bytes):
     client = WebClient(partial(serve, overshoot=1), max_answer_bytes=max_bytes)
-    assert bag(read_api(spark, URL, 10, 35, length, client).drop("from_ge", "to_lt")) == bag(
-        FACTS[1:5]
-    )
+    facts = read_api(spark, URL, 10, 35, length, client)
+    assert bag(facts.drop("from_ge", "to_lt")) == bag(FACTS[1:5])
 
 
 @pytest.mark.parametrize(

@@ -384,7 +384,6 @@ def test_level_shifts(check):
             *((t(2 * n), value) for n, value in enumerate(values)), host=host, metric="mem_mb"
         )
 
-    samples = levels("step", [1] * 30 + [7] * 18) + levels("flat", [3] * 48) + levels(
-        "short", [1] * 47
-    )
+    samples = levels("step", [1] * 30 + [7] * 18) + levels("flat", [3] * 48)
+    samples += levels("short", [1] * 47)
     check([("step", t(60), 30, 18, 1, 7), ("flat", t(24), 12, 36, 3, 3)], metric_samples=samples)
