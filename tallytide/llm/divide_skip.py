@@ -91,12 +91,10 @@ def unite_similar(
     among those before it. Members of the query's own class are skipped, so a group of near copies
     costs about one comparison per member instead of one per pair.
     """
-    classes, sizes, numbers = classes.copy(), index.sizes, np.arange(len(classes))
-    part, whole = threshold.numerator, threshold.numerator + threshold.denominator
+    classes, numbers = classes.copy(), np.arange(len(classes))
     for query in numbers[guests] if guests.any() else numbers:
-        required = -(-part * (sizes + sizes[query]) // whole)
-        wanted = ~guests if guests[query] else numbers < query
-        wanted &= required <= np.minimum(index.n_shared, index.n_shared[query])
+        required, wanted = _partners(index, query, threshold)
+        wanted &= ~guests if guests[query] else numbers < query
         while True:
             wanted &= classes != classes[query]
             match = next(index.search(query, wanted, required), None)
@@ -106,3 +104,24 @@ def unite_similar(
             classes[classes == given_up] = kept
             wanted[:match] = False
     return classes
+
+
+def count_similar(
+    index: InvertedLists, copies: np.ndarray, guests: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """For each guest, or each set if there are none, the `copies` of the similar other sets."""
+    counts, numbers = np.zeros(len(copies), np.int64), np.arange(len(copies))
+    for query in numbers[guests] if guests.any() else numbers:
+        required, wanted = _partners(index, query, threshold)
+        matches = index.search(query, wanted & ~guests & (numbers != query), required)
+        counts[query] = copies[list(matches)].sum()
+    return counts
+
+
+def _partners(
+    index: InvertedLists, query: int, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """The overlap that each set needs with the query, and whether both share enough for that."""
+    part, whole = threshold.numerator, threshold.numerator + threshold.denominator
+    required = -(-part * (index.sizes + index.sizes[query]) // whole)
+    return required, required <= np.minimum(index.n_shared, index.n_shared[query])

@@ -19,8 +19,11 @@ by block across the cluster, which is quadratic in their number.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import count
 
 import pyarrow as pa
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallytide.llm import batches
-from tallytide.llm.divide_skip import InvertedLists, unite_similar
+from tallytide.llm.divide_skip import InvertedLists, count_similar, unite_similar
 from tallytide.llm.shingles import shingle_sets
 from tallytide.llm.staging import Stage, staging, unused_name
 from tallytide.operators.components import connected_components
@@ -48,6 +51,7 @@ def similarity_classes(
     threshold: float = 0.8,
     block_sets: int = 256,
     block_shingles: int = 2**20,
+    count_links: bool = False,
 ) -> DataFrame:
     """A row per input row: `doc_id`, `text_hash`, `n_shingles` and `component_id`.
 
@@ -57,6 +61,8 @@ def similarity_classes(
     apart by `text_hash`. Shingles are compared by 64-bit hashes.
 
     A block holds about `block_sets` sets, or fewer if they have more than `block_shingles` in all.
+    `count_links` adds `n_links`, the number of other rows that each links with. That takes a
+    comparison of all pairs of near copies, in blocks, which the classes alone do not.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
@@ -75,15 +81,16 @@ def similarity_classes(
 
         search = _Search(sets, ratio, block_sets, block_shingles, stage)
         labels = stage(_least_ids(sets, search.classes()))
+        counts = []
+        if count_links:
+            copies = profiles.dropna(subset="doc_id").groupBy("digest").count()
+            labels = search.with_link_counts(stage(labels.join(copies, "digest")))
+            n_links = F.when(F.col("doc_id").isNotNull(), F.col("n_links"))
+            counts = [F.zeroifnull(n_links).alias("n_links")]
         labelled = profiles.drop("shingles").join(labels, "digest", "left")
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least_id", "doc_id"))
-        return pin(
-            labelled.select(
-                "doc_id", "text_hash", F.col("size").alias("n_shingles"), component.alias(
-                    "component_id"
-                )
-            )
-        )
+        result = labelled.withColumns({"n_shingles": F.col("size"), "component_id": component})
+        return pin(result.select("doc_id", "text_hash", "n_shingles", "component_id", *counts))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -134,7 +141,8 @@ def _linkable(profiles: DataFrame, ratio: Fraction) -> DataFrame:
 def _least_ids(sets: DataFrame, classes: DataFrame) -> DataFrame:
     members = sets.select("node", "doc_id", "digest").distinct().join(classes, "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))
-    return with_totals(members, ["root"], least_id=F.min("doc_id")).select("digest", "least_id")
+    labels = with_totals(members, ["root"], least_id=F.min("doc_id"))
+    return labels.select("node", "digest", "least_id")
 
 
 @dataclass(frozen=True)
@@ -147,20 +155,11 @@ class _Search:
 
     def classes(self) -> DataFrame:
         """The `root` of the class of each `node` that may have a link."""
-        postings = self.stage(self._prefix_postings())
-        homes = postings.groupBy("node", "size").agg(F.min("first").alias("home"))
-        members = self._deal(homes, "home").select(
-            "node",
-            F.xxhash64("home", "part").alias("block"),
-            F.col("node").alias("root"),
-            F.lit(0).alias("part"),
-            F.lit(False).alias("guest"),
-        )
-        placed = self._unite(members).select("node", "block", F.col("united").alias("root"))
-        placed = self.stage(placed)
+        united = self._searched(self._alone(self._members), unite_similar, "root")
+        placed = self.stage(united.select("node", "block", F.col("found").alias("root")))
         # Visitors go to as many blocks as hold about `reach` of a list's sets, and at last to all.
         for reach in (self.block_sets * _REACH_GROWTH**turn if turn else 0 for turn in count()):
-            spanning = self.stage(_spanning(postings.join(placed, "node")))
+            spanning = self.stage(_spanning(self._postings.join(placed, "node")))
             longest = spanning.agg(F.max("length")).first()[0] or 0
             if longest:
                 visits = _outsiders(spanning, reach) if reach else _envoys(spanning)
@@ -169,7 +168,26 @@ class _Search:
                 break
         return placed.select("node", "root")
 
-    def _prefix_postings(self) -> DataFrame:
+    def with_link_counts(self, nodes: DataFrame) -> DataFrame:
+        """Add `n_links` to nodes that each stand for `count` rows."""
+        members = self._members.join(nodes.select("node", "count"), "node")
+        spanning = self.stage(_spanning(self._postings.join(self._members, "node")))
+        everyone = _outsiders(spanning.withColumn("main_root", F.lit(-1)), math.inf)
+        visits = self._with_guests(members, self.stage(everyone.withColumn("count", F.lit(0))))
+        blocks = self._alone(members).unionByName(visits)
+        found = self._searched(blocks, count_similar, "count").groupBy("node")
+        counted = nodes.join(found.agg(F.sum("found").alias("others")), "node", "left")
+        return counted.withColumn("n_links", F.col("count") - 1 + F.zeroifnull("others"))
+
+    @cached_property
+    def _members(self) -> DataFrame:
+        """Each `node` with its `block`, as the `root` of a class of its own."""
+        homes = self._postings.groupBy("node", "size").agg(F.min("first").alias("home"))
+        block = F.xxhash64("home", "part").alias("block")
+        return self._deal(homes, "home").select("node", block, F.col("node").alias("root"))
+
+    @cached_property
+    def _postings(self) -> DataFrame:
         """The shared shingles of each prefix.
 
         `room` is the size of the largest partner whose first common shingle this one can be.
@@ -185,7 +203,7 @@ class _Search:
         part, whole = self.ratio.numerator, self.ratio.denominator
         room = F.expr(f"left * {part + whole} div {part} - size").alias("room")
         prefixes = shared.where(F.col("left") * whole >= F.col("size") * part)
-        return prefixes.select("node", "size", "shingle", "first", room)
+        return self.stage(prefixes.select("node", "size", "shingle", "first", room))
 
     def _deal(self, rows: DataFrame, key: str) -> DataFrame:
         """Add `part`, which divides the sets of each key into portions that fit a block."""
@@ -198,25 +216,32 @@ class _Search:
         """Search for each visitor in the block that it visits, and merge the classes that link."""
         if visits.isEmpty():
             return placed
+        united = self._searched(self._with_guests(placed, visits), unite_similar, "root")
+        merged = connected_components(united.select("root", "found")).toDF("root", "merged")
+        root = F.coalesce("merged", "root").alias("root")
+        return self.stage(placed.join(merged, "root", "left").select("node", "block", root))
+
+    @staticmethod
+    def _alone(members: DataFrame) -> DataFrame:
+        return members.withColumns({"part": F.lit(-1), "guest": F.lit(False)})
+
+    def _with_guests(self, members: DataFrame, visits: DataFrame) -> DataFrame:
+        """Each visited block, once for every portion of its visitors."""
         guests = self._deal(visits, "block").drop("size").withColumn("guest", F.lit(True))
-        hosts = placed.join(guests.select("block", "part").distinct(), "block")
-        united = self._unite(guests.unionByName(hosts.withColumn("guest", F.lit(False))))
-        merged = connected_components(united.select("root", "united")).toDF("root", "merged")
-        renamed = placed.join(merged, "root", "left")
-        return self.stage(
-            renamed.select("node", "block", F.coalesce("merged", "root").alias("root"))
-        )
+        hosts = members.join(guests.select("block", "part").distinct(), "block")
+        return guests.unionByName(hosts.withColumn("guest", F.lit(False)))
 
-    def _unite(self, members: DataFrame) -> DataFrame:
+    def _searched(self, blocks: DataFrame, search: Callable, column: str) -> DataFrame:
+        """Add `found`: what a `search` of `divide_skip` makes of `column` in each block."""
         ratio = self.ratio
 
         def search_block(rows: pa.Table) -> pa.Table:
             index = InvertedLists(*batches.flattened(rows["shingles"]))
-            united = unite_similar(index, rows["root"].to_numpy(), rows["guest"].to_numpy(), ratio)
-            return rows.select(["node", "block", "root"]).append_column("united", [united])
+            found = search(index, rows[column].to_numpy(), rows["guest"].to_numpy(), ratio)
+            return rows.select(["node", "block", "root"]).append_column("found", [found])
 
-        filled = members.join(self.sets.select("node", "shingles").dropDuplicates(["node"]), "node")
-        schema = "node long, block long, root long, united long"
+        filled = blocks.join(self.sets.select("node", "shingles").dropDuplicates(["node"]), "node")
+        schema = "node long, block long, root long, found long"
         return filled.groupBy("block", "part").applyInArrow(search_block, schema)
 
 
@@ -241,7 +266,7 @@ def _envoys(spanning: DataFrame) -> DataFrame:
     return envoys.select("envoy.node", "envoy.size", "root", "block")
 
 
-def _outsiders(spanning: DataFrame, reach: int) -> DataFrame:
+def _outsiders(spanning: DataFrame, reach: float) -> DataFrame:
     """The sets outside a list's largest class, on visits to the blocks within `reach`."""
     draw = F.pmod(F.xxhash64("block"), 2**30) / 2**30
     hosts = spanning.where(draw * F.col("length") < reach)

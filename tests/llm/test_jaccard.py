@@ -73,6 +73,20 @@ def test_classes_equal_those_of_all_pairs(spark, chance, monkeypatch, width, thr
     assert sorted(found.drop("text_hash").collect()) == list(expected)
 
 
+def test_links_are_counted_across_blocks_and_copies(spark, chance):
+    original = prose(chance, 100)
+    texts = [reworded(chance, original, chance.randint(0, 3)) for _ in range(40)]
+    texts += [prose(chance, 30), *ODD_TEXTS, *ODD_TEXTS]
+    sets = [plain_set(text, 5) for text in texts]
+    expected = [
+        sum(5 * len(one & other) >= 4 * len(one | other) for other in sets) - 1 if one else 0
+        for one in sets
+    ]
+    docs = documents(spark, [(None, original), *enumerate(texts)])
+    found = jaccard.similarity_classes(docs, block_sets=8, count_links=True).orderBy("doc_id")
+    assert [row.n_links for row in found.collect()] == [0, *expected]
+
+
 def test_sample_documents_agree_with_the_sql(spark, data_root):
     data_dir = data_root / "sf0.01"
     expected = run_sql(definitions.SIMILAR_DOCUMENTS, data_dir, "documents")
