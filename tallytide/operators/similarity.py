@@ -6,8 +6,10 @@
 3. A bucket's nodes are compared with a handful of pivots, which settles every small bucket and
    every bucket that turns out to be one cluster. Each link is verified, so none is invented.
 4. A large bucket that still spans several clusters was made by members that very many sets have.
-   It is divided by its nodes' rarest members, which loses no link (prefix filtering). What is then
-   still large gets more pivots, from outside its largest cluster only, until it is settled too.
+   It is divided by its nodes' rarest members, which loses no link (prefix filtering). Pivots now
+   come from outside its largest cluster only.
+5. The nodes of buckets that are still large and unsettled are dealt into new ones by ever longer
+   signatures, which sets that are not linked share ever more rarely.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from tallytide.operators.joins import join_on, spread, with_totals
 from tallytide.workspace import pin
 
 PIVOTS = 16
-"""The number of pivots per bucket at first, and the factor by which it grows from pass to pass."""
+"""The number of pivots per bucket at first. It doubles with each longer signature."""
 
 _MISS_CHANCE = 0.001
 """The chance that the weakest link allowed shares no bucket. Stronger links fare far better."""
@@ -50,6 +52,18 @@ class Overlap:
 
         return F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(self._orderings())), bucket))
 
+    def narrow_buckets(self, members: str, length: int) -> Column:
+        """Buckets named by the first member in each of `length` orderings."""
+
+        def bucket(number: Column) -> Column:
+            def first(ordering: Column) -> Column:
+                return F.array_min(F.transform(members, lambda m: F.xxhash64(number, ordering, m)))
+
+            return F.xxhash64(F.transform(F.sequence(F.lit(1), F.lit(length)), first))
+
+        count = ceil(-log(_MISS_CHANCE) / self.min_jaccard**length)
+        return F.transform(F.sequence(F.lit(1), F.lit(count)), bucket)
+
     def _orderings(self) -> int:
         # Two sets meet when the members that come first in their union are all shared. That is
         # least likely for small sets that only just qualify.
@@ -75,13 +89,7 @@ def cluster_similar_sets(sets: DataFrame, name: str, members: str, overlap: Over
 
 
 def _find_roots(nodes: DataFrame, overlap: Overlap) -> DataFrame:
-    entries = _sized(
-        spread(nodes, "node").select(
-            "node",
-            F.size("members").alias("length"),
-            F.explode(overlap.buckets("members")).alias("bucket"),
-        )
-    )
+    entries = _dealt(nodes, overlap.buckets("members"))
     each_alone = entries.withColumns({"root": F.col("node"), "may_pivot": F.lit(True)})
     roots = connected_components(_links(each_alone, PIVOTS, nodes, overlap))
     unsettled = pin(_unsettled(entries.where(F.col("size") > PIVOTS), roots))
@@ -91,14 +99,21 @@ def _find_roots(nodes: DataFrame, overlap: Overlap) -> DataFrame:
     divided = unsettled.join(_rarest_members(nodes, overlap), "node")
     part = F.xxhash64("bucket", "member").alias("bucket")
     entries = _sized(divided.select("node", "length", part))
-    pivots = PIVOTS
+    pivots, signature = PIVOTS, overlap.min_shared
     while not (unsettled := pin(_unsettled(entries, roots))).isEmpty():
         roots = connected_components(_links(unsettled, pivots, nodes, overlap).union(roots))
-        entries = entries.where(F.col("size") > pivots)
-        pivots *= PIVOTS
+        left_over = _unsettled(entries.where(F.col("size") > pivots), roots)
+        pivots, signature = pivots * 2, signature + 2
+        waiting = nodes.join(left_over, "node", "left_semi")
+        entries = _dealt(waiting, overlap.narrow_buckets("members", signature))
     return roots
 
 
+def _dealt(nodes: DataFrame, buckets: Column) -> DataFrame:
+    length = F.size("members").alias("length")
+    return _sized(spread(nodes, "node").select("node", length, F.explode(buckets).alias("bucket")))
+
+
 def _sized(entries: DataFrame) -> DataFrame:
     """The entries of buckets with several nodes, with the bucket's size and its smallest set."""
     smallest = F.min(F.struct("length", "node"))["node"]
@@ -107,8 +122,13 @@ def _sized(entries: DataFrame) -> DataFrame:
 
 
 def _links(entries: DataFrame, pivots: int, nodes: DataFrame, overlap: Overlap) -> DataFrame:
-    """Compare about `pivots` nodes of each bucket with its nodes in other clusters."""
-    drawn = F.col("may_pivot") & (F.pmod(F.xxhash64("node", "bucket"), F.col("size")) < pivots)
+    """Compare each bucket's pivots with its nodes in other clusters.
+
+    In a bucket of up to `pivots` nodes, all are pivots. A larger one is only probed, with a quarter
+    as many: if that does not join it up, it will be divided anyway.
+    """
+    wanted = F.when(F.col("size") <= pivots, pivots).otherwise(pivots / 4)
+    drawn = F.col("may_pivot") & (F.pmod(F.xxhash64("node", "bucket"), F.col("size")) < wanted)
     # The smallest set is linked to every set that the bucket's own members can link at all.
     chosen = entries.where(drawn | (F.col("node") == F.col("smallest"))).select(
         "bucket", F.col("node").alias("pivot"), F.col("root").alias("pivot_root")
