@@ -12,6 +12,7 @@ import numpy as np
 from tallytide.llm.batches import offsets_of
 
 _KEY_BYTES = 8
+_STRIDE = 8
 
 
 def transform(shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,39 +40,79 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
     """Interleave the rows of several transforms in the order of their first `depth` bytes.
 
     Rows are numbered through all transforms. Returns them in merged order, and for each the length
-    of its common prefix with the one before, up to `depth`. No text is looked at or compared.
+    of its common prefix with the one before, up to `depth`. Only the transforms are looked at.
+
+    The first passes refine by one byte each, which settles most rows. The blocks that are left then
+    serve as letters of `_STRIDE` bytes, so that long repeats need few further passes.
     """
     bases = offsets_of([len(symbols) for symbols in transforms])
-    size = bases[-1]
     sorting = [base + np.argsort(last, kind="stable") for base, last in zip(bases, transforms)]
     successor = np.concatenate(sorting)
     first_byte = np.concatenate(transforms)[successor]
-    predecessor = np.empty(size, np.int64)
-    predecessor[successor] = np.arange(size)
-
-    interleave, common = np.empty(size, np.int64), np.full(size, depth, np.int32)
-    rows, slots, block = np.arange(size), np.arange(size), np.zeros(size, np.int32)
-    separated = np.zeros(size, bool)
-    for matched in range(depth):
-        # Rows in order by `matched` bytes, dealt out by the byte before them, are so by one more.
+    interleave, common = np.arange(bases[-1]), np.full(bases[-1], depth, np.int32)
+    common[0] = 0
+    _refine(interleave, common, first_byte, successor, range(min(depth, _STRIDE)))
+
+    far_successor = successor
+    for _ in range(_STRIDE.bit_length() - 1):
+        far_successor = far_successor[far_successor]
+    opens = _opens(common[1:] < _STRIDE)
+    numbers = np.cumsum(opens[:-1] & ~opens[1:])
+    letters = np.empty(len(numbers), np.min_scalar_type(numbers[-1]))
+    letters[interleave] = numbers
+    _refine(interleave, common, letters, far_successor, range(_STRIDE, depth, _STRIDE))
+
+    # Neighbours that such a pass separated may agree on a few bytes more than it could tell.
+    rough = np.flatnonzero((common >= _STRIDE) & (common < depth))
+    pairs = _advanced(interleave[rough - [[1], [0]]], far_successor, common[rough] // _STRIDE)
+    while len(rough):
+        agree = np.flatnonzero(first_byte[pairs[0]] == first_byte[pairs[1]])
+        rough, pairs = rough[agree], successor[pairs.take(agree, axis=1)]
+        common[rough] += 1
+    return interleave, common.clip(max=depth)
+
+
+def _refine(
+    interleave: np.ndarray,
+    common: np.ndarray,
+    letters: np.ndarray,
+    successor: np.ndarray,
+    passes: range,
+) -> None:
+    """Order the rows that agree on `passes.start` bytes by one more letter per pass, in place.
+
+    A row begins with its letter and goes on as its `successor`. So rows that are in order, when
+    dealt out by the letter before them, give rows that are in order by one more letter.
+    """
+    rows, slots = interleave.copy(), np.arange(len(interleave))
+    predecessor = np.empty_like(successor)
+    predecessor[successor] = slots
+    opens = _opens(common[1:] < passes.start)
+    for matched in passes:
+        alone = opens[:-1] & opens[1:]
+        tied = np.flatnonzero(~alone)
+        if not len(tied):
+            break
+        predecessor[successor[rows.compress(alone)]] = -1
+        slots, separated = slots[tied], opens[tied]
+
         rows = predecessor[rows]
-        needed = rows >= 0
-        rows, block = rows[needed], block[needed]
-        lead = first_byte[rows]
+        needed = np.flatnonzero(rows >= 0)
+        lead = letters[rows[needed]]
         order = np.argsort(lead, kind="stable")
-        rows, block, lead = rows[order], block[order], lead[order]
+        needed, lead = needed[order], lead[order]
+        rows, block = rows[needed], np.cumsum(opens, dtype=np.int32)[needed]
         opens = _opens((block[1:] != block[:-1]) | (lead[1:] != lead[:-1]))
-        common[slots[opens[:-1] & ~separated]] = matched
-
-        tied = ~(opens[:-1] & opens[1:]) if matched + 1 < depth else np.zeros(len(rows), bool)
-        settled = np.flatnonzero(~tied)
-        interleave[slots[settled]] = rows[settled]
-        predecessor[successor[rows[settled]]] = -1
-        slots, separated = slots[tied], opens[:-1][tied]
-        if not len(slots):
-            break
-        block = np.cumsum(opens[:-1], dtype=np.int32)
-    return interleave, common
+        interleave[slots] = rows
+        common[slots.compress(opens[:-1] & ~separated)] = matched
+
+
+def _advanced(rows: np.ndarray, successor: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Each column of `rows` after so many steps, taken in powers of two."""
+    while steps.any():
+        rows = np.where(steps & 1, successor[rows], rows)
+        successor, steps = successor[successor], steps >> 1
+    return rows
 
 
 def repeated_windows(

@@ -1,9 +1,9 @@
 """Removing every passage that occurs more than once in the corpus.
 
-Repeated windows are intervals of merged Burrows-Wheeler transforms (see `bwt`). So that no merge has
-to span the cluster, windows are first routed by their anchor: the hash of the least gram in them.
-Equal windows have equal anchors, and neighbouring windows mostly share theirs, so a text falls into
-a few overlapping pieces.
+Repeated windows are intervals of merged Burrows-Wheeler transforms (see `bwt`). So that no merge
+has to span the cluster, windows are first routed by their anchor: the hash of the least gram in
+them. Equal windows have equal anchors, and neighbouring windows mostly share theirs, so a text
+falls into a few overlapping pieces.
 
 1. Only anchors are shuffled to find those seen twice. All other pieces cannot hold a repeat.
 2. Equal pieces are folded into one with a weight, before the shuffle.
@@ -39,7 +39,7 @@ _SHARDS_PER_BUCKET = 4
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 200, bucket_bytes: int = 2**17, crowded_bytes: int = 2**20
+    docs: DataFrame, length: int = 200, bucket_bytes: int = 2**17, crowded_bytes: int = 2**18
 ) -> DataFrame:
     """Add `removed`, the maximal byte ranges `[start, stop)` that repeat, and `kept`, the rest.
 
@@ -72,7 +72,7 @@ def remove_repeats(
 
 @dataclass(frozen=True)
 class _Search:
-    """Works on strings: rows of `content` that stand for `weight` copies, keyed by `id` and `tag`."""
+    """Works on strings: `content` that stands for `weight` copies, keyed by `id` and `tag`."""
 
     length: int
     bucket_bytes: int
@@ -192,7 +192,9 @@ def _runs(strings: pa.RecordBatch, length: int, gram: int) -> pa.RecordBatch:
     numbers = np.arange(len(starts))
     new = np.ones(len(starts), bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
-    firsts = np.flatnonzero((numbers - np.maximum.accumulate(numbers * new)) % _ANCHORS_PER_RUN == 0)
+    firsts = np.flatnonzero(
+        (numbers - np.maximum.accumulate(numbers * new)) % _ANCHORS_PER_RUN == 0
+    )
     counts = np.diff(firsts, append=len(starts))
     owner = owner[firsts]
     return pa.record_batch(
