@@ -8,6 +8,7 @@ encoded only once.
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from pathlib import Path
@@ -20,12 +21,12 @@ from tokenizers import Tokenizer
 
 from tallytide.llm import batches
 
-CACHE_BYTES = 160 * 2**20
+CACHE_BYTES = 192 * 2**20
 _BYTES_PER_ENTRY = 120
-_PIECES_PER_CALL = 2048
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # Made-up text with every kind of cut, beside the things that tokenizers treat specially.
-_PROBE = "A word, it's  two.\n\nEnd.. 'll x,y 3.14 é ́o  \tΟΔΟΣ. ΟΣ 语言 a.\r\n b  "
+_PROBE = "A word, it's  two.\n\nEnd.. 'll x,y z!? w%% 3.14 é ́o  \tΟΔΟΣ. ΟΣ 语言 a.\r\n b  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,13 +51,15 @@ class PieceEncoder:
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._tokenize = self._tokenizer.model.tokenize
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._spelling = _spelling(self._tokenizer, added)
         self._cache: dict[str, bytes] = {}
         self._cached_bytes = 0
-        self._cuts = _cut_table()
+        self._cuts = _cut_table(added)
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([_PROBE])).ids.tolist() != whole:
             self._cuts[:] = False
@@ -77,26 +80,49 @@ class PieceEncoder:
             self._cache, self._cached_bytes = {}, 0
         packed = list(map(self._cache.get, pieces))
         missing = [index for index, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            indices = missing[first : first + _PIECES_PER_CALL]
-            new = [pieces[index] for index in indices]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for index, piece, encoding in zip(indices, new, encodings):
-                packed[index] = self._cache[piece] = array("i", encoding.ids).tobytes()
-                self._cached_bytes += _BYTES_PER_ENTRY + len(piece) + len(packed[index])
+        for index in missing:
+            piece = pieces[index]
+            packed[index] = self._cache[piece] = array("i", self._ids(piece)).tobytes()
+            self._cached_bytes += _BYTES_PER_ENTRY + len(piece) + len(packed[index])
         return pa.array(packed, pa.large_binary())
 
+    def _ids(self, piece: str) -> list[int]:
+        if self._spelling and _PLAIN_WORD.fullmatch(piece):
+            return [token.id for token in self._tokenize(piece.translate(self._spelling))]
+        return self._tokenizer.encode(piece, add_special_tokens=False).ids
+
+
+def _spelling(tokenizer: Tokenizer, added: list[str]) -> list[str] | None:
+    """By code point, how the tokenizer respells a plain word, if it makes one pre-token of any.
+
+    Such a word can go straight to the model, which costs far less than normalising and splitting.
+    """
+
+    def pre_tokens(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [token for token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    if not tokenizer.pre_tokenizer or any(map(_PLAIN_WORD.fullmatch, added)):
+        return None
+    spelling = ["".join(pre_tokens(chr(code))) for code in range(256)]
+    letters = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+    words = [letters * 2, f" {letters[::-1]}"]
+    holds = all(pre_tokens(word) == [word.translate(spelling)] for word in words)
+    return spelling if holds else None
+
 
 def shared_encoder(spark: SparkSession, path: str) -> batches.PerWorker:
     """A `PieceEncoder` in every worker. Only the submitting machine needs the file."""
     return batches.PerWorker(spark, PieceEncoder, Path(path).read_text(encoding="utf-8"))
 
 
-def _cut_table() -> np.ndarray:
-    """By pair of bytes: is this the start of white space, or a comma or full stop after a letter?"""
+def _cut_table(added: list[str]) -> np.ndarray:
+    """By pair of bytes: is this the start of white space, or a sign after a letter?"""
     cuts = np.zeros((256, 256), bool)
     cuts[:, list(b" \n")] = True
-    cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
+    cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,!?:;#$%&*"))] = True
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
     cuts[[space.encode()[-1] for space in spaces]] = False
+    for token in map(str.encode, added):
+        cuts[list(token[:-1]), list(token[1:])] = False
     return cuts.ravel()
