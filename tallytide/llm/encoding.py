@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from tallytide.llm import batches
 
-CACHE_BYTES = 192 * 2**20
+CACHE_BYTES = 96 * 2**20
 _BYTES_PER_ENTRY = 120
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
