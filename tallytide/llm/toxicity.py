@@ -206,9 +206,9 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, limit: int, stage: St
 
     marks = batches.text_function(least_shingles, "array<long>")("text").alias("marks")
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    texts = texts.select(F.xxhash64("text").alias("example"), "text", "label")
-    texts = texts.repartition(cores, "example").groupBy("example", "text")
-    texts = stage(texts.agg(F.max("label").alias("label")).select("*", marks))
+    texts = texts.groupBy("text").agg(F.max("label").alias("label"))
+    texts = texts.withColumn("example", F.xxhash64("text")).repartition(cores, "example")
+    texts = stage(texts.select("*", marks))
 
     claims = texts.select("example", F.size("marks").alias("n_marks"), F.explode("marks"))
     granted = claims.groupBy("col").agg(F.min(F.struct("example", "n_marks")).alias("first"))
