@@ -72,9 +72,13 @@ def similarity_classes(
         counted = _profile(width, min(_COUNTED_SHARE * (1 - ratio), 1)).alias("profile")
         profiles = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), counted)
         profiles = profiles.select("doc_id", "text_hash", "profile.*")
-        profiles = stage(profiles.withColumn("node", F.monotonically_increasing_id()))
+        with staging(docs.sparkSession) as briefly:
+            profiles = briefly(profiles.withColumn("node", F.monotonically_increasing_id()))
+            linkable = stage(_linkable(profiles, ratio))
+            profiles = stage(profiles.drop("shingles"))
 
-        sets = texts.join(stage(_linkable(profiles, ratio)), "doc_id")
+        # Most texts find no partner here, and a hash join spares sorting them first.
+        sets = texts.join(linkable.hint("shuffle_hash"), "doc_id")
         sets = sets.select("node", "doc_id", "expected", _profile(width, 1).alias("profile"))
         sets = stage(sets.select("node", "doc_id", "expected", "profile.*"))
         sets = sets.where(F.col("digest") == F.col("expected"))
@@ -87,7 +91,7 @@ def similarity_classes(
             labels = search.with_link_counts(stage(labels.join(copies, "digest")))
             n_links = F.when(F.col("doc_id").isNotNull(), F.col("n_links"))
             counts = [F.zeroifnull(n_links).alias("n_links")]
-        labelled = profiles.drop("shingles").join(labels, "digest", "left")
+        labelled = profiles.join(labels, "digest", "left")
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least_id", "doc_id"))
         result = labelled.withColumns({"n_shingles": F.col("size"), "component_id": component})
         return pin(result.select("doc_id", "text_hash", "n_shingles", "component_id", *counts))
