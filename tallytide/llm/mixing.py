@@ -21,6 +21,8 @@ from tallytide.workspace import pin
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_QUEUE_ORDER = ("source", "lot", "doc_id")
+
 
 def cycled_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
     """Deal the schedules of `cycle` out to the sources in turn, by code point and null last."""
@@ -54,18 +56,19 @@ def place(
     size = F.regexp_count("text", F.lit(WORD)) if size is None else size
     source = F.col("source").cast("string")
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    key = F.struct(source.alias("source"), lot.alias("lot"))
+    # Among billions of documents some draw the same lot, and only their ids keep them apart.
+    key = F.struct(source.alias("source"), lot.alias("lot"), F.col("doc_id").alias("doc_id"))
     sized = docs.select(key.alias("key"), F.greatest(size.cast("long"), F.lit(0)).alias("size"))
-    units = sized.groupBy("key.source", "key.lot").agg(
+    units = sized.select("key.*", "size").groupBy(*_QUEUE_ORDER).agg(
         F.max("size").alias("size"), F.sum("size").alias("words")
     )
     with staging(docs.sparkSession) as stage:
-        queued = with_sum_before(units, ["source", "lot"], F.col("words"), stage)
+        queued = with_sum_before(units, _QUEUE_ORDER, F.col("words"), stage)
         sources = _demands(queued, schedules, budget, max_epochs, stage)
         by_moment = sources.select(F.posexplode("rates")).groupBy("pos").agg(F.sum(_exact("col")))
         total_rates = [float(rate) for _, rate in sorted(by_moment.collect())] or [0.0, 0.0]
         plan = queued.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(
-            F.struct("source", "lot").alias("key"),
+            F.struct(*_QUEUE_ORDER).alias("key"),
             "size",
             "source_size",
             "target",

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallytide.llm import mixing, queries
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, table
@@ -75,6 +76,15 @@ def test_repeated_rows_long_texts_and_unscheduled_sources(spark):
     ]
 
 
+def test_documents_that_draw_the_same_lot_keep_their_own_sizes(spark):
+    # Spark's hash skips nulls and reads a long as its eight bytes, so these two rows collide.
+    rows = [(None, "a b c de", "x"), (int.from_bytes(b"a b c de", "little"), None, "x")]
+    docs = documents(spark, rows, SOURCED)
+    assert docs.select(F.xxhash64(F.lit(0), "doc_id", "text")).distinct().count() == 1
+    placed = mixing.place(docs, table(spark, [("x", [1.0, 1.0])], SCHEDULES)).orderBy("doc_id")
+    assert [(row.size, len(row.positions)) for row in placed.collect()] == [(4, 1), (0, 0)]
+
+
 @pytest.mark.parametrize(
     "second", [("y", [1.0]), ("y", [1.0, -1.0]), ("y", None), ("x", [1.0, 1.0])]
 )
