@@ -4,6 +4,7 @@ The method is that of Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrie
 Pruning" (2024), extended to signed weights. A block is a range of documents, with a forward index
 and each term's greatest and least weight. A query sums those extremes into a bound per block,
 scores the blocks from the highest bound down, and stops when the bound falls below its kth score.
+Queries descend together in growing waves, so that one matrix product serves all that want a block.
 
 Shards of the index meet batches of queries in tiles of bounded size. Only k rows per query leave a
 tile, and Spark cuts them to k again before the last shuffle.
@@ -24,6 +25,10 @@ _SHARD = "shard long, ids array<long>, width int, dtype string, forward binary,
 _HITS = "query_id long, vec_id long, score long"
 _LONG = np.iinfo(np.int64)
 _FIRST_WAVE = 2
+_WAVE_GROWTH = 4
+# Floats are fast, and exact for as long as every partial sum stays below these limits.
+_NUMBER_TYPES = (np.float32, np.float64, object)
+_EXACT_BELOW = (2**23, 2**52)
 
 
 def quantised(embedding: Column, scale: int) -> Column:
@@ -123,42 +128,86 @@ class BlockIndex:
 
     def __init__(self, shard: dict, block_rows: int):
         self.ids, self.width = np.array(shard["ids"], np.int64), shard["width"]
+        self._block_rows = block_rows
         self._forward = np.frombuffer(shard["forward"], shard["dtype"])
-        self._forward = self._forward.reshape(-1, block_rows, self.width)
+        self._forward = self._forward.reshape(-1, self.width)[: len(self.ids)]
         self._extremes = np.frombuffer(shard["extremes"], shard["dtype"])
         self._extremes = self._extremes.reshape(-1, 2 * self.width)
-        self._largest = np.abs(self._extremes.astype(float)).max()
         self.blocks_scored = 0
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best `k`. Blocks are scored in waves that double in size."""
-        # Floats are fast, and exact for as long as every partial sum fits their mantissa.
-        reach = np.abs(query.astype(float)).sum() * self._largest
-        exact = np.float32 if reach < 2**23 else np.float64 if reach < 2**52 else object
-
-        def products(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
-            sums = matrix.astype(exact) @ vector.astype(exact)
-            return (sums.clip(_LONG.min, _LONG.max) if exact is object else sums).astype(np.int64)
-
-        bounds = products(self._extremes, np.concatenate([query.clip(min=0), query.clip(max=0)]))
-        waiting = np.argsort(~bounds, kind="stable")
-        ids = scores = np.empty(0, np.int64)
-        kth, wave, block_rows = _LONG.min, _FIRST_WAVE, self._forward.shape[1]
-        while len(waiting):
-            blocks = waiting[:wave]
-            found = products(self._forward[blocks].reshape(-1, self.width), query)
-            cells = np.flatnonzero(found >= kth)
-            rows = blocks[cells // block_rows] * block_rows + cells % block_rows
-            real = (rows < len(self.ids)) & (self.ids.take(rows, mode="clip") != query_id)
-            ids = np.concatenate([ids, self.ids[rows[real]]])
-            scores = np.concatenate([scores, found[cells[real]]])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[best], scores[best]
-            kth = scores[-1] if len(scores) == k else kth
-            waiting = waiting[wave:][bounds[waiting[wave:]] >= kth]
-            self.blocks_scored += len(blocks)
-            wave *= 2
-        return ids, scores
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """Each query's best `k`, best first, as three rows: query ids, vector ids and scores."""
+        largest = np.abs(self._extremes.astype(float)).max()
+        needed = np.digitize(np.abs(queries.astype(float)).sum(axis=1) * largest, _EXACT_BELOW)
+        hits = [np.empty((3, 0), np.int64)]
+        for number_type in np.unique(needed):
+            alike = needed == number_type
+            own_ids = query_ids[alike]
+            best = self._descend(own_ids, queries[alike].astype(_NUMBER_TYPES[number_type]), k)
+            query, place = np.nonzero(best.rows != _Leaders.VACANT)
+            found = self.ids[best.rows[query, place]]
+            hits.append(np.stack([own_ids[query], found, best.scores[query, place]]))
+        return np.hstack(hits)
+
+    def _descend(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> _Leaders:
+        forward = self._forward.astype(queries.dtype)
+        by_sign = np.hstack([queries.clip(min=0), queries.clip(max=0)])
+        bounds = _integers(self._extremes.astype(queries.dtype) @ by_sign.T)
+        best = _Leaders(len(queries), min(k, len(self.ids)))
+        waiting = np.ones(bounds.shape, bool)
+        for floor in _wave_floors(bounds):
+            due = waiting & (bounds >= np.maximum(floor, best.scores[:, -1]))
+            waiting ^= due
+            for block in np.flatnonzero(due.any(axis=1)).tolist():
+                first = block * self._block_rows
+                rows = slice(first, first + self._block_rows)
+                asking = np.flatnonzero(due[block])
+                asking = asking[best.admit(asking, bounds[block, asking], first)]
+                self.blocks_scored += len(asking)
+                scores = forward[rows] @ queries.take(asking, axis=0).T
+                gaining = best.admit(asking, _integers(scores.max(axis=0)), first)
+                if gaining.any():
+                    asking = asking[gaining]
+                    others = self.ids[rows] != query_ids[asking, None]
+                    best.enter(asking, _integers(scores.T[gaining]), first, others)
+        return best
+
+
+class _Leaders:
+    """Each query's best rows so far. A shard is sorted by id, so ties go to the smaller row."""
+
+    VACANT = _LONG.max
+
+    def __init__(self, n_queries: int, k: int):
+        self.scores = np.full((n_queries, k), _LONG.min, order="F")
+        self.rows = np.full((n_queries, k), self.VACANT, order="F")
+
+    def admit(self, queries: np.ndarray, scores: np.ndarray, first_row: int) -> np.ndarray:
+        """Whether a row from `first_row` on could displace each query's last with this score."""
+        last_score, last_row = self.scores[:, -1][queries], self.rows[:, -1][queries]
+        return (scores > last_score) | ((scores == last_score) & (first_row < last_row))
+
+    def enter(
+        self, queries: np.ndarray, scores: np.ndarray, first_row: int, eligible: np.ndarray
+    ) -> None:
+        rows = np.where(eligible, first_row + np.arange(scores.shape[1]), self.VACANT)
+        rows = np.hstack([self.rows[queries], rows])
+        scores = np.hstack([self.scores[queries], np.where(eligible, scores, _LONG.min)])
+        places = np.lexsort((rows, ~scores))[:, : self.rows.shape[1]]
+        kept = np.arange(len(queries))[:, None], places
+        self.scores[queries], self.rows[queries] = scores[kept], rows[kept]
+
+
+def _wave_floors(bounds: np.ndarray) -> np.ndarray:
+    """By wave and query, the least bound that the wave reaches down to. The last reaches all."""
+    reached = [_FIRST_WAVE]
+    while reached[-1] < len(bounds):
+        reached.append(reached[-1] * _WAVE_GROWTH)
+    return np.sort(bounds, axis=0)[-np.minimum(reached, len(bounds))]
+
+
+def _integers(sums: np.ndarray) -> np.ndarray:
+    return (sums.clip(_LONG.min, _LONG.max) if sums.dtype == object else sums).astype(np.int64)
 
 
 def _search_tile(shards: pa.Table, batch: pa.Table, k: int, block_rows: int) -> pa.Table:
@@ -166,7 +215,5 @@ def _search_tile(shards: pa.Table, batch: pa.Table, k: int, block_rows: int) ->
     for shard in shards.to_pylist():
         index = BlockIndex(shard, block_rows)
         queries = _matrix(batch["weights"], index.width)[:, : index.width]
-        for query_id, query in zip(batch["vec_id"].to_pylist(), queries):
-            ids, scores = index.search(query_id, query, k)
-            hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
+        hits.append(index.search(batch["vec_id"].to_numpy(), queries, k))
     return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])

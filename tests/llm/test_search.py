@@ -3,6 +3,8 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallytide.llm import definitions, queries, search
 from tests.comparing import assert_same_rows
@@ -11,6 +13,12 @@ from tests.llm.corpus import documents, run_sql, table
 VECTORS = "vec_id long, weights array<long>"
 
 
+def indexed(weights: np.ndarray, block_rows: int) -> search.BlockIndex:
+    ids = np.arange(len(weights))
+    rows = pa.table({"shard": ids * 0, "vec_id": ids, "weights": weights.tolist()})
+    return search.BlockIndex(search.build_shard(rows, block_rows).to_pylist()[0], block_rows)
+
+
 def test_sample_vectors_agree_with_the_sql(spark, data_root):
     data_dir = data_root / "sf0.1"
     expected = run_sql(definitions.NEAREST_VECTORS, data_dir, "embeddings")
@@ -50,8 +58,32 @@ def test_vectors_that_are_not_finite_take_no_part(spark, tmp_path):
 def test_blocks_of_other_topics_are_not_scored():
     topics = np.repeat(np.eye(32, dtype=np.int64), 64, axis=0)
     weights = topics * 100 + np.random.default_rng(1).integers(-5, 6, topics.shape)
-    rows = pa.table({"shard": [0] * 2048, "vec_id": range(2048), "weights": weights.tolist()})
-    index = search.BlockIndex(search.build_shard(rows, 16).to_pylist()[0], 16)
-    _, scores = index.search(-1, weights[700], 5)
+    index = indexed(weights, 16)
+    _, _, scores = index.search(np.array([-1]), weights[[700]], 5)
     assert scores.tolist() == sorted(weights @ weights[700], reverse=True)[:5]
     assert index.blocks_scored <= 4
+
+
+def test_blocks_that_can_only_lose_a_tie_are_not_scored():
+    copies = np.full((2048, 3), 7)
+    index = indexed(copies, 16)
+    _, found, _ = index.search(np.array([2, 900]), copies[:2], 3)
+    assert found.tolist() == [0, 1, 3, 0, 1, 2]
+    assert index.blocks_scored == 2
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(
+    st.lists(st.tuples(*[st.integers(-2, 2) | st.integers(-(2**63), 2**63 - 1)] * 2), min_size=1),
+    st.integers(1, 5),
+    st.integers(1, 6),
+)
+def test_queries_of_any_magnitude_share_a_batch(vectors, block_rows, k):
+    expected = []
+    for query_id, (a, b) in enumerate(vectors):
+        scores = [min(max(a * x + b * y, -(2**63)), 2**63 - 1) for x, y in vectors]
+        best = sorted((-score, row) for row, score in enumerate(scores) if row != query_id)[:k]
+        expected += [[query_id, row, -loss] for loss, row in best]
+    weights = np.array(vectors, np.int64)
+    found = indexed(weights, block_rows).search(np.arange(len(weights)), weights, k)
+    assert sorted(found.T.tolist()) == sorted(expected)
