@@ -30,6 +30,8 @@ TITLES = {
     **dict.fromkeys(["Herr", "Monsieur", "Mr", "Señor", "Sr"], "male_name"),
     **dict.fromkeys(["Dr", "Prof"], "name"),
 }
+# Words that may stand before a family name.
+PARTICLES = ("da", "de la", "de", "del", "di", "du", "van der", "van", "von der", "von")
 NAME_KINDS = ("female_name", "male_name", "name")
 NUMBER_KINDS = ("card", "iban", "national_id", "phone")
 
@@ -59,7 +61,9 @@ _COMPILED = {kind: re.compile(pattern) for kind, pattern in _PATTERNS.items()}
 _GENDER_OF = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
 _WORD = re.compile(r"[^\W\d_]{2,40}")
 _OPENERS = "|".join([*TITLES, *map(str.capitalize, _GENDER_OF)])
-_PERSON = re.compile(rf"\b({_OPENERS})(?=(\.?) ({_WORD.pattern})(?:[ -]({_WORD.pattern}))?)")
+# A further name, after the initials and particle that belong to it. Those stay as they are.
+_FURTHER = rf"(?:[A-ZА-ЯΑ-Ω]\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) |[DOd]['’])?({_WORD.pattern})"
+_PERSON = re.compile(rf"\b({_OPENERS})(?=(\.?) {_FURTHER}(?:[ -]{_FURTHER})?)")
 # Whatever the patterns above find contains one of these.
 _SIGNS = rf"[0-9@=:]|Bearer |AKIA|ghp_|sk-|(?:{_OPENERS})\.? "
 
@@ -116,17 +120,21 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
+def _is_capitalised(word: str) -> bool:
+    return word[:2].istitle()
+
+
 def _names(text: str) -> list[Mention]:
     """Names after a title or a known given name, and every other capitalised use of those words."""
     kinds = {}
     for opener, dot, first, second in _PERSON.findall(text):
-        if not first.istitle() or first == opener or first in TITLES:
+        if not _is_capitalised(first) or first == opener or first in TITLES:
             continue
         if opener not in TITLES:
             if dot:
                 continue
             kinds[opener.lower()] = "name"
-        if second.istitle():
+        if _is_capitalised(second):
             kinds[first.lower()] = TITLES.get(opener, "name")
             kinds.setdefault(second.lower(), "name")
         kinds.setdefault(first.lower(), "name")

@@ -219,4 +219,5 @@ def _as_written(written: str, mention: dict) -> str:
         return value
     if written.isupper():
         return value.upper()
-    return value.capitalize() if written[0].isupper() else value
+    capitals = {place for place, character in enumerate(written) if character.isupper()}
+    return "".join(new.upper() if place in capitals else new for place, new in enumerate(value))

@@ -49,12 +49,36 @@ def test_each_kind_is_found(kind, before, value):
     assert found_in(f"{before}{value}%%% more") == [(kind, value)]
 
 
+@pytest.mark.parametrize(
+    ("name", "parts"),
+    [
+        ("John McQuill", ["John", "McQuill"]),
+        ("Ms O'Quill", ["Quill"]),
+        ("John F. K. Quillfeather", ["John", "Quillfeather"]),
+        ("Hans von Federkiel", ["Hans", "Federkiel"]),
+        ("Juan Carlos de la Plumilla", ["Juan", "Carlos", "Plumilla"]),
+        ("Dr. Anna Quill-McFeather", ["Anna", "Quill", "McFeather"]),
+        ("Иван П. Выдумкин", ["Иван", "Выдумкин"]),
+    ],
+)
+def test_names_with_initials_particles_and_inner_capitals_are_found(name, parts):
+    assert [written for _, written in found_in(f"We met {name} there.")] == parts
+
+
+def test_compound_names_keep_their_layout(spark):
+    text = "Mr McQuill and Ms O'Feather met Herr von Federkiel"
+    (result,) = rewritten(spark, [text])
+    assert shape(result) == shape(text)
+    assert not re.search("Quill|Feather|Federkiel", result)
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "Licensed under version 2.0. Build 1.2.3.4.5 of 2024-01-15 at 10:30:15.",
         "Pi is 3.14159265358979, and 300.1.1.1 is no address. The key: understanding.",
         "Mary had a lamb. Dr. who? Ask Anna. Then leave.",
+        "Juan de vuelta. Frau von nebenan. Ask John ASAP.",
     ],
 )
 def test_look_alikes_are_left_alone(text):
