@@ -55,7 +55,7 @@ def remove_repeats(
     content = F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b""))
     key = F.struct(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
-        F.hash(content).cast("long").alias("tag"),
+        F.xxhash64(content).alias("tag"),
     )
     strings = docs.select(key.alias("key"), content.alias("content"))
     strings = strings.select("key.*", "content", F.lit(1).cast("long").alias("weight"))

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallytide.llm import bwt, queries, repeats
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, prose, reworded
@@ -68,6 +69,15 @@ def test_exactly_the_repeated_bytes_go(spark, chance, many_partitions, length, c
     assert_untouched(cleaned)
 
 
+def test_texts_without_ids_are_told_apart_although_a_short_hash_agrees(spark):
+    texts = spark.range(400_000).select(F.md5(F.hex("id")).alias("text"))
+    twins = texts.groupBy(F.hash("text")).agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    _, repeated, unique = twins.where("a != b").first()
+    docs = documents(spark, [(None, repeated), (None, unique), (1, repeated)])
+    kept = [row.kept for row in repeats.remove_repeats(docs, 24).collect()]
+    assert sorted(kept) == [b"", b"", unique.encode()]
+
+
 def test_the_report_on_sample_documents(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     docs = queries.read(spark, data_dir, "documents").orderBy("doc_id").collect()
