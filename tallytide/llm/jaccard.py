@@ -39,6 +39,7 @@ from tallytide.operators.components import connected_components
 from tallytide.operators.joins import join_on, with_totals
 from tallytide.workspace import pin
 
+_DOCUMENT = ["doc_id", "text_hash"]
 _PROFILE = "struct<digest: binary, size: long, shingles: array<long>>"
 # The share of the hash range that is counted first, as a multiple of 1 - t.
 _COUNTED_SHARE = Fraction(3, 2)
@@ -53,12 +54,13 @@ def similarity_classes(
     block_shingles: int = 2**20,
     count_links: bool = False,
 ) -> DataFrame:
-    """A row per input row: `doc_id`, `text_hash`, `n_shingles` and `component_id`.
+    """A row per input row: `doc_id`, `text_hash`, `n_shingles`, `component_id` and `is_copy`.
 
     Texts link when the Jaccard similarity of their `shingle_sets` is at least `threshold`;
     `component_id` is the least id reachable by links. Texts without words and rows without an id
     link with nothing and keep their own id. Rows that repeat an id are separate documents, told
-    apart by `text_hash`. Shingles are compared by 64-bit hashes.
+    apart by `text_hash`. In each class, every document but that of the least id and hash `is_copy`.
+    Shingles are compared by 64-bit hashes.
 
     A block holds about `block_sets` sets, or fewer if they have more than `block_shingles` in all.
     `count_links` adds `n_links`, the number of other rows that each links with. That takes a
@@ -67,49 +69,58 @@ def similarity_classes(
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = docs.select("doc_id", _text_hash(), _text().alias("text"))
     with staging(docs.sparkSession) as stage:
         counted = _profile(width, min(_COUNTED_SHARE * (1 - ratio), 1)).alias("profile")
-        profiles = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), counted)
-        profiles = profiles.select("doc_id", "text_hash", "profile.*")
+        profiles = texts.select(*_DOCUMENT, counted).select(*_DOCUMENT, "profile.*")
         with staging(docs.sparkSession) as briefly:
             profiles = briefly(profiles.withColumn("node", F.monotonically_increasing_id()))
             linkable = stage(_linkable(profiles, ratio))
             profiles = stage(profiles.drop("shingles"))
 
         # Most texts find no partner here, and a hash join spares sorting them first.
-        sets = texts.join(linkable.hint("shuffle_hash"), "doc_id")
-        sets = sets.select("node", "doc_id", "expected", _profile(width, 1).alias("profile"))
-        sets = stage(sets.select("node", "doc_id", "expected", "profile.*"))
-        sets = sets.where(F.col("digest") == F.col("expected"))
+        sets = texts.join(linkable.hint("shuffle_hash"), _DOCUMENT)
+        sets = sets.select("node", *_DOCUMENT, _profile(width, 1).alias("profile"))
+        sets = stage(sets.select("node", *_DOCUMENT, "profile.*"))
 
         search = _Search(sets, ratio, block_sets, block_shingles, stage)
-        labels = stage(_least_ids(sets, search.classes()))
+        labels = stage(_originals(sets, search.classes()))
         counts = []
         if count_links:
             copies = profiles.dropna(subset="doc_id").groupBy("digest").count()
             labels = search.with_link_counts(stage(labels.join(copies, "digest")))
             n_links = F.when(F.col("doc_id").isNotNull(), F.col("n_links"))
             counts = [F.zeroifnull(n_links).alias("n_links")]
-        labelled = profiles.join(labels, "digest", "left")
-        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least_id", "doc_id"))
-        result = labelled.withColumns({"n_shingles": F.col("size"), "component_id": component})
-        return pin(result.select("doc_id", "text_hash", "n_shingles", "component_id", *counts))
+        own = F.struct(*_DOCUMENT)
+        original = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("original")), own)
+        result = profiles.join(labels, "digest", "left").select(
+            *_DOCUMENT,
+            F.col("size").alias("n_shingles"),
+            original["doc_id"].alias("component_id"),
+            (original != own).alias("is_copy"),
+            *counts,
+        )
+        return pin(result)
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the row of each class's least id. Rows equal in id and text count as copies."""
+    """Keep one row of each class, with its least id. Rows equal in id and text count as copies."""
     classes = similarity_classes(docs, width, threshold)
     key, turn = unused_name(docs, "key"), unused_name(docs, "turn")
-    copies = classes.where(F.col("doc_id") != F.col("component_id"))
-    text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash")
-    kept = docs.withColumn(key, F.struct("doc_id", text_hash)).join(
-        copies.select(F.struct("doc_id", "text_hash").alias(key)), key, "anti"
-    )
+    copies = classes.where("is_copy").select(F.struct(*_DOCUMENT).alias(key))
+    kept = docs.withColumn(key, F.struct("doc_id", _text_hash())).join(copies, key, "anti")
     kept = kept.withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return kept.where(F.col(turn) == 1).drop(key, turn)
 
 
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(_text()).alias("text_hash")
+
+
 def _profile(width: int, share: Fraction | int) -> Column:
     """A set's `digest`, its `size`, and those `shingles` that lie in `share` of the hash range."""
     greatest = max(int(share * 2**64) - 1, 0) - 2**63
@@ -137,16 +148,16 @@ def _linkable(profiles: DataFrame, ratio: Fraction) -> DataFrame:
     shared = F.col("size") - F.coalesce("count", F.lit(0))
     linkable = profiles.drop("shingles").join(unique, "node", "left")
     linkable = linkable.where(shared * ratio.denominator >= F.col("size") * ratio.numerator)
-    return linkable.groupBy(F.col("digest").alias("expected")).agg(
-        F.min("node").alias("node"), F.min("doc_id").alias("doc_id")
-    )
+    firsts = linkable.groupBy("digest").agg(F.min(F.struct(*_DOCUMENT, "node")).alias("first"))
+    return firsts.select("first.*")
 
 
-def _least_ids(sets: DataFrame, classes: DataFrame) -> DataFrame:
-    members = sets.select("node", "doc_id", "digest").distinct().join(classes, "node", "left")
+def _originals(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each `node` with the `original` of its class."""
+    members = sets.select("node", *_DOCUMENT, "digest").distinct().join(classes, "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))
-    labels = with_totals(members, ["root"], least_id=F.min("doc_id"))
-    return labels.select("node", "digest", "least_id")
+    labels = with_totals(members, ["root"], original=F.min(F.struct(*_DOCUMENT)))
+    return labels.select("node", "digest", "original")
 
 
 @dataclass(frozen=True)

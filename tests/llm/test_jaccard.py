@@ -70,7 +70,9 @@ def test_classes_equal_those_of_all_pairs(spark, chance, monkeypatch, width, thr
     found = jaccard.similarity_classes(
         documents(spark, enumerate(texts)), width, threshold, block_sets
     )
-    assert sorted(found.drop("text_hash").collect()) == list(expected)
+    assert sorted(found.drop("text_hash").collect()) == [
+        (doc_id, size, least, least != doc_id) for doc_id, size, least in expected
+    ]
 
 
 def test_links_are_counted_across_blocks_and_copies(spark, chance):
@@ -100,3 +102,10 @@ def test_one_row_of_each_class_stays(spark, chance, many_partitions):
     kept = jaccard.drop_near_copies(documents(spark, going + staying))
     assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(staying)
     assert_untouched(kept)
+
+
+def test_one_row_stays_of_near_copies_that_share_an_id(spark, chance):
+    pages = [prose(chance, 200) for _ in range(3)]
+    rows = [(9, reworded(chance, page, 1), n) for n, page in enumerate(pages) for _ in range(40)]
+    kept = jaccard.drop_near_copies(documents(spark, rows, "doc_id long, text string, n int"))
+    assert sorted(row.n for row in kept.collect()) == [0, 1, 2]
