@@ -7,9 +7,14 @@ one level at a time, and leave a branch as soon as its edit budget is spent.
 
 from __future__ import annotations
 
+import re
+import string
+import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallytide.llm import batches
 
@@ -17,15 +22,36 @@ MAX_EDITS = 2
 MAX_TERM_CHARS = 40
 NO_MATCH = -1
 
+# Digits, signs and Cyrillic letters that are written in the place of Latin letters.
+LOOK_ALIKES = {
+    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "!": "i", "$": "s", "@": "a",
+    "а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x",
+}
+
+_MAX_WORD_CHARS = MAX_TERM_CHARS + MAX_EDITS
 _CACHED_WORDS = 600_000
 _MASK_CELLS = 2**16
 
+_TO_LETTERS = str.maketrans(LOOK_ALIKES)
+_LOOK_ALIKE = f"[{''.join(LOOK_ALIKES)}]"
+# Invisible, full-width and mathematical characters.
+_DECORATIVE = r"[\p{Cf}\x{FF01}-\x{FF5E}\x{1D400}-\x{1D7FF}]"
+_STRETCHED = "|".join(letter * 3 for letter in string.ascii_lowercase)
+_DISGUISE = f"[a-z]{_LOOK_ALIKE}|{_LOOK_ALIKE}[a-z]|{_DECORATIVE}|{_STRETCHED}"
+
 
 def edit_budget(term: str) -> int:
     """Short terms lie too close to ordinary words to be allowed many edits."""
     return min(len(term) // 4, MAX_EDITS)
 
 
+def unmasked(word: str) -> str:
+    """The word in plain letters, without invisible characters, and not stretched."""
+    plain = unicodedata.normalize("NFKC", word).lower().translate(_TO_LETTERS)
+    visible = "".join(character for character in plain if unicodedata.category(character) != "Cf")
+    return re.sub(r"(.)\1{2,}", r"\1", visible)
+
+
 class Lexicon:
     def __init__(self, terms: Sequence[str]):
         if not all(0 < len(term) <= MAX_TERM_CHARS for term in terms):
@@ -64,8 +90,20 @@ class Lexicon:
         codes = np.fromiter(map(self._cache.get, words), np.int64, len(words))
         return np.divmod(codes, MAX_EDITS + 1)
 
+    def match_disguised(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like `match`, but a word that fails is tried again `unmasked`, for one more edit."""
+        # In scripts without spaces a word is a whole paragraph, which must not enter the cache.
+        words = pc.if_else(pc.greater(pc.utf8_length(words), _MAX_WORD_CHARS), "", words)
+        spellings = words.to_numpy(zero_copy_only=False)
+        terms, distances = self.match(spellings.tolist())
+        suspect = pc.match_substring_regex(words, _DISGUISE).to_numpy(zero_copy_only=False)
+        again = suspect & (terms == NO_MATCH)
+        terms[again], edits = self.match(list(map(unmasked, spellings[again])))
+        distances[again] = np.minimum(edits + 1, MAX_EDITS)
+        return terms, distances
+
     def _descend(self, words: list[str]) -> np.ndarray:
-        words = [word if len(word) <= MAX_TERM_CHARS + MAX_EDITS else "" for word in words]
+        words = [word if len(word) <= _MAX_WORD_CHARS else "" for word in words]
         whole = 1 << np.array([len(word) for word in words])
         masks = self._position_masks(words)
         word = np.flatnonzero(whole & self._branch_lengths[0])

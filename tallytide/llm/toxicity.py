@@ -113,7 +113,7 @@ class Hits(NamedTuple):
 
 def find_hits(texts: pa.Array, lexicon: Lexicon) -> Hits:
     words = _words(texts)
-    terms, distances = lexicon.match(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
+    terms, distances = lexicon.match_disguised(words.vocabulary)
     places = np.flatnonzero((terms != NO_MATCH)[words.codes])
     codes = words.codes[places]
     text = np.searchsorted(words.offsets, places, "right") - 1
@@ -167,7 +167,7 @@ def fit(
     max_examples: int = 20_000,
     max_terms: int = 1000,
 ) -> ToxicityModel:
-    """Fit on at most `max_examples` `labels` (`doc_id`, `label`), drawn by a hash of the id.
+    """Fit on at most `max_examples` texts with `labels` (`doc_id`, `label`), drawn by hashes.
 
     Labels other than 0 and 1 are ignored; of a repeated id's labels the greatest counts. Copies and
     near copies count once, so that their shared words do not pass for terms. At most `max_terms`
@@ -213,7 +213,8 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, limit: int, stage: St
     claims = texts.select("example", F.size("marks").alias("n_marks"), F.explode("marks"))
     granted = claims.groupBy("col").agg(F.min(F.struct("example", "n_marks")).alias("first"))
     originals = granted.groupBy("first").count().where(F.col("count") == F.col("first.n_marks"))
-    originals = stage(originals.select("first.example"))
+    # An id may stand for any number of texts, so the limit on labels alone does not bound these.
+    originals = stage(originals.select("first.example").orderBy("example").limit(limit))
     return texts.drop("marks").join(F.broadcast(originals), "example")
 
 

@@ -1,6 +1,7 @@
 """The insults in this file are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallytide.llm import queries, toxicity
@@ -45,11 +46,17 @@ def test_misspelled_abuse_counts_and_quotation_does_not(spark):
         "I said you idiot",
         'The "plan" of that idiot is no "plan".',
         'A 5" nail, moron.',
+        "what an 1d10t",
+        "moooorooon",
+        "a m\u200bo\u200br\u200bon",
+        "ＩＤＩＯＴ",
+        "an \u0456d\u0456\u043et",
     ]
     harmless = [
         'The report lists "idiot" and «moron» as insults.',
         "A heckler called the speaker an idiot.",
         "A calm sentence about the morning.",
+        'Sooo many mp3 and h264 files, and the filter knows "1d10t" too.',
         *ODD_TEXTS,
     ]
     texts = abusive + harmless
@@ -82,6 +89,26 @@ def test_terms_are_learned_but_not_from_near_copies(spark, chance):
     assert_untouched(model.score(docs))
 
 
+def test_texts_that_share_an_id_do_not_outgrow_the_sample(spark, chance, monkeypatch):
+    sizes, calibrate = [], toxicity._calibrate
+
+    def measured(examples):
+        sizes.append(len(examples))
+        return calibrate(examples)
+
+    monkeypatch.setattr(toxicity, "_calibrate", measured)
+    docs = documents(spark, [(1, prose(chance, 30)) for _ in range(100)])
+    toxicity.fit(docs, table(spark, [(1, 0)], LABELS), max_examples=7)
+    assert sizes == [7]
+
+
+def test_text_without_spaces_is_not_kept_in_the_cache():
+    lexicon = Lexicon(["moron"])
+    terms, _ = lexicon.match_disguised(pa.array(["语言" * 5000, "m0r0n"], pa.large_string()))
+    assert terms.tolist() == [NO_MATCH, 0]
+    assert max(map(len, lexicon._cache)) == 5
+
+
 def test_held_out_documents_are_told_apart(spark, data_root, monkeypatch):
     monkeypatch.undo()
     data_dir = str(data_root / "sf0.1")
