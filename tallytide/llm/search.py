@@ -57,10 +57,10 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, vectors = _usable(queries), _usable(vectors)
     spark = vectors.sparkSession
-    n_shards = max(math.ceil(vectors.count() / shard_rows), spark.sparkContext.defaultParallelism)
-    n_batches = max(math.ceil(queries.count() / batch_rows), 1)
+    id_range, cores = F.expr(f"vec_id div {int(block_rows)}"), spark.sparkContext.defaultParallelism
+    sharded, n_shards = _dealt(_usable(vectors), "shard", id_range, shard_rows, k, cores)
+    batched, n_batches = _dealt(_usable(queries), "batch", F.col("vec_id"), batch_rows, k)
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
@@ -71,10 +71,7 @@ def top_k(
     def search_tile(shards: pa.Table, batch: pa.Table) -> pa.Table:
         return _search_tile(shards, batch, k, block_rows)
 
-    id_range = F.expr(f"vec_id div {int(block_rows)}")
-    sharded = vectors.withColumn("shard", F.pmod(F.xxhash64(id_range), n_shards))
     index = sharded.groupBy("shard").applyInArrow(index_shard, _SHARD)
-    batched = queries.withColumn("batch", F.pmod(F.xxhash64("vec_id"), n_batches))
 
     # A tile is little data and much work, so the tiles must not be merged into few tasks by size.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -96,6 +93,23 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.forall("weights", lambda x: x.isNotNull()))
 
 
+def _dealt(
+    rows: DataFrame, part: str, key: Column, part_rows: int, k: int, least_parts: int = 1
+) -> tuple[DataFrame, int]:
+    """Add the column `part`, which divides the rows by `key`. Also give the number of parts.
+
+    If a repeated id would overfill a part, rows are divided by their weights as well. Of equal rows
+    only `k` can ever be ranked, so that many stand for all of them.
+    """
+    total, largest = rows.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
+    n_parts, lot = max(math.ceil((total or 0) / part_rows), least_parts), F.xxhash64(key)
+    if total and largest > part_rows:
+        copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+        rows = rows.groupBy("vec_id", "weights").count().withColumn("count", copies).drop("count")
+        lot = F.xxhash64(key, "weights")
+    return rows.withColumn(part, F.pmod(lot, n_parts)), n_parts
+
+
 def _matrix(weights: pa.ChunkedArray, least_width: int = 1) -> np.ndarray:
     values, offsets = batches.flattened(weights)
     lengths = np.diff(offsets)

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallytide.llm import definitions, queries, search
 from tests.comparing import assert_same_rows
@@ -46,6 +47,20 @@ def test_tiles_agree_with_scoring_everything(spark, chance, many_partitions, lar
     assert sorted(found.collect()) == expected
 
 
+def test_a_repeated_id_is_divided_among_shards(spark):
+    rows = [(7, [weight]) for weight in range(300)] + [(7, [298])] * 500 + [(8, [1]), (9, [299])]
+    vectors = table(spark, rows, VECTORS)
+    sharded, _ = search._dealt(vectors, "shard", F.col("vec_id"), part_rows=50, k=4)
+    assert sharded.groupBy("shard").count().agg(F.max("count")).first()[0] <= 50
+
+    asked = table(spark, [(8, [1])] + [(1, [-1])] * 30, VECTORS)
+    found = search.top_k(asked, vectors, k=4, shard_rows=50, batch_rows=8)
+    assert sorted(found.collect()) == [
+        *((1, rank, 7, 0) for rank in (1, 2, 3, 4)),
+        *((8, 1, 7, 299), (8, 2, 9, 299), (8, 3, 7, 298), (8, 4, 7, 298)),
+    ]
+
+
 def test_vectors_that_are_not_finite_take_no_part(spark, tmp_path):
     rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (2, [-1.0, 0.0]), (3, [math.nan, 1.0])]
     rows += [(4, [-math.inf, 1.0]), (5, [None, 1.0]), (50, None), (100, [math.inf, 0.0])]
