@@ -71,14 +71,32 @@ class TokenStore:
 
     def read(self) -> DataFrame:
         """Every document: `doc_id`, `start` (the tokens before it), `n_tokens` and `ids`."""
-        start = (F.col("shard_start") + F.col("offset")).alias("start")
-        rows = self._read_shards().join(self.index(), "shard")
-        return rows.select("doc_id", start, "n_tokens", "ids")
+        return self._placed(self._read_shards())
 
     def lookup(self, doc_ids: Iterable[int]) -> DataFrame:
         """These documents only. The condition reaches the ORC reader, which prunes by metadata."""
         return self.read().where(F.col("doc_id").isin(list(doc_ids)))
 
+    def between(self, first: int, stop: int) -> DataFrame:
+        """The tokens `[first, stop)` of the training order, such as those left to a resumed run.
+
+        The rows are those of `read`, cut off at both ends. Other files are skipped by metadata.
+        """
+        start = F.col("shard_start")
+        touched = self.index().where((start < stop) & (start + F.col("shard_tokens") > first))
+        low, high = touched.agg(F.min("shard"), F.max("shard")).first()
+        rows = self._placed(self._read_shards().where(F.col("shard").between(low, high)))
+        begin = F.greatest("start", F.lit(first))
+        length = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - begin
+        ids = F.slice("ids", (begin - F.col("start") + 1).cast("int"), length.cast("int"))
+        return rows.where(length > 0).withColumns({"start": begin, "n_tokens": length, "ids": ids})
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        start = (F.col("shard_start") + F.col("offset")).alias("start")
+        # The index has one row per shuffle partition of the job that wrote it.
+        placed = rows.join(F.broadcast(self.index()), "shard")
+        return placed.select("doc_id", start, "n_tokens", "ids")
+
     def _read_shards(self) -> DataFrame:
         return self._spark.read.schema(_SHARDS).orc(self._shards)
 

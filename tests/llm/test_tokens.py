@@ -153,3 +153,15 @@ def test_a_lookup_skips_stripes_although_ids_are_shuffled(spark, tmp_path, confi
 
     with pytest.raises(AnalysisException, match="already exists"):
         store.write(docs, WORD_LEVEL, 2)
+
+
+def test_any_stretch_of_the_training_order_can_be_read(spark, chance, tmp_path, many_partitions):
+    texts = [prose(chance, chance.randint(0, 20)) for _ in range(90)]
+    stream = [token for ids in plain_ids(WORD_LEVEL, texts) for token in [*ids, 2]]
+    store = TokenStore(spark, str(tmp_path))
+    store.write(documents(spark, enumerate(texts)), WORD_LEVEL, 2)
+    for first, stop in [(0, 1), (500, 2000), (2000, 10**12), (9, 9), (9, 3), (len(stream), 10**6)]:
+        rows = sorted(store.between(first, stop).collect(), key=lambda row: row.start)
+        placed = [pair for row in rows for pair in enumerate(row.ids, row.start)]
+        assert placed == list(enumerate(stream))[first:stop]
+        assert all(row.n_tokens == len(row.ids) > 0 for row in rows)
