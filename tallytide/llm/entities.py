@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import ipaddress
 import re
+from contextlib import suppress
+from datetime import datetime
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,8 +35,24 @@ TITLES = {
 # Words that may stand before a family name.
 PARTICLES = ("da", "de la", "de", "del", "di", "du", "van der", "van", "von der", "von")
 NAME_KINDS = ("female_name", "male_name", "name")
-NUMBER_KINDS = ("card", "iban", "national_id", "phone")
-
+NUMBER_KINDS = ("card", "iban", "mac", "national_id", "phone")
+# What makes a name that of a street: words after it, words before it, and endings.
+STREET_SUFFIXES = ("Avenue", "Boulevard", "Drive", "Lane", "Road", "Street")
+STREET_PREFIXES = ("Avenida", "Calle", "Paseo", "avenue", "boulevard", "rue")
+STREET_ENDINGS = ("allee", "gasse", "strasse", "straße")
+# The layouts of a date. Where two fit, the first counts.
+DATE_LAYOUTS = ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y")
+
+_HEX = "[0-9A-Fa-f]"
+_PROPER = "[A-ZÀ-Þ][a-zß-ÿ]+"
+_HOUSE = "[1-9][0-9]{0,4}"
+_PREFIXED = rf"(?:{'|'.join(STREET_PREFIXES)}) (?:(?:{'|'.join(PARTICLES)}) )?{_PROPER}"
+_STREET = (
+    rf"{_HOUSE},? (?:(?:{_PROPER} ){{1,3}}(?:{'|'.join(STREET_SUFFIXES)})|{_PREFIXED})"
+    rf"|(?:{_PROPER}(?:{'|'.join(STREET_ENDINGS)})|{_PREFIXED},?) {_HOUSE}"
+)
+_YEAR = "(?:19|20)[0-9]{2}"
+_DATE = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}[./][0-9]{{1,2}}[./]{_YEAR}"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # In order of precedence. The group `value` is what is replaced.
 _PATTERNS = {
@@ -43,6 +61,12 @@ _PATTERNS = {
         r"(?:(?i:token|secret|passw(?:or)?d|key)[\"']? ?[=:] ?[\"']?|Bearer |\b(?=AKIA|ghp_|sk-))"
         r"(?:AKIA|ghp_|sk-)?(?P<value>[0-9A-Za-z_/+-]{12,})"
     ),
+    "birth_date": (
+        r"\b(?i:born|birth|birthday|dob|geboren|née?|nacid[ao]):? (?:(?:on|am|le|el) )?"
+        rf"(?P<value>{_DATE})(?![0-9])"
+    ),
+    "street": rf"(?<![\w.-])(?P<value>{_STREET})(?!\w|[ .-][0-9]{{3}}|\.[0-9])",
+    "mac": rf"(?<![\w:-])(?P<value>{_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}})(?![\w:-])",
     "iban": r"\b(?P<value>[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?)\b",
     "ipv4": rf"(?<!\w)(?<![0-9]\.)(?P<value>(?:{_OCTET}\.){{3}}{_OCTET})(?!\.?[0-9])",
     "ipv6": r"(?<![\w:])(?P<value>(?:[0-9a-fA-F]{1,4}::?){2,7}[0-9a-fA-F]{1,4})(?![\w:])",
@@ -64,8 +88,21 @@ _OPENERS = "|".join([*TITLES, *map(str.capitalize, _GENDER_OF)])
 # A further name, after the initials and particle that belong to it. Those stay as they are.
 _FURTHER = rf"(?:[A-ZА-ЯΑ-Ω]\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) |[DOd]['’])?({_WORD.pattern})"
 _PERSON = re.compile(rf"\b({_OPENERS})(?=(\.?) {_FURTHER}(?:[ -]{_FURTHER})?)")
-# Whatever the patterns above find contains one of these.
-_SIGNS = rf"[0-9@=:]|Bearer |AKIA|ghp_|sk-|(?:{_OPENERS})\.? "
+# Every match of a kind contains its sign. Arrow finds these far faster than Python the patterns.
+_SIGNS = {
+    "email": "@",
+    "secret": r"(?i:token|secret|passw(?:or)?d|key)[\"']? ?[=:]|Bearer |AKIA|ghp_|sk-",
+    "birth_date": _DATE,
+    "street": _STREET,
+    "mac": f"[:-]{_HEX}{{2}}[:-]",
+    "iban": "[A-Z]{2}[0-9]{2}",
+    "ipv4": r"[0-9]\.[0-9]+\.[0-9]",
+    "ipv6": f"{_HEX}::?{_HEX}",
+    "card": "[0-9]{4}[ -]?[0-9]{4}",
+    "national_id": "-[0-9]{2}-",
+    "phone": r"\+[0-9]|[0-9]{3}[.-][0-9]{4}",
+    "name": rf"(?:{_OPENERS})\.? ",
+}
 
 
 class Mention(NamedTuple):
@@ -82,19 +119,27 @@ MENTION = pa.struct(zip(Mention._fields, [pa.int32(), pa.int32(), pa.string(), p
 
 def mentions_in(texts: pa.Array) -> list[list[Mention]]:
     """Each text's mentions in order, without overlaps."""
-    suspect = pc.match_substring_regex(texts, _SIGNS).to_pylist()
-    return [_mentions(text.as_py()) if look else [] for text, look in zip(texts, suspect)]
+    rows = pc.indices_nonzero(pc.match_substring_regex(texts, "|".join(_SIGNS.values())))
+    suspects, found = texts.take(rows), [[] for _ in range(len(texts))]
+    for kind, sign in _SIGNS.items():
+        for row in rows.filter(pc.match_substring_regex(suspects, sign)).to_pylist():
+            found[row] += _find(kind, texts[row].as_py())
+    return list(map(_without_overlaps, found))
 
 
-def _mentions(text: str) -> list[Mention]:
-    found = [
+def _find(kind: str, text: str) -> list[Mention]:
+    if kind == "name":
+        return _names(text)
+    return [
         Mention(*match.span("value"), kind, value)
-        for kind, pattern in _COMPILED.items()
-        for match in pattern.finditer(text)
+        for match in _COMPILED[kind].finditer(text)
         if (value := _canonical(kind, match["value"]))
     ]
+
+
+def _without_overlaps(found: list[Mention]) -> list[Mention]:
     mentions, end = [], 0
-    for mention in sorted(found + _names(text), key=lambda mention: mention.start):
+    for mention in sorted(found, key=lambda mention: mention.start):
         if mention.start >= end:
             mentions.append(mention)
             end = mention.stop
@@ -104,8 +149,11 @@ def _mentions(text: str) -> list[Mention]:
 def _canonical(kind: str, written: str) -> str | None:
     """What is left of a mention without its layout, or None if it fails the kind's own check."""
     if kind in NUMBER_KINDS:
-        value = "".join(filter(str.isalnum, written))
+        value = "".join(filter(str.isalnum, written)).upper()
         return value if kind != "iban" or iban_remainder(value) == 1 else None
+    if kind == "birth_date":
+        layout = date_layout(written)
+        return layout and datetime.strptime(written, layout).date().isoformat()
     if kind == "ipv6":
         try:
             return str(ipaddress.IPv6Address(written))
@@ -116,6 +164,15 @@ def _canonical(kind: str, written: str) -> str | None:
     return written.lower()
 
 
+def date_layout(written: str) -> str | None:
+    """The first of `DATE_LAYOUTS` in which this is a real date."""
+    for layout in DATE_LAYOUTS:
+        with suppress(ValueError):
+            datetime.strptime(written, layout)
+            return layout
+    return None
+
+
 def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 

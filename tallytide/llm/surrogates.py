@@ -9,9 +9,11 @@ is written, no two entities share one, and no surrogate is a value that really o
 from __future__ import annotations
 
 import hmac
+import re
 import string
 import unicodedata
 from collections.abc import Sequence
+from datetime import date, timedelta
 from functools import reduce
 from itertools import count
 
@@ -37,6 +39,12 @@ _ENDINGS = (
     "ев", "ева", "ин", "ина", "ов", "ова", "ская", "ский",
     "ης", "ος", "ου",
 )
+_STREET_WORDS = (*entities.STREET_SUFFIXES, *entities.STREET_PREFIXES, *entities.PARTICLES)
+# The parts of an address that stay, and the house number.
+_ADDRESS_PARTS = re.compile(
+    rf"(\b(?:{'|'.join(_STREET_WORDS)})\b|(?:{'|'.join(entities.STREET_ENDINGS)})\b|[0-9]+)", re.I
+)
+_MAX_SHIFT_YEARS = 800
 _LISTED_NAME_ATTEMPTS = 2
 _SAME_LENGTH_ATTEMPTS = 6
 
@@ -149,6 +157,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     growth = max(attempt - _SAME_LENGTH_ATTEMPTS + 1, 0)
     if kind in entities.NAME_KINDS:
         return _name(draws, kind, value, attempt, growth)
+    if kind == "birth_date":
+        reach = 365 * min(2**attempt, _MAX_SHIFT_YEARS)
+        return str(date.fromisoformat(value) + timedelta(draws.choice(range(-reach, reach))))
+    if kind == "street":
+        return _street(draws, value, growth)
     if kind == "email":
         mailbox, _, domain = value.rpartition("@")
         host, _, top_level = domain.rpartition(".")
@@ -171,7 +184,23 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "card":
         body = value[0] + draws.alike(value[1:-1])
         return f"{body}{-luhn_sum(body + '0') % 10}"
-    return draws.alike(value)
+    if kind == "mac":
+        # The second digit says whether the address is a group's and whether a maker assigned it.
+        digits = draws.among(value, "0123456789ABCDEF")
+        return digits[0] + value[1] + digits[2:]
+    if kind == "national_id":
+        # None is issued that starts with 666 or 9, or has a group of zeros.
+        return draws.choice("1234578") + "".join(draws.choice("123456789") for _ in value[1:])
+    # In a telephone number, a leading 0 or 1 is a dialling prefix.
+    return draws.among(value[0], "23456789") + draws.alike(value[1:])
+
+
+def _street(draws: _Draws, address: str, growth: int) -> str:
+    """Another house in an invented street of the same type."""
+    parts = _ADDRESS_PARTS.split(f"{address}/{'1' * growth}" if growth else address)
+    parts[::2] = map(draws.alike, parts[::2])
+    parts[1::2] = [draws.among(part, "123456789") for part in parts[1::2]]
+    return "".join(parts)
 
 
 def luhn_sum(digits: str) -> int:
@@ -214,7 +243,10 @@ def _as_written(written: str, mention: dict) -> str:
     if kind in entities.NUMBER_KINDS:
         characters = iter(value)
         laid_out = "".join(next(characters) if old.isalnum() else old for old in written)
-        return laid_out + "".join(characters)
+        laid_out += "".join(characters)
+        return laid_out.lower() if written.islower() else laid_out
+    if kind == "birth_date":
+        return date.fromisoformat(value).strftime(entities.date_layout(written))
     if kind == "secret":
         return value
     if written.isupper():

@@ -3,8 +3,10 @@
 import ipaddress
 import re
 import unicodedata
+from datetime import datetime
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tallytide.llm import entities, surrogates
@@ -40,6 +42,15 @@ def rewritten(spark, texts, key=KEY) -> list[str]:
         ("card", "", "9000123456789011"),
         ("iban", "", "DE89 3704 0044 0532 0130 00"),
         ("national_id", "", "900-12-3456"),
+        ("birth_date", "born on ", "1984-02-29"),
+        ("birth_date", "geboren am ", "7.3.1961"),
+        ("birth_date", "DOB: ", "23/11/2001"),
+        ("street", "", "221 Old Quill Street"),
+        ("street", "", "Federkielstraße 12"),
+        ("street", "", "8, rue de la Plumette"),
+        ("street", "", "Calle Plumilla 40"),
+        ("mac", "", "00:00:5E:00:53:af"),
+        ("mac", "", "aa-bb-cc-dd-ee-ff"),
         ("secret", 'TOKEN = "', "0123456789ABCDEF0123"),
         ("secret", "ghp_", "NotARealToken1234"),
     ],
@@ -78,6 +89,7 @@ def test_compound_names_keep_their_layout(spark):
         "Licensed under version 2.0. Build 1.2.3.4.5 of 2024-01-15 at 10:30:15.",
         "Pi is 3.14159265358979, and 300.1.1.1 is no address. The key: understanding.",
         "Mary had a lamb. Dr. who? Ask Anna. Then leave.",
+        "Born 1990-02-30, he walked 12 Miles down Main Street. La rue Plumette est calme.",
         "Juan de vuelta. Frau von nebenan. Ask John ASAP.",
     ],
 )
@@ -91,6 +103,8 @@ def test_surrogates_pass_the_checks_of_their_kind():
         assert card[0] == "4" and surrogates.luhn_sum(card) % 10 == 0
         iban = surrogates.surrogate(KEY, "iban", "DE89370400440532013000", attempt)
         assert iban[:2] == "DE" and entities.iban_remainder(iban) == 1
+        assert surrogates.surrogate(KEY, "phone", "2025550147", attempt)[0] not in "01"
+        assert surrogates.surrogate(KEY, "national_id", "900123456", attempt)[0] not in "069"
         ipaddress.IPv4Address(surrogates.surrogate(KEY, "ipv4", "192.0.2.17", attempt))
         ipaddress.IPv6Address(surrogates.surrogate(KEY, "ipv6", "2001:db8::1", attempt))
     mailbox = surrogates.surrogate(KEY, "email", "用户@example.org").partition("@")[0]
@@ -110,6 +124,30 @@ def test_an_entity_keeps_one_surrogate_however_it_is_written(spark):
     assert rewritten(spark, texts) == results != rewritten(spark, texts, b"another key")
 
 
+def test_dates_streets_and_devices_keep_their_form_and_coreference(spark):
+    texts = [
+        "born 1984-02-29|Federkielstraße 12|aa:bb:cc:00:53:0f|221 Old Quill Street",
+        "born 29.02.1984|Federkielstraße 12|AA-BB-CC-00-53-0F|221 Old Quill Street",
+    ]
+    first, second = (text.split("|") for text in rewritten(spark, texts))
+    assert not {*first, *second} & set("|".join(texts).split("|"))
+    born = datetime.strptime(first[0], "born %Y-%m-%d")
+    assert born == datetime.strptime(second[0], "born %d.%m.%Y") and 1982 < born.year < 1986
+    assert first[1] == second[1] and re.fullmatch("[A-Z][a-z]{8}straße [1-9]{2}", first[1])
+    assert re.fullmatch("[0-9a-f:]{17}", first[2])
+    assert first[2].upper().replace(":", "-") == second[2]
+    assert first[3] == second[3] and shape(first[3]) == shape("221 Old Quill Street")
+    assert first[3].endswith(" Street") and "Quill" not in first[3]
+
+
+def test_a_sign_hides_no_match_of_its_pattern(chance):
+    parts = ["555", "0147", "4000", "12", "7", "1984", "af", "DE89", "+", "(", ")", "key=", "@"]
+    texts = ["".join(chance.choices([*parts, *" .-:" * 2], k=14)) for _ in range(3000)]
+    for kind, sign in entities._SIGNS.items():
+        signed = pc.match_substring_regex(pa.array(texts), sign).to_pylist()
+        assert not any(entities._find(kind, text) for text, has in zip(texts, signed) if not has)
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     texts = ["Anna Quillfeather met John Quillfeather ; Ms Quillfeather ; ANNA", "Ольга Выдумкина"]
     latin, cyrillic = (text.split() for text in rewritten(spark, texts))
