@@ -33,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or lightly edited."""
-    matched = decontamination.with_matches(_packed(docs), queries.read(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item or a passage of one, even lightly edited."""
+    matched = decontamination.with_matches(_packed(docs), queries.protected_texts(spark, sf_dir))
     return _unpacked(matched.where(F.size("matches") == 0))
 
 

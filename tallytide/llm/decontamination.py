@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallytide.functions.columns import once
 from tallytide.llm import batches
 from tallytide.llm.staging import annotate
 from tallytide.workspace import pin
@@ -44,8 +45,8 @@ def with_matches(
 
     `benchmark` has `item_id` and `text`. Case and the kind and length of white space are ignored.
     An item of m characters may have floor(`error_rate` * m) edits. Null items and those shorter
-    than `min_chars`, which would occur by chance, match nothing; a repeated item counts once. Every
-    document row is judged by its own text.
+    than `min_chars`, which would occur by chance, match nothing; items that share an id count
+    once, by the nearest. Every document row is judged by its own text.
 
     Up to `batch_chars` of items are broadcast and the corpus is scanned with no shuffle. A larger
     benchmark is divided into batches of about that size, at one scan each.
@@ -69,7 +70,7 @@ def with_matches(
         return batches.text_function(match_items, _MATCHES)(batches.whole_text())
 
     if n_batches == 1:
-        return docs.withColumn("matches", F.sort_array(F.array_distinct(matches(0))))
+        return docs.withColumn("matches", _nearest_per_item(matches(0)))
 
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     hits = [
@@ -80,10 +81,35 @@ def with_matches(
     found = by_text.agg(F.collect_set("match").alias("matches"))
     none = F.array().cast(_MATCHES)
     return annotate(docs, key, found).withColumn(
-        "matches", F.sort_array(F.coalesce("matches", none))
+        "matches", _nearest_per_item(F.coalesce("matches", none))
     )
 
 
+def with_passages(benchmark: DataFrame, words: int = 32) -> DataFrame:
+    """The items and, under the same ids, the half-overlapping passages of `words` words in them.
+
+    Matching these finds excerpts too: any that is half as long again holds a whole passage.
+    """
+    if words < 2:
+        raise ValueError("a passage has at least 2 words")
+    items = benchmark.select("item_id", batches.whole_text().alias("text"))
+    split = items.withColumn("words", F.regexp_extract_all("text", F.lit(r"(?U)\S+"), 0))
+    last = F.greatest(F.size("words") - words + 1, F.lit(1))
+    starts = F.array_union(F.sequence(F.lit(1), last, F.lit(words // 2)), F.array(last))
+    passages = F.transform(starts, lambda start: F.array_join(F.slice("words", start, words), " "))
+    return items.union(split.where(last > 1).select("item_id", F.explode(passages)))
+
+
+def _nearest_per_item(matches: Column) -> Column:
+    def firsts(ordered: Column) -> Column:
+        def opens(match: Column, place: Column) -> Column:
+            return (place == 0) | ~match.item_id.eqNullSafe(F.get(ordered, place - 1).item_id)
+
+        return F.filter(ordered, opens)
+
+    return once(F.sort_array(matches), firsts)
+
+
 def normalised(text: str) -> str:
     return " ".join(text.casefold().split())
 

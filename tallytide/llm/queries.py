@@ -57,8 +57,14 @@ def held_out() -> Column:
 
 
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    labels = read(spark, data_dir, "labels").where(~held_out())
-    return labels.select("doc_id", F.col(name).alias("label"))
+    """One `label` for each id that is not held out. Of a repeated id's, the greatest counts."""
+    labels = read(spark, data_dir, "labels").where(~held_out() & F.col(name).isin(0, 1))
+    return labels.groupBy("doc_id").agg(F.max(name).alias("label"))
+
+
+def protected_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What no training document may hold: the benchmark's items and their passages of 32 words."""
+    return decontamination.with_passages(read(spark, data_dir, "benchmark"), words=32)
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:
@@ -126,9 +132,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The benchmark items in each document, with up to a tenth of their characters edited."""
-    docs, benchmark = (read(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.with_matches(docs, benchmark).select(
+    """The benchmark items in each document, whole or in part, with up to a tenth edited."""
+    docs = read(spark, data_dir, "documents")
+    return decontamination.with_matches(docs, protected_texts(spark, data_dir)).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
         F.size("matches").alias("n_matches"),

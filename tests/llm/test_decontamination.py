@@ -69,3 +69,15 @@ def test_odd_rows_in_one_batch_of_items_or_several(spark, chance, batch_chars):
 def test_an_empty_benchmark_matches_nothing(spark):
     (row,) = with_matches(documents(spark, [(1, "text")]), table(spark, [], ITEMS)).collect()
     assert row.matches == []
+
+
+@pytest.mark.parametrize("batch_chars", [10**6, 2500])
+def test_an_excerpt_of_a_long_item_is_found_once(spark, chance, batch_chars):
+    item = prose(chance, 203).split()
+    excerpts = [item[start : start + 47] for start in range(0, 157, 13)] + [item[-32:], item]
+    texts = [f"{prose(chance, 20)} {' '.join(words)}" for words in [item[50:70], *excerpts]]
+    items = table(spark, [(4, "\n".join(item)), (5, None), (None, "")], ITEMS)
+    passages = decontamination.with_passages(items, words=32)
+    matched = with_matches(documents(spark, enumerate(texts)), passages, batch_chars=batch_chars)
+    found = [row.matches for row in matched.orderBy("doc_id").collect()]
+    assert found == [[], *[[(4, 0)]] * len(excerpts)]

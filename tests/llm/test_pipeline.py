@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import accumulate
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,3 +90,11 @@ def test_held_out_labels_do_not_reach_a_model(spark, data_root, tmp_path, job):
     labels.withColumns(flipped).write.parquet(str(tmp_path / "labels.parquet"))
     docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
     assert_same_rows(job(spark, str(tmp_path)), job(spark, data_dir))
+
+
+def test_a_repeated_label_counts_once(spark, tmp_path):
+    labels = [(number, mark, 0) for number in range(12) for mark in (0, 1, 1, 7, None)]
+    table(spark, labels, SCHEMAS["labels"]).write.parquet(str(tmp_path / "labels.parquet"))
+    assert sorted(queries.training_labels(spark, str(tmp_path), "quality").collect()) == [
+        (number, 1) for number in range(12) if crc32(str(number).encode()) % 4 != 2
+    ]
