@@ -106,14 +106,14 @@ def run_rollup(
     start = F.greatest("from_ts", F.lit(from_ts).cast("bigint"))
     end = F.least("to_ts", F.lit(to_ts).cast("bigint"))
     listed = join_on(responses, sources.select("source_id", "from_ts", "to_ts"), ["source_id"])
-    with pinned(rollups.answer_sums(listed, is_dated() & in_period("ts", start, end))) as answers:
-        sums = rollups.of_newest_answers(answers).groupBy("source_id", "wanted", "group_name").agg(
-            F.sum("cnt").alias("cnt"),
-            F.min("from_ts").alias("from_ts"),
-            F.max("to_ts").alias("to_ts"),
-            F.sum("facts").alias("facts"),
-        )
-        return _append_wanted(sums, target, refusals)
+    answers = rollups.answer_sums(listed, is_dated() & in_period("ts", start, end))
+    sums = rollups.of_newest_answers(answers).groupBy("source_id", "wanted", "group_name").agg(
+        F.sum("cnt").alias("cnt"),
+        F.min("from_ts").alias("from_ts"),
+        F.max("to_ts").alias("to_ts"),
+        F.sum("facts").alias("facts"),
+    )
+    return _append_wanted(sums, target, refusals)
 
 
 def upsert_hourly_rollups(

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytide.functions.columns import ColumnOrName
 from tallytide.functions.numbers import as_bigint, exact_sum, floor_div, floor_to
 from tallytide.functions.payloads import is_success
-from tallytide.functions.picks import latest_value
 from tallytide.functions.times import from_epoch
 from tallytide.operators.decoding import explode_payloads, explode_records, fact_records
 from tallytide.operators.filters import Bound, dated_facts, filter_period
@@ -102,11 +101,13 @@ def answer_sums(responses: DataFrame, wanted: Column) -> DataFrame:
 
 
 def of_newest_answers(rows: DataFrame) -> DataFrame:
-    """The rows of each slice's last response, by fetched_at and then response_id."""
-    newest = rows.groupBy(*SLICE).agg(
-        latest_value("fetched_at", "response_id").alias("response_id")
-    )
-    return rows.join(newest, "response_id", "left_semi")
+    """The rows of each slice's last response, by fetched_at and then response_id.
+
+    Each task passes on only the newest response that it holds, however often a slice was polled.
+    """
+    newest_first = Window.partitionBy(*SLICE).orderBy(F.desc("fetched_at"), F.desc("response_id"))
+    ranked = rows.withColumn("_recency", F.rank().over(newest_first))
+    return ranked.where(F.col("_recency") == 1).drop("_recency")
 
 
 def with_bigint_count(rollups: DataFrame) -> DataFrame:

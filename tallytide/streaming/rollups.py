@@ -75,16 +75,11 @@ class SliceRollups(SummarisingJob):
     def summarise(self, batch: DataFrame) -> DataFrame:
         counted = in_period("ts", F.col("from_ge"), F.col("to_lt")) & F.col("cnt").isNotNull()
         sums = rollups.answer_sums(on_all_cores(batch), counted & F.col("group_name").isNotNull())
-        return with_bigint_count(sums).select(self.table.schema.names)
+        return with_bigint_count(rollups.of_newest_answers(sums)).select(self.table.schema.names)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rollups.of_newest_answers(rows).distinct()
 
-    def apply(self, batch: DataFrame, stamp: Stamp) -> None:
-        # Picking the winners reads the sums twice, and the bodies should be decoded only once.
-        with pinned(self.summarise(batch)) as sums:
-            self.table.append(rollups.of_newest_answers(sums), stamp)
-
     def result(self) -> DataFrame:
         return super().result().where(F.col("group_name").isNotNull()).drop("fetched_at")
 

@@ -14,6 +14,7 @@ from tallytide.queries.reports import REPORT_DAY
 from tallytide.schemas import METRIC_SAMPLES, REPORT_REQUESTS
 from tallytide.sources.dataset import read_table
 from tallytide.sources.tables import ParquetFolder
+from tallytide.streaming.rollups import SliceRollups
 from tests.rows import frame
 
 
@@ -85,12 +86,15 @@ def test_bodies_are_parsed_by_one_operator(plan, name):
     assert sum("from_json(ArrayType" in line for line in operators) == 1
 
 
-@pytest.mark.parametrize("name", ["run_rollup", "stream_rollup_upsert"])
-def test_decoded_facts_are_summed_before_any_shuffle(plan, pinned_plans, name):
-    plan(name)
-    (decoding,) = [text for text in pinned_plans if "from_json" in text]
-    above_the_parser = decoding[: decoding.rindex("from_json")]
-    assert "partial_sum" in above_the_parser.rpartition("Exchange")[2]
+def test_decoded_facts_are_summed_before_any_shuffle(spark, plan, pinned_plans, odd_dir, tmp_path):
+    plan("run_rollup")
+    (one_shot,) = [text for text in pinned_plans if "from_json" in text]
+    responses = read_table(spark, odd_dir, "api_responses")
+    for decoding in (one_shot, plan_of(SliceRollups(spark, str(tmp_path)).summarise(responses))):
+        above_the_parser = decoding[: decoding.rindex("from_json")]
+        assert "partial_sum" in above_the_parser.rpartition("Exchange")[2]
+        # Superseded answers are dropped before the answers of a slice meet.
+        assert re.search(r"WindowGroupLimit .* Partial", decoding)
 
 
 def test_ranking_the_table_shuffles_it_once(spark, plan, pinned_plans, odd_dir):
