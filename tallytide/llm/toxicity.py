@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytide.llm import batches
+from tallytide.llm.jaccard import similarity_classes
 from tallytide.llm.lexicon import MAX_EDITS, MAX_TERM_CHARS, NO_MATCH, Lexicon
-from tallytide.llm.shingles import shingle_sets
 from tallytide.llm.staging import Stage, staging
 
 # Common English insults, which count before any label is seen.
@@ -58,7 +58,6 @@ _COEFFICIENTS = np.array([-4.0, 7.0, 0.0, -0.5])
 
 _DISTANCES = range(MAX_EDITS + 1)
 _LEAST_WEIGHT = 0.1
-_MARKS_PER_TEXT = 8
 _MAX_ORDINARY_WORDS = 200_000
 
 
@@ -170,8 +169,9 @@ def fit(
     """Fit on at most `max_examples` texts with `labels` (`doc_id`, `label`), drawn by hashes.
 
     Labels other than 0 and 1 are ignored; of a repeated id's labels the greatest counts. Copies and
-    near copies count once, so that their shared words do not pass for terms. At most `max_terms`
-    are learned. Without labels, the seed terms alone decide.
+    near copies count once, so that their shared words do not pass for terms; near copies whose
+    labels differ count once for each label. At most `max_terms` are learned. Without labels, the
+    seed terms alone decide.
     """
     spark = docs.sparkSession
     with staging(spark) as stage:
@@ -194,28 +194,26 @@ def fit(
 
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame, limit: int, stage: Stage) -> DataFrame:
-    """The sampled texts that share none of their least shingles with an earlier one."""
+    """One sampled text for each label in each class of near copies.
+
+    Near copies have a Jaccard similarity of at least 0.8 on five-word shingles. Texts that merely
+    share a line or a footer are separate examples.
+    """
     usable = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
     drawn = usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = docs.select("doc_id", batches.whole_text().alias("text"))
     texts = texts.join(F.broadcast(drawn), "doc_id")
-
-    def least_shingles(texts: pa.Array) -> pa.Array:
-        return pc.list_slice(shingle_sets(texts, 5), 0, _MARKS_PER_TEXT)
-
-    marks = batches.text_function(least_shingles, "array<long>")("text").alias("marks")
     cores = docs.sparkSession.sparkContext.defaultParallelism
     texts = texts.groupBy("text").agg(F.max("label").alias("label"))
-    texts = texts.withColumn("example", F.xxhash64("text")).repartition(cores, "example")
-    texts = stage(texts.select("*", marks))
+    texts = stage(texts.withColumn("example", F.xxhash64("text")).repartition(cores, "example"))
 
-    claims = texts.select("example", F.size("marks").alias("n_marks"), F.explode("marks"))
-    granted = claims.groupBy("col").agg(F.min(F.struct("example", "n_marks")).alias("first"))
-    originals = granted.groupBy("first").count().where(F.col("count") == F.col("first.n_marks"))
+    classes = similarity_classes(texts.withColumnRenamed("example", "doc_id"), 5, 0.8)
+    members = classes.withColumnRenamed("doc_id", "example").join(texts.drop("text"), "example")
+    originals = members.groupBy("component_id", "label").agg(F.min("example").alias("example"))
     # An id may stand for any number of texts, so the limit on labels alone does not bound these.
-    originals = stage(originals.select("first.example").orderBy("example").limit(limit))
-    return texts.drop("marks").join(F.broadcast(originals), "example")
+    originals = stage(originals.select("example").orderBy("example").limit(limit))
+    return texts.join(F.broadcast(originals), "example")
 
 
 def _count_words(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import pytest
 
 from tallytide.llm import queries, toxicity
 from tallytide.llm.lexicon import NO_MATCH, Lexicon, edit_budget
+from tallytide.llm.staging import staging
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_untouched,
@@ -89,6 +90,32 @@ def test_terms_are_learned_but_not_from_near_copies(spark, chance):
     assert_untouched(model.score(docs))
 
 
+def test_terms_are_learned_from_distinct_texts_that_share_a_footer(spark, chance):
+    insults, footer = ["grubwit", "snarfling", "plonkhead"], prose(chance, 80)
+
+    def pages(count):
+        added = (insults + [""] * 17) * (count // 20)
+        texts = [f"{prose(chance, 30)} {word} {prose(chance, 30)}\n{footer}" for word in added]
+        return texts, list(map(bool, added))
+
+    texts, toxic = pages(300)
+    labels = table(spark, enumerate(map(int, toxic)), LABELS)
+    model = toxicity.fit(documents(spark, enumerate(texts)), labels)
+    held_out, expected = pages(100)
+    assert flagged(spark, model, held_out) == expected
+
+
+def test_near_copies_count_once_for_each_label(spark, chance):
+    page = prose(chance, 200)
+    clean = [reworded(chance, page, 1) for _ in range(5)]
+    texts = [*clean, *(f"{text} grubwit" for text in clean), f"{page} {prose(chance, 100)}"]
+    labels = table(spark, enumerate([0] * 5 + [1] * 5 + [0]), LABELS)
+    with staging(spark) as stage:
+        docs = documents(spark, enumerate(texts))
+        kept = toxicity._distinct_examples(docs, labels, 100, stage).collect()
+    assert sorted(texts.index(row.text) // 5 for row in kept) == [0, 1, 2]
+
+
 def test_texts_that_share_an_id_do_not_outgrow_the_sample(spark, chance, monkeypatch):
     sizes, calibrate = [], toxicity._calibrate
 
