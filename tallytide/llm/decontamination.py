@@ -86,16 +86,16 @@ def with_matches(
 
 
 def with_passages(benchmark: DataFrame, words: int = 32) -> DataFrame:
-    """The items and, under the same ids, the half-overlapping passages of `words` words in them.
+    """The items and, under the same ids, every run of `words` words in them.
 
-    Matching these finds excerpts too: any that is half as long again holds a whole passage.
+    Matching these finds every excerpt of at least that length, at whichever word it begins.
     """
     if words < 2:
         raise ValueError("a passage has at least 2 words")
     items = benchmark.select("item_id", batches.whole_text().alias("text"))
     split = items.withColumn("words", F.regexp_extract_all("text", F.lit(r"(?U)\S+"), 0))
     last = F.greatest(F.size("words") - words + 1, F.lit(1))
-    starts = F.array_union(F.sequence(F.lit(1), last, F.lit(words // 2)), F.array(last))
+    starts = F.sequence(F.lit(1), last)
     passages = F.transform(starts, lambda start: F.array_join(F.slice("words", start, words), " "))
     return items.union(split.where(last > 1).select("item_id", F.explode(passages)))
 

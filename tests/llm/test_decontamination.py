@@ -81,3 +81,13 @@ def test_an_excerpt_of_a_long_item_is_found_once(spark, chance, batch_chars):
     matched = with_matches(documents(spark, enumerate(texts)), passages, batch_chars=batch_chars)
     found = [row.matches for row in matched.orderBy("doc_id").collect()]
     assert found == [[], *[[(4, 0)]] * len(excerpts)]
+
+
+def test_a_passage_is_found_at_whichever_word_it_begins(spark, chance):
+    item = prose(chance, 90).split()
+    excerpts = [" ".join(item[start : start + 32]) for start in range(len(item) - 31)]
+    texts = excerpts + [f"{text[:60]}§§{text[60:]}" for text in excerpts]
+    passages = decontamination.with_passages(table(spark, [(4, " ".join(item))], ITEMS), words=32)
+    matched = with_matches(documents(spark, enumerate(texts)), passages)
+    found = [row.matches for row in matched.orderBy("doc_id").collect()]
+    assert found == [[(4, edits)] for edits in (0, 2) for _ in excerpts]
