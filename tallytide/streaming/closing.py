@@ -7,10 +7,8 @@ backlog are late. Here it moves from file to file, in the order in which the fil
 from __future__ import annotations
 
 from datetime import timedelta
-from heapq import nlargest
-from itertools import groupby
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,10 +26,12 @@ from tallytide.plans.rollups import (
 from tallytide.schemas import FACTS
 from tallytide.sources.versioned import Stamp
 from tallytide.streaming.jobs import BatchwiseJob
+from tallytide.workspace import pinned
 
 _OPEN_SUMS = "from_ts bigint, to_ts bigint, group_name string, cnt decimal(38,0), facts bigint"
 _WITNESSES = "landed bigint, ts bigint"
 _CLOSER = "closer"
+_FILES_PER_BLOCK = 128
 
 
 class ClosedPeriodRollups(BatchwiseJob):
@@ -68,23 +68,17 @@ class ClosedPeriodRollups(BatchwiseJob):
     def apply(self, batch: DataFrame, stamp: Stamp) -> None:
         believable = in_period("ts", 0, self.believable_until)
         newest = top_k(batch.where(believable), ["landed"], ["-ts"], self.witnesses)
-        # A few numbers for each file of the batch, whose names Spark holds here anyway.
-        seen = sorted(self._newest.read().union(newest.select("landed", "ts")).collect())
-        closed_before, standing = [], []
-        for landed, own in groupby(seen, lambda fact: fact.landed):
-            standing = self._latest(standing)
-            closed_before.append((landed, self._closed_by(standing)))
-            standing += own
-
-        limits = self.spark.createDataFrame(closed_before, "landed bigint, closed bigint")
         end = floor_to("ts", self.period_seconds) + self.period_seconds
         late = end <= F.greatest("closed", F.lit(self._closed_until()))
         reason = F.when(~believable, "undated").when(late, "late")
-        judged = batch.join(F.broadcast(limits), "landed", "left").withColumn("reason", reason)
-        self.dropped.append(judged.where("reason IS NOT NULL"), stamp)
-        sums = rollup_per_period(judged.where("reason IS NULL"), self.period_seconds)
-        self._open.append(sums, stamp)
-        self._newest.replace(self.spark.createDataFrame(standing, _WITNESSES).coalesce(1), stamp)
+        with pinned(self._newest.read().union(newest.select("landed", "ts"))) as seen:
+            limits = F.broadcast(self._limits(seen))
+            judged = batch.join(limits, "landed", "left").withColumn("reason", reason)
+            self.dropped.append(judged.where("reason IS NOT NULL"), stamp)
+            sums = rollup_per_period(judged.where("reason IS NULL"), self.period_seconds)
+            self._open.append(sums, stamp)
+            standing = top_k(_with_last(seen), ["last"], ["-ts", "landed"], self.witnesses)
+            self._newest.replace(standing.select("landed", "ts").coalesce(1), stamp)
         self._close(caught_up=False)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -100,12 +94,11 @@ class ClosedPeriodRollups(BatchwiseJob):
         return super()._writer(stream.withColumn("landed", landed))
 
     def _close(self, caught_up: bool) -> None:
-        seen = self._newest.read().collect()
+        seen = self._newest.read()
         if not caught_up:
             # The next batch may bring more files of the same instant as this one's last.
-            last = max((fact.landed for fact in seen), default=None)
-            seen = [fact for fact in seen if fact.landed != last]
-        start, end = self._closed_until(), self._closed_by(self._latest(seen))
+            seen = _with_last(seen).where(~F.col("last"))
+        start, end = self._closed_until(), seen.agg(self._closed_by(F.array_agg("ts"))).first()[0]
         if end > start:
             sums, to_ts = self._open.read(), F.col("to_ts")
             closing = sums.where((to_ts > start) & (to_ts <= end))
@@ -118,12 +111,36 @@ class ClosedPeriodRollups(BatchwiseJob):
     def _closed_until(self) -> int:
         return self.table.last_number(_CLOSER) or 0
 
-    def _latest(self, facts: list[Row]) -> list[Row]:
-        return nlargest(self.witnesses, facts, key=lambda fact: fact.ts)
+    def _limits(self, seen: DataFrame) -> DataFrame:
+        """For each instant at which files `landed`, up to where the earlier ones have `closed`.
 
-    def _closed_by(self, latest: list[Row]) -> int:
-        """The end of the last period that these facts close."""
-        if len(latest) < self.witnesses:
-            return 0
-        reached = latest[-1].ts - self.lateness // SECOND
-        return reached - reached % self.period_seconds
+        Times are carried within blocks of files and from block to block, so that no file has to
+        sort those of all the files before it.
+        """
+
+        def earlier(window: WindowSpec) -> Column:
+            before = window.rowsBetween(Window.unboundedPreceding, -1)
+            return self._latest(F.flatten(F.array_agg("times").over(before)))
+
+        files = seen.groupBy("landed").agg(self._latest(F.array_agg("ts")).alias("times"))
+        number = F.row_number().over(Window.orderBy("landed"))
+        files = files.withColumn("block", F.floor(number / _FILES_PER_BLOCK))
+        times = self._latest(F.flatten(F.array_agg("times"))).alias("times")
+        carried = earlier(Window.orderBy("block")).alias("carried")
+        blocks = files.groupBy("block").agg(times).select("block", carried)
+        standing = F.concat("carried", earlier(Window.partitionBy("block").orderBy("landed")))
+        closed = self._closed_by(standing).alias("closed")
+        return files.join(blocks, "block").select("landed", closed)
+
+    def _latest(self, times: Column) -> Column:
+        return F.slice(F.sort_array(times, asc=False), 1, self.witnesses)
+
+    def _closed_by(self, times: Column) -> Column:
+        """The end of the last period that facts of these times close; 0 if they are too few."""
+        reached = F.get(self._latest(times), self.witnesses - 1) - self.lateness // SECOND
+        return F.zeroifnull(floor_to(reached, self.period_seconds))
+
+
+def _with_last(seen: DataFrame) -> DataFrame:
+    """Add `last`, which is true for the facts that landed at the newest instant."""
+    return seen.withColumn("last", F.col("landed") == seen.agg(F.max("landed")).scalar())

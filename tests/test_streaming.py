@@ -208,3 +208,25 @@ def test_closed_periods_do_not_depend_on_batches_or_a_stray_fact(
     assert bag(job.dropped.read().select("ts", "reason")) == bag(
         [(20, "late"), (190, "late"), (None, "undated")]
     )
+
+
+def test_closing_limits_of_many_files_are_worked_out_in_spark(spark, tmp_path, monkeypatch):
+    chance, facts, late = Random(3), [], []
+    for landed in range(300):
+        earlier = sorted(ts for ts, *_ in facts)
+        closed = (earlier[-3] - 50) // 100 * 100 if len(earlier) >= 3 else 0
+        times = [landed * 20 + chance.randrange(400) for _ in range(chance.randint(1, 5))]
+        facts += [(ts, "a", landed, landed) for ts in times]
+        late += [(ts, landed) for ts in times if ts < closed]
+    batch = frame(spark, facts, f"{schemas.FACTS}, landed bigint")
+    sizes, collect = [], type(batch).collect
+
+    def measured(rows):
+        sizes.append(len(collected := collect(rows)))
+        return collected
+
+    monkeypatch.setattr(type(batch), "collect", measured)
+    job = closing.ClosedPeriodRollups(spark, tmp_path, 100, timedelta(seconds=50), 3)
+    job.apply(batch, Stamp("stream", 0))
+    assert max(sizes) == 1
+    assert late and bag(job.dropped.read().select("ts", "cnt")) == bag(late)
