@@ -6,6 +6,7 @@ the facts in that half-open range. A bound that is left out is open.
 
 from __future__ import annotations
 
+import codecs
 import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
@@ -46,7 +47,7 @@ _ANSWER = pa.schema(
     ]
 )
 
-_CHUNK_BYTES = 2**20
+_CHUNK_BYTES = 2**16
 _LONGEST_BODY = 2**28
 
 
@@ -121,12 +122,12 @@ class WebClient:
 
     def _answered(self, request: pa.RecordBatch) -> pa.RecordBatch:
         (asked,) = request.select(["url", "from_ge", "to_lt"]).to_pylist()
-        answer = pa.RecordBatch.from_pylist([self._ask_one(**asked)], _ANSWER)
+        answer = self._ask_one(**asked)
         return pa.record_batch(
             request.columns + answer.columns, request.schema.names + _ANSWER.names
         )
 
-    def _ask_one(self, url: str, from_ge: int | None, to_lt: int | None) -> dict:
+    def _ask_one(self, url: str, from_ge: int | None, to_lt: int | None) -> pa.RecordBatch:
         seconds = (EPOCH_LIMIT if to_lt is None else to_lt) - (from_ge or 0)
         limit = self.max_answer_bytes if seconds > 1 else None
         for attempt in range(max(self.attempts, 1)):
@@ -134,13 +135,14 @@ class WebClient:
             fetched_at, started = datetime.now(timezone.utc), time.monotonic()
             try:
                 status, chunks = self.fetch(slice_url(url, from_ge, to_lt), self.timeout_ms / 1000)
-                body = _text(chunks, limit)
+                body = _utf8(chunks, limit)
             except (OSError, HTTPException, ValueError):
                 status, body = None, None
             if status is not None and status != 429 and status < 500:
                 break
         elapsed_ms = round((time.monotonic() - started) * 1000)
-        return dict(zip(_ANSWER.names, (fetched_at, status, elapsed_ms, body)))
+        columns = [[fetched_at], [status], [elapsed_ms], _as_column(body)]
+        return pa.record_batch(columns, schema=_ANSWER)
 
 
 def time_slices(
@@ -221,12 +223,28 @@ def _chunks(answer: BinaryIO) -> Iterator[bytes]:
             yield chunk
 
 
-def _text(chunks: Iterable[bytes], limit: int | None) -> str | None:
-    body = bytearray()
+def _utf8(chunks: Iterable[bytes], limit: int | None) -> bytearray | None:
+    """A body as valid UTF-8 without a byte order mark; None if more than `limit` bytes arrive."""
+    # Never decoded as a whole: one emoji makes a Python string take four bytes per character.
+    decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
+    body, received = bytearray(), 0
     for chunk in chunks:
-        body += chunk
-        if limit is not None and len(body) > limit:
+        received += len(chunk)
+        if limit is not None and received > limit:
             return None
-        if len(body) > _LONGEST_BODY:
+        if received > _LONGEST_BODY:
             raise OSError("the answer is too long to hold")
-    return body.decode("utf-8-sig", errors="replace")
+        for start in range(0, len(chunk), _CHUNK_BYTES):
+            body += decoder.decode(chunk[start : start + _CHUNK_BYTES]).encode()
+    body += decoder.decode(b"", final=True).encode()
+    if body.startswith(codecs.BOM_UTF8):
+        del body[: len(codecs.BOM_UTF8)]
+    return body
+
+
+def _as_column(body: bytearray | None) -> pa.Array:
+    """A string column of one row that shares the body's memory."""
+    if body is None:
+        return pa.nulls(1, pa.string())
+    _, offsets = pa.array([0, len(body)], pa.int32()).buffers()
+    return pa.StringArray.from_buffers(1, offsets, pa.py_buffer(body))

@@ -3,11 +3,13 @@
 import io
 import json
 import time
+import tracemalloc
 from datetime import timedelta
 from functools import partial
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
+import pyarrow as pa
 import pytest
 
 from tallytide import schemas
@@ -104,6 +106,33 @@ def test_passing_failures_are_retried_with_the_given_timeout(spark):
     assert tuples(read_api(spark, URL, 0, 9, client=client)) == [(0, 9, 1, "timeout in ms", 250)]
 
 
+def fetched_body(chunks):
+    request = pa.record_batch({"url": [URL], "from_ge": [0], "to_lt": [9]})
+    return WebClient(lambda *_: (200, chunks))._answered(request)["body"][0]
+
+
+def test_a_body_is_held_once_whatever_its_characters():
+    chunks = ["📦".encode(), *[b"x" * 2**20] * 4]
+    fetched_body([b"[]"])
+    tracemalloc.start()
+    try:
+        body = fetched_body(chunks)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert body.as_py().encode() == b"".join(chunks)
+    assert peak < 1.5 * sum(map(len, chunks))
+
+
+# Made-up bodies with byte order marks and deliberately broken UTF-8.
+@pytest.mark.parametrize(
+    "raw", [b"", b"\xef\xbb", "\ufeff\ufeff📦".encode(), b"a\xff\xed\xa0\x80\xd0b\xf0\x9f\x93"]
+)
+def test_a_body_reads_the_same_however_it_is_cut_into_chunks(raw):
+    for chunks in ([raw], [bytes([byte]) for byte in raw]):
+        assert fetched_body(chunks).as_py() == raw.decode("utf-8-sig", errors="replace")
+
+
 def test_slice_bounds_replace_those_in_the_address():
     address = web_api.slice_url(f"{URL}?shard=a%26b&from_ge=1&to_lt=2", 10, 20)
     assert address == f"{URL}?shard=a%26b&from_ge=10&to_lt=20"
