@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from tallytide.functions.columns import ColumnOrName
 CROWDED_ROWS_SETTING = "spark.tallytide.crowdedRows"
 DEFAULT_CROWDED_ROWS = 100_000
 
+TASK_ROWS_SETTING = "spark.tallytide.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
+
 MAX_LISTED_KEYS = 10_000
 
 Step = Callable[[DataFrame], DataFrame]
@@ -23,6 +28,33 @@ def crowded_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """About how many rows a task is given that has to sort or group all of them."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def in_bounded_tasks(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Deal the rows by key to as many tasks as `count` rows need, for a window or a grouping.
+
+    Spark has a fixed number of partitions and merges them by their compressed size, which says
+    little about the memory that the rows take. Rows that fit one task per core are left to it.
+    """
+    spark = rows.sparkSession
+    tasks = ceil(count / rows_per_task(spark))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return rows
+    return rows.repartition(tasks, *keys)
+
+
+class Census(NamedTuple):
+    """The result of `crowded_keys`, with the number of rows on either side of that condition."""
+
+    crowded: Column | None
+    in_ordinary: int
+    in_crowded: int
+
+
 def crowded_keys(
     rows: DataFrame,
     keys: Sequence[ColumnOrName],
@@ -37,14 +69,28 @@ def crowded_keys(
     are more, the condition holds for all keys. Callers treat a crowded key with a slower but
     equally valid method, so including an ordinary key is harmless.
     """
+    return census(rows, keys, limit, per).crowded
+
+
+def census(
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    limit: int | None = None,
+    per: Sequence[Column] = (),
+) -> Census:
+    """Find the `crowded_keys` and count the rows in one pass."""
     limit = crowded_rows(rows.sparkSession) if limit is None else limit
     fingerprint = F.xxhash64(*keys)
     sizes = rows.groupBy(fingerprint.alias("fingerprint"), *per).count()
-    large = sizes.where(F.col("count") > limit).select("fingerprint").distinct()
-    found = [row.fingerprint for row in large.take(MAX_LISTED_KEYS + 1)]
-    if not found:
-        return None
-    return fingerprint.isin(found) if len(found) <= MAX_LISTED_KEYS else F.lit(True)
+    sizes = sizes.groupBy("fingerprint").agg(
+        F.max("count").alias("peak"), F.sum("count").alias("total")
+    )
+    listed = F.when(F.col("peak") > limit, F.col("fingerprint"))
+    found = dict(sizes.groupBy(listed).agg(F.sum("total")).take(MAX_LISTED_KEYS + 2))
+    in_ordinary = found.pop(None, 0)
+    if len(found) > MAX_LISTED_KEYS:
+        return Census(F.lit(True), 0, rows.count())
+    return Census(fingerprint.isin(*found) if found else None, in_ordinary, sum(found.values()))
 
 
 @dataclass(frozen=True)

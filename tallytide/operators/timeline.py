@@ -3,6 +3,7 @@
 A window partitioned by key sends all of a key's rows to one task. A `Timeline` first measures the
 keys. Ordinary ones get that plain window and a single shuffle. A crowded one is cut into chunks
 that are processed in parallel; only one or two rows per chunk then meet to stitch them together.
+The number of tasks follows the number of rows, so that a task's share does not grow with them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallytide.functions.columns import named
 from tallytide.functions.times import HOUR, SECOND, bucket_start, micros, micros_between
-from tallytide.operators.crowding import Split, Step, crowded_keys
+from tallytide.operators.crowding import Split, Step, census, crowded_keys, in_bounded_tasks
 from tallytide.operators.joins import join_on
 from tallytide.workspace import pin
 
@@ -31,13 +32,16 @@ class Timeline:
     """Rows with the order that they have within each key.
 
     The `order` columns must be non-null, the time first, and unique within a key: if they are
-    not, begin with `per_instant`. `chunk` must never fall along that order.
+    not, begin with `per_instant`. `chunk` must never fall along that order. `in_ordinary` and
+    `in_crowded` are the numbers of rows in the two parts, if known.
     """
 
     parts: Split
     keys: Sequence[str]
     order: Sequence[str]
     chunk: Column
+    in_ordinary: int = 0
+    in_crowded: int = 0
 
     @classmethod
     def of(
@@ -53,14 +57,14 @@ class Timeline:
         By default their chunks are hours, or seconds within an hour that is itself crowded.
         Stitching chunks reads the rows several times, so `costly` ones are then pinned first.
         """
-        crowded = crowded_keys(rows, keys)
+        crowded, *counts = census(rows, keys)
         parts = Split.by(pin(rows) if costly and crowded is not None else rows, crowded)
         if chunk is None:
             chunk = bucket_start(order[0], HOUR)
             bursts = None if parts.crowded is None else crowded_keys(parts.crowded, [*keys, chunk])
             if bursts is not None:
                 chunk = F.when(bursts, bucket_start(order[0], SECOND)).otherwise(chunk)
-        return cls(parts, keys, order, chunk)
+        return cls(parts, keys, order, chunk, *counts)
 
     def rows(self) -> DataFrame:
         return self.parts.union()
@@ -77,7 +81,7 @@ class Timeline:
 
         # Ordinary keys share one shuffle with the window that follows. The copies in a crowded
         # key are merged before they are shuffled.
-        return self._apply(lambda rows: merged(rows.repartition(*self.keys)), merged)
+        return self._apply(lambda rows: merged(self._by_key(rows.repartition(*self.keys))), merged)
 
     def with_previous(self, source: str, name: str) -> Timeline:
         """Add the non-null column `source` of the key's previous row as `name`."""
@@ -102,12 +106,14 @@ class Timeline:
             brought_forward = totals.withColumns(folded(chunks, -1))
             return (
                 rows.unionByName(brought_forward, allowMissingColumns=True)
+                .transform(self._by_chunk)
                 .withColumns(folded(self._window(_CHUNK)))
                 .where(F.col(self.order[0]).isNotNull())
                 .drop(_CHUNK)
             )
 
-        return self._apply(lambda rows: rows.withColumns(folded(self._window())), in_chunks)
+        in_key = folded(self._window())
+        return self._apply(lambda rows: self._by_key(rows).withColumns(in_key), in_chunks)
 
     def look_up(self, probe: str, fold: Fold, *columns: str) -> DataFrame:
         """The rows flagged `probe`, with each column folded over the key's rows up to their time.
@@ -118,7 +124,7 @@ class Timeline:
 
         def in_one_window(rows: DataFrame) -> DataFrame:
             up_to_now = {name: folded.over(self._window()) for name, folded in folds.items()}
-            return rows.withColumns(up_to_now).where(probe)
+            return self._by_key(rows).withColumns(up_to_now).where(probe)
 
         def via_distinct_times(rows: DataFrame) -> DataFrame:
             instants = replace(self, parts=Split(None, rows)).per_instant(**folds)
@@ -150,18 +156,29 @@ class Timeline:
         def joined(pieces: DataFrame, *within: str) -> DataFrame:
             return self._join_pieces(pieces, within, max_pause, folds)
 
-        def in_chunks(pieces: DataFrame) -> DataFrame:
-            pieces = joined(pieces.withColumn(_CHUNK, self.chunk), _CHUNK).drop(_CHUNK)
+        def in_one_window(rows: DataFrame) -> DataFrame:
+            return joined(self._by_key(rows).withColumns(piece))
+
+        def in_chunks(rows: DataFrame) -> DataFrame:
+            rows = self._by_chunk(rows.withColumn(_CHUNK, self.chunk))
+            pieces = joined(rows.withColumns(piece), _CHUNK).drop(_CHUNK)
             on_edge = (F.col("_run") == 1) | F.col("closed_at").isNull()
             stitched = joined(pieces.where(on_edge).select("*", "first.*"))
             return pieces.where(~on_edge).unionByName(stitched)
 
-        runs = self.transform(lambda rows: rows.withColumns(piece))._apply(joined, in_chunks)
+        runs = self._apply(in_one_window, in_chunks)
         return runs.rows().where(F.col("length") > 0).drop("_run")
 
     def _apply(self, ordinary: Step, crowded: Step) -> Timeline:
         return replace(self, parts=self.parts.apply(ordinary, crowded))
 
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        # Spark leaves this shuffle out if an earlier step has made it.
+        return in_bounded_tasks(rows, self.in_ordinary, *self.keys)
+
+    def _by_chunk(self, rows: DataFrame) -> DataFrame:
+        return in_bounded_tasks(rows, self.in_crowded, *self.keys, _CHUNK)
+
     def _window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
@@ -169,7 +186,7 @@ class Timeline:
         in_key, in_chunk = F.lag(source, back).over(self._window()), self._window(_CHUNK)
 
         def in_chunks(rows: DataFrame) -> DataFrame:
-            rows = rows.withColumn(_CHUNK, self.chunk).select(
+            rows = self._by_chunk(rows.withColumn(_CHUNK, self.chunk)).select(
                 "*",
                 F.lag(source, back).over(in_chunk).alias(name),
                 F.lead(source, back).over(in_chunk).alias("_opposite"),
@@ -178,7 +195,7 @@ class Timeline:
             stitched = rows.where(on_edge).withColumn(name, F.coalesce(name, in_key))
             return rows.where(~on_edge).unionByName(stitched).drop(_CHUNK, "_opposite")
 
-        return self._apply(lambda rows: rows.withColumn(name, in_key), in_chunks)
+        return self._apply(lambda rows: self._by_key(rows).withColumn(name, in_key), in_chunks)
 
     def _join_pieces(
         self,

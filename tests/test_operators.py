@@ -49,6 +49,26 @@ def test_only_crowded_keys_are_singled_out(points, configure, monkeypatch):
     assert points.where(crowded_keys(points, ["key"])).count() == 250
 
 
+@pytest.mark.parametrize("keys", [200, 2], ids=["ordinary", "crowded"])
+def test_a_timeline_takes_as_many_tasks_as_its_rows_need(spark, configure, keys):
+    rows = spark.range(2000).selectExpr(
+        f"id % {keys} AS key", f"timestamp_seconds(id div {keys} * 600) AS ts", "id % 7 AS value"
+    )
+
+    def steps():
+        timeline = Timeline.of(rows, ["key"]).per_instant(value=F.max("value"))
+        totals = timeline.with_previous("value", "before").running(F.sum, "value")
+        runs = timeline.runs(F.col("value") > 1)
+        return totals.rows(), runs.withColumn("first", F.col("first.ts"))
+
+    expected = [bag(result) for result in steps()]
+    configure({"spark.tallytide.rowsPerTask": 100, "spark.tallytide.crowdedRows": 50})
+    totals, runs = steps()
+    assert [bag(totals), bag(runs)] == expected
+    shares = totals.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts()
+    assert len(shares) > 8 and max(shares.field("counts").to_pylist()) <= 200
+
+
 def test_neighbours_and_running_totals(points, crowding):
     timeline = Timeline.of(points, ["key"]).with_previous("value", "before")
     timeline = timeline.with_next("value", "after").running(F.sum, "value")
