@@ -14,7 +14,6 @@ from tallytide.functions.times import HOME_ZONE, Instant, utc_hour
 from tallytide.operators.buckets import merged_summary_columns, summary_columns
 from tallytide.operators.constraints import accepted, check_uploads, refused
 from tallytide.operators.filters import filter_groups, filter_series
-from tallytide.operators.joins import without_keys
 from tallytide.operators.ranking import top_k
 from tallytide.schemas import METRIC_SAMPLES, SERIES
 from tallytide.sources.tables import ByDay, Table
@@ -36,7 +35,8 @@ HOURLY_SUMMARY = (
     "min_value bigint, max_value bigint, sum_value decimal(38,0)"
 )
 
-_SAMPLE_KEY = (*SERIES, "ts")
+SAMPLE_KEY = (*SERIES, "ts")
+"""What an uploaded line replaces, and the order in which samples take the least space."""
 
 
 @dataclass(frozen=True)
@@ -75,14 +75,10 @@ def upsert_metrics(lines: DataFrame, target: VersionedFolder, quarantine: Table)
     The last line received for a series and instant replaces all stored rows there, even with a
     null value. The merge is atomic, and repeating it changes nothing.
     """
-
-    def replace_samples(stored: DataFrame, valid: DataFrame) -> DataFrame:
-        winners = top_k(valid, _SAMPLE_KEY, ["-received_at", "-line_id"], 1)
-        kept = without_keys(stored, winners, _SAMPLE_KEY)
-        return kept.unionByName(winners.select(stored.columns))
-
     with _valid_lines(lines, quarantine) as (valid, report):
-        target.merge(valid, replace_samples)
+        winners = top_k(valid, SAMPLE_KEY, ["-received_at", "-line_id"], 1)
+        with pinned(winners.select(target.schema.names)) as samples:
+            target.upsert(samples, SAMPLE_KEY, together=[*SERIES, utc_hour()])
     return report
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallytide.functions.times import DAY, EPOCH
 from tallytide.operators.constraints import accepted, check_rollup, refused
 from tallytide.operators.filters import Bound, dated_facts, filter_period, in_period, is_dated
-from tallytide.operators.joins import join_on, without_keys
+from tallytide.operators.joins import join_on
 from tallytide.plans import rollups
 from tallytide.plans.rollups import DAY_SECONDS, HOUR_SECONDS, with_instant_bounds
 from tallytide.schemas import STORED_ROLLUPS
@@ -126,8 +126,9 @@ def upsert_hourly_rollups(
     """
     with _checked(rollups.rollup_per_period(facts, HOUR_SECONDS)) as (checked, report):
         if report.rows_refused:
-            refusals.merge(refused(checked), _replace_periods)
-        target.merge(with_instant_bounds(accepted(checked)), _replace_and_label_periods)
+            refusals.upsert(refused(checked), _PERIOD_KEY)
+        fresh = with_instant_bounds(accepted(checked))
+        target.upsert(_with_merge_action(fresh, target.read_around(fresh)), _PERIOD_KEY)
     return report
 
 
@@ -198,11 +199,6 @@ def _steps(facts_by_day: dict[date, int], facts_per_step: int) -> Iterator[list[
         yield step
 
 
-def _replace_periods(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    return without_keys(stored, fresh, _PERIOD_KEY).unionByName(fresh.select(stored.columns))
-
-
-def _replace_and_label_periods(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def _with_merge_action(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     known = stored.select(*_PERIOD_KEY, F.lit("updated").alias("merge_action")).distinct()
-    labelled = fresh.join(known, list(_PERIOD_KEY), "left").fillna({"merge_action": "inserted"})
-    return _replace_periods(stored, labelled)
+    return fresh.join(known, list(_PERIOD_KEY), "left").fillna({"merge_action": "inserted"})

@@ -47,7 +47,8 @@ def metric_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge uploaded corrections and new samples into a copy of the metric table."""
-    table = VersionedFolder(spark, _new_path(spark), TRACED_SAMPLES, METRIC_DAYS)
+    order = metric_loads.SAMPLE_KEY
+    table = VersionedFolder(spark, _new_path(spark), TRACED_SAMPLES, METRIC_DAYS, order)
     table.replace(read_table(spark, data_dir, "metric_samples").withColumn("line_id", F.lit(None)))
     lines = read_table(spark, data_dir, "metric_uploads")
     metric_loads.upsert_metrics(lines, table, _new_quarantine(spark))

@@ -100,12 +100,20 @@ class Table(ABC):
         return self.spark.range(0).select(nulls).limit(0)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = self._conform(rows)
-        if not self.by_day:
-            return rows.write
+        return self._writer_as_dealt(self._dealt(rows))
+
+    def _writer_as_dealt(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(self.by_day.name) if self.by_day else rows.write
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are stored, each in the task that will write it."""
+        rows = self._as_stored(rows)
         # Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
-        dated = rows.withColumn(self.by_day.name, self.by_day.of(rows))
-        return dated.hint("rebalance", self.by_day.name).write.partitionBy(self.by_day.name)
+        return rows.hint("rebalance", self.by_day.name) if self.by_day else rows
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        rows = self._conform(rows)
+        return rows.withColumn(self.by_day.name, self.by_day.of(rows)) if self.by_day else rows
 
 
 class ParquetFolder(Table):

@@ -11,14 +11,18 @@ files from replaced ones.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallytide.files import Folder, OwnFile, OwnFolder
+from tallytide.functions.columns import ColumnOrName
+from tallytide.operators.crowding import in_bounded_tasks, rows_per_task
 from tallytide.operators.joins import without_keys
 from tallytide.sources.tables import ByDay, Table
 
@@ -29,6 +33,9 @@ _WHOLE_TABLE = "all"
 _CHANGES = "_changes"
 _MANIFESTS = "_versions/*.json"
 
+# Shuffling to more partitions than this, Spark by default buffers and spills a task's whole output.
+_UNBUFFERED_PARTITIONS = 200
+
 
 class Stamp(NamedTuple):
     """Names a change so that repeating it has no effect. A writer's numbers must rise."""
@@ -69,14 +76,43 @@ def _newest_manifest(folder: Folder) -> _Manifest:
     return _read_manifest(folder, int(name.removesuffix(".json"))) if name else _Manifest()
 
 
+def _in_tasks_by_day(rows: DataFrame, day: str, lot: Column) -> DataFrame:
+    """Shuffle rows to their `_task`: a quiet day to one, a busy day by `lot` to several."""
+    spark = rows.sparkSession
+    # One count per calendar day is all that leaves the cluster.
+    sizes = dict(sorted(rows.groupBy(day).count().collect()))
+    total = sum(sizes.values())
+    most_tasks = max(_UNBUFFERED_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    limit = max(rows_per_task(spark), total // most_tasks + 1)
+    share = min(limit, total // spark.sparkContext.defaultParallelism + 1)
+    places, before = [], 0
+    for date, size in sizes.items():
+        places.append({day: date, "_first": before // share, "_tasks": ceil(size / limit)})
+        before += size
+    schema = pa.schema({day: pa.date32(), "_first": pa.int32(), "_tasks": pa.int32()})
+    places = spark.createDataFrame(pa.Table.from_pylist(places, schema))
+    placed = rows.join(F.broadcast(places), day)
+    task = (F.col("_first") + F.pmod(lot, F.col("_tasks"))).cast("int").alias("_task")
+    return placed.select(*rows.columns, task).repartitionById(total // share + 1, "_task")
+
+
 class VersionedFolder(Table):
     """Days are named by ISO dates. A table that nothing was written to reads as empty.
 
-    The first change fixes the schema and the division by day.
+    The first change fixes the schema and the division by day. Rows are written in the `order` of
+    these columns; with like rows side by side, the files and later shuffles of them are smaller.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, by_day: ByDay | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        by_day: ByDay | None = None,
+        order: Sequence[str] = (),
+    ):
         super().__init__(spark, schema, by_day)
+        self.order = order
         self.path = str(path)
         self._folder = Folder(spark, path)
         self._own_manifests: list[OwnFile] = []
@@ -123,7 +159,7 @@ class VersionedFolder(Table):
         return self.read_days(self._stored_days_of(rows))
 
     def append(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
-        self._change(rows, (), stamp)
+        self._change(self._dealt(rows), (), stamp)
 
     def append_missing(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
         """Add each distinct row that the table does not hold yet, nulls being equal."""
@@ -131,13 +167,13 @@ class VersionedFolder(Table):
         self.append(without_keys(rows, self.read_around(rows), self.schema.names), stamp)
 
     def replace(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
-        self._change(rows, None, stamp)
+        self._change(self._dealt(rows), None, stamp)
 
     def replace_days(
         self, days: Collection[str], rows: DataFrame, stamp: Stamp | None = None
     ) -> None:
         """Drop the stored rows of `days` and add `rows`, in one step. Other days are untouched."""
-        self._change(rows, days, stamp)
+        self._change(self._dealt(rows), days, stamp)
 
     def merge(
         self,
@@ -153,6 +189,29 @@ class VersionedFolder(Table):
             days = self._stored_days_of(changes)
             self.replace_days(days, combine(self.read_days(days), changes), stamp)
 
+    def upsert(
+        self, changes: DataFrame, key: Sequence[str], together: Sequence[ColumnOrName] = ()
+    ) -> None:
+        """Put `changes` in place of all stored rows with the same key, nulls being equal.
+
+        Only the days touched are rewritten, and one shuffle serves both to match and to write their
+        rows. The key must fix the day. Within a day, rows that agree in `together`, which must
+        follow from the key, stay in one file. `changes` are read several times.
+        """
+        changes = self._conform(changes)
+        days = self._stored_days_of(changes)
+        stored = self._scan(days).select(self._stored_schema().names)
+        rows = stored.withColumn("_new", F.lit(False))
+        rows = rows.unionByName(self._as_stored(changes).withColumn("_new", F.lit(True)))
+        lot = F.xxhash64(*(together or key))
+        if self.by_day:
+            rows = _in_tasks_by_day(rows, self.by_day.name, lot)
+        else:
+            rows = in_bounded_tasks(rows.withColumn("_task", lot), rows.count(), "_task")
+        same_key = Window.partitionBy(*self._day_columns(), "_task", *key).orderBy(F.desc("_new"))
+        kept = rows.withColumn("_age", F.rank().over(same_key)).where(F.col("_age") == 1)
+        self._change(kept.select(stored.columns), days, None)
+
     def read_combined(self, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The table as `compact(combine)` would leave it."""
         manifest = self._manifest()
@@ -188,6 +247,13 @@ class VersionedFolder(Table):
                 unused += parts - used if parts & used else [folder]
         return [self._folder / name for name in sorted(unused)]
 
+    def _day_columns(self) -> list[str]:
+        return [self.by_day.name] if self.by_day else []
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        rows = super()._dealt(rows)
+        return rows.sortWithinPartitions(*self._day_columns(), *self.order) if self.order else rows
+
     def _stored_days_of(self, rows: DataFrame) -> set[str]:
         stored = self.days()
         return stored & self.days_of(rows) if stored else stored
@@ -216,14 +282,14 @@ class VersionedFolder(Table):
         return _newest_manifest(self._folder)
 
     def _change(self, rows: DataFrame, dropped: Collection[str] | None, stamp: Stamp | None):
-        """Write `rows`, then publish them in place of the `dropped` days (None: of everything)."""
+        """Write dealt `rows`, then publish them in place of the `dropped` days (None: of all)."""
         manifest = self._manifest()
         if manifest.holds(stamp):
             return
         if manifest.schema not in (None, self.schema.simpleString()):
             raise ValueError(f"{self.path} has the schema {manifest.schema}")
         folder = self._folder.create_child(f"{_CHANGES}/change={manifest.version + 1}")
-        self._writer(rows).mode("append").parquet(folder.path)
+        self._writer_as_dealt(rows).parquet(folder.path, mode="append", compression="zstd")
 
         manifest.days = {} if dropped is None else manifest.days | {day: [] for day in dropped}
         written = self._days_in(folder.name)

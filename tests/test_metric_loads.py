@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallytide import schemas
 from tallytide.plans import metric_loads
@@ -60,6 +61,31 @@ def test_an_upsert_leaves_the_files_of_other_days_alone(lines, table, quarantine
     assert files and table.read_days(["2024-12-01"]).inputFiles() == files
 
 
+def test_an_upsert_shuffles_the_stored_rows_once(lines, table, quarantine, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    metric_loads.upsert_metrics(lines, table, quarantine)
+    assert plans[-1].count(" Exchange ") == 1
+
+
+@pytest.mark.parametrize("by_day", [METRIC_DAYS, None], ids=["by day", "whole"])
+def test_an_upsert_divides_a_busy_day(spark, lines, quarantine, configure, tmp_path, by_day):
+    configure({"spark.tallytide.rowsPerTask": 50})
+    others = [(NOON, f"h{number}", "m", number) for number in range(100)] * 2
+    table = VersionedFolder(spark, tmp_path / "busy", schemas.METRIC_SAMPLES, by_day)
+    table.replace(frame(spark, SAMPLES[:2] + others, schemas.METRIC_SAMPLES))
+    for load in (lines, lines.where("line_id = 3")):
+        metric_loads.upsert_metrics(load, table, quarantine)
+        assert bag(table.read()) == bag([(NOON, "h", "m", None), *others])
+        assert len(table.read().inputFiles()) == 5
+
+
 def test_a_summary_takes_each_load_once_even_across_runs(spark, lines, quarantine, tmp_path):
     def summary():
         return VersionedFolder(spark, tmp_path / "summary", HOURLY_SUMMARY, SUMMARY_DAYS)
