@@ -7,7 +7,9 @@ from math import gcd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallytide.functions.numbers import floor_to
 from tallytide.operators.constraints import accepted, check_rollup, refused
+from tallytide.operators.crowding import in_bounded_tasks
 from tallytide.operators.filters import complete_facts, in_period
 from tallytide.plans import rollups
 from tallytide.plans.rollup_jobs import ROLLUP_DAYS
@@ -22,6 +24,7 @@ from tallytide.workspace import pinned
 RESPONSE_ROLLUPS = f"response_id bigint, {STORED_ROLLUPS}"
 
 _PERIOD_COLUMNS = ("from_ts", "to_ts", "group_name")
+_WINDOWS_PER_BLOCK = 96
 
 
 class ResponseRollups(BatchwiseJob):
@@ -101,8 +104,7 @@ class PeriodRollups(SummarisingJob):
         return with_instant_bounds(rollups.rollup_per_period(batch, self.period_seconds))
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        periods = rows.groupBy(*_PERIOD_COLUMNS)
-        return periods.agg(F.sum("facts").alias("facts"), F.sum("cnt").alias("cnt"))
+        return _period_totals(rows)
 
     def result(self) -> DataFrame:
         return with_bigint_count(super().result())
@@ -112,7 +114,8 @@ class SlidingRollups(PeriodRollups):
     """Keeps each group's sum over overlapping windows, from facts with a group and a count.
 
     Only the short periods that windows are made of are stored, so a fact is written once rather
-    than once per window.
+    than once per window. Reading deals them out by group and block of successive windows, and only
+    then copies each into its windows.
     """
 
     def __init__(
@@ -122,13 +125,33 @@ class SlidingRollups(PeriodRollups):
         window_seconds: int = HOUR_SECONDS,
         slide_seconds: int = 900,
     ):
+        if not 0 < slide_seconds <= window_seconds:
+            raise ValueError("slide_seconds must be positive and at most window_seconds")
         super().__init__(spark, folder, gcd(window_seconds, slide_seconds))
-        self._window = F.window("from_ts", f"{window_seconds} seconds", f"{slide_seconds} seconds")
+        self.window_seconds = window_seconds
+        self.slide_seconds = slide_seconds
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         return super().summarise(complete_facts(batch))
 
     def result(self) -> DataFrame:
-        windows = self.table.read().withColumn("window", self._window)
-        bounds = {"from_ts": F.col("window.start"), "to_ts": F.col("window.end")}
-        return with_bigint_count(self.combine(windows.withColumns(bounds)))
+        periods, slide = self.table.read(), self.slide_seconds
+        copies = periods.count() * self.window_seconds // slide
+        at, block, start = F.col("at"), F.col("block"), F.col("from_ts")
+        first, last = floor_to(at - self.window_seconds, slide) + slide, floor_to(at, slide)
+        span = slide * _WINDOWS_PER_BLOCK
+        blocks = F.sequence(floor_to(first, span), last, F.lit(span))
+        starts = F.sequence(F.greatest(first, block), F.least(last, block + span - 1), F.lit(slide))
+        windows = (
+            periods.select("group_name", "facts", "cnt", F.unix_seconds("from_ts").alias("at"))
+            .withColumn("block", F.explode(blocks))
+            .transform(in_bounded_tasks, copies, "group_name", "block")
+            .withColumn("from_ts", F.explode(starts))
+            .withColumn("to_ts", start + self.window_seconds)
+        )
+        return with_bigint_count(with_instant_bounds(_period_totals(windows, "block")))
+
+
+def _period_totals(rows: DataFrame, *within: str) -> DataFrame:
+    periods = rows.groupBy(*within, *_PERIOD_COLUMNS)
+    return periods.agg(F.sum("facts").alias("facts"), F.sum("cnt").alias("cnt")).drop(*within)

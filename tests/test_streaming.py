@@ -230,3 +230,25 @@ def test_closing_limits_of_many_files_are_worked_out_in_spark(spark, tmp_path, m
     job.apply(batch, Stamp("stream", 0))
     assert max(sizes) == 1
     assert late and bag(job.dropped.read().select("ts", "cnt")) == bag(late)
+
+
+@pytest.mark.parametrize(("length", "slide"), [(3600, 900), (1000, 300)])
+def test_sliding_windows_are_made_after_the_shuffle_in_bounded_tasks(
+    spark, configure, tmp_path, length, slide
+):
+    configure({"spark.tallytide.rowsPerTask": 200})
+    facts = [(ts, f"g{ts % 3}", ts % 11) for ts in range(0, 90_000, 211)]
+    job = rollups.SlidingRollups(spark, tmp_path, length, slide)
+    for number in range(2):
+        job.apply(frame(spark, facts, schemas.FACTS), Stamp("stream", number))
+    counts = {}
+    for ts, group, cnt in facts * 2:
+        for start in range(ts // slide * slide, ts - length, -slide):
+            counts.setdefault((start, start + length, group), []).append(cnt)
+
+    windows = job.result()
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    after_the_shuffle, _ = plan.split(" Exchange ")
+    assert "Generate" in after_the_shuffle and windows.rdd.getNumPartitions() > 8
+    found = windows.selectExpr("bigint(from_ts)", "bigint(to_ts)", "group_name", "facts", "cnt")
+    assert bag(found) == bag((*window, len(each), sum(each)) for window, each in counts.items())
