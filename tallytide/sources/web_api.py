@@ -9,11 +9,14 @@ from __future__ import annotations
 import codecs
 import time
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
 from http.client import HTTPException
+from mmap import ACCESS_READ, mmap
+from tempfile import SpooledTemporaryFile
 from typing import BinaryIO
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlencode, urlsplit
@@ -48,9 +51,14 @@ _ANSWER = pa.schema(
 )
 
 _CHUNK_BYTES = 2**16
+_LONGEST_BODY_IN_MEMORY = 2**16
 _LONGEST_BODY = 2**28
 
 
+class _NoAnswer(Exception):
+    """A failure of the source or the network, as opposed to one of the executor's own disk."""
+
+
 def http_get(url: str, timeout: float) -> tuple[int, Iterator[bytes]]:
     """The default `Fetch`. The timeout applies to connecting and to each wait for data."""
     # Addresses come from a table, and urlopen would also open an executor's local files.
@@ -80,6 +88,9 @@ class WebClient:
     `connections` requests are under way at once, by default 16 per core of the cluster. A body
     longer than `max_answer_bytes` is abandoned, unless its slice is too short to be divided. One of
     more than 256 MiB counts as no answer.
+
+    Bodies of more than 64 KiB wait in the executor's temporary folder until Spark takes them, so a
+    task has one of them in memory at a time, however many connections it has.
     """
 
     fetch: Fetch = http_get
@@ -109,16 +120,16 @@ class WebClient:
     def _ask_each(
         self, batches: Iterator[pa.RecordBatch], threads: int
     ) -> Iterator[pa.RecordBatch]:
-        # Answers are handed on as they come, so that a task holds at most one body per thread.
+        # Answers are handed on as they come, so that at most one body per thread is waiting.
         with ThreadPoolExecutor(threads) as pool:
             under_way = set()
             for batch in batches:
                 for index in range(len(batch)):
                     under_way.add(pool.submit(self._answered, batch.slice(index, 1)))
                     if len(under_way) >= threads:
-                        done, under_way = wait(under_way, return_when=FIRST_COMPLETED)
-                        yield from (answer.result() for answer in done)
-            yield from (answer.result() for answer in under_way)
+                        yield _take_finished(under_way)
+            while under_way:
+                yield _take_finished(under_way)
 
     def _answered(self, request: pa.RecordBatch) -> pa.RecordBatch:
         (asked,) = request.select(["url", "from_ge", "to_lt"]).to_pylist()
@@ -134,9 +145,11 @@ class WebClient:
             time.sleep(self.retry_pause_ms / 1000 * (2**attempt - 1))
             fetched_at, started = datetime.now(timezone.utc), time.monotonic()
             try:
-                status, chunks = self.fetch(slice_url(url, from_ge, to_lt), self.timeout_ms / 1000)
-                body = _utf8(chunks, limit)
-            except (OSError, HTTPException, ValueError):
+                with _blaming_the_source():
+                    address = slice_url(url, from_ge, to_lt)
+                    status, chunks = self.fetch(address, self.timeout_ms / 1000)
+                body = _utf8(_arriving(chunks), limit)
+            except _NoAnswer:
                 status, body = None, None
             if status is not None and status != 429 and status < 500:
                 break
@@ -223,26 +236,57 @@ def _chunks(answer: BinaryIO) -> Iterator[bytes]:
             yield chunk
 
 
-def _utf8(chunks: Iterable[bytes], limit: int | None) -> bytearray | None:
+def _take_finished(under_way: set[Future]) -> pa.RecordBatch:
+    """Wait for any one answer and remove it from the set, which would keep its body alive."""
+    finished = wait(under_way, return_when=FIRST_COMPLETED).done.pop()
+    under_way.remove(finished)
+    return finished.result()
+
+
+@contextmanager
+def _blaming_the_source() -> Iterator[None]:
+    try:
+        yield
+    except (OSError, HTTPException, ValueError) as failure:
+        raise _NoAnswer from failure
+
+
+def _arriving(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    with _blaming_the_source():
+        yield from chunks
+
+
+def _utf8(chunks: Iterable[bytes], limit: int | None) -> memoryview | None:
     """A body as valid UTF-8 without a byte order mark; None if more than `limit` bytes arrive."""
     # Never decoded as a whole: one emoji makes a Python string take four bytes per character.
     decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
-    body, received = bytearray(), 0
-    for chunk in chunks:
-        received += len(chunk)
-        if limit is not None and received > limit:
-            return None
-        if received > _LONGEST_BODY:
-            raise OSError("the answer is too long to hold")
-        for start in range(0, len(chunk), _CHUNK_BYTES):
-            body += decoder.decode(chunk[start : start + _CHUNK_BYTES]).encode()
-    body += decoder.decode(b"", final=True).encode()
-    if body.startswith(codecs.BOM_UTF8):
-        del body[: len(codecs.BOM_UTF8)]
-    return body
-
-
-def _as_column(body: bytearray | None) -> pa.Array:
+    received = 0
+    with SpooledTemporaryFile(_LONGEST_BODY_IN_MEMORY) as body:
+        for chunk in chunks:
+            received += len(chunk)
+            if limit is not None and received > limit:
+                return None
+            if received > _LONGEST_BODY:
+                raise _NoAnswer("the answer is too long to hold")
+            for start in range(0, len(chunk), _CHUNK_BYTES):
+                body.write(decoder.decode(chunk[start : start + _CHUNK_BYTES]).encode())
+        body.write(decoder.decode(b"", final=True).encode())
+        return _written(body)
+
+
+def _written(body: SpooledTemporaryFile) -> memoryview:
+    """All that was written after any byte order mark. The view outlasts the closing of the file."""
+    length = body.tell()
+    body.seek(0)
+    if length <= _LONGEST_BODY_IN_MEMORY:
+        return memoryview(body.read().removeprefix(codecs.BOM_UTF8))
+    start = len(codecs.BOM_UTF8) if body.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else 0
+    body.flush()
+    # A mapping takes memory only once it is read, and the nameless file ends with it.
+    return memoryview(mmap(body.fileno(), length, access=ACCESS_READ))[start:]
+
+
+def _as_column(body: memoryview | None) -> pa.Array:
     """A string column of one row that shares the body's memory."""
     if body is None:
         return pa.nulls(1, pa.string())

@@ -2,8 +2,12 @@
 
 import io
 import json
+import tempfile
+import threading
 import time
 import tracemalloc
+import weakref
+import zlib
 from datetime import timedelta
 from functools import partial
 from urllib.error import HTTPError
@@ -133,6 +137,60 @@ def test_a_body_reads_the_same_however_it_is_cut_into_chunks(raw):
         assert fetched_body(chunks).as_py() == raw.decode("utf-8-sig", errors="replace")
 
 
+def answers_of_one_task(fetch, seconds, threads):
+    starts = list(range(seconds))
+    requests = {"url": [URL] * seconds, "from_ge": starts, "to_lt": [n + 1 for n in starts]}
+    return WebClient(fetch)._ask_each(iter([pa.record_batch(requests)]), threads)
+
+
+def test_bodies_that_arrive_together_do_not_add_up_in_memory():
+    # Made-up bodies of 8 MiB with a byte order mark and a deliberately cut-off last character.
+    filler, all_arrived = [b"x" * 2**16] * 128, threading.Barrier(16)
+
+    def chunks(url):
+        return [f"\ufeff{url}📦".encode(), *filler, b"\xf0\x9f"]
+
+    def in_step(url):
+        yield from chunks(url)
+        all_arrived.wait(60)
+
+    answers = answers_of_one_task(lambda url, _: (200, in_step(url)), 32, 16)
+    tracemalloc.start()
+    try:
+        found = {a["from_ge"][0].as_py(): zlib.crc32(a["body"][0].as_buffer()) for a in answers}
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    sent = (b"".join(chunks(web_api.slice_url(URL, n, n + 1))) for n in range(32))
+    wanted = [zlib.crc32(raw.decode("utf-8-sig", errors="replace").encode()) for raw in sent]
+    assert found == dict(enumerate(wanted))
+    assert peak < sum(map(len, filler))
+
+
+def test_an_answer_is_let_go_once_it_is_handed_on():
+    answers = answers_of_one_task(serve, 15, 16)
+    handed_on = [weakref.ref(next(answers)) for _ in range(14)]
+    time.sleep(0.2)
+    assert all(answer() is None for answer in handed_on)
+    assert len(list(answers)) == 1
+
+
+def test_a_fault_of_the_local_disk_is_not_blamed_on_the_source(monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path / "missing"))
+    assert fetched_body([b"[]"]).as_py() == "[]"
+    with pytest.raises(FileNotFoundError):
+        fetched_body([b" " * 2**20, b"[]"])
+
+
+def test_a_body_that_breaks_off_counts_as_no_answer():
+    def breaking_off():
+        yield b" " * 2**20
+        raise ConnectionResetError
+
+    (answer,) = answers_of_one_task(lambda *_: (200, breaking_off()), 1, 1)
+    assert answer.select(["http_status", "body"]).to_pylist() == [dict(http_status=None, body=None)]
+
+
 def test_slice_bounds_replace_those_in_the_address():
     address = web_api.slice_url(f"{URL}?shard=a%26b&from_ge=1&to_lt=2", 10, 20)
     assert address == f"{URL}?shard=a%26b&from_ge=10&to_lt=20"
