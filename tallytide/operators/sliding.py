@@ -68,21 +68,30 @@ def _by_blocks(rows: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
     # Every point appears twice: when it enters the window and when it leaves. The points that
     # have yet to leave during a block are the tail of the block one window earlier.
     leaving = F.col("leaving")
-    block = Window.partitionBy("block", *keys).rowsBetween(Window.unboundedPreceding, 0)
-    windows = (
+    block_start = floor_to("at", width)
+    # Left to Spark, these narrow rows would be merged into fewer and larger sorts.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = (
         rows.groupBy(*keys, "at")
         .agg(*merged)
         .withColumn("leaving", F.explode(F.lit([False, True])))
         .withColumn("at", F.col("at") + F.when(leaving, length).otherwise(0))
-        .withColumn("block", floor_to("at", width))
-        .withColumns(_folded(block.orderBy(F.desc("at"), leaving), "other_", leaving))
+        .repartition(partitions, block_start, *keys)
+        .withColumn("block", block_start)
+    )
+    block = Window.partitionBy("block", *keys).rowsBetween(Window.unboundedPreceding, 0)
+    windows = (
+        points.withColumns(_folded(block.orderBy(F.desc("at"), leaving), "other_", leaving))
         .where(~leaving)
         .withColumns(_folded(block.orderBy("at")))
         .transform(_add_others)
     )
     if width < length:
+        # The blocks' totals come from the same shuffle, so the input is not read again for them.
+        totals = [fold(F.when(~leaving, F.col(name))).alias(name) for name, fold in _FOLDS.items()]
+        blocks = points.groupBy("block", *keys).agg(*totals, F.bool_or(~leaving).alias("sampled"))
+        blocks = blocks.where("sampled").drop("sampled")
         between = Window.partitionBy(*keys).orderBy("block").rangeBetween(width - length, -width)
-        blocks = rows.groupBy(*keys, floor_to("at", width).alias("block")).agg(*merged)
         whole_blocks = blocks.withColumns(_folded(between, "other_")).drop(*_FOLDS)
         windows = _add_others(join_on(windows, whole_blocks, ["block", *keys], "left"))
     return windows.drop("block", "leaving")

@@ -117,6 +117,22 @@ def test_trailing_windows_of_any_length(points, crowding, span):
     assert bag(trailing_stats(points, ["key"], span)) == bag(expected)
 
 
+def test_trailing_windows_over_repeats_null_keys_and_silences(spark, crowding):
+    span = timedelta(minutes=5)
+    seconds = [0, 0, 1, 4, 5, 150, 299, 300, 301, 450, 2000, 2299, 2300]
+    rows = [
+        (key, START + timedelta(seconds=second), index % 5 - 3)
+        for key in ("", None)
+        for index, second in enumerate(seconds)
+    ] * 3
+    expected = []
+    for key, ts in {row[:2] for row in rows}:
+        held = [value for own, other, value in rows if own == key and ts - span < other <= ts]
+        expected.append((key, ts, len(held), sum(held) / len(held), max(held)))
+    assert bag(trailing_stats(frame(spark, rows, SCHEMA), ["key"], span)) == bag(expected)
+    assert tuples(trailing_stats(frame(spark, [], SCHEMA), ["key"], span)) == []
+
+
 def test_percentiles_are_values_of_the_group_to_the_last_digit(spark, crowding):
     groups = {"big": [BIG - n // 2 for n in range(101)], None: [3] * 50 + [1], "two": [-BIG - 1, 4]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]

@@ -42,6 +42,12 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_as_run(rows):
+    """The plan after adaptive execution, in which a reused shuffle has no steps below it."""
+    rows.collect()
+    return plan_of(rows).partition("== Initial Plan ==")[0]
+
+
 @pytest.mark.parametrize(
     ("name", "filters"),
     [
@@ -102,6 +108,14 @@ def test_ranking_the_table_shuffles_it_once(spark, plan, pinned_plans, odd_dir):
     assert "".join([*pinned_plans, plan_of(ranked)]).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("columns", ["*", "max_value"])
+def test_dense_series_are_read_once_for_their_trailing_windows(spark, configure, odd_dir, columns):
+    configure({"spark.tallytide.crowdedRows": 12})
+    windows = QUERIES["trailing_hour_stats"](spark, odd_dir).select(columns)
+    # One scan is for the sparse series and one for the dense ones.
+    assert plan_as_run(windows).count("FileScan") == 2
+
+
 def test_one_deep_request_leaves_the_others_their_early_cut(spark, pinned_plans, odd_dir):
     deep = frame(spark, [(-1, "top_values", ["nobody"], *[None] * 4, 10**6, None)], REPORT_REQUESTS)
     requests = read_table(spark, odd_dir, "report_requests").union(deep)
