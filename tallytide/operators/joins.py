requested_increments: send each hourly history through one small shuffle

Symptom: requested_increments shuffled 455 MB for 0.08 GB of input.
Evidence: Nearly half of that was the series' hourly histories, which join_salted moved twice as arrays of structs: 93 MB to find out who asks for them, then 128 MB of copies.
Fix: The histories travel once, as flat arrays. join_salted now counts the requests first and copies only the rows of the most requested keys, four keys per core at most; requested_top_values and requested_daily_min_max share it. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1017 -> 1033 s, shuffle 3.86 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.79 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 1114 -> 1076 MB; at 6 GB of input CPU 4398 -> 4338 s, shuffle 32.28 -> 22.06 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 4.71 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 918 -> 936 s, shuffle 3.37 -> 2.69 GB, spill 0.05 -> 0.03 GB, read 0.77 -> 0.76 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 1147 -> 1109 MB.

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tallytide.functions.columns import named
 
+HOT_KEYS_PER_CORE = 4
+"""So many of the most frequent keys are salted. A rarer one has under 1/4 of a core's share."""
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -38,15 +41,21 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
-    """An inner join that spreads each key's `rows` over all cores by the column `salt`.
+    """An inner join that spreads each hot key's `rows` over all cores by the column `salt`.
 
     For lookups whose rows are large or fan out, where the bytes of the input do not reveal a skew.
-    A lookup row is copied only to the partitions that ask for it.
+    The lookup is shuffled once, and only its rows for hot keys are copied.
     """
-    ways = rows.sparkSession.sparkContext.defaultParallelism
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(ways)))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # Equal keys have equal hashes only if they have the same type on both sides.
+    fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    sizes = rows.groupBy(fingerprint).count().where(F.col("count") > cores)
+    hot = [key for key, _ in sizes.orderBy(F.desc("count")).take(HOT_KEYS_PER_CORE * cores)]
+
+    ways = F.when(fingerprint.isin(hot), cores).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), ways).cast("int"))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     on = [*keys, "_salt"]
-    copies = lookup.join(salted.select(on).distinct(), list(keys))
     return spread(salted, *on).join(spread(copies, *on), on).drop("_salt")
 
 

@@ -118,11 +118,14 @@ def requested_increments(requests: DataFrame, samples: DataFrame) -> DataFrame:
     )
     # A series' hours, which the calendar bounds, travel to all its requests as a single row.
     history = F.sort_array(F.collect_list(F.struct("hour_start", "low", "high"))).alias("history")
-    answers = join_salted(asked, hours.groupBy(*variant).agg(history), variant, "report_id")
-
-    levels = F.when(F.col("pick") == "min", F.col("history.low")).otherwise(F.col("history.high"))
-    previous_levels = F.slice(F.array_prepend(levels, None), 1, F.size("history"))
-    steps = F.arrays_zip("history.hour_start", levels, previous_levels)
+    histories = hours.groupBy(*variant).agg(history)
+    # Three flat arrays take much less room in a shuffle than one array of structs.
+    histories = histories.select(*variant, "history.hour_start", "history.low", "history.high")
+    answers = join_salted(asked, histories, variant, "report_id")
+
+    levels = F.when(F.col("pick") == "min", F.col("low")).otherwise(F.col("high"))
+    previous_levels = F.slice(F.array_prepend(levels, None), 1, F.size("hour_start"))
+    steps = F.arrays_zip("hour_start", levels, previous_levels)
     compared = F.inline(steps).alias("hour_start", "level", "previous_level")
     return project_increment(answers.select("report_id", "group_name", compared))
 

@@ -12,6 +12,7 @@ from tallytide.operators import crowding as crowding_module
 from tallytide.operators import ranking
 from tallytide.operators.components import connected_components
 from tallytide.operators.crowding import crowded_keys
+from tallytide.operators.joins import join_salted
 from tallytide.operators.periods import tile_periods
 from tallytide.operators.quantiles import exact_percentiles
 from tallytide.operators.sliding import trailing_stats
@@ -160,6 +161,20 @@ def test_identical_rows_are_spread_over_ranges(spark, crowding):
     assert max(size for _, size in tuples(sizes)) <= 2000
 
 
+def test_a_salted_join_spreads_hot_keys_and_no_others(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    keys = [0] * 300 + [None] * 50 + [*range(1, 20)] * 2
+    rows = frame(spark, enumerate(keys), "id bigint, key int")
+    entries = [(key, 7) for key in [0, 0, None, 99, *range(1, 19)]]
+    lookup = frame(spark, entries, "key bigint, value int")
+
+    joined = join_salted(rows, lookup, ["key"], "id")
+    assert bag(joined) == bag(rows.join(lookup, "key"))
+    tasks = bag(key for key, _ in set(tuples(joined.select("key", F.spark_partition_id()))))
+    assert tasks.pop(0) > 1 and set(tasks.values()) == {1}
+    assert tuples(join_salted(rows.limit(0), lookup, ["key"], "id")) == []
+
+
 def test_reports_sort_nulls_as_the_highest_values(spark):
     rows = frame(spark, [(None, 1), ("b", 1), ("b", None), ("B", 1), ("b", 2)], "key string, n int")
     assert tuples(ranking.sort_report(rows, "key", "-n")) == [

@@ -116,6 +116,18 @@ def test_dense_series_are_read_once_for_their_trailing_windows(spark, configure,
     assert plan_as_run(windows).count("FileScan") == 2
 
 
+def test_hourly_histories_reach_their_requests_in_one_shuffle(plan):
+    lines = plan("requested_increments").splitlines()
+    steps = [(re.search(r"\w", line).start(), line) for line in lines]
+    gathered = next(index for index, line in enumerate(lines) if "[collect_list" in line)
+    # A step's consumers are the ever less indented lines above it.
+    depth, consumers = steps[gathered][0], ""
+    for indent, line in reversed(steps[:gathered]):
+        if indent < depth:
+            depth, consumers = indent, consumers + line
+    assert consumers.count("Exchange") == 1
+
+
 def test_one_deep_request_leaves_the_others_their_early_cut(spark, pinned_plans, odd_dir):
     deep = frame(spark, [(-1, "top_values", ["nobody"], *[None] * 4, 10**6, None)], REPORT_REQUESTS)
     requests = read_table(spark, odd_dir, "report_requests").union(deep)

@@ -95,6 +95,20 @@ def test_requested_increments(check):
     check(expected, report_requests=requests, metric_samples=series(*night))
 
 
+def test_increments_of_popular_repeated_and_empty_requests(spark, tmp_path):
+    points = [(t(hour), value) for hour, value in enumerate([1, None, 5, 7, -BIG, BIG])]
+    samples = series(*points) * 2 + series(*points, host="") + series(*points, host=None)
+    numbers = [*range(40), 0]
+    requests = [request(number, "hourly_increment") for number in numbers]
+    requests += [request(41, "hourly_increment", ["", None]), request(42, "hourly_increment", [])]
+    data_dir = odd_tables.write(tmp_path, {"report_requests": requests, "metric_samples": samples})
+
+    asked = [*((number, "h") for number in numbers), (41, "")]
+    steps = [(clock(1), None), (clock(3), 2), (clock(4), None), (clock(5), None)]
+    expected = [(*each, *step) for each in asked for step in steps]
+    assert bag(QUERIES["requested_increments"](spark, data_dir)) == bag(expected)
+
+
 def test_requested_daily_min_max(check):
     samples = series((t(0, us=-1), 1), (t(0), 5), (t(3), None)) + series((t(1), 7), metric="n")
     requests = [request(1, "daily_min_max", end=t(1)), request(2, "daily_min_max", tz="UTC")]
