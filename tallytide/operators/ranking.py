@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from tallytide.operators.crowding import Step
 from tallytide.workspace import pin
 
 RANGE = "_range"
-_POSITION = "_position"
+_BEFORE = "_before"
 _EDGE = "_edge"
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -59,35 +60,42 @@ def number_rows(
     """Sort by keys and `order`; add `line_number` over all rows and `place` within the key.
 
     The rows are shuffled once and numbered within their ranges, which `hold` must then fix. Only a
-    range's first key can have begun earlier, so one summary row per range completes the numbers.
+    range's first key can have begun earlier, so its first and last row complete the numbers.
     """
     ranged = split_into_ranges(rows, [*keys, *order], hold=lambda ranged: ranged)
-    schema = StructType(list(ranged.schema)).add("place", "long").add(_EDGE, "boolean")
+    schema = StructType(list(ranged.schema))
+    schema = schema.add("place", "long").add(_BEFORE, "long").add(_EDGE, "boolean")
     ranged = hold(ranged.mapInArrow(lambda batches: _with_places(batches, list(keys)), schema))
 
-    edge = F.struct(_POSITION, "place", F.struct(*keys))
-    ranges = sorted(ranged.where(_EDGE).groupBy(RANGE).agg(F.min(edge), F.max(edge)).collect())
-    starts, lines, carried = np.zeros((3, ranges[-1][0] + 1 if ranges else 1), dtype=np.int64)
+    # A cache and a Parquet table both count nulls per block, and skip the blocks without an edge.
+    edge = F.struct(_BEFORE, "place", F.struct(*keys).alias("key"))
+    edges = sorted(ranged.where(F.col(_EDGE).isNotNull()).select(RANGE, edge).collect())
+    firsts, lasts = dict(reversed(edges)), dict(edges)
+    lines, carried = np.zeros((2, max(lasts, default=0) + 1), dtype=np.int64)
     line, open_key, open_places = 0, None, 0
-    for index, (start, _, first_key), (end, last_place, last_key) in ranges:
-        starts[index], lines[index] = start, line
-        carried[index] = open_places if first_key == open_key else 0
-        open_key, open_places = last_key, last_place + carried[index] * (first_key == last_key)
-        line += end - start + 1
-
-    start, line, carry = (F.lit(values)[F.col(RANGE)] for values in (starts, lines, carried))
-    in_range, place = F.col(_POSITION) - start + 1, F.col("place")
+    for index, (before, last_place, last_key) in lasts.items():
+        lines[index] = line
+        carried[index] = open_places if firsts[index].key == open_key else 0
+        open_key, open_places = last_key, last_place + carried[index] * (before == 0)
+        line += before + last_place
+
+    line, carry = (F.lit(values)[F.col(RANGE)] for values in (lines, carried))
+    before, place = F.col(_BEFORE), F.col("place")
     return ranged.select(
         *rows.columns,
-        (line + in_range).alias("line_number"),
-        F.when(place == in_range, place + carry).otherwise(place).alias("place"),
+        (line + before + place).alias("line_number"),
+        F.when(before == 0, place + carry).otherwise(place).alias("place"),
     )
 
 
 def _with_places(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """Number sorted rows within their key. A window would first shuffle them by that key again."""
-    last_key, last_place = None, 0
-    for batch in batches:
+    """Number sorted rows within their key. A window would first shuffle them by that key again.
+
+    `_BEFORE` counts the range's rows of earlier keys. Being the same for a whole key, it costs
+    little to hold. `_EDGE` is true for the range's first and last row, and null between them.
+    """
+    last_key, last_place, last_line = None, 0, 0
+    for batch, following in pairwise(chain(batches, [None])):
         rows = np.arange(len(batch))
         begins = np.zeros(len(batch), dtype=np.int64)
         for key in keys:
@@ -96,9 +104,14 @@ def _with_places(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         begins = np.maximum.accumulate(begins)
         first_key, final_key = batch.select(keys).take(rows[[0, -1]]).to_pylist()
         places = rows - begins + 1 + (begins == 0) * (first_key == last_key) * last_place
-        last_key, last_place = final_key, places[-1]
-        edges = (rows == 0) | (rows == rows[-1])
-        yield batch.append_column("place", pa.array(places)).append_column(_EDGE, pa.array(edges))
+        lines = rows + 1 + last_line
+        last_key, last_place, last_line = final_key, places[-1], lines[-1]
+        edges = (lines == 1) | ((lines == last_line) & (following is None))
+        yield (
+            batch.append_column("place", pa.array(places))
+            .append_column(_BEFORE, pa.array(lines - places))
+            .append_column(_EDGE, pa.array(edges, mask=~edges))
+        )
 
 
 def split_into_ranges(rows: DataFrame, order: Sequence[str], hold: Step = pin) -> DataFrame:
@@ -115,5 +128,4 @@ def split_into_ranges(rows: DataFrame, order: Sequence[str], hold: Step = pin) -
         .sortWithinPartitions(*columns)
         .drop("_origin")
     )
-    numbers = {RANGE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    return hold(ranged.withColumns(numbers))
+    return hold(ranged.withColumn(RANGE, F.spark_partition_id()))

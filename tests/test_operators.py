@@ -154,6 +154,21 @@ def test_a_large_k_gives_the_same_rows_by_another_way(points, crowding, configur
     assert limited.total() == 30 + 30 + 9 + 1
 
 
+@pytest.mark.parametrize("size", [0, 1, 5, 300])
+@pytest.mark.parametrize("crowding", ["crowded"], indirect=True)
+def test_null_keys_and_repeats_are_numbered_across_ranges(spark, crowding, configure, size):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    random = Random(size)
+    keys, values = ["", "a", "hot", "é", None], [None, BIG, 0, -BIG - 1]
+    rows = list(zip(random.choices(keys, [1, 1, 9, 1, 5], k=size), random.choices(values, k=size)))
+    numbered = ranking.number_rows(
+        frame(spark, rows, "key string, value bigint"), ["key"], ["-value"]
+    )
+    rows.sort(key=lambda row: (keys.index(row[0]), values.index(row[1])))
+    places = [n for _, run in groupby(rows, lambda row: row[0]) for n, _ in enumerate(run, 1)]
+    assert bag(numbered) == bag((*row, line + 1, places[line]) for line, row in enumerate(rows))
+
+
 @pytest.mark.parametrize("crowding", ["crowded"], indirect=True)
 def test_identical_rows_are_spread_over_ranges(spark, crowding):
     copies = spark.range(0, 8000, numPartitions=16).select(F.lit("same").alias("key"))

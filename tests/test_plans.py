@@ -108,6 +108,32 @@ def test_ranking_the_table_shuffles_it_once(spark, plan, pinned_plans, odd_dir):
     assert "".join([*pinned_plans, plan_of(ranked)]).count("Exchange") == 1
 
 
+def test_the_export_finds_its_offsets_without_reading_all_rows_again(
+    spark, configure, monkeypatch, odd_dir, tmp_path
+):
+    ranges, block = 4, 10
+    configure(
+        {
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.shuffle.partitions": ranges,
+            "spark.sql.inMemoryColumnarStorage.batchSize": block,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": block,
+        }
+    )
+    samples = read_table(spark, odd_dir, "metric_samples")
+    collect, scanned = type(samples).collect, []
+
+    def recording(rows):
+        result = collect(rows)
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.longMetric("numOutputRows").value())
+        return result
+
+    monkeypatch.setattr(type(samples), "collect", recording)
+    publishing.export_ranked(samples, str(tmp_path / "export"))
+    assert 0 < sum(scanned) <= 2 * ranges * block < samples.count()
+
+
 @pytest.mark.parametrize("columns", ["*", "max_value"])
 def test_dense_series_are_read_once_for_their_trailing_windows(spark, configure, odd_dir, columns):
     configure({"spark.tallytide.crowdedRows": 12})
